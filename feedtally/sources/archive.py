@@ -1,0 +1,82 @@
+"""An archive: a folder of Parquet tables holding what each stage of the system was given."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedtally.operators.events import clean_events
+from feedtally.sources.logs import FileLog
+from feedtally.vocabulary import STANDARD_LABELS
+
+SCHEMAS = {
+    "feed_frames": "frame_id BIGINT, received_at TIMESTAMP, payload STRING",
+    "topic_messages": "msg_id BIGINT, shard INT, logged_at TIMESTAMP, payload STRING",
+    "stored_posts": (
+        "event_id BIGINT, event_ts TIMESTAMP, ingest_ts TIMESTAMP, event_type STRING, "
+        "author STRING, lang STRING, content_type STRING, text STRING"
+    ),
+    "blocklist": "term STRING, term_scope STRING",
+    **dict.fromkeys(STANDARD_LABELS, "code STRING, label STRING"),
+}
+
+
+@dataclass(frozen=True)
+class Archive:
+    """Each table is `<folder>/<name>.parquet`, either one file or a folder of files."""
+
+    spark: SparkSession
+    folder: str
+
+    def table(self, name: str) -> DataFrame:
+        """A plain scan of one table."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+
+    def frames(self) -> DataFrame:
+        """The raw feed."""
+        return self._for_parsing("feed_frames")
+
+    def messages(self) -> DataFrame:
+        """The message log."""
+        return self._for_parsing("topic_messages")
+
+    def events(self) -> DataFrame:
+        """The valid events of the message log."""
+        return clean_events(self.messages())
+
+    def posts(self) -> DataFrame:
+        """The stored posts, for jobs that work through their text."""
+        return self._for_parsing("stored_posts")
+
+    def blocklist(self) -> DataFrame:
+        """The operator's blocklist."""
+        return self.table("blocklist")
+
+    def dimensions(self) -> dict[str, DataFrame]:
+        """The three label tables by name."""
+        return {name: self.table(name) for name in STANDARD_LABELS}
+
+    def feed_log(self) -> FileLog:
+        """The raw feed as a log that streams can subscribe to."""
+        return self._log("feed_frames")
+
+    def message_log(self) -> FileLog:
+        """The message log as a log that streams can subscribe to."""
+        return self._log("topic_messages")
+
+    def _log(self, name: str) -> FileLog:
+        # A stream cannot be pointed at a single file, but it accepts a glob that matches one.
+        glob = f"{self.folder}/{{{name}.parquet}}"
+        return FileLog(glob, "parquet", self._tasks_wanted(self.table(name)))
+
+    def _for_parsing(self, name: str) -> DataFrame:
+        scan = self.table(name)
+        tasks = self._tasks_wanted(scan)
+        return scan.repartition(tasks) if tasks else scan
+
+    def _tasks_wanted(self, scan: DataFrame) -> int | None:
+        """The number of cores, if the table has too few splits to keep half of them parsing."""
+        cores = self.spark.sparkContext.defaultParallelism
+        is_narrow = len(scan.inputFiles()) < cores and 2 * scan.rdd.getNumPartitions() < cores
+        return cores if is_narrow else None
