@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtally.functions import text
+from feedtally.functions.rows import computed_once
 from feedtally.functions.times import HOUR, floor_time, utc_day
 from feedtally.operators.blocklist import without_blocked
 from feedtally.operators.cooccurrence import posts_per_term, shared_posts
@@ -59,9 +60,10 @@ def rising_hashtags(posts: DataFrame, blocklist: DataFrame, limit: int = 15) ->
     return best.select("day", "place", HASHTAG, "cnt", "prev_cnt", "growth")
 
 
-def hashtag_sets(posts: DataFrame) -> DataFrame:
+def hashtag_sets(posts: DataFrame, *keep: str) -> DataFrame:
     """A stored table with the different `hashtags` of every post that has any."""
-    sets = posts.select(F.array_distinct(text.hashtags(F.col("text"))).alias("hashtags"))
+    different = F.array_distinct(text.hashtags(F.col("text")))
+    sets = posts.select(*keep, computed_once(different).alias("hashtags"))
     return materialize(sets.where(F.size("hashtags") > 0))
 
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.operators.cooccurrence import both_ways
-from feedtally.operators.joins import HotKeys, skew_join
-from feedtally.session import cached
+from feedtally.functions.rows import both_ways
+from feedtally.operators.joins import repeated_join, skew_join
 from feedtally.sources.scratch import materialize
 
 VOTES_PER_JOB = 5
@@ -24,13 +23,11 @@ def communities(links: DataFrame, votes: int = 10) -> DataFrame:
         both_ways("voter", "node"), "weight"
     )
     own = directed.groupBy("node").agg(F.max("weight")).select("node", "*")
-    hot = HotKeys.of(directed, ["voter"])
     labels = directed.select("node", F.col("node").alias("community")).distinct()
-    with cached(hot.partition(directed.union(own), ["voter"])) as ballots:
-        ballots.count()
+    with repeated_join(materialize(directed.union(own)), ["voter"]) as ballots:
         for vote in range(1, votes + 1):
             labels = (
-                hot.join(ballots, labels.toDF("voter", "community"), ["voter"])
+                ballots(labels.toDF("voter", "community"))
                 .groupBy("node", "community")
                 .agg(F.sum("weight").alias("weight"))
                 .groupBy("node")

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.operators.cooccurrence import both_ways
-from feedtally.operators.joins import HotKeys, skew_join
+from feedtally.functions.rows import both_ways
+from feedtally.operators.joins import ROWS_PER_LANE, HotKeys, skew_join
 from feedtally.sources.scratch import materialize
 
 
@@ -18,13 +18,13 @@ def components(edges: DataFrame) -> DataFrame:
     """Each `account`'s `component`, named after its least account, and that one's `members`."""
     links = materialize(edges.toDF("node", "other"))
     merges = []
-    while not merges or not links.isEmpty():
-        leaders, links = _contract(links, seed=len(merges))
-        merges.append(leaders.select("node", "leader"))
+    while (size := links.count()) or not merges:
+        leaders, links = _contract(links, size, seed=len(merges))
+        merges.append((leaders.select("node", "leader"), size))
 
-    roots = merges.pop()
-    for leaders in reversed(merges):
-        followed_up = skew_join(leaders, roots.toDF("leader", "root"), ["leader"], "left")
+    roots, _ = merges.pop()
+    for leaders, size in reversed(merges):
+        followed_up = skew_join(leaders, roots.toDF("leader", "root"), ["leader"], "left", 2 * size)
         roots = followed_up.select("node", F.coalesce("root", "leader"))
     roots = materialize(roots.toDF("account", "root"))
     groups = roots.groupBy("root").agg(
@@ -33,7 +33,7 @@ def components(edges: DataFrame) -> DataFrame:
     return skew_join(roots, groups, ["root"]).select("account", "component", "members")
 
 
-def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+def _contract(links: DataFrame, size: int, seed: int) -> tuple[DataFrame, DataFrame]:
     """Each node's leader, and the links that remain between different leaders."""
 
     def by_hash(node: str) -> Column:
@@ -45,7 +45,7 @@ def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
         .groupBy("node")
         .agg(lowest["name"].alias("leader"), F.count("*").alias("degree"))
     )
-    hot = HotKeys.of(leaders, ["node"], size="degree")
+    hot = HotKeys.of(leaders, ["node"], size="degree") if size > ROWS_PER_LANE else HotKeys()
     for end in ("node", "other"):
         links = hot.join(links, leaders.drop("degree").toDF(end, f"{end}_leader"), [end])
     ends = ("node_leader", "other_leader")

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.operators.feed import keep_creates, parse_envelopes
-from feedtally.operators.joins import HotKeys
+from feedtally.operators.joins import repeated_join
 from feedtally.operators.payloads import mentioning
-from feedtally.session import cached
 from feedtally.sources.scratch import materialize
 from feedtally.vocabulary import COLLECTIONS, FOLLOW
 
@@ -65,12 +64,11 @@ def reach_of_most_followed(edges: DataFrame) -> DataFrame:
     reached = frontier = materialize(
         origin.select("followed", "followed", F.lit(0)).toDF("account", "origin", "hops")
     )
-    hot = HotKeys.of(edges, ["followed"])
-    with cached(hot.partition(edges, ["followed"])) as by_followed:
+    with repeated_join(edges, ["followed"]) as with_followers:
         for hops in count(1):
             sources = frontier.select(F.col("account").alias("followed"), "origin")
             frontier = materialize(
-                hot.join(by_followed, sources, ["followed"])
+                with_followers(sources)
                 .select(F.col("follower").alias("account"), "origin", F.lit(hops).alias("hops"))
                 .distinct()
                 .join(reached, "account", "left_anti")

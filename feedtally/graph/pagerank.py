@@ -10,20 +10,18 @@ moves to the best linear mix of them (restarted GMRES), which needs about a thir
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.operators.joins import HotKeys
-from feedtally.session import cached
+from feedtally.operators.joins import repeated_join, skew_join
 from feedtally.sources.scratch import materialize
 
-STEPS_PER_JOB = 12
+# The residual as it is, and after each further pass through M.
+_POWERS = ["residual", *(f"residual_{step}" for step in range(1, 13))]
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -32,60 +30,54 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         raise ValueError("damping must lie strictly between 0 and 1")
     edges = materialize(edges.toDF("account", "target"))
     accounts = edges.select(F.explode(F.array("account", "target")).alias("account")).distinct()
-    hot = HotKeys.of(edges, ["account"])
     shares = edges.groupBy("account").agg((damping / F.count("*")).alias("share"))
     # A link without a share carries an account's own columns through each step's aggregation.
     carriers = accounts.select("account", "account", F.lit(None))
-    links = hot.join(edges, shares, ["account"]).union(carriers)
+    links = materialize(skew_join(edges, shares, ["account"]).union(carriers))
 
     state = accounts.withColumns({"value": F.lit(0.0), "residual": F.lit(1.0)})
-    with cached(hot.partition(links, ["account"])) as links:
-        error = 1.0 if links.count() else 0.0
+    error = 0.0 if links.isEmpty() else 1.0
+    with repeated_join(links, ["account"]) as along_links:
         while error > tolerance:
-            state, error = _best_mix(materialize(_propagate(state, links, hot)))
+            state, error = _best_mix(materialize(_propagate(state, along_links)))
     total = state.agg(F.sum("value")).first()[0]
     return state.select("account", (F.col("value") / total).alias("score"))
 
 
-def _propagate(state: DataFrame, links: DataFrame, hot: HotKeys) -> DataFrame:
-    """Add one column per step, holding the residual after that many passes through M."""
-    for step in range(STEPS_PER_JOB):
-        known = state.columns[1:]
-        carried = [F.sum(F.when(F.isnull("share"), F.col(name))).alias(name) for name in known]
-        received = F.zeroifnull(F.sum(F.col("share") * F.col(known[-1])))
-        state = (
-            hot.join(links, state, ["account"])
-            .groupBy(F.col("target").alias("account"))
-            .agg(*carried, received.alias(f"step_{step}"))
-        )
+def _propagate(state: DataFrame, along_links: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add the residual's powers, one join and one aggregation each."""
+    carried = [F.expr("sum(if(share IS NULL, value, NULL)) AS value")]
+    for last, power in pairwise(_POWERS):
+        carried.append(F.expr(f"sum(if(share IS NULL, {last}, NULL)) AS {last}"))
+        received = F.expr(f"zeroifnull(sum(share * {last})) AS {power}")
+        state = along_links(state).groupBy(F.col("target").alias("account")).agg(*carried, received)
     return state
 
 
 def _best_mix(steps: DataFrame) -> tuple[DataFrame, float]:
     """The next state and its largest residual, which bounds every account's relative error."""
-    powers = [F.col(name) for name in steps.columns[2:]]
+    *added, plain = _POWERS
     # Adding a power to the value takes this much off the residual.
-    gains = [before - after for before, after in pairwise(powers)]
-    extra = _least_squares(steps, gains, powers[-1])
-    plain, mixed = powers[-1], powers[-1] - _weighted_sum(gains, extra)
-    plain_sum, plain_max, mixed_sum, mixed_max = steps.agg(
-        *(norm(F.abs(residual)) for residual in (plain, mixed) for norm in (F.sum, F.max))
+    gains = [f"({before} - {after})" for before, after in pairwise(_POWERS)]
+    extra = _least_squares(steps, gains, plain)
+    mixed = f"{plain} - {_weighted_sum(gains, extra)}"
+    plain_sum, plain_max, mixed_sum, mixed_max = steps.selectExpr(
+        *(f"{norm}(abs({residual}))" for residual in (plain, mixed) for norm in ("sum", "max"))
     ).first()
     # Plain steps always shrink the summed residual, so never doing worse ensures convergence.
-    weights, residual, error = (
-        (1 + extra, mixed, mixed_max)
-        if mixed_sum < plain_sum
-        else (np.ones_like(extra), plain, plain_max)
-    )
-    value = F.col("value") + _weighted_sum(powers[:-1], weights)
-    return steps.select("account", value.alias("value"), residual.alias("residual")), error
+    if mixed_sum < plain_sum:
+        weights, residual, error = 1 + extra, mixed, mixed_max
+    else:
+        weights, residual, error = np.ones_like(extra), plain, plain_max
+    value = f"value + {_weighted_sum(added, weights)}"
+    return steps.selectExpr("account", f"{value} AS value", f"{residual} AS residual"), error
 
 
-def _least_squares(rows: DataFrame, inputs: Sequence[Column], target: Column) -> np.ndarray:
+def _least_squares(rows: DataFrame, inputs: Sequence[str], target: str) -> np.ndarray:
     """Weights that bring `inputs` closest to `target`. Only their inner products are fetched."""
     columns = [*inputs, target]
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    sums = rows.agg(*(F.sum(columns[i] * columns[j]) for i, j in pairs)).first()
+    sums = rows.selectExpr(*(f"sum({columns[i]} * {columns[j]})" for i, j in pairs)).first()
     products = np.zeros((len(columns), len(columns)))
     for (i, j), product in zip(pairs, sums, strict=True):
         products[i, j] = products[j, i] = product
@@ -95,5 +87,6 @@ def _least_squares(rows: DataFrame, inputs: Sequence[Column], target: Column) ->
     return np.linalg.lstsq(scaled, products[:-1, -1] / lengths, rcond=1e-14)[0] / lengths
 
 
-def _weighted_sum(columns: Sequence[Column], weights: np.ndarray) -> Column:
-    return reduce(operator.add, map(operator.mul, columns, weights.tolist()))
+def _weighted_sum(columns: Sequence[str], weights: np.ndarray) -> str:
+    terms = (f"{column} * {weight:.17e}" for column, weight in zip(columns, weights, strict=True))
+    return f"({' + '.join(terms)})"

@@ -40,7 +40,7 @@ def threads(parents: DataFrame) -> DataFrame:
     rooted, climbing = current.where("at_root"), current.where("NOT at_root")
     remaining = climbing.count()
     while remaining:
-        current = materialize(_jump(climbing, rooted.union(climbing)))
+        current = materialize(_jump(climbing, remaining, rooted.union(climbing)))
         rooted, climbing = rooted.union(current.where("at_root")), current.where("NOT at_root")
         # The shallowest climbing post always arrives, unless all that are left lead into circles.
         before, remaining = remaining, climbing.count()
@@ -53,9 +53,9 @@ def threads(parents: DataFrame) -> DataFrame:
     return sized.unionByName(climbing.select("post_uri"), allowMissingColumns=True)
 
 
-def _jump(climbing: DataFrame, everyone: DataFrame) -> DataFrame:
+def _jump(climbing: DataFrame, rows: int, everyone: DataFrame) -> DataFrame:
     above = everyone.toDF("ancestor", "next_ancestor", "next_depth", "next_at_root")
-    return skew_join(climbing, above, ["ancestor"], "left").select(
+    return skew_join(climbing, above, ["ancestor"], "left", rows).select(
         "post_uri",
         F.coalesce("next_ancestor", "ancestor").alias("ancestor"),
         (F.col("depth") + F.zeroifnull("next_depth")).alias("depth"),

@@ -31,12 +31,12 @@ def predict_languages(posts: DataFrame, train_before: datetime) -> DataFrame:
         F.coalesce(is_example, F.lit(False)).alias("is_example"),
         words(F.col("text")).alias("words"),
     )
-    texts = materialize(tokenised).where(F.size("words") > 0).withColumn("features", _features())
+    texts = materialize(tokenised).where(F.size("words") > 0)
     labels, log_likelihoods = _train(texts.where("is_example"))
     others = texts.where("NOT is_example")
     if not labels:
         return others.select("event_id", "lang", F.lit(None).cast("string").alias("predicted"))
-    scored = others.withColumn("scores", scorer(posts.sparkSession, log_likelihoods)("features"))
+    scored = others.withColumn("scores", scorer(posts.sparkSession, log_likelihoods)(_features()))
     return scored.select("event_id", "lang", F.lit(labels)[best_index("scores")].alias("predicted"))
 
 
@@ -48,7 +48,7 @@ def _features() -> Column:
 
 def _train(examples: DataFrame) -> tuple[list[str], np.ndarray]:
     """The labels, and for each the log-probability of every bucket."""
-    seen = examples.select("lang", F.explode("features").alias("bucket"))
+    seen = examples.select("lang", F.explode(_features()).alias("bucket"))
     counted = seen.groupBy("lang", "bucket").count().toArrow()
     labels, label_numbers = np.unique(counted["lang"].to_numpy().astype(str), return_inverse=True)
     counts = np.full((len(labels), BUCKETS), SMOOTHING)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedtally.functions.text import hashtags
+from feedtally.analytics.trends import hashtag_sets
 from feedtally.operators.blocklist import without_blocked
 from feedtally.operators.cooccurrence import neighbour_counts
 from feedtally.operators.joins import broadcast_if_small, skew_join
@@ -29,8 +29,7 @@ def recommend_hashtags(posts: DataFrame, blocklist: DataFrame, limit: int = 10)
     Authors with too few neighbours are topped up with popular hashtags, so a list is shorter only
     if no unused hashtag is left.
     """
-    tagged = posts.select("author", F.array_distinct(hashtags(F.col("text"))).alias("hashtags"))
-    tagged = materialize(tagged.where(F.size("hashtags") > 0))
+    tagged = hashtag_sets(posts, "author")
     counts = tagged.select("author", F.explode("hashtags").alias(HASHTAG)).groupBy(_PAIR).count()
     uses = materialize(without_blocked(counts, blocklist, HASHTAG))
 

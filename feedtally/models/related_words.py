@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedtally.functions.rows import computed_once
 from feedtally.functions.text import content_words
 from feedtally.operators.blocklist import blocked_words, without_blocked
 from feedtally.operators.cooccurrence import neighbour_counts
@@ -23,7 +24,7 @@ def word_vectors(
     posts: DataFrame, span: int = 4, min_pairs: int = 2, contexts: int = 50
 ) -> DataFrame:
     """Sparse unit vectors as (`word`, `context`, `weight`), with `contexts` entries at most."""
-    texts = posts.select(content_words(F.col("text")).alias("words"))
+    texts = posts.select(computed_once(content_words(F.col("text"))).alias("words"))
     pairs = materialize(neighbour_counts(texts, "words", span, min_pairs).toDF(WORD, "context", "cnt"))
     totals = materialize(pairs.groupBy(WORD).agg(F.sum("cnt").alias("total"), F.count("*").alias("rows")))
     everything = totals.agg(F.sum("total")).first()[0]

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedtally.functions.rows import both_ways
 from feedtally.operators.joins import skew_join
 
 # A post that would give more combinations than this is trimmed and shared between tasks.
@@ -58,12 +59,6 @@ def neighbour_counts(posts: DataFrame, terms: str, span: int, at_least: int = 1)
     return counts.select(both_ways("a", "b"), "cnt")
 
 
-def both_ways(first: str, second: str) -> Column:
-    """A generator that gives the two columns once as they are and once swapped."""
-    swapped = F.struct(F.col(second).alias(first), F.col(first).alias(second))
-    return F.inline(F.array(F.struct(first, second), swapped))
-
-
 def _combinations() -> Column:
     return F.size("lefts").cast("bigint") * F.size("rights")
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedtally.session import cached
+
 # A lookup table of up to this many rows is sent to every executor.
 BROADCAST_ROWS = 100_000
 
@@ -34,7 +37,7 @@ class HotKeys:
     Without hot keys nothing is added to the plan.
     """
 
-    lanes: DataFrame | None
+    lanes: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], size: Column | str | None = None) -> HotKeys:
@@ -83,7 +86,27 @@ class HotKeys:
 
 
 def skew_join(
-    busy: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner"
+    busy: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner", rows: float = math.inf
 ) -> DataFrame:
-    """Join with the hot keys of `busy` split. It is read twice, so it should be a stored table."""
-    return HotKeys.of(busy, key).join(busy, other, key, how)
+    """Join with the hot keys of `busy` split.
+
+    Finding them reads `busy` an extra time, so it should be a stored table. The search is skipped
+    if `rows`, a known bound on its size, is too small for any key to be hot.
+    """
+    hot = HotKeys.of(busy, key) if rows > ROWS_PER_LANE else HotKeys()
+    return hot.join(busy, other, key, how)
+
+
+@contextmanager
+def repeated_join(
+    stored: DataFrame, key: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner join with a stored table, for loops. The table is distributed once, not per join."""
+    if stored.count() <= BROADCAST_ROWS:
+        yield lambda other: F.broadcast(stored).join(other, list(key))
+        return
+    hot = HotKeys.of(stored, key)
+    with cached(hot.partition(stored, key)) as laid_out:
+        # Plans can rely on the layout only once the cache is filled.
+        laid_out.count()
+        yield lambda other: hot.join(laid_out, other, key)

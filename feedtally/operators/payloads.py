@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedtally.functions.rows import computed_once
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -18,12 +20,8 @@ def parse_payloads(rows: DataFrame, fields: str) -> DataFrame:
     # frame, `whole` is reached only if the payload is one complete value.
     framed = F.concat(F.lit('{"doc":'), F.col("payload").cast("string"), F.lit(',"whole":true}'))
     parsed = F.from_json(framed, f"doc STRUCT<{fields}>, whole BOOLEAN", _STRICT_JSON)
-    # Filters are not pushed through a generator, so they cannot each parse the payload again.
-    return (
-        rows.select("*", F.inline(F.array(parsed)))
-        .withColumn("doc", F.when(F.col("whole"), F.col("doc")))
-        .drop("whole")
-    )
+    frames = rows.select("*", computed_once(parsed).alias("frame"))
+    return frames.selectExpr(*rows.columns, "if(frame.whole, frame.doc, NULL) AS doc")
 
 
 def mentioning(rows: DataFrame, value: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.functions import text
+from feedtally.functions.rows import computed_once
 from feedtally.vocabulary import DOMAIN, HASHTAG, STOPWORDS, WORD
 
 _FINDERS = {WORD: text.words, HASHTAG: text.hashtags, DOMAIN: text.domains}
@@ -56,8 +57,8 @@ def count_within_posts(posts: DataFrame, kind: str) -> DataFrame:
     run_starts = F.filter(positions, lambda at: ~terms[at].eqNullSafe(F.get(terms, at - 1)))
     run_end = F.coalesce(F.get("starts", F.col("run") + 1), F.size(terms))
     return (
-        posts.withColumn("terms", F.sort_array(_FINDERS[kind](F.col("text"))))
-        .withColumn("starts", run_starts)
+        posts.withColumn("terms", computed_once(F.sort_array(_FINDERS[kind](F.col("text")))))
+        .withColumn("starts", computed_once(run_starts))
         .select("*", F.posexplode("starts").alias("run", "start"))
         .select(
             *others,

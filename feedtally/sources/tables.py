@@ -60,12 +60,9 @@ class TableSpec:
             "event_id": F.uuid,
             "ingest_ts": F.current_timestamp,
         }
-
-        def value(name: str) -> Column:
-            is_generated = name in generated and name not in rows.columns
-            return generated[name]() if is_generated else F.col(name)
-
-        return rows.select([value(name).cast(to).alias(name) for name, to in self.columns.items()])
+        for name in (generated.keys() & self.columns.keys()).difference(rows.columns):
+            rows = rows.withColumn(name, generated[name]())
+        return rows.selectExpr([f"CAST(`{name}` AS {to}) `{name}`" for name, to in self.columns.items()])
 
 
 class Partition(NamedTuple):

@@ -20,15 +20,17 @@ from feedtally.sources.database import Database
 from feedtally.sources.logs import Log
 from feedtally.sources.tables import Table, TableSpec
 from feedtally.sources.warehouse import (
+    EVENT_FACTS,
     EXPIRING_TABLES,
     OUTPUT_TABLES,
+    POSTS,
     TERM_FACTS,
     Warehouse,
     first_kept_day,
 )
 from feedtally.streaming.collector import start_collector
-from feedtally.streaming.runner import StreamRun, await_all, write_once
-from feedtally.vocabulary import DOMAIN, HASHTAG, WORD
+from feedtally.streaming.runner import StreamRun, await_all, stopped_on_error, write_once
+from feedtally.vocabulary import WORD
 
 
 def utc_today() -> date:
@@ -57,25 +59,13 @@ class Processing:
     def start(self, log: Log, run: StreamRun) -> list[StreamingQuery]:
         """Start the outputs. Pass the result to `await_all` to end the job if any of them fails."""
         messages = run.subscribe(self.warehouse.spark, log)
-        posts = clean_posts(messages)
-        # Running counts are stored after every batch. Words wait until their window closes,
-        # because only complete counts can be ranked.
-        outputs = {
-            "posts": (posts, "append"),
-            "event_facts": (event_facts(clean_events(messages), self.rules), "update"),
-            "word_facts": (term_facts(posts, WORD, self.rules), "append"),
-            "hashtag_facts": (term_facts(posts, HASHTAG, self.rules), "update"),
-            "domain_facts": (term_facts(posts, DOMAIN, self.rules), "update"),
-        }
-        sinks = {spec.name: _Sink(self, self.warehouse.table(spec)) for spec in self.tables}
         if self.database:
             for spec in self.tables:
                 self.database.create(self.warehouse.spark, spec)
-        return [
-            run.for_each_batch(name, stream, sinks[name], mode)
-            for name, (stream, mode) in outputs.items()
-            if name in sinks
-        ]
+        with stopped_on_error([]) as queries:
+            for spec in self.tables:
+                queries.append(self._start_output(spec, messages, run))
+        return queries
 
     def start_with_collector(self, feed: Log, log: Log, run: StreamRun) -> list[StreamingQuery]:
         """Start the collector too. The two jobs meet only in the written message log.
@@ -87,7 +77,20 @@ class Processing:
         collector = start_collector(self.warehouse.spark, feed, log, collecting)
         if run.trigger_seconds is None:
             await_all(collector)
-        return [collector, *self.start(log, processing)]
+        with stopped_on_error([collector]):
+            return [collector, *self.start(log, processing)]
+
+    def _start_output(self, spec: TableSpec, messages: DataFrame, run: StreamRun) -> StreamingQuery:
+        if spec == POSTS:
+            stream, mode = clean_posts(messages), "append"
+        elif spec == EVENT_FACTS:
+            stream, mode = event_facts(clean_events(messages), self.rules), "update"
+        else:
+            kind = spec.name.removesuffix("_facts")
+            stream = term_facts(clean_posts(messages), kind, self.rules)
+            # Words wait until their window closes, because only complete counts can be ranked.
+            mode = "append" if kind == WORD else "update"
+        return run.for_each_batch(spec.name, stream, _Sink(self, self.warehouse.table(spec)), mode)
 
 
 @dataclass

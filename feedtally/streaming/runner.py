@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,10 +89,17 @@ def write_once(table: Table, rows: DataFrame, batch: str) -> None:
 
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until every query has ended. If one fails, stop the others and raise its error."""
-    try:
-        running = list(queries)
+    with stopped_on_error(list(queries)) as running:
         while running:
             running = [query for query in running if not query.awaitTermination(0.5)]
-    finally:
+
+
+@contextmanager
+def stopped_on_error(queries: list[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
+    """Stop the queries in this list if the block fails, so that no job is left half running."""
+    try:
+        yield queries
+    except BaseException:
         for query in queries:
             query.stop()
+        raise
