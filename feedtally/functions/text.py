@@ -6,22 +6,27 @@ Every function gives an empty array for null text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedtally.vocabulary import STOPWORDS, UNDETERMINED
 
 
-def words(text: Column, min_length: int = 3, skip_tokens_with: str = "http") -> Column:
+def words(text: Column, min_length: int = 3, skip: Sequence[str] = ("http",)) -> Column:
     """The letters of each lower-cased token, in order of appearance.
 
-    Tokens in which the pattern `skip_tokens_with` occurs are left out. Other characters are
-    deleted rather than split on, so "don't" is the single word "dont".
+    Tokens that contain one of `skip` are left out. Other characters are deleted rather than split
+    on, so "don't" is the single word "dont".
     """
-    # The look-behind tries each token once, which keeps very long tokens linear.
-    noise = rf"(?<!\S)\S*(?:{skip_tokens_with})\S*|[^\p{{L}}\s]+"
-    letters = F.regexp_replace(F.lower(text), noise, "")
-    return _matches(letters, rf"(\S{{{min_length},}})", only_if=text.isNotNull())
+    # A capital cannot occur in lower-cased text, so one marks the tokens to skip. That is much
+    # faster than a pattern that finds whole tokens.
+    marked = F.lower(F.coalesce(text, F.lit("")))
+    for part in skip:
+        marked = F.replace(marked, F.lit(part), F.lit("X"))
+    tokens = F.split(F.regexp_replace(marked, r"[^\p{L}\s]", ""), r"\s")
+    return F.filter(tokens, lambda token: (F.length(token) >= min_length) & ~token.contains("X"))
 
 
 def hashtags(text: Column, min_length: int = 2) -> Column:

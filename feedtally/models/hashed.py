@@ -38,8 +38,8 @@ def scorer(spark: SparkSession, weights: np.ndarray) -> Callable[[Column | str],
     """A column function that adds up, for each row of `weights`, the entries of given buckets."""
     shared = spark.sparkContext.broadcast(weights.astype(np.float32))
 
-    @F.arrow_udf("array<double>", F.ArrowUDFType.SCALAR)
-    def scores(features):
+    @F.arrow_udf("array<double>")
+    def scores(features: pa.Array) -> pa.Array:
         buckets = features.flatten().to_numpy()
         owners = np.repeat(np.arange(len(features)), features.value_lengths().to_numpy())
         sums = [np.bincount(owners, row[buckets], len(features)) for row in shared.value]

@@ -52,7 +52,7 @@ def _labelled_features(posts: DataFrame, blocklist: DataFrame) -> DataFrame:
         posts.select(
             "event_id",
             "event_ts",
-            F.array_distinct(words(F.col("text"), skip_tokens_with="http|#")).alias(WORD),
+            F.array_distinct(words(F.col("text"), skip=("http", "#"))).alias(WORD),
             hashtags(F.col("text")).alias(HASHTAG),
             domains(F.col("text")).alias(DOMAIN),
         )

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,8 +54,11 @@ class HotKeys:
         if not busiest:
             return cls(None)
         most = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        lanes = [(key_hash, min(most, math.ceil(n / ROWS_PER_LANE))) for key_hash, n in busiest]
-        return cls(F.broadcast(spark.createDataFrame(lanes, "_key_hash BIGINT, _lanes INT")))
+        lanes = {
+            "_key_hash": [key_hash for key_hash, _ in busiest],
+            "_lanes": [min(most, math.ceil(size / ROWS_PER_LANE)) for _, size in busiest],
+        }
+        return cls(F.broadcast(spark.createDataFrame(pa.table(lanes))))
 
     def join(
         self, busy: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner"

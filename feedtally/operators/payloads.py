@@ -16,12 +16,12 @@ def parse_payloads(rows: DataFrame, fields: str) -> DataFrame:
     `fields` declares the struct in DDL. Other fields are ignored, a non-string in a text field
     reads as its JSON text, and any other mistyped field is null. No payload raises an error.
     """
-    # On its own, from_json accepts trailing text and reads `{}` and garbage alike. Inside this
-    # frame, `whole` is reached only if the payload is one complete value.
-    framed = F.concat(F.lit('{"doc":'), F.col("payload").cast("string"), F.lit(',"whole":true}'))
-    parsed = F.from_json(framed, f"doc STRUCT<{fields}>, whole BOOLEAN", _STRICT_JSON)
-    frames = rows.select("*", computed_once(parsed).alias("frame"))
-    return frames.selectExpr(*rows.columns, "if(frame.whole, frame.doc, NULL) AS doc")
+    # On its own, from_json accepts trailing text and reads `{}` and garbage alike. In this list,
+    # the null comes second and last only if the payload is one complete value.
+    listed = F.concat(F.lit("["), F.col("payload").cast("string"), F.lit(",null]"))
+    parsed = F.from_json(listed, f"ARRAY<STRUCT<{fields}>>", _STRICT_JSON)
+    doc = "if(size(docs) = 2 AND docs[1] IS NULL, docs[0], NULL) AS doc"
+    return rows.select("*", computed_once(parsed).alias("docs")).selectExpr(*rows.columns, doc)
 
 
 def mentioning(rows: DataFrame, value: str) -> DataFrame:

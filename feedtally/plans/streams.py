@@ -111,7 +111,7 @@ def stream_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 15 unblocked hashtags of five-minute windows that start every minute."""
     archive, warehouse, run = _fresh_job(spark, data_dir)
-    await_all(start_leaderboard(warehouse, archive.message_log(), run, archive.blocklist()))
+    await_all(start_leaderboard(warehouse, archive.message_log(), run, archive.blocklist))
     return _rows(warehouse, LEADERBOARD)
 
 
@@ -132,7 +132,7 @@ def stream_early_likes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_blocked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moderation queue: each blocked word, hashtag and domain of each incoming post."""
     archive, warehouse, run = _fresh_job(spark, data_dir)
-    await_all(start_moderation_queue(warehouse, archive.message_log(), run, archive.blocklist()))
+    await_all(start_moderation_queue(warehouse, archive.message_log(), run, archive.blocklist))
     return _rows(warehouse, MODERATION_QUEUE)
 
 

@@ -16,12 +16,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.functions.times import utc_day
-from feedtally.session import is_single_process
+from feedtally.functions.times import has_real_time, utc_day
+from feedtally.session import cached, is_single_process
 from feedtally.sources.scratch import new_folder
 from feedtally.sources.tables import TableSpec
 
 SETTINGS_PREFIX = "spark.feedtally.database."
+URL_SETTING = f"{SETTINGS_PREFIX}url"
+
+ROWS_PER_ROUND_TRIP = 10_000
+STAGING_ATTEMPTS = 3
 
 # Column types that hold any Spark value, by the product named in the JDBC URL.
 _COLUMN_TYPES = {
@@ -34,8 +38,9 @@ _COLUMN_TYPES = {
 class Database:
     """A PostgreSQL (15 or later) or Derby database.
 
-    Rows are unique on a table's first column. For facts that is the fingerprint of their key, so
-    keys of any length compare exactly, whatever the database thinks of case or trailing spaces.
+    Rows are unique on their time and id. A fact's id is the fingerprint of its key, so keys of any
+    length compare exactly, whatever the database thinks of case or trailing spaces. With the time
+    first, the same index serves the dashboard's ranges and grows only at its end.
 
     Attributes:
         properties: JDBC properties, such as `user` and `password`.
@@ -52,20 +57,25 @@ class Database:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database:
-        """The database at `spark.feedtally.database.url`; sibling settings are JDBC properties.
-
-        A local session without one gets a new embedded database, which only its own process sees.
-        """
+        """The database at `spark.feedtally.database.url`; sibling settings are JDBC properties."""
         settings = {
             name.removeprefix(SETTINGS_PREFIX): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTINGS_PREFIX)
         }
-        if url := settings.pop("url", None):
-            return cls(url, settings)
+        if "url" not in settings:
+            raise RuntimeError(f"set {URL_SETTING} to the JDBC URL of the database")
+        url, connections = settings.pop("url"), int(settings.pop("connections", cls.connections))
+        return cls(url, settings, connections)
+
+    @classmethod
+    def embedded(cls, spark: SparkSession) -> Database:
+        """A new Derby database inside this process, which only a local session's tasks can reach."""
         if not is_single_process(spark):
-            raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that executors can reach")
-        return cls(f"jdbc:derby:{new_folder(spark, 'database').removeprefix('file:')};create=true")
+            raise RuntimeError(f"set {URL_SETTING} to a database that the executors can reach")
+        folder = new_folder(spark, "database").removeprefix("file:")
+        # Derby's writers to one table queue for its last page, so more of them are slower.
+        return cls(f"jdbc:derby:{folder};create=true", connections=2)
 
     @property
     def product(self) -> str:
@@ -73,33 +83,36 @@ class Database:
         return self.url.removeprefix("jdbc:").partition(":")[0]
 
     def create(self, spark: SparkSession, spec: TableSpec) -> None:
-        """Create the table, indexed by time, unless it exists."""
-        row_id = next(iter(spec.columns))
+        """Create the table unless it exists."""
         with self._transaction(spark) as sql:
             connection = sql.getConnection()
-            known = connection.getMetaData().getTables(None, connection.getSchema(), spec.name, None)
-            if not known.next():
-                columns = self.column_definitions(spec)
-                sql.execute(f'CREATE TABLE "{spec.name}" ({columns}, PRIMARY KEY ("{row_id}"))')
-                sql.execute(f'CREATE INDEX "{spec.name}_time" ON "{spec.name}" ("{spec.day_of}")')
+            tables = connection.getMetaData().getTables(None, connection.getSchema(), spec.name, None)
+            if not tables.next():
+                key = f"PRIMARY KEY ({', '.join(_quoted(*_row_key(spec)))})"
+                sql.execute(f'CREATE TABLE "{spec.name}" ({self.column_definitions(spec)}, {key})')
 
     def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
         """Insert the rows whose id is new, and overwrite the counts of the others."""
         spark = rows.sparkSession
-        staging = f'"staging_{uuid.uuid4().hex}"'
-        copy_number = '"copy" BIGINT GENERATED ALWAYS AS IDENTITY'
-        with self._transaction(spark) as sql:
-            sql.execute(f"CREATE TABLE {staging} ({self.column_definitions(spec)}, {copy_number})")
-        try:
-            dated = spec.stamp(rows).withColumn("day", utc_day(spec.day_of))
-            writer = dated.repartition(self.connections).write.option("batchsize", 10_000)
-            writer.jdbc(self.url, staging, "append", dict(self.properties))
-            with self._transaction(spark) as sql:
-                _drop_second_copies(sql, spec, staging)
-                sql.execute(_merge_statement(spec, staging))
-        finally:
-            with self._transaction(spark) as sql:
-                sql.execute(f"DROP TABLE {staging}")
+        with cached(spec.stamp(rows).withColumn("day", utc_day(spec.day_of))) as batch:
+            if not (expected := batch.count()):
+                return
+            # A task that is lost just after committing runs again, and stages its rows twice.
+            for _ in range(STAGING_ATTEMPTS):
+                with self._staged(spec, batch) as staging, self._transaction(spark) as sql:
+                    staged = sql.executeQuery(f"SELECT COUNT(*) FROM {staging}")
+                    if staged.next() and staged.getLong(1) == expected:
+                        sql.execute(merge_statement(spec, staging))
+                        return
+        raise RuntimeError(f"could not stage the {expected} rows for {spec.name} exactly once")
+
+    def outdated(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """The stored `rows` that the database lacks, or holds with another count.
+
+        Reading a row costs the database far less than merging one, so this pays for whole tables.
+        """
+        compared = [_row_key(spec)[1], *(["cnt"] if spec.key else [])]
+        return rows.join(self.read(rows.sparkSession, spec), compared, "left_anti")
 
     def expire(self, spark: SparkSession, spec: TableSpec, before: date) -> None:
         """Delete the rows of every day earlier than `before`."""
@@ -107,20 +120,40 @@ class Database:
             sql.execute(f"""DELETE FROM "{spec.name}" WHERE "day" < '{before.isoformat()}'""")
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        """The table with its `day`, read in sixteen even slices by the first digit of the id."""
-        row_id = next(iter(spec.columns))
-        slices = [f""""{row_id}" LIKE '{digit:x}%'""" for digit in range(16)]
-        rows = spark.read.option("fetchsize", 10_000).jdbc(
-            self.url, f'"{spec.name}"', predicates=slices, properties=dict(self.properties)
+        """The table with its `day`, read in even slices of time. The outer two are open-ended."""
+        time, row_id = _row_key(spec)
+        reader = spark.read.format("jdbc").options(
+            **self.properties, url=self.url, dbtable=f'"{spec.name}"', fetchsize=ROWS_PER_ROUND_TRIP
         )
-        return rows.withColumn(row_id, F.col(row_id).cast("string")).coalesce(self.connections)
+        dated = reader.load().where(has_real_time(time))
+        first, last = dated.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+        if first != last:
+            reader = reader.options(
+                partitionColumn=time, lowerBound=first, upperBound=last, numPartitions=self.connections
+            )
+        return reader.load().withColumn(row_id, F.col(row_id).cast("string"))
 
     def column_definitions(self, spec: TableSpec) -> str:
         """The table's columns in this database's DDL."""
-        (row_id, _), *others = spec.columns.items()
-        types = _COLUMN_TYPES[self.product]
-        columns = ", ".join(f'"{name}" {types[kind]}' for name, kind in others)
-        return f'"{row_id}" VARCHAR(36) NOT NULL, {columns}, "day" DATE'
+        time, row_id = _row_key(spec)
+        types = {name: _COLUMN_TYPES[self.product][kind] for name, kind in spec.columns.items()}
+        types |= {row_id: "VARCHAR(36) NOT NULL", time: f"{types[time]} NOT NULL", "day": "DATE"}
+        return ", ".join(f'"{name}" {kind}' for name, kind in types.items())
+
+    @contextmanager
+    def _staged(self, spec: TableSpec, batch: DataFrame) -> Iterator[str]:
+        """The name of a table that holds `batch` for the length of the block."""
+        spark, staging = batch.sparkSession, f'"staging_{uuid.uuid4().hex}"'
+        with self._transaction(spark) as sql:
+            sql.execute(f"CREATE TABLE {staging} ({self.column_definitions(spec)})")
+        try:
+            in_key_order = batch.repartition(self.connections).sortWithinPartitions(*_row_key(spec))
+            writer = in_key_order.write.option("batchsize", ROWS_PER_ROUND_TRIP)
+            writer.jdbc(self.url, staging, "append", dict(self.properties))
+            yield staging
+        finally:
+            with self._transaction(spark) as sql:
+                sql.execute(f"DROP TABLE {staging}")
 
     @contextmanager
     def _transaction(self, spark: SparkSession) -> Iterator[Any]:
@@ -140,28 +173,23 @@ class Database:
             connection.close()
 
 
-def _drop_second_copies(sql: Any, spec: TableSpec, staging: str) -> None:
-    """A task that is lost just after committing runs again, and stages its rows twice."""
-    row_id = next(iter(spec.columns))
-    surplus = sql.executeQuery(f'SELECT COUNT(*) - COUNT(DISTINCT "{row_id}") FROM {staging}')
-    surplus.next()
-    if surplus.getLong(1):
-        sql.execute(f'CREATE INDEX "index_{uuid.uuid4().hex}" ON {staging} ("{row_id}")')
-        sql.execute(
-            f"DELETE FROM {staging} AS later WHERE EXISTS (SELECT 1 FROM {staging} AS earlier "
-            f'WHERE earlier."{row_id}" = later."{row_id}" AND earlier."copy" < later."copy")'
-        )
-
-
-def _merge_statement(spec: TableSpec, staging: str) -> str:
-    columns = [f'"{name}"' for name in (*spec.columns, "day")]
-    values = ", ".join(f"incoming.{name}" for name in columns)
-    overwrite = (
-        'WHEN MATCHED AND kept."cnt" <> incoming."cnt" THEN UPDATE SET "cnt" = incoming."cnt" '
-    )
+def merge_statement(spec: TableSpec, staging: str) -> str:
+    """The statement that applies a staged batch. Posts are only ever inserted."""
+    columns = _quoted(*spec.columns, "day")
+    same_row = " AND ".join(f"kept.{name} = incoming.{name}" for name in _quoted(*_row_key(spec)))
+    overwrite = 'WHEN MATCHED AND kept."cnt" <> incoming."cnt" THEN UPDATE SET "cnt" = incoming."cnt"'
     return (
-        f'MERGE INTO "{spec.name}" AS kept USING {staging} AS incoming '
-        f"ON kept.{columns[0]} = incoming.{columns[0]} "
-        f"{overwrite if spec.key else ''}"
-        f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) VALUES ({values})"
+        f'MERGE INTO "{spec.name}" AS kept USING {staging} AS incoming ON {same_row} '
+        f"{overwrite if spec.key else ''} "
+        f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) "
+        f"VALUES ({', '.join(f'incoming.{name}' for name in columns)})"
     )
+
+
+def _row_key(spec: TableSpec) -> tuple[str, str]:
+    """The names of a table's time and id. The id is always its first column."""
+    return spec.day_of, next(iter(spec.columns))
+
+
+def _quoted(*names: str) -> list[str]:
+    return [f'"{name}"' for name in names]

@@ -67,12 +67,14 @@ def backfill_term_facts(
 def publish(
     warehouse: Warehouse, database: Database, tables: Sequence[TableSpec] = OUTPUT_TABLES
 ) -> None:
-    """Upsert the warehouse's tables into the database. Doing it again changes nothing."""
+    """Upsert the warehouse's tables into the database. Only new and changed rows are sent."""
+
+    def bring_up_to_date(spec: TableSpec) -> None:
+        database.upsert(spec, database.outdated(spec, warehouse.table(spec).read()))
+
     for spec in tables:
         database.create(warehouse.spark, spec)
-    side_by_side(
-        warehouse.spark, lambda spec: database.upsert(spec, warehouse.table(spec).read()), tables
-    )
+    side_by_side(warehouse.spark, bring_up_to_date, tables)
 
 
 def day_by_day(rows: DataFrame, arrived: str) -> Iterator[DataFrame]:

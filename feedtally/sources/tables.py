@@ -4,8 +4,10 @@ Parquet tables have no MERGE, so every batch becomes new partitions `day/version
 
 * A write costs as much as its batch, however large the table is.
 * Readers see a batch only once the catalog lists its partitions, after all tasks have succeeded.
-* An upsert is a newer version of a key. `read` keeps the newest, and `compact` folds versions.
+* An upsert is a newer version of a key, and `read` keeps the newest.
 * A batch's name shows that it is already stored, which makes redelivery harmless.
+* A batch named `whole` holds all rows of its days and hides their older versions. Replacing or
+  compacting a day is therefore a single write too.
 
 The tables are managed: their files belong to the catalog, which removes those of a dropped
 partition. A table takes one writer at a time.
@@ -15,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -26,6 +28,11 @@ from pyspark.sql import functions as F
 from feedtally.functions.ids import fingerprint
 from feedtally.functions.times import utc_day
 
+WHOLE = "whole"
+
+# A day is compacted when it has this many versions, an hour's worth of 15-second batches.
+VERSIONS_PER_DAY = 240
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -62,7 +69,9 @@ class TableSpec:
         }
         for name in (generated.keys() & self.columns.keys()).difference(rows.columns):
             rows = rows.withColumn(name, generated[name]())
-        return rows.selectExpr([f"CAST(`{name}` AS {to}) `{name}`" for name, to in self.columns.items()])
+        return rows.selectExpr(
+            [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
+        )
 
 
 class Partition(NamedTuple):
@@ -121,74 +130,98 @@ class Table:
         """Append rows or, in a keyed table, insert new keys and overwrite existing ones.
 
         Keys must be unique within `rows`. Returns False, doing nothing, if a batch of this name
-        is already stored.
+        is already stored. Days that have piled up versions are compacted along the way.
         """
         stored = self.partitions()
         if any(partition.batch == batch for partition in stored):
             return False
-        self._insert(rows, stored[-1].version + 1 if stored else 0, batch)
+        self._insert(rows, stored, batch or uuid.uuid4().hex)
+        if crowded := self._crowded_days(stored):
+            # What this compaction hides is dropped by the next, so that running reads can finish.
+            self._drop_hidden()
+            self._fold(crowded)
         return True
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the only content of the days they fall on, or of a table without days."""
         before = self.partitions()
-        self.write(self._in_large_files(rows))
-        days = {partition.day for partition in set(self.partitions()) - set(before)}
-        self._drop([old for old in before if old.day is None or old.day in days])
+        self._insert(self._in_large_files(rows), before, WHOLE)
+        if self.spec.day_of:
+            self._drop_hidden()
+        else:
+            self._drop(before)
 
     def expire(self, before: date) -> None:
         """Drop every day earlier than `before`. No other data is read or rewritten."""
         self._drop([partition for partition in self.partitions() if partition.day < before])
 
     def compact(self) -> None:
-        """Fold each day of a keyed table into one version. What `read` returns does not change.
-
-        The newest batch stays apart, so that it is still recognised if delivered again.
-        """
-        stored = self.partitions()
-        settled = [partition for partition in stored if partition.version < stored[-1].version]
-        days = _days_with_several(settled)
-        folded = [partition for partition in settled if partition.day in days]
-        if self.spec.key and folded:
-            self._insert(self._in_large_files(self._current(folded)), folded[-1].version)
-            self._drop(folded)
-
-    def _current(self, partitions: Sequence[Partition], where: Column | None = None) -> DataFrame:
-        newest = partitions[-1].version if partitions else -1
-        stored = self.spark.table(self.name).where(F.col("version") <= newest)
+        """Fold each day into one version of large files. What `read` returns does not change."""
+        self._fold(_days_with(2, _visible(self.partitions())))
+        self._drop_hidden()
+
+    def _current(self, stored: Sequence[Partition], where: Column | None = None) -> DataFrame:
+        visible = _visible(stored)
+        rows = self.spark.table(self.name).where(F.col("version") < _next_version(stored))
+        for whole in _hiding_others(stored):
+            rows = rows.where((F.col("version") >= whole.version) | ~self._on([whole.day]))
         if where is not None:
-            stored = stored.where(where)
+            rows = rows.where(where)
         day = ["day"] if self.spec.day_of else []
         columns = [*self.spec.columns, *day]
-        to_merge = _days_with_several(partitions)
+        to_merge = _days_with(2, visible)
         if not self.spec.key or not to_merge:
-            return stored.select(columns)
-
-        def newest_versions(rows: DataFrame) -> DataFrame:
-            values = [name for name in self.spec.columns if name not in self.spec.key]
-            latest = [F.max_by(name, "version").alias(name) for name in values]
-            return rows.groupBy(*day, *self.spec.key).agg(F.max("version"), *latest).select(columns)
-
-        if not day:
-            return newest_versions(stored)
-        as_they_are = {partition.day for partition in partitions} - to_merge
-        merged = newest_versions(stored.where(F.col("day").isin(sorted(to_merge))))
-        return merged.union(stored.where(F.col("day").isin(sorted(as_they_are))).select(columns))
+            return rows.select(columns)
+
+        values = [name for name in self.spec.columns if name not in self.spec.key]
+        merged = (
+            rows.where(self._on(to_merge))
+            .groupBy(*day, *self.spec.key)
+            .agg(F.max("version"), *(F.max_by(name, "version").alias(name) for name in values))
+            .select(columns)
+        )
+        if to_merge == _days_with(1, visible):
+            return merged
+        return merged.union(rows.where(~self._on(to_merge)).select(columns))
+
+    def _crowded_days(self, stored: Sequence[Partition]) -> set[date | None]:
+        """The days due for compaction. Appended rows never shrink, so theirs wait for quiet."""
+        visible = _visible(stored)
+        crowded = _days_with(VERSIONS_PER_DAY, visible)
+        if self.spec.key or not self.spec.day_of:
+            return crowded
+        recent = _next_version(stored) - VERSIONS_PER_DAY
+        return crowded - {partition.day for partition in visible if partition.version >= recent}
+
+    def _fold(self, days: Collection[date | None]) -> None:
+        if days:
+            stored = self.partitions()
+            self._insert(self._in_large_files(self._current(stored, self._on(days))), stored, WHOLE)
+
+    def _on(self, days: Collection[date | None]) -> Column:
+        return F.col("day").isin(sorted(days)) if self.spec.day_of else F.lit(True)
 
     def _in_large_files(self, rows: DataFrame) -> DataFrame:
         """Gather each day's rows into full-sized files; Spark splits a day that is too large."""
         if not self.spec.day_of:
-            return rows
+            return rows.hint("rebalance")
         return rows.withColumn("day", utc_day(self.spec.day_of)).hint("rebalance", "day")
 
-    def _insert(self, rows: DataFrame, version: int, batch: str | None = None) -> None:
+    def _insert(self, rows: DataFrame, stored: Sequence[Partition], batch: str) -> None:
         day = [utc_day(self.spec.day_of).alias("day")] if self.spec.day_of else []
         placed = self.spec.stamp(rows).select(
-            "*", *day, F.lit(version).alias("version"), F.lit(batch or uuid.uuid4().hex).alias("batch")
+            "*", *day, F.lit(_next_version(stored)).alias("version"), F.lit(batch).alias("batch")
         )
         # Overwriting touches only this batch's partitions, clearing what a failed attempt left.
         placed.write.insertInto(self.name, overwrite=True)
 
+    def _drop_hidden(self) -> None:
+        """The newest named batch stays, so that it is still recognised if delivered again."""
+        stored = self.partitions()
+        named = [partition.version for partition in stored if partition.batch != WHOLE]
+        hidden = set(stored).difference(_visible(stored))
+        self._drop([partition for partition in hidden if [partition.version] != named[-1:]])
+
     def _drop(self, partitions: Sequence[Partition]) -> None:
         clauses = []
         for version, batch, day in partitions:
@@ -198,6 +231,24 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses)}")
 
 
-def _days_with_several(partitions: Sequence[Partition]) -> set[date | None]:
-    versions = Counter(partition.day for partition in partitions)
-    return {day for day, count in versions.items() if count > 1}
+def _next_version(stored: Sequence[Partition]) -> int:
+    return stored[-1].version + 1 if stored else 0
+
+
+def _visible(stored: Sequence[Partition]) -> list[Partition]:
+    """The partitions that no later `whole` of their day hides."""
+    since = {day: version for version, batch, day in stored if batch == WHOLE}
+    return [partition for partition in stored if partition.version >= since.get(partition.day, 0)]
+
+
+def _hiding_others(stored: Sequence[Partition]) -> list[Partition]:
+    """The newest `whole` of each day on which hidden partitions are still listed."""
+    visible = _visible(stored)
+    days = {partition.day for partition in set(stored).difference(visible)}
+    return [whole for whole in visible if whole.batch == WHOLE and whole.day in days]
+
+
+def _days_with(versions: int, partitions: Sequence[Partition]) -> set[date | None]:
+    """The days that have at least this many versions."""
+    counts = Counter(partition.day for partition in partitions)
+    return {day for day, count in counts.items() if count >= versions}

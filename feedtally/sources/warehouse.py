@@ -114,8 +114,8 @@ class Warehouse:
             self.table(spec).expire(first_kept_day(today, days))
 
     def compact(self) -> None:
-        """Fold the stored versions of the fact tables, which makes them cheaper to read."""
-        side_by_side(self.spark, Table.compact, [self.table(spec) for spec in FACT_TABLES])
+        """Fold the stored versions of the posts and facts, which makes them cheaper to read."""
+        side_by_side(self.spark, Table.compact, [self.table(spec) for spec in OUTPUT_TABLES])
 
     def register_views(self) -> None:
         """Make every table's current rows, and `dim_time`, available to SQL by plain name."""

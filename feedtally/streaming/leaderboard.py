@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,7 +42,7 @@ def start_leaderboard(
     warehouse: Warehouse,
     log: Log,
     run: StreamRun,
-    blocklist: DataFrame,
+    blocklist: Callable[[], DataFrame],
     places: int = 15,
     rules: CountingRules = FIVE_MINUTES,
     slide_seconds: int = MINUTE,
@@ -49,6 +51,7 @@ def start_leaderboard(
 
     Counts only grow, so a window's new leaders are among its old leaders and the hashtags whose
     counts just changed. Nothing but the leaderboard has to be stored or read back.
+    `blocklist` is called for every batch, and applies to the counts that the batch changes.
     """
     table = warehouse.table(LEADERBOARD)
     uses = occurrences(clean_posts(run.subscribe(warehouse.spark, log)), HASHTAG)
@@ -62,7 +65,7 @@ def start_leaderboard(
             oldest = F.timestamp_micros(F.lit(oldest_us))
             recent = (F.col("day") >= utc_day(oldest)) & (F.col("window_start") >= oldest)
             contenders = (
-                without_blocked(changed, blocklist, HASHTAG)
+                without_blocked(changed, blocklist(), HASHTAG)
                 .unionByName(table.read(recent).select(changed.columns))
                 .groupBy("window_start", "window_end", HASHTAG)
                 .agg(F.max("cnt").alias("cnt"))

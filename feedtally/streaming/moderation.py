@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,14 +30,17 @@ MODERATION_QUEUE = TableSpec(
 
 
 def start_moderation_queue(
-    warehouse: Warehouse, log: Log, run: StreamRun, blocklist: DataFrame
+    warehouse: Warehouse, log: Log, run: StreamRun, blocklist: Callable[[], DataFrame]
 ) -> StreamingQuery:
-    """Append one row per post and blocked word, hashtag or domain in it, however late the post."""
+    """Append one row per post and blocked word, hashtag or domain in it, however late the post.
+
+    `blocklist` is called for every batch, so an edit applies without a restart.
+    """
     table = warehouse.table(MODERATION_QUEUE)
     posts = clean_posts(run.subscribe(warehouse.spark, log), keep=["msg_id"])
 
     def enqueue(batch_posts: DataFrame, batch: str) -> None:
-        hits = blocklist_hits(all_occurrences(batch_posts), blocklist)
+        hits = blocklist_hits(all_occurrences(batch_posts), blocklist())
         found = hits.select("msg_id", "kind", F.col("term").alias("found"), "event_ts", "author")
         # A message lies wholly in one batch, so no state is needed to list each hit once.
         table.write(found.distinct(), batch)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -87,11 +89,16 @@ def write_once(table: Table, rows: DataFrame, batch: str) -> None:
         rows.write.save(format="noop", mode="append")
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until every query has ended. If one fails, stop the others and raise its error."""
+def await_all(*queries: StreamingQuery, timeout: float | None = None) -> bool:
+    """Wait until every query has ended. If one fails, stop the others and raise its error.
+
+    Returns False if some are still running after `timeout` seconds.
+    """
+    deadline = math.inf if timeout is None else time.monotonic() + timeout
     with stopped_on_error(list(queries)) as running:
-        while running:
+        while running and time.monotonic() < deadline:
             running = [query for query in running if not query.awaitTermination(0.5)]
+    return not running
 
 
 @contextmanager
