@@ -25,9 +25,9 @@ def close_count(expected):
     return pytest.approx(expected, rel=0.05, abs=2)
 
 
-def generated_posts(spark, count, author, text, seconds=F.lit(0)):
+def generated_posts(spark, count, author, text, seconds=0):
     """Posts computed from their number, `id`, in several partitions."""
-    time = F.timestamp_seconds(seconds + int(T0.timestamp()))
+    time = F.timestamp_seconds(F.lit(seconds) + int(T0.timestamp()))
     return spark.range(count, numPartitions=5).select(
         time.alias("event_ts"),
         F.lit("post").alias("event_type"),
