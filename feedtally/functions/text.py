@@ -1,7 +1,7 @@
 """Finding words, hashtags and link domains in post text.
 
 In these patterns white space means ASCII white space, and lengths count code points.
-Every function gives an empty array for null text.
+Null text has no terms.
 """
 
 from __future__ import annotations
@@ -13,37 +13,52 @@ from pyspark.sql import functions as F
 
 from feedtally.vocabulary import STOPWORDS, UNDETERMINED
 
+MIN_WORD_LENGTH = 3
+MIN_HASHTAG_LENGTH = 2
+MIN_DOMAIN_LENGTH = 3
 
-def words(text: Column, min_length: int = 3, skip: Sequence[str] = ("http",)) -> Column:
-    """The letters of each lower-cased token, in order of appearance.
+# A capital cannot occur in lower-cased text, so it can mark the tokens to skip. That is much
+# faster than a pattern that finds whole tokens.
+_SKIPPED = "X"
 
-    Tokens that contain one of `skip` are left out. Other characters are deleted rather than split
-    on, so "don't" is the single word "dont".
+
+def tokens(text: Column, skip: Sequence[str] = ("http",)) -> Column:
+    """The letters of each lower-cased token, for `is_word` to choose from.
+
+    Other characters are deleted rather than split on, so "don't" is the single token "dont".
+    Tokens that contain one of `skip` are marked as no words.
     """
-    # A capital cannot occur in lower-cased text, so one marks the tokens to skip. That is much
-    # faster than a pattern that finds whole tokens.
     marked = F.lower(F.coalesce(text, F.lit("")))
     for part in skip:
-        marked = F.replace(marked, F.lit(part), F.lit("X"))
-    tokens = F.split(F.regexp_replace(marked, r"[^\p{L}\s]", ""), r"\s")
-    return F.filter(tokens, lambda token: (F.length(token) >= min_length) & ~token.contains("X"))
+        marked = F.replace(marked, F.lit(part), F.lit(_SKIPPED))
+    return F.split(F.regexp_replace(marked, r"[^\p{L}\s]", ""), r"\s")
+
+
+def is_word(token: Column) -> Column:
+    """Whether one of the `tokens` counts as a word. Stopwords do."""
+    return (F.length(token) >= MIN_WORD_LENGTH) & ~token.contains(_SKIPPED)
+
+
+def words(text: Column, skip: Sequence[str] = ("http",)) -> Column:
+    """The words of a text, in order of appearance."""
+    return F.filter(tokens(text, skip), is_word)
 
 
-def hashtags(text: Column, min_length: int = 2) -> Column:
+def hashtags(text: Column) -> Column:
     """Every lower-cased run of letters, digits and underscores that follows a '#'."""
-    pattern = rf"#([\p{{L}}0-9_]{{{min_length},}})"
+    pattern = rf"#([\p{{L}}0-9_]{{{MIN_HASHTAG_LENGTH},}})"
     return _matches(F.lower(text), pattern, only_if=text.contains("#"))
 
 
-def domains(text: Column, min_length: int = 3) -> Column:
+def domains(text: Column) -> Column:
     """What stands between the scheme and the path of each link, lower-cased and untrimmed."""
-    pattern = rf"https?://([^/\s]{{{min_length},}})"
+    pattern = rf"https?://([^/\s]{{{MIN_DOMAIN_LENGTH},}})"
     return _matches(F.lower(text), pattern, only_if=text.contains("://"))
 
 
 def content_words(text: Column) -> Column:
     """The different words of a text that are not stopwords, in order of first appearance."""
-    return F.array_distinct(F.filter(words(text), lambda word: ~word.isin(*STOPWORDS)))
+    return F.array_except(words(text), F.lit(list(STOPWORDS)))
 
 
 def host_of(domain: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedtally.operators.feed import keep_creates, parse_envelopes
 from feedtally.operators.joins import repeated_join
-from feedtally.operators.payloads import mentioning
+from feedtally.operators.payloads import with_string
 from feedtally.sources.scratch import materialize
 from feedtally.vocabulary import COLLECTIONS, FOLLOW
 
@@ -23,7 +23,7 @@ def follow_edges(frames: DataFrame) -> DataFrame:
     def if_string(value: str) -> Column:
         return F.when(F.schema_of_variant(value) == "STRING", F.col(value).cast("string"))
 
-    candidates = mentioning(frames, COLLECTIONS[FOLLOW])
+    candidates = with_string(frames, COLLECTIONS[FOLLOW])
     return (
         keep_creates(parse_envelopes(candidates, record="subject VARIANT", did="VARIANT"))
         .where(F.col("collection") == COLLECTIONS[FOLLOW])

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from feedtally.operators.feed import REPLY, post_uri, typed_creates
 from feedtally.operators.joins import skew_join
-from feedtally.operators.payloads import mentioning
+from feedtally.operators.payloads import with_string
 from feedtally.sources.scratch import materialize
 from feedtally.vocabulary import COLLECTIONS, POST
 
 
 def reply_parents(frames: DataFrame) -> DataFrame:
     """Each `post_uri` in the feed and its `parent`; the least one if its frames disagree."""
-    posts = typed_creates(mentioning(frames, COLLECTIONS[POST]), REPLY)
+    posts = typed_creates(with_string(frames, COLLECTIONS[POST]), REPLY)
     return (
         posts.where(post_uri().isNotNull())
         .groupBy(post_uri().alias("post_uri"))

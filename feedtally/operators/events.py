@@ -11,8 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.functions.times import from_epoch_seconds
-from feedtally.operators.payloads import mentioning, parse_payloads
-from feedtally.vocabulary import CONTENT_BY_EMBED, NOT_APPLICABLE, PLAIN_TEXT, POST, UNDETERMINED
+from feedtally.operators.payloads import parse_payloads, with_character, with_string
+from feedtally.vocabulary import (
+    CONTENT_BY_EMBED,
+    DOMAIN,
+    HASHTAG,
+    NOT_APPLICABLE,
+    PLAIN_TEXT,
+    POST,
+    UNDETERMINED,
+)
 
 # The wire format of the message log.
 MESSAGE_SCHEMA = (
@@ -89,7 +97,13 @@ def select_text_posts(events: DataFrame) -> DataFrame:
 
 def clean_posts(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The posts among `clean_events`, found without parsing most of the other messages."""
-    return select_posts(clean_events(mentioning(messages, POST), keep))
+    return select_posts(clean_events(with_string(messages, POST), keep))
+
+
+def posts_for(kind: str, messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """All the `clean_posts` that hold a term of this kind, and only some of those that do not."""
+    sign = {HASHTAG: "#", DOMAIN: "/"}.get(kind)
+    return clean_posts(with_character(messages, sign) if sign else messages, keep)
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.config import DEFAULT_RULES, CountingRules, TimeRange
@@ -79,11 +79,11 @@ def closed_word_facts(posts: DataFrame, rules: CountingRules = DEFAULT_RULES) ->
 
     The newest windows are missing, since they could still receive words.
     """
-    newest = occurrences(posts, WORD, rules.stopwords).agg(F.max("event_ts")).scalar()
     closes_at = add_seconds(
         floor_time("event_ts", rules.window_seconds), rules.window_seconds + rules.lateness_seconds
     )
-    return keep_top_words(term_facts(posts.where(closes_at <= newest), WORD, rules), rules)
+    closed = posts.where(closes_at <= _time_of_newest_word(posts, rules))
+    return keep_top_words(term_facts(closed, WORD, rules), rules)
 
 
 def in_range(rows: DataFrame, period: TimeRange, time: str = "window_start") -> DataFrame:
@@ -97,3 +97,14 @@ def in_range(rows: DataFrame, period: TimeRange, time: str = "window_start") ->
 def sum_facts(facts: DataFrame, *by: str) -> DataFrame:
     """Add up `cnt` across windows."""
     return facts.groupBy(*by).agg(F.sum("cnt").alias("cnt"))
+
+
+def _time_of_newest_word(posts: DataFrame, rules: CountingRules) -> Column:
+    """All texts are split into words only if the latest thousand have none."""
+    texts = posts.select("event_ts", "text")
+    for candidates in (texts.orderBy(F.desc("event_ts")).limit(1000), texts):
+        words = occurrences(candidates, WORD, rules.stopwords)
+        (newest,) = words.agg(F.max(F.unix_micros("event_ts"))).first()
+        if newest is not None:
+            break
+    return F.timestamp_micros(F.lit(newest).cast("bigint"))

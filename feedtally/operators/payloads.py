@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +27,17 @@ def parse_payloads(rows: DataFrame, fields: str) -> DataFrame:
     return rows.select("*", computed_once(parsed).alias("docs")).selectExpr(*rows.columns, doc)
 
 
-def mentioning(rows: DataFrame, value: str) -> DataFrame:
+def with_string(rows: DataFrame, value: str) -> DataFrame:
     """Skip, before parsing, payloads that cannot hold the plain ASCII string `value`."""
+    return _containing(rows, f'"{value}"', "\\u00")
+
+
+def with_character(rows: DataFrame, character: str) -> DataFrame:
+    """Skip, before parsing, payloads that cannot hold this ASCII character, even escaped."""
+    code = ord(character)
+    return _containing(rows, character, f"\\u{code:04x}", f"\\u{code:04X}")
+
+
+def _containing(rows: DataFrame, *spellings: str) -> DataFrame:
     payload = F.col("payload").cast("string")
-    spelled_with_escapes = payload.contains("\\u00")
-    return rows.where(payload.contains(f'"{value}"') | spelled_with_escapes)
+    return rows.where(reduce(or_, map(payload.contains, spellings)))

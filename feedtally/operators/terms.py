@@ -14,26 +14,26 @@ from feedtally.functions import text
 from feedtally.functions.rows import computed_once
 from feedtally.vocabulary import DOMAIN, HASHTAG, STOPWORDS, WORD
 
-_FINDERS = {WORD: text.words, HASHTAG: text.hashtags, DOMAIN: text.domains}
+# Words are chosen from the tokens after those have become rows, where the test is compiled.
+_CANDIDATES = {WORD: text.tokens, HASHTAG: text.hashtags, DOMAIN: text.domains}
 
 
 def occurrences(posts: DataFrame, kind: str, stopwords: Sequence[str] = STOPWORDS) -> DataFrame:
     """One row per countable occurrence of this kind of term, in a column named after the kind."""
-    found = _explode(posts, _FINDERS[kind](F.col("text")), kind)
-    return remove_stopwords(found, stopwords) if kind == WORD else found
+    found = _explode(posts, _CANDIDATES[kind](F.col("text")), kind)
+    return found.where(_is_countable(WORD, stopwords)) if kind == WORD else found
 
 
 def all_occurrences(posts: DataFrame, stopwords: Sequence[str] = STOPWORDS) -> DataFrame:
     """The `occurrences` of all three kinds from one pass over the posts, as `kind` and `term`."""
-    lists = F.map_from_arrays(
-        F.lit(list(_FINDERS)), F.array(*(find(F.col("text")) for find in _FINDERS.values()))
-    )
+    lists = [find(F.col("text")) for find in _CANDIDATES.values()]
+    by_kind = F.map_from_arrays(F.lit(list(_CANDIDATES)), F.array(*lists))
     found = (
-        posts.select("*", F.explode(lists).alias("kind", "terms"))
+        posts.select("*", F.explode(by_kind).alias("kind", "terms"))
         .withColumn("term", F.explode("terms"))
         .drop("text", "terms")
     )
-    return found.where((F.col("kind") != WORD) | ~F.col("term").isin(list(stopwords)))
+    return found.where((F.col("kind") != WORD) | _is_countable("term", stopwords))
 
 
 def remove_stopwords(words: DataFrame, stopwords: Sequence[str] = STOPWORDS) -> DataFrame:
@@ -56,8 +56,8 @@ def count_within_posts(posts: DataFrame, kind: str) -> DataFrame:
     positions = F.transform(terms, lambda _, position: position)
     run_starts = F.filter(positions, lambda at: ~terms[at].eqNullSafe(F.get(terms, at - 1)))
     run_end = F.coalesce(F.get("starts", F.col("run") + 1), F.size(terms))
-    return (
-        posts.withColumn("terms", computed_once(F.sort_array(_FINDERS[kind](F.col("text")))))
+    counted = (
+        posts.withColumn("terms", computed_once(F.sort_array(_CANDIDATES[kind](F.col("text")))))
         .withColumn("starts", computed_once(run_starts))
         .select("*", F.posexplode("starts").alias("run", "start"))
         .select(
@@ -66,6 +66,11 @@ def count_within_posts(posts: DataFrame, kind: str) -> DataFrame:
             (run_end - F.col("start")).cast("bigint").alias("cnt"),
         )
     )
+    return counted.where(text.is_word(F.col(WORD))) if kind == WORD else counted
+
+
+def _is_countable(token: str, stopwords: Sequence[str]) -> Column:
+    return text.is_word(F.col(token)) & ~F.col(token).isin(list(stopwords))
 
 
 def _explode(posts: DataFrame, terms: Column, name: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.operators import feed
-from feedtally.operators.events import decode_messages
+from feedtally.operators.events import MESSAGE_SCHEMA, decode_messages
+from feedtally.operators.payloads import parse_payloads
 from feedtally.sources.archive import Archive
 from feedtally.sources.logs import FileLog
 from feedtally.sources.scratch import new_folder
@@ -46,9 +47,8 @@ def flatten_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a new message log and read the messages back, `langs` as JSON text."""
-    messages = decode_messages(_published(spark, data_dir))
-    messages = messages.withColumn("langs", F.get_json_object("payload", "$.langs"))
-    return messages.select(*feed.COMMON_FIELDS, *feed.POST_FIELDS)
+    schema = MESSAGE_SCHEMA.replace("ARRAY<STRING>", "STRING")
+    return parse_payloads(_published(spark, data_dir), schema).select("doc.*")
 
 
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:

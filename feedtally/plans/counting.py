@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedtally.analytics.trends import vocabulary_by_language
 from feedtally.operators import facts
 from feedtally.operators.dimensions import time_dimension
-from feedtally.operators.events import clean_posts
+from feedtally.operators.events import clean_posts, posts_for
 from feedtally.operators.terms import all_occurrences, count_within_posts
 from feedtally.sources.archive import Archive
 from feedtally.vocabulary import DOMAIN, HASHTAG, WORD
@@ -79,4 +79,4 @@ def _terms_per_post(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 
 def _facts_of_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return facts.term_facts(clean_posts(Archive(spark, data_dir).messages()), kind)
+    return facts.term_facts(posts_for(kind, Archive(spark, data_dir).messages()), kind)

@@ -94,7 +94,7 @@ class Database:
     def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
         """Insert the rows whose id is new, and overwrite the counts of the others."""
         spark = rows.sparkSession
-        with cached(spec.stamp(rows).withColumn("day", utc_day(spec.day_of))) as batch:
+        with cached(spec.with_id().stamp(rows).withColumn("day", utc_day(spec.day_of))) as batch:
             if not (expected := batch.count()):
                 return
             # A task that is lost just after committing runs again, and stages its rows twice.
@@ -112,7 +112,8 @@ class Database:
         Reading a row costs the database far less than merging one, so this pays for whole tables.
         """
         compared = [_row_key(spec)[1], *(["cnt"] if spec.key else [])]
-        return rows.join(self.read(rows.sparkSession, spec), compared, "left_anti")
+        published = self.read(rows.sparkSession, spec)
+        return spec.with_id().stamp(rows).join(published, compared, "left_anti")
 
     def expire(self, spark: SparkSession, spec: TableSpec, before: date) -> None:
         """Delete the rows of every day earlier than `before`."""
@@ -136,7 +137,8 @@ class Database:
     def column_definitions(self, spec: TableSpec) -> str:
         """The table's columns in this database's DDL."""
         time, row_id = _row_key(spec)
-        types = {name: _COLUMN_TYPES[self.product][kind] for name, kind in spec.columns.items()}
+        columns = spec.with_id().columns
+        types = {name: _COLUMN_TYPES[self.product][kind] for name, kind in columns.items()}
         types |= {row_id: "VARCHAR(36) NOT NULL", time: f"{types[time]} NOT NULL", "day": "DATE"}
         return ", ".join(f'"{name}" {kind}' for name, kind in types.items())
 
@@ -175,7 +177,7 @@ class Database:
 
 def merge_statement(spec: TableSpec, staging: str) -> str:
     """The statement that applies a staged batch. Posts are only ever inserted."""
-    columns = _quoted(*spec.columns, "day")
+    columns = _quoted(*spec.with_id().columns, "day")
     same_row = " AND ".join(f"kept.{name} = incoming.{name}" for name in _quoted(*_row_key(spec)))
     overwrite = 'WHEN MATCHED AND kept."cnt" <> incoming."cnt" THEN UPDATE SET "cnt" = incoming."cnt"'
     return (
@@ -187,8 +189,8 @@ def merge_statement(spec: TableSpec, staging: str) -> str:
 
 
 def _row_key(spec: TableSpec) -> tuple[str, str]:
-    """The names of a table's time and id. The id is always its first column."""
-    return spec.day_of, next(iter(spec.columns))
+    """The names of a table's time and id."""
+    return spec.day_of, next(iter(spec.with_id().columns))
 
 
 def _quoted(*names: str) -> list[str]:

@@ -18,7 +18,7 @@ from __future__ import annotations
 import uuid
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import NamedTuple
 
@@ -57,6 +57,10 @@ class TableSpec:
         """A table with the columns of `rows`."""
         return cls(name, dict(rows.dtypes), key, day_of)
 
+    def with_id(self) -> TableSpec:
+        """This table with an id as its first column, which for a keyed table is `fact_id`."""
+        return replace(self, columns={"fact_id": "string", **self.columns}) if self.key else self
+
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Bring rows into this shape, generating the ids and ingest times that they lack.
 

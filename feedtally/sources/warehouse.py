@@ -22,10 +22,11 @@ def _strings(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "string")
 
 
-def _facts(name: str, *dimensions: str) -> TableSpec:
+def _facts(name: str, *dimensions: str, with_id: bool = True) -> TableSpec:
     window = {"window_start": "timestamp", "window_end": "timestamp"}
-    columns = {"fact_id": "string", **window, **_strings(*dimensions), "cnt": "bigint"}
-    return TableSpec(name, columns, key=("window_start", *dimensions), day_of="window_start")
+    columns = {**window, **_strings(*dimensions), "cnt": "bigint"}
+    spec = TableSpec(name, columns, key=("window_start", *dimensions), day_of="window_start")
+    return spec.with_id() if with_id else spec
 
 
 POSTS = TableSpec(
@@ -39,7 +40,10 @@ POSTS = TableSpec(
     day_of="event_ts",
 )
 EVENT_FACTS = _facts("event_facts", *EVENT_DIMENSIONS)
-TERM_FACTS = {kind: _facts(f"{kind}_facts", "lang", kind) for kind in TERM_KINDS}
+# Word facts are never overwritten, and an id would be most of each row.
+TERM_FACTS = {
+    kind: _facts(f"{kind}_facts", "lang", kind, with_id=kind != WORD) for kind in TERM_KINDS
+}
 DIMENSIONS = {name: TableSpec(name, _strings("code", "label"), ["code"]) for name in STANDARD_LABELS}
 BLOCKLIST = TableSpec("blocklist", _strings("term", "term_scope"), ["term", "term_scope"])
 

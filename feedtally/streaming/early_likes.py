@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedtally.functions.times import DAY, MINUTE
+from feedtally.functions.times import DAY, MINUTE, slot
 from feedtally.operators.feed import SUBJECT, post_uri, typed_creates
-from feedtally.operators.payloads import mentioning
+from feedtally.operators.payloads import with_string
 from feedtally.sources.logs import Log
 from feedtally.sources.tables import TableSpec
 from feedtally.sources.warehouse import Warehouse
-from feedtally.streaming.repeats import drop_repeats
+from feedtally.streaming.repeats import thin_copies
 from feedtally.streaming.runner import StreamRun
 from feedtally.vocabulary import COLLECTIONS, LIKE, POST
 
@@ -29,39 +29,36 @@ def start_early_likes(
     run: StreamRun,
     within_seconds: int = 10 * MINUTE,
     lateness_seconds: int = DAY,
-    lanes: int = 8,
+    lanes: int = 2,
 ) -> StreamingQuery:
     """Append each like given within `within_seconds` of its post, once.
 
     Either side may arrive first, and up to `lateness_seconds` late. Both are forgotten when
-    nothing can match them any more. A post waits in each of `lanes` partitions and its likes are
-    spread over them, so a viral post does not overload one task.
+    nothing can match them any more. A viral post's likes are spread over tasks by their time slot
+    and over `lanes` lanes within it; the post waits in each lane of the two slots that it reaches.
     """
     frames = run.subscribe(warehouse.spark, feed)
-    at = F.timestamp_micros("time_us")
 
-    def once_each(rows: DataFrame, time: str) -> DataFrame:
-        timed = rows.dropna().withWatermark(time, f"{lateness_seconds} seconds")
-        return drop_repeats(timed, rows.columns)
+    def once_each(event_type: str, time: str, **fields: Column) -> DataFrame:
+        creates = typed_creates(with_string(frames, COLLECTIONS[event_type]), SUBJECT)
+        dated = creates.where((F.col("tipo") == event_type) & (F.col("time_us") > 0))
+        rows = dated.withColumns({time: F.timestamp_micros("time_us"), **fields})
+        complete = thin_copies(rows.select(time, *fields).dropna())
+        return complete.withWatermark(time, f"{lateness_seconds} seconds").dropDuplicates()
 
-    posts = _dated_creates(frames, POST).select(post_uri().alias("post_uri"), at.alias("posted_at"))
-    likes = _dated_creates(frames, LIKE).select(
-        F.col("record.subject.uri").alias("liked_uri"),
-        F.col("did").alias("liker"),
-        at.alias("liked_at"),
-    )
-    waiting = once_each(posts, "posted_at").withColumn("lane", F.explode(F.lit(list(range(lanes)))))
+    def first_lane(time: str) -> Column:
+        return slot(time, within_seconds) * lanes
+
+    posts = once_each(POST, "posted_at", post_uri=post_uri())
+    likes = once_each(LIKE, "liked_at", liked_uri=F.col("record.subject.uri"), liker=F.col("did"))
+    reached = F.sequence(first_lane("posted_at"), first_lane("posted_at") + 2 * lanes - 1)
+    taken = first_lane("liked_at") + F.pmod(F.hash("liker", "liked_at"), lanes)
     deadline = F.col("posted_at") + F.expr(f"INTERVAL {within_seconds} SECONDS")
-    matches = waiting.join(
-        once_each(likes, "liked_at").withColumn("like_lane", F.pmod(F.hash("liker", "liked_at"), lanes)),
+    matches = posts.withColumn("lane", F.explode(reached)).join(
+        likes.withColumn("like_lane", taken),
         (F.col("post_uri") == F.col("liked_uri"))
         & (F.col("lane") == F.col("like_lane"))
         & (F.col("liked_at") >= F.col("posted_at"))
         & (F.col("liked_at") <= deadline),
     )
     return run.into_table(warehouse.table(EARLY_LIKES), matches)
-
-
-def _dated_creates(frames: DataFrame, event_type: str) -> DataFrame:
-    creates = typed_creates(mentioning(frames, COLLECTIONS[event_type]), SUBJECT)
-    return creates.where((F.col("tipo") == event_type) & (F.col("time_us") > 0))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedtally.config import CountingRules
 from feedtally.functions.times import MINUTE, utc_day
 from feedtally.operators.blocklist import without_blocked
-from feedtally.operators.events import clean_posts
+from feedtally.operators.events import posts_for
 from feedtally.operators.facts import count_per_window
 from feedtally.operators.ranking import top_per_group
 from feedtally.operators.terms import occurrences
@@ -54,7 +54,7 @@ def start_leaderboard(
     `blocklist` is called for every batch, and applies to the counts that the batch changes.
     """
     table = warehouse.table(LEADERBOARD)
-    uses = occurrences(clean_posts(run.subscribe(warehouse.spark, log)), HASHTAG)
+    uses = occurrences(posts_for(HASHTAG, run.subscribe(warehouse.spark, log)), HASHTAG)
     counts = count_per_window(uses, [HASHTAG], rules, slide_seconds)
 
     def rerank(changed: DataFrame, batch: str) -> None:

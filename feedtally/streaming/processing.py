@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from feedtally.config import DEFAULT_RULES, CountingRules
-from feedtally.operators.events import clean_events, clean_posts
+from feedtally.operators.events import clean_events, clean_posts, posts_for
 from feedtally.operators.facts import event_facts, keep_top_words, term_facts
 from feedtally.sources.database import Database
 from feedtally.sources.logs import Log
@@ -87,7 +87,7 @@ class Processing:
             stream, mode = event_facts(clean_events(messages), self.rules), "update"
         else:
             kind = spec.name.removesuffix("_facts")
-            stream = term_facts(clean_posts(messages), kind, self.rules)
+            stream = term_facts(posts_for(kind, messages), kind, self.rules)
             # Words wait until their window closes, because only complete counts can be ranked.
             mode = "append" if kind == WORD else "update"
         return run.for_each_batch(spec.name, stream, _Sink(self, self.warehouse.table(spec)), mode)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,14 +26,19 @@ DISTINCT_EVENTS = TableSpec(
 )
 
 
-def drop_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The first row of each key, which must include a watermarked column.
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop most copies of a row without a shuffle or any state.
 
     Streaming deduplication has no map-side step, so a flood of copies would all land in one task.
-    A first pass per input partition spreads them out and leaves one copy of each for the second.
+    After this, only one per Arrow batch does.
     """
-    by_origin = stream.withColumn("origin", F.spark_partition_id())
-    return by_origin.dropDuplicates([*key, "origin"]).drop("origin").dropDuplicates(list(key))
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
 
 
 def start_distinct_events(
@@ -47,7 +53,7 @@ def start_distinct_events(
     marked = events.select(
         "event_ts", "event_type", F.unhex(fingerprint(events, EVENT_COLUMNS)).alias("fingerprint")
     )
-    clocked = with_stream_clock(marked, rules.lateness_seconds)
-    distinct = drop_repeats(clocked, ["clock_ts", "fingerprint"])
+    clocked = with_stream_clock(thin_copies(marked), rules.lateness_seconds)
+    distinct = clocked.dropDuplicates(["clock_ts", "fingerprint"])
     counts = count_per_window(distinct, ["event_type"], rules)
     return run.into_table(warehouse.table(DISTINCT_EVENTS), counts, "update")

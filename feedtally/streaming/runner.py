@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedtally.session import default_settings
+from feedtally.session import default_settings, is_single_process
 from feedtally.sources.logs import Log, Start
 from feedtally.sources.scratch import new_folder
 from feedtally.sources.tables import Table
@@ -25,6 +25,8 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -70,7 +72,7 @@ class StreamRun:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handler(rows, f"{query_id}-{batch_id}")
 
-        with default_settings(stream.sparkSession, _STATE_ON_DISK):
+        with default_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
             return self.launch(name, stream.writeStream.outputMode(mode).foreachBatch(deliver))
 
     def into_table(self, table: Table, stream: DataFrame, mode: str = "append") -> StreamingQuery:
@@ -110,3 +112,11 @@ def stopped_on_error(queries: list[StreamingQuery]) -> Iterator[list[StreamingQu
         for query in queries:
             query.stop()
         raise
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Every shuffle partition opens a store of its own, so one machine needs just one per core."""
+    if not is_single_process(spark):
+        return _STATE_ON_DISK
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": cores}

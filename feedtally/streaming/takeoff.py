@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedtally.operators.events import clean_posts
+from feedtally.operators.events import posts_for
 from feedtally.operators.ranking import top_per_group
 from feedtally.operators.terms import distinct_hashtags
 from feedtally.session import cached
@@ -14,6 +14,7 @@ from feedtally.sources.logs import Log
 from feedtally.sources.tables import TableSpec
 from feedtally.sources.warehouse import Warehouse
 from feedtally.streaming.runner import StreamRun
+from feedtally.vocabulary import HASHTAG
 
 ALERTS = TableSpec(
     "hashtag_takeoffs",
@@ -37,7 +38,7 @@ def start_takeoff_alerts(
     An author adopts a hashtag when the log first takes a post of theirs that holds it.
     """
     alerts, adopters = warehouse.table(ALERTS), warehouse.table(ADOPTERS)
-    posts = clean_posts(run.subscribe(warehouse.spark, log), keep=["logged_at"])
+    posts = posts_for(HASHTAG, run.subscribe(warehouse.spark, log), keep=["logged_at"])
     uses = distinct_hashtags(posts).select("hashtag", "author", F.col("logged_at").alias("adopted_at"))
 
     def earliest(rows: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def test_the_stream_stores_what_the_batch_job_does(spark, warehouse, log, run):
     assert contents(warehouse) == contents(in_batch)
 
 
-def test_open_windows_continue_after_a_restart_and_closed_ones_never_change(warehouse, log, run):
+def test_open_windows_survive_a_restart_and_closed_ones_never_change(spark, warehouse, log, run):
     log.add(message(0), message(30), message(90))
     process(warehouse, log, run, EVENT_FACTS)
     log.add(message(29), message(31), message(31), message(timestamp=0))
@@ -56,7 +56,8 @@ def test_open_windows_continue_after_a_restart_and_closed_ones_never_change(ware
     counts = stored(warehouse, EVENT_FACTS, "window_start", "cnt")
     assert counts == [(at(0), 1), (at(30), 3), (at(90), 1)]
     assert sum(batch.numInputRows for batch in query.recentProgress) == 4
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    state = spark.read.load(f"{run.progress_dir}/{EVENT_FACTS.name}", "statestore")
+    assert sorted(rows(state, "key.window.start")) == [(at(30),), (at(90),)]
 
 
 def test_each_table_judges_lateness_by_its_own_rows(warehouse, log, run):

@@ -134,10 +134,11 @@ def test_publishing_sends_only_what_changed(spark, warehouse, database):
     table.write(word_counts(spark, {"changed": 2, "new": 1}))
     assert bag(database.outdated(WORDS, table.read()), "word") == {("changed",): 1, ("new",): 1}
     loading.publish(warehouse, database, [WORDS])
-    assert bag(database.read(spark, WORDS)) == bag(table.read())
+    published = database.read(spark, WORDS).drop("fact_id")
+    assert bag(published) == bag(table.read())
 
     database.expire(spark, WORDS, T0.date() - timedelta(days=1))
-    assert bag(database.read(spark, WORDS)) == bag(table.read().where(F.year("day") > 1970))
+    assert bag(published) == bag(table.read().where(F.year("day") > 1970))
 
 
 def test_the_connection_comes_from_the_session(spark):
