@@ -39,7 +39,9 @@ def by_time_and_labels(event_facts: DataFrame, dimensions: Mapping[str, DataFram
 def roll_up(event_facts: DataFrame) -> DataFrame:
     """The facts summed per minute, hour and day, with each period's busiest window's count."""
     periods = [
-        F.struct(F.lit(grain).alias("grain"), floor_time("window_start", size).alias("period_start"))
+        F.struct(
+            F.lit(grain).alias("grain"), floor_time("window_start", size).alias("period_start")
+        )
         for grain, size in GRAINS.items()
     ]
     return (

@@ -34,7 +34,9 @@ def profiles(events: DataFrame) -> DataFrame:
         F.max("last_ts").alias("last_ts"),
         F.count_distinct("day").alias("active_days"),
     )
-    languages = sum_facts(select_posts(daily).where(F.col("lang") != UNDETERMINED), "author", "lang")
+    languages = sum_facts(
+        select_posts(daily).where(F.col("lang") != UNDETERMINED), "author", "lang"
+    )
     main = languages.groupBy("author").agg(
         F.min_by("lang", F.struct(-F.col("cnt"), "lang")).alias("main_lang")
     )

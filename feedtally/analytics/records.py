@@ -17,7 +17,7 @@ from feedtally.sources.tables import TableSpec
 from feedtally.sources.warehouse import Warehouse
 from feedtally.vocabulary import LIKE, POST, REPOST
 
-# Of two changes at the same instant, the one later in this list wins.
+# In order of finality: of two changes at the same instant, the one later in this list wins.
 OPERATIONS = ("create", "update", "delete")
 
 # The last change of every record. Deletes stay, so that a late older change cannot undo them.
@@ -30,26 +30,40 @@ RECORDS = TableSpec(
         "operation": "string",
         "time_us": "bigint",
         "text": "string",
+        "finality": "int",
         "frame_id": "bigint",
     },
     key=("did", "collection", "rkey"),
+    newest_by=("time_us", "finality", "frame_id"),
 )
 
 
-def merge_changes(warehouse: Warehouse, frames: DataFrame) -> None:
-    """Apply these frames' changes to the records table. Repeats and order make no difference."""
-    table, key = warehouse.table(RECORDS), list(RECORDS.key)
-    changes = keep_commits(parse_envelopes(frames, "text STRING"), *OPERATIONS).dropna(subset=key)
-    change = F.struct("operation", "time_us", "record.text", "frame_id")
-    last = changes.groupBy(key).agg(F.max_by(change, _precedence()).alias("last"))
-    stored = table.read().select(*key, _precedence().alias("stored"))
-    compared = last.select(*key, "last.*").join(stored, key, "left")
-    table.write(compared.where(F.col("stored").isNull() | (_precedence() > F.col("stored"))))
+def record_changes(frames: DataFrame) -> DataFrame:
+    """The frames that create, update or delete a record, as `received_at` and `RECORDS` rows."""
+    commits = keep_commits(parse_envelopes(frames, "text STRING"), *OPERATIONS)
+    finality = F.array_position(F.lit(list(OPERATIONS)), F.col("operation"))
+    return (
+        commits.dropna(subset=list(RECORDS.key))
+        .withColumns({"text": F.col("record.text"), "finality": finality})
+        .select("received_at", *RECORDS.columns)
+    )
+
+
+def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Apply `record_changes` to the records table. Repeats and order make no difference.
+
+    The table itself lets the later change of a record win, so a merge never reads it.
+    """
+    values = [name for name in RECORDS.columns if name not in RECORDS.key]
+    last = F.max_by(F.struct(*values), F.struct(*RECORDS.newest_by)).alias("last")
+    per_record = changes.groupBy(*RECORDS.key).agg(last).select(*RECORDS.key, "last.*")
+    warehouse.table(RECORDS).write(per_record)
 
 
 def live_records(warehouse: Warehouse) -> DataFrame:
     """The records whose last change is not a delete."""
-    return warehouse.table(RECORDS).read().where(F.col("operation") != "delete").drop("frame_id")
+    records = warehouse.table(RECORDS).read()
+    return records.where(F.col("operation") != "delete").drop("finality", "frame_id")
 
 
 def engagement(frames: DataFrame) -> DataFrame:
@@ -87,8 +101,3 @@ def engagement(frames: DataFrame) -> DataFrame:
         )
         .where(F.col("author").isNotNull())
     )
-
-
-def _precedence() -> Column:
-    rank = F.array_position(F.lit(list(OPERATIONS)), F.col("operation"))
-    return F.struct("time_us", rank.alias("rank"), "frame_id")

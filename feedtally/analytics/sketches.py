@@ -34,9 +34,15 @@ def active_authors(events: DataFrame) -> DataFrame:
 
     A theta sketch's estimate depends only on the set of authors, not on order or repeats.
     """
-    return events.groupBy(floor_time("event_ts", HOUR).alias("hour_start"), "event_type").agg(
-        F.count("*").alias("events"),
-        F.theta_sketch_estimate(F.theta_sketch_agg(_author(), LOG_CELLS)).alias("authors"),
+    return (
+        events.withColumns({"hour_start": floor_time("event_ts", HOUR), "lane": _merge_lane()})
+        .groupBy("hour_start", "event_type", "lane")
+        .agg(F.count("*").alias("events"), F.theta_sketch_agg(_author(), LOG_CELLS).alias("sketch"))
+        .groupBy("hour_start", "event_type")
+        .agg(
+            F.sum("events").alias("events"),
+            F.theta_sketch_estimate(F.theta_union_agg("sketch", LOG_CELLS)).alias("authors"),
+        )
     )
 
 

@@ -75,7 +75,9 @@ def hashtag_links(sets: DataFrame, min_posts: int = 2) -> DataFrame:
 def hashtag_lift(posts: DataFrame, min_posts: int = 2) -> DataFrame:
     """Hashtags used together, with how many times more often than if they were independent."""
     sets = hashtag_sets(posts)
-    usage = materialize(posts_per_term(sets, "hashtags", HASHTAG).where(F.col("posts") >= min_posts))
+    usage = materialize(
+        posts_per_term(sets, "hashtags", HASHTAG).where(F.col("posts") >= min_posts)
+    )
     hot = HotKeys.of(usage, [HASHTAG], size="posts")
     pairs = hashtag_links(sets, min_posts).toDF("hashtag_a", "hashtag_b", "posts_both")
     for side in "ab":

@@ -7,9 +7,11 @@ Spark's own settings, such as the master and memory, come from `spark-submit`, f
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,14 +19,17 @@ from feedtally.config import DEFAULT_RULES, CountingRules, TimeRange
 from feedtally.operators import panels
 from feedtally.plans.catalog import PLANS
 from feedtally.session import build_session
-from feedtally.sources import loading
+from feedtally.sources import loading, publishing
 from feedtally.sources.database import Database
+from feedtally.sources.inputs import LiveInputs
 from feedtally.sources.logs import open_log
+from feedtally.sources.tables import TableSpec
 from feedtally.sources.warehouse import BLOCKLIST, OUTPUT_TABLES, POSTS, Warehouse
 from feedtally.streaming.collector import start_collector
 from feedtally.streaming.early_likes import start_early_likes
 from feedtally.streaming.leaderboard import start_leaderboard
 from feedtally.streaming.moderation import start_moderation_queue
+from feedtally.streaming.monitoring import ProgressLog
 from feedtally.streaming.processing import Processing, utc_today
 from feedtally.streaming.repeats import start_distinct_events
 from feedtally.streaming.runner import StreamRun, await_all
@@ -44,14 +49,20 @@ _WATCHERS = {
     "takeoff": start_takeoff_alerts,
 }
 
+# How `--set` reads a value, by the type of the job's parameter.
+_VALUE_READERS: dict[type, Callable[[str], object]] = {
+    int: int,
+    bool: {"true": True, "false": False}.__getitem__,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    TimeRange: TimeRange.parse,
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command, in a new session with a persistent catalog unless given a session."""
+    """Run one command, in a new session unless given one."""
     args = build_parser().parse_args(argv)
-    if spark is None:
-        settings = dict(setting.split("=", 1) for setting in args.conf)
-        spark = build_session(persistent_catalog="warehouse" in args, settings=settings)
-    args.command(spark, args)
+    args.command(spark or _new_session(args), args)
 
 
 def init(spark: SparkSession, args: Namespace) -> None:
@@ -86,11 +97,10 @@ def serve(spark: SparkSession, args: Namespace) -> None:
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Run one of the further streaming jobs. Only early-likes reads the raw feed."""
     warehouse, start = _warehouse(spark, args), _WATCHERS[args.job]
-    if start in (start_leaderboard, start_moderation_queue):
-        query = start(warehouse, args.log, _stream_run(args), warehouse.table(BLOCKLIST).read)
-    else:
-        query = start(warehouse, args.log, _stream_run(args))
-    await_all(query)
+    settings = _job_settings(start, args)
+    if "blocklist" in inspect.signature(start).parameters:
+        settings["blocklist"] = warehouse.table(BLOCKLIST).read
+    await_all(start(warehouse, args.log, _stream_run(args), **settings))
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -113,14 +123,15 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the posts and facts in batch from all that the message log holds."""
-    tables = [spec for spec in OUTPUT_TABLES if spec.name in args.tables]
-    loading.load_messages(_warehouse(spark, args), args.log.read(spark), tables, _rules(args))
+    messages, tables = args.log.read(spark), _chosen(OUTPUT_TABLES, args)
+    loading.load_messages(_warehouse(spark, args), messages, tables, _rules(args))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the word, hashtag and domain facts from the stored posts."""
     warehouse = _warehouse(spark, args)
-    loading.backfill_term_facts(warehouse, warehouse.table(POSTS).read(), rules=_rules(args))
+    stored = warehouse.table(POSTS).read_since(args.since)
+    loading.backfill_term_facts(warehouse, stored, rules=_rules(args))
 
 
 def expire(spark: SparkSession, args: Namespace) -> None:
@@ -135,12 +146,15 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Bring the database at spark.feedtally.database.url up to date with the warehouse."""
-    loading.publish(_warehouse(spark, args), Database.from_settings(spark))
+    tables = _chosen(publishing.PUBLISHED_TABLES, args)
+    publishing.publish(_warehouse(spark, args), Database.from_settings(spark), tables, args.since)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
-    """Run one ready-made job over a folder of archived Parquet tables."""
-    _emit(PLANS[args.name](spark, args.data_dir), args)
+    """Run one ready-made job, over the warehouse and its logs or over an archive folder."""
+    plan = PLANS[args.name]
+    source = args.archive or LiveInputs(_warehouse(spark, args), args.feed, args.log)
+    _emit(plan(spark, source, **_job_settings(plan, args)), args)
 
 
 def reports(spark: SparkSession, args: Namespace) -> None:
@@ -170,20 +184,22 @@ def build_parser() -> ArgumentParser:
     add(process, *processing)
     serving = add(serve, _feed_option, *processing, _dashboard_options)
     serving.add_argument("--refresh-seconds", type=float, default=10)
-    watching = add(watch, _warehouse_options, _log_option, _stream_options)
+    watching = add(watch, _warehouse_options, _log_option, _stream_options, _set_option)
     watching.add_argument("job", choices=_WATCHERS)
     add(dashboard, _warehouse_options, _dashboard_options)
     add(posts, _warehouse_options, _period_options, _output_options)
     add(sql, _warehouse_options, _output_options).add_argument("query")
     add(load, _warehouse_options, _log_option, _tables_option, _rule_options)
-    add(backfill, _warehouse_options, _rule_options)
+    add(backfill, _warehouse_options, _rule_options, _since_option)
     expiring = add(expire, _warehouse_options, _retention_option)
     expiring.add_argument("--today", type=date.fromisoformat, help="default: the UTC date")
     add(compact, _warehouse_options)
-    add(publish, _warehouse_options)
-    reporting = add(report, _output_options)
+    _tables_option(add(publish, _warehouse_options, _since_option), publishing.PUBLISHED_TABLES)
+    reporting = add(report, _warehouse_options, _output_options, _set_option)
     reporting.add_argument("name", choices=PLANS, metavar="name")
-    reporting.add_argument("data_dir")
+    reporting.add_argument("archive", nargs="?", help="read this folder instead of the warehouse")
+    reporting.add_argument("--feed", type=open_log, help="for jobs that read the raw feed")
+    reporting.add_argument("--log", type=open_log, help="for jobs that read the message log")
     add(reports)
     return parser
 
@@ -213,13 +229,24 @@ def _processing_options(options: ArgumentParser) -> None:
         group(options)
     options.add_argument("--keep-all", action="store_true", help="turn retention off")
     options.add_argument("--publish", action="store_true", help="also write to the database")
+    options.add_argument("--events-dir", help="parse the log only once, into this shared folder")
+    options.add_argument("--files-per-batch", type=int, help="default: one per shuffle partition")
 
 
-def _tables_option(options: ArgumentParser) -> None:
-    names = [spec.name for spec in OUTPUT_TABLES]
+def _tables_option(options: ArgumentParser, tables: Sequence[TableSpec] = OUTPUT_TABLES) -> None:
+    names = [spec.name for spec in tables]
     options.add_argument("--tables", nargs="+", choices=names, default=names)
 
 
+def _since_option(options: ArgumentParser) -> None:
+    options.add_argument("--since", type=date.fromisoformat, help="first UTC day; default: all")
+
+
+def _set_option(options: ArgumentParser) -> None:
+    about = "one of the job's own parameters, such as period=START/END or limit=20"
+    options.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help=about)
+
+
 def _rule_options(options: ArgumentParser) -> None:
     options.add_argument("--window-seconds", type=int, default=DEFAULT_RULES.window_seconds)
     options.add_argument("--lateness-seconds", type=int, default=DEFAULT_RULES.lateness_seconds)
@@ -246,6 +273,39 @@ def _output_options(options: ArgumentParser) -> None:
     options.add_argument("--output", help="add all rows to this Parquet folder instead")
 
 
+def _new_session(args: Namespace) -> SparkSession:
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    uses_warehouse = "warehouse" in args and not getattr(args, "archive", None)
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    spark = build_session(persistent_catalog=uses_warehouse, settings=settings)
+    if "progress" in args:
+        spark.streams.addListener(ProgressLog(_stream_run(args).trigger_seconds))
+    return spark
+
+
+def _job_settings(job: Callable[..., object], args: Namespace) -> dict[str, object]:
+    """The `--set` options as keyword arguments of `job`."""
+    readers = {
+        name: _VALUE_READERS[kind]
+        for name, kind in get_type_hints(job).items()
+        if kind in _VALUE_READERS
+    }
+    settings = {}
+    for name, _, value in (setting.partition("=") for setting in args.set):
+        if name not in readers:
+            raise SystemExit(f"cannot set {name}; this job takes: {', '.join(readers) or 'none'}")
+        try:
+            settings[name] = readers[name](value)
+        except (KeyError, ValueError) as error:
+            raise SystemExit(f"cannot set {name} to {value!r}") from error
+    return settings
+
+
+def _chosen(tables: Sequence[TableSpec], args: Namespace) -> list[TableSpec]:
+    return [spec for spec in tables if spec.name in args.tables]
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.location)
 
@@ -261,10 +321,12 @@ def _rules(args: Namespace) -> CountingRules:
 def _processing(spark: SparkSession, args: Namespace) -> Processing:
     return Processing(
         _warehouse(spark, args),
-        tables=[spec for spec in OUTPUT_TABLES if spec.name in args.tables],
+        tables=_chosen(OUTPUT_TABLES, args),
         rules=_rules(args),
         retention_days=None if args.keep_all else args.retention_days,
         database=Database.from_settings(spark) if args.publish else None,
+        events_dir=args.events_dir,
+        files_per_batch=args.files_per_batch,
     )
 
 

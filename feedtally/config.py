@@ -47,6 +47,12 @@ class TimeRange:
         end = end or datetime.now(UTC)
         return cls(end - timedelta(hours=hours), end)
 
+    @classmethod
+    def parse(cls, interval: str) -> TimeRange:
+        """A range written as two ISO 8601 times with a slash between them."""
+        start, end = map(datetime.fromisoformat, interval.split("/"))
+        return cls(start, end)
+
 
 def as_utc(moment: datetime) -> datetime:
     """The same instant in UTC; a time without a zone is taken to be in UTC already."""

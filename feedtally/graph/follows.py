@@ -43,7 +43,9 @@ def degrees(edges: DataFrame) -> DataFrame:
     return (
         edges.select(F.inline(F.array(end("follower", "followed"), end("followed", "follower"))))
         .groupBy("account", "other")
-        .agg(F.bool_or("outward").alias("follows"), F.bool_or(~F.col("outward")).alias("is_followed"))
+        .agg(
+            F.bool_or("outward").alias("follows"), F.bool_or(~F.col("outward")).alias("is_followed")
+        )
         .groupBy("account")
         .agg(
             F.count_if("is_followed").alias("followers"),

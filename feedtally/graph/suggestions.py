@@ -49,7 +49,9 @@ def follow_suggestions(edges: DataFrame, limit: int = 10, hub_degree: int = 100)
         counted = _count_around_hubs(edges, bits, hot, limit)
     else:
         counted = _paths(edges, edges, hot).groupBy(_PAIR).agg(F.count("*").alias("via"))
-    best = top_per_group(_new_only(counted, edges), ["account"], [F.desc("via"), "candidate"], limit)
+    best = top_per_group(
+        _new_only(counted, edges), ["account"], [F.desc("via"), "candidate"], limit
+    )
     return best.select("account", "place", "candidate", "via")
 
 
@@ -71,7 +73,9 @@ def _count_around_hubs(
 
     def hub_bits(hub_end: str, other_end: str) -> DataFrame:
         at_hubs = edges.where(F.col(hub_end).isin(*bits))
-        return materialize(at_hubs.groupBy(other_end).agg(F.sum(bit_of[F.col(hub_end)]).alias("bits")))
+        return materialize(
+            at_hubs.groupBy(other_end).agg(F.sum(bit_of[F.col(hub_end)]).alias("bits"))
+        )
 
     circles = hub_bits("followed", "follower").toDF("account", "circle")
     backers = hub_bits("follower", "followed").toDF("candidate", "backers")
@@ -101,6 +105,7 @@ def _shortlists(backers: DataFrame, hubs: int, length: int) -> DataFrame:
     # Candidates followed by the same hubs always tie, so only the first names can matter.
     contenders = top_per_group(backers, ["backers"], ["candidate"], length).drop("place")
     shared = F.bit_count(F.col("circle").bitwiseAND(F.col("backers")))
-    scored = contenders.withColumn("circle", F.explode(F.lit(list(range(1, 2**hubs))))).where(shared > 0)
+    every_circle = F.explode(F.sequence(F.lit(1), F.lit(2**hubs - 1)))
+    scored = contenders.withColumn("circle", every_circle).where(shared > 0)
     ranked = top_per_group(scored, ["circle"], [shared.desc(), "candidate"], length)
     return ranked.select("circle", "place", "candidate")

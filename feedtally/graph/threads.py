@@ -47,7 +47,9 @@ def threads(parents: DataFrame) -> DataFrame:
         if remaining == before:
             break
 
-    rooted = rooted.select("post_uri", F.col("ancestor").alias("root_uri"), F.col("depth").cast("int"))
+    rooted = rooted.select(
+        "post_uri", F.col("ancestor").alias("root_uri"), F.col("depth").cast("int")
+    )
     sizes = rooted.groupBy("root_uri").agg(F.count("*").alias("thread_posts"))
     sized = skew_join(rooted, sizes, ["root_uri"]).select(*rooted.columns, "thread_posts")
     return sized.unionByName(climbing.select("post_uri"), allowMissingColumns=True)

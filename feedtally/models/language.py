@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.config import as_utc
+from feedtally.functions.rows import computed_once
 from feedtally.functions.text import words
 from feedtally.models.hashed import best_index, scorer, to_buckets
-from feedtally.sources.scratch import materialize
+from feedtally.operators.terms import occurrences
+from feedtally.vocabulary import WORD
 
 # With at most 26 * 26 two-letter labels, the model cannot exceed 90 MB and is usually about 3 MB.
 BUCKETS = 2**15
@@ -25,15 +27,12 @@ def predict_languages(posts: DataFrame, train_before: datetime) -> DataFrame:
     two-letter language code. Letter pairs let it place words that it has never seen.
     """
     is_example = F.col("lang").rlike(r"\A[a-z]{2}\z") & (F.col("event_ts") < as_utc(train_before))
-    tokenised = posts.select(
-        "event_id",
-        "lang",
-        F.coalesce(is_example, F.lit(False)).alias("is_example"),
-        words(F.col("text")).alias("words"),
+    labels, log_likelihoods = _train(posts.where(is_example))
+    others = (
+        posts.where(~is_example.eqNullSafe(True))
+        .select("event_id", "lang", computed_once(words(F.col("text"))).alias("words"))
+        .where(F.size("words") > 0)
     )
-    texts = materialize(tokenised).where(F.size("words") > 0)
-    labels, log_likelihoods = _train(texts.where("is_example"))
-    others = texts.where("NOT is_example")
     if not labels:
         return others.select("event_id", "lang", F.lit(None).cast("string").alias("predicted"))
     scored = others.withColumn("scores", scorer(posts.sparkSession, log_likelihoods)(_features()))
@@ -47,9 +46,18 @@ def _features() -> Column:
 
 
 def _train(examples: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The labels, and for each the log-probability of every bucket."""
-    seen = examples.select("lang", F.explode(_features()).alias("bucket"))
-    counted = seen.groupBy("lang", "bucket").count().toArrow()
+    """The labels, and for each the log-probability of every bucket.
+
+    Words are counted first, so each is cut into letter pairs once however often it is used.
+    """
+    vocabulary = occurrences(examples, WORD, stopwords=()).groupBy("lang", WORD).count()
+    counted = (
+        vocabulary.withColumn("words", F.array(WORD))
+        .withColumn("bucket", F.explode(_features()))
+        .groupBy("lang", "bucket")
+        .agg(F.sum("count").alias("count"))
+        .toArrow()
+    )
     labels, label_numbers = np.unique(counted["lang"].to_numpy().astype(str), return_inverse=True)
     counts = np.full((len(labels), BUCKETS), SMOOTHING)
     counts[label_numbers, counted["bucket"].to_numpy()] += counted["count"].to_numpy()

@@ -1,8 +1,12 @@
-"""Recommending hashtags to authors from the hashtags that appear beside theirs."""
+"""Recommending hashtags by association rules of the form "who writes #a also writes #b".
+
+A rule's confidence is the share that #b has of the hashtags standing near #a in posts. Every rule
+that is confident enough votes, once for each of an author's posts with #a.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.analytics.trends import hashtag_sets
@@ -13,11 +17,13 @@ from feedtally.operators.ranking import rank_totals, top_per_group
 from feedtally.sources.scratch import materialize
 from feedtally.vocabulary import HASHTAG
 
-# The model: each hashtag's nearest neighbours, by how often they stand within SPAN places of it.
-NEIGHBOURS = 30
+# How many places apart two hashtags of a post may stand to count as near.
 SPAN = 8
 
-# Neighbours of a hashtag that was seen in fewer pairs than this are trusted less.
+# A hashtag's confidences add up to less than one, so it cannot have many rules this strong.
+MIN_CONFIDENCE = 0.02
+
+# Rules of a hashtag that was seen in fewer pairs than this are trusted less.
 PRIOR_PAIRS = 30
 
 _PAIR = ["author", HASHTAG]
@@ -33,19 +39,21 @@ def recommend_hashtags(posts: DataFrame, blocklist: DataFrame, limit: int = 10)
     counts = tagged.select("author", F.explode("hashtags").alias(HASHTAG)).groupBy(_PAIR).count()
     uses = materialize(without_blocked(counts, blocklist, HASHTAG))
 
-    votes = skew_join(uses.toDF("author", "used", "count"), _neighbours(tagged, blocklist), ["used"])
+    votes = skew_join(uses.toDF("author", "used", "count"), _rules(tagged, blocklist), ["used"])
     scores = votes.select(*_PAIR, (F.col("count") * F.col("affinity")).alias("score"))
     picks = _top_up(materialize(_best_unused(scores, uses, limit)), uses, limit)
     return picks.select("author", "place", HASHTAG)
 
 
-def _neighbours(tagged: DataFrame, blocklist: DataFrame) -> DataFrame:
-    pairs = neighbour_counts(tagged, "hashtags", SPAN).toDF("used", HASHTAG, "cnt")
-    allowed = without_blocked(pairs, blocklist, HASHTAG)
-    nearest = top_per_group(allowed, ["used"], [F.desc("cnt"), HASHTAG], NEIGHBOURS)
-    share = F.col("cnt") / (F.sum("cnt").over(Window.partitionBy("used")) + PRIOR_PAIRS)
+def _rules(tagged: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """The hashtag `used`, an unblocked `hashtag` that it suggests, and the rule's `affinity`."""
+    pairs = materialize(neighbour_counts(tagged, "hashtags", SPAN).toDF("used", HASHTAG, "cnt"))
+    totals = pairs.groupBy("used").agg(F.sum("cnt").alias("total"))
+    confidence = F.col("cnt") / (F.col("total") + PRIOR_PAIRS)
+    strong = skew_join(pairs, totals, ["used"]).where(confidence >= MIN_CONFIDENCE)
     # Whole numbers add up the same in any order, which keeps tied scores tied.
-    return nearest.select("used", HASHTAG, F.ceil(share * 1e6).alias("affinity"))
+    rules = strong.select("used", HASHTAG, F.ceil(confidence * 1e6).alias("affinity"))
+    return without_blocked(rules, blocklist, HASHTAG)
 
 
 def _best_unused(scores: DataFrame, uses: DataFrame, limit: int) -> DataFrame:

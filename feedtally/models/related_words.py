@@ -7,26 +7,27 @@ point the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.functions.rows import computed_once
 from feedtally.functions.text import content_words
-from feedtally.operators.blocklist import blocked_words, without_blocked
+from feedtally.operators.blocklist import blocked_words
 from feedtally.operators.cooccurrence import neighbour_counts
-from feedtally.operators.joins import HotKeys, broadcast_if_small
+from feedtally.operators.joins import HotKeys, broadcast_if_small, skew_join
 from feedtally.operators.ranking import top_per_group
 from feedtally.sources.scratch import materialize
 from feedtally.vocabulary import WORD
 
 
-def word_vectors(
-    posts: DataFrame, span: int = 4, min_pairs: int = 2, contexts: int = 50
-) -> DataFrame:
-    """Sparse unit vectors as (`word`, `context`, `weight`), with `contexts` entries at most."""
+def word_vectors(posts: DataFrame, span: int = 4, min_pairs: int = 2) -> DataFrame:
+    """Sparse vectors as (`word`, `context`, `weight`), from the words within `span` places."""
     texts = posts.select(computed_once(content_words(F.col("text"))).alias("words"))
-    pairs = materialize(neighbour_counts(texts, "words", span, min_pairs).toDF(WORD, "context", "cnt"))
-    totals = materialize(pairs.groupBy(WORD).agg(F.sum("cnt").alias("total"), F.count("*").alias("rows")))
+    near = neighbour_counts(texts, "words", span, min_pairs)
+    pairs = materialize(near.toDF(WORD, "context", "cnt"))
+    totals = materialize(
+        pairs.groupBy(WORD).agg(F.sum("cnt").alias("total"), F.count("*").alias("rows"))
+    )
     everything = totals.agg(F.sum("total")).first()[0]
     hot = HotKeys.of(totals, [WORD], size="rows")
     for side in (WORD, "context"):
@@ -34,29 +35,35 @@ def word_vectors(
 
     by_chance = F.col("word_total") / everything * F.col("context_total")
     # The second factor keeps chance meetings of rare words from outweighing steady company.
-    strength = F.log(F.col("cnt") / by_chance) * F.log1p("cnt")
-    telling = pairs.withColumn("strength", strength).where(F.col("strength") > 0)
-    strongest = top_per_group(telling, [WORD], [F.desc("strength"), "context"], contexts)
-    length = F.sqrt(F.sum(F.pow("strength", 2)).over(Window.partitionBy(WORD)))
-    return strongest.select(WORD, "context", (F.col("strength") / length).alias("weight"))
+    weight = F.log(F.col("cnt") / by_chance) * F.log1p("cnt")
+    return pairs.select(WORD, "context", weight.alias("weight")).where(F.col("weight") > 0)
 
 
 def blocklist_candidates(posts: DataFrame, blocklist: DataFrame, limit: int = 10) -> DataFrame:
     """For each `blocked_term` in use, the unlisted words of highest cosine `similarity` to it.
 
-    Words meet only through contexts that a blocked term has, so the work grows with the
-    vocabulary and not with its square.
+    The cosines are exact. Words meet only the blocked terms, and only through a shared context,
+    so the work grows with the vocabulary and not with its square.
     """
     vectors = materialize(word_vectors(posts))
-    blocked = vectors.join(blocked_words(blocklist), WORD, "left_semi")
+    lengths = vectors.groupBy(WORD).agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
+    of_blocked = broadcast_if_small(blocked_words(blocklist))
+    blocked = materialize(vectors.join(of_blocked, WORD, "left_semi"))
+    probes = skew_join(blocked, lengths, [WORD]).select(
+        F.col(WORD).alias("blocked_term"),
+        "context",
+        (F.col("weight") / F.col("length")).alias("unit_weight"),
+    )
+    # A word has one row per blocked term by now, so looking up its length cannot be skewed.
     similar = (
-        without_blocked(vectors, blocklist, WORD)
-        .join(broadcast_if_small(blocked.toDF("blocked_term", "context", "blocked_weight")), "context")
+        skew_join(vectors, probes, ["context"])
         .groupBy("blocked_term", WORD)
         .agg(
-            F.round(F.sum(F.col("weight") * F.col("blocked_weight")), 9).alias("similarity"),
+            F.sum(F.col("weight") * F.col("unit_weight")).alias("product"),
             F.count("*").alias("shared_contexts"),
         )
+        .join(lengths.join(of_blocked, WORD, "left_anti"), WORD)
+        .withColumn("similarity", F.round(F.col("product") / F.col("length"), 9))
     )
     nearest = top_per_group(similar, ["blocked_term"], [F.desc("similarity"), WORD], limit)
     return nearest.select("blocked_term", "place", WORD, "similarity", "shared_contexts")

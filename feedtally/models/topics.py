@@ -43,7 +43,9 @@ def daily_topics(
     daily = (
         assigned.groupBy("lang", "topic", utc_day("event_ts").alias("day"))
         .agg(F.count("*").alias("posts"))
-        .withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy("lang", "day")))
+        .withColumn(
+            "share", F.col("posts") / F.sum("posts").over(Window.partitionBy("lang", "day"))
+        )
     )
     return daily.join(_describe(assigned, leading_words), ["lang", "topic"])
 
@@ -52,7 +54,9 @@ def assign_topics(posts: DataFrame, topics: int = 8, passes: int = 8) -> DataFra
     """`event_id`, `event_ts`, `lang`, `words` and the likeliest `topic` of each post with words."""
     spark = posts.sparkSession
     tokenised = posts.select(
-        "event_id", "event_ts", language_or_undetermined(), content_words(F.col("text")).alias("words")
+        "event_id", "event_ts", language_or_undetermined(), content_words(
+            F.col("text")
+        ).alias("words")
     )
     texts = materialize(tokenised).where(F.size("words") > 0)
     ranges = _bucket_ranges(texts, MIN_POSTS_PER_TOPIC * topics)

@@ -59,7 +59,9 @@ def _labelled_features(posts: DataFrame, blocklist: DataFrame) -> DataFrame:
     )
     by_kind = terms.unpivot("event_id", list(TERM_KINDS), "kind", "terms")
     caught = (
-        blocklist_hits(by_kind.select("event_id", "kind", F.explode("terms").alias("term")), blocklist)
+        blocklist_hits(
+            by_kind.select("event_id", "kind", F.explode("terms").alias("term")), blocklist
+        )
         .groupBy("event_id")
         .agg(
             F.bool_or(F.col("kind") != WORD).alias("flagged"),

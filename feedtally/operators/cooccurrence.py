@@ -22,7 +22,9 @@ def posts_per_term(posts: DataFrame, terms: str, name: str) -> DataFrame:
     return held.groupBy(name).agg(F.count("*").alias("posts"))
 
 
-def shared_posts(posts: DataFrame, left: str, right: str, wanted: Column, at_least: int) -> DataFrame:
+def shared_posts(
+    posts: DataFrame, left: str, right: str, wanted: Column, at_least: int
+) -> DataFrame:
     """`a`, `b` and `posts_both`, for the terms that at least `at_least` posts hold together.
 
     `posts` is a stored table whose arrays `left` and `right` list different terms; `wanted`

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.config import DEFAULT_RULES, CountingRules, TimeRange
-from feedtally.functions.times import add_seconds, floor_time, slot
+from feedtally.functions.times import add_seconds, slot
 from feedtally.operators.ranking import top_per_group
 from feedtally.operators.terms import occurrences
+from feedtally.sources.scratch import materialize
 from feedtally.vocabulary import WORD
 
 EVENT_DIMENSIONS = ("event_type", "lang", "content_type")
@@ -79,11 +80,13 @@ def closed_word_facts(posts: DataFrame, rules: CountingRules = DEFAULT_RULES) ->
 
     The newest windows are missing, since they could still receive words.
     """
-    closes_at = add_seconds(
-        floor_time("event_ts", rules.window_seconds), rules.window_seconds + rules.lateness_seconds
-    )
-    closed = posts.where(closes_at <= _time_of_newest_word(posts, rules))
-    return keep_top_words(term_facts(closed, WORD, rules), rules)
+    ranked = materialize(keep_top_words(term_facts(posts, WORD, rules), rules))
+    newest = ranked.agg(F.max("window_start")).scalar()
+    if rules.lateness_seconds % rules.window_seconds:
+        # Windows then close in the middle of another, so the newest word's exact time matters.
+        last_words = occurrences(posts.where(F.col("event_ts") >= newest), WORD, rules.stopwords)
+        newest = last_words.agg(F.max("event_ts")).scalar()
+    return ranked.where(add_seconds("window_end", rules.lateness_seconds) <= newest)
 
 
 def in_range(rows: DataFrame, period: TimeRange, time: str = "window_start") -> DataFrame:
@@ -97,14 +100,3 @@ def in_range(rows: DataFrame, period: TimeRange, time: str = "window_start") ->
 def sum_facts(facts: DataFrame, *by: str) -> DataFrame:
     """Add up `cnt` across windows."""
     return facts.groupBy(*by).agg(F.sum("cnt").alias("cnt"))
-
-
-def _time_of_newest_word(posts: DataFrame, rules: CountingRules) -> Column:
-    """All texts are split into words only if the latest thousand have none."""
-    texts = posts.select("event_ts", "text")
-    for candidates in (texts.orderBy(F.desc("event_ts")).limit(1000), texts):
-        words = occurrences(candidates, WORD, rules.stopwords)
-        (newest,) = words.agg(F.max(F.unix_micros("event_ts"))).first()
-        if newest is not None:
-            break
-    return F.timestamp_micros(F.lit(newest).cast("bigint"))

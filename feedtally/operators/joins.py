@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from feedtally.session import cached
 
-# A lookup table of up to this many rows is sent to every executor.
+# A lookup table within both of these limits is sent to every executor.
 BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 32 * 2**20
 
 # A key with more rows than this is split into lanes of about this size.
 ROWS_PER_LANE = 50_000
@@ -23,10 +24,16 @@ ROWS_PER_LANE = 50_000
 MAX_HOT_KEYS = 10_000
 
 
+def is_small(lookup: DataFrame) -> bool:
+    """Whether a table is within the broadcast limits. Measuring stops once it has too many rows."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    sizes = lookup.select(row_bytes).limit(BROADCAST_ROWS + 1).toArrow().column(0).to_numpy()
+    return len(sizes) <= BROADCAST_ROWS and sizes.sum() <= BROADCAST_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup table for broadcast if it is counted as small; a larger one is shuffled."""
-    is_small = lookup.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return F.broadcast(lookup) if is_small else lookup
+    """Mark a lookup table for broadcast if it is measured as small; a larger one is shuffled."""
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 @dataclass(frozen=True)
@@ -90,7 +97,11 @@ class HotKeys:
 
 
 def skew_join(
-    busy: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner", rows: float = math.inf
+    busy: DataFrame,
+    other: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    rows: float = math.inf,
 ) -> DataFrame:
     """Join with the hot keys of `busy` split.
 
@@ -106,7 +117,7 @@ def repeated_join(
     stored: DataFrame, key: Sequence[str]
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """An inner join with a stored table, for loops. The table is distributed once, not per join."""
-    if stored.count() <= BROADCAST_ROWS:
+    if is_small(stored):
         yield lambda other: F.broadcast(stored).join(other, list(key))
         return
     hot = HotKeys.of(stored, key)

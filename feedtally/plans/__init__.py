@@ -1,5 +1,6 @@
-"""Ready-made jobs over an archive folder.
+"""Ready-made jobs, over an archive folder or over a running system's warehouse and logs.
 
-Every public function in these modules is called as `plan(spark, data_dir)` and returns a DataFrame.
-Plans that write do so in a new scratch warehouse, and return what they read back from it.
+Every public function in these modules is called as `plan(spark, source)` and returns a DataFrame.
+Plans that write return what they read back. Those that rebuild posts, facts or labels do so in a
+new scratch warehouse, so no plan ever changes the tables that it reads.
 """

@@ -6,61 +6,61 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedtally.analytics import moderation, quality
 from feedtally.operators.events import clean_events, rejected_messages
-from feedtally.sources.archive import Archive
+from feedtally.sources.inputs import Source, open_inputs
 from feedtally.sources.tables import TableSpec
-from feedtally.sources.warehouse import Warehouse
 
 
-def feed_reject_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_reject_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Account for every raw frame: per hour, how many were accepted or dropped for what reason."""
-    return quality.frame_outcomes(Archive(spark, data_dir).frames())
+    return quality.frame_outcomes(open_inputs(spark, source).frames())
 
 
-def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_quarantine(spark: SparkSession, source: Source) -> DataFrame:
     """Store the messages that validation drops, each with its reason, and read them back."""
-    rejected = rejected_messages(Archive(spark, data_dir).messages())
-    rows = rejected.select("msg_id", "logged_at", "reason", "payload")
-    spec = TableSpec.like("quarantine", rows, key=["msg_id"], day_of="logged_at")
-    return Warehouse.scratch(spark).store(spec, rows).drop("day")
+    inputs = open_inputs(spark, source)
+    rows = rejected_messages(inputs.messages()).select("msg_id", "logged_at", "reason", "payload")
+    spec = TableSpec.like("quarantine", rows, day_of="logged_at")
+    return inputs.target().store(spec, rows).drop("day")
 
 
-def repair_replayed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_replayed_posts(spark: SparkSession, source: Source) -> DataFrame:
     """Rewrite the posts table without replayed copies; list the kept rows and their copies."""
-    rows = quality.without_replays(Archive(spark, data_dir).table("stored_posts"))
-    spec = TableSpec.like("posts", rows, key=["event_id"], day_of="event_ts")
-    repaired = Warehouse.scratch(spark).store(spec, rows)
+    inputs = open_inputs(spark, source)
+    rows = quality.without_replays(inputs.table("stored_posts"))
+    spec = TableSpec.like("repaired_posts", rows, day_of="event_ts")
+    repaired = inputs.target().store(spec, rows)
     return repaired.select("event_id", "ingest_ts", "day", "copies")
 
 
-def lateness_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+def lateness_sizing(spark: SparkSession, source: Source) -> DataFrame:
     """How many events each of seven allowed latenesses, from none to an hour, would lose."""
-    messages = Archive(spark, data_dir).messages()
+    messages = open_inputs(spark, source).messages()
     return quality.losses_by_lateness(clean_events(messages, keep=["logged_at"]))
 
 
-def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Collector outages: stretches of five minutes or more without any event."""
-    return quality.outages(Archive(spark, data_dir).events())
+    return quality.outages(open_inputs(spark, source).events())
 
 
-def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_codes(spark: SparkSession, source: Source) -> DataFrame:
     """The codes in use that have no label, and how many events carry them."""
-    archive = Archive(spark, data_dir)
-    return quality.unlabelled_codes(archive.events(), archive.dimensions())
+    inputs = open_inputs(spark, source)
+    return quality.unlabelled_codes(inputs.events(), inputs.dimensions())
 
 
-def top_words_truncation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_words_truncation_loss(spark: SparkSession, source: Source) -> DataFrame:
     """How far keeping 50 words per window makes each word's stored total fall short."""
-    return quality.word_truncation_loss(Archive(spark, data_dir).posts())
+    return quality.word_truncation_loss(open_inputs(spark, source).posts())
 
 
-def blocklist_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def blocklist_impact(spark: SparkSession, source: Source) -> DataFrame:
     """What each blocklist entry hides, including the entries that hide nothing."""
-    archive = Archive(spark, data_dir)
-    return moderation.entry_impact(archive.posts(), archive.blocklist())
+    inputs = open_inputs(spark, source)
+    return moderation.entry_impact(inputs.posts(), inputs.blocklist())
 
 
-def blocklist_escapes(spark: SparkSession, data_dir: str) -> DataFrame:
+def blocklist_escapes(spark: SparkSession, source: Source) -> DataFrame:
     """Links to blocked hosts that get past the filter through a port, user info or punctuation."""
-    archive = Archive(spark, data_dir)
-    return moderation.escaping_domains(archive.posts(), archive.blocklist())
+    inputs = open_inputs(spark, source)
+    return moderation.escaping_domains(inputs.posts(), inputs.blocklist())

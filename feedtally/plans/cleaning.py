@@ -7,56 +7,56 @@ from pyspark.sql import functions as F
 
 from feedtally.operators import events
 from feedtally.operators.feed import COMMON_FIELDS, POST_FIELDS
-from feedtally.sources.archive import Archive
+from feedtally.sources.inputs import Source, open_inputs
 
 
-def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_messages(spark: SparkSession, source: Source) -> DataFrame:
     """Every message's six fields, with `langs` as JSON text; all null if it cannot be read."""
-    decoded = events.decode_messages(Archive(spark, data_dir).messages())
+    decoded = events.decode_messages(open_inputs(spark, source).messages())
     fields = decoded.select("msg_id", *COMMON_FIELDS, *POST_FIELDS)
     return fields.withColumn("langs", F.to_json("langs"))
 
 
-def derive_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def derive_event_time(spark: SparkSession, source: Source) -> DataFrame:
     """Every message's time of arrival and event time; the latter is null if unusable."""
-    return _timed(spark, data_dir).select("msg_id", "logged_at", "event_ts")
+    return _timed(spark, source).select("msg_id", "logged_at", "event_ts")
 
 
-def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_events(spark: SparkSession, source: Source) -> DataFrame:
     """The required fields of the messages that have them all."""
-    return _valid(spark, data_dir).select("msg_id", "tipo", "did", "event_ts")
+    return _valid(spark, source).select("msg_id", "tipo", "did", "event_ts")
 
 
-def normalize_language(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_language(spark: SparkSession, source: Source) -> DataFrame:
     """Each event's first language tag beside the code made from it."""
-    coded = events.normalize_language(_valid(spark, data_dir))
+    coded = events.normalize_language(_valid(spark, source))
     return coded.select("msg_id", "tipo", F.get("langs", 0).alias("first_tag"), "lang")
 
 
-def classify_content(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_content(spark: SparkSession, source: Source) -> DataFrame:
     """Each event's embed type beside the content type made from it."""
-    coded = events.classify_content(_valid(spark, data_dir))
+    coded = events.classify_content(_valid(spark, source))
     return coded.select("msg_id", "tipo", "embed_tipo", "content_type")
 
 
-def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_events(spark: SparkSession, source: Source) -> DataFrame:
     """The whole message log as typed events with language and content type."""
-    return events.clean_events(Archive(spark, data_dir).messages(), keep=["msg_id"])
+    return events.clean_events(open_inputs(spark, source).messages(), keep=["msg_id"])
 
 
-def select_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_posts(spark: SparkSession, source: Source) -> DataFrame:
     """The events that go to the posts table."""
-    return events.clean_posts(Archive(spark, data_dir).messages(), keep=["msg_id"])
+    return events.clean_posts(open_inputs(spark, source).messages(), keep=["msg_id"])
 
 
-def select_text_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_text_posts(spark: SparkSession, source: Source) -> DataFrame:
     """The posts that words, hashtags and domains are taken from."""
-    return events.select_text_posts(select_posts(spark, data_dir))
+    return events.select_text_posts(select_posts(spark, source))
 
 
-def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events.derive_event_time(events.decode_messages(Archive(spark, data_dir).messages()))
+def _timed(spark: SparkSession, source: Source) -> DataFrame:
+    return events.derive_event_time(events.decode_messages(open_inputs(spark, source).messages()))
 
 
-def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events.validate_events(_timed(spark, data_dir))
+def _valid(spark: SparkSession, source: Source) -> DataFrame:
+    return events.validate_events(_timed(spark, source))

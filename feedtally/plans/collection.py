@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedtally.operators import feed
 from feedtally.operators.events import MESSAGE_SCHEMA, decode_messages
 from feedtally.operators.payloads import parse_payloads
-from feedtally.sources.archive import Archive
+from feedtally.sources.inputs import Source, open_inputs
 from feedtally.sources.logs import FileLog
 from feedtally.sources.scratch import new_folder
 from feedtally.streaming.collector import start_collector
@@ -16,49 +16,49 @@ from feedtally.streaming.runner import StreamRun, await_all
 from feedtally.vocabulary import COLLECTIONS
 
 
-def scan_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_envelopes(spark: SparkSession, source: Source) -> DataFrame:
     """The raw frames that concern one of the four counted collections, unchanged."""
-    frames = Archive(spark, data_dir).frames()
+    frames = open_inputs(spark, source).frames()
     envelopes = feed.parse_envelopes(frames, record="")
     return envelopes.where(F.col("collection").isin(*COLLECTIONS.values())).select(frames.columns)
 
 
-def parse_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_envelopes(spark: SparkSession, source: Source) -> DataFrame:
     """The header fields of every frame that is a JSON object."""
-    envelopes = feed.parse_envelopes(Archive(spark, data_dir).frames(), record="")
+    envelopes = feed.parse_envelopes(open_inputs(spark, source).frames(), record="")
     return envelopes.where("is_object").drop("received_at", "payload", "is_object", "record")
 
 
-def keep_creates(spark: SparkSession, data_dir: str) -> DataFrame:
+def keep_creates(spark: SparkSession, source: Source) -> DataFrame:
     """The header fields of the frames that create a record."""
-    return feed.keep_creates(parse_envelopes(spark, data_dir))
+    return feed.keep_creates(parse_envelopes(spark, source))
 
 
-def map_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_event_type(spark: SparkSession, source: Source) -> DataFrame:
     """The header fields and event type of the frames that the collector publishes."""
-    return feed.map_event_type(keep_creates(spark, data_dir))
+    return feed.map_event_type(keep_creates(spark, source))
 
 
-def flatten_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_envelopes(spark: SparkSession, source: Source) -> DataFrame:
     """The feed's messages, computed in batch, with `langs` as JSON text."""
-    messages = feed.flatten_envelopes(feed.typed_creates(Archive(spark, data_dir).frames()))
+    messages = feed.flatten_envelopes(feed.typed_creates(open_inputs(spark, source).frames()))
     return messages.withColumn("langs", F.to_json("langs"))
 
 
-def collect_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def collect_feed(spark: SparkSession, source: Source) -> DataFrame:
     """Stream the feed into a new message log and read the messages back, `langs` as JSON text."""
     schema = MESSAGE_SCHEMA.replace("ARRAY<STRING>", "STRING")
-    return parse_payloads(_published(spark, data_dir), schema).select("doc.*")
+    return parse_payloads(_published(spark, source), schema).select("doc.*")
 
 
-def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_messages(spark: SparkSession, source: Source) -> DataFrame:
     """Run the collector and check its wire format: messages by type and the fields they carry."""
     fields = F.array_join(F.json_object_keys("payload"), ",").alias("fields")
-    messages = decode_messages(_published(spark, data_dir))
+    messages = decode_messages(_published(spark, source))
     return messages.groupBy("tipo", fields).agg(F.count("*").alias("messages"))
 
 
-def _published(spark: SparkSession, data_dir: str) -> DataFrame:
-    source, log = Archive(spark, data_dir).feed_log(), FileLog(new_folder(spark, "log"))
+def _published(spark: SparkSession, source: Source) -> DataFrame:
+    source, log = open_inputs(spark, source).feed_log(), FileLog(new_folder(spark, "log"))
     await_all(start_collector(spark, source, log, StreamRun.one_off(spark)))
     return log.read(spark)

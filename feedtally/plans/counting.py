@@ -9,74 +9,74 @@ from feedtally.operators import facts
 from feedtally.operators.dimensions import time_dimension
 from feedtally.operators.events import clean_posts, posts_for
 from feedtally.operators.terms import all_occurrences, count_within_posts
-from feedtally.sources.archive import Archive
+from feedtally.sources.inputs import Source, open_inputs
 from feedtally.vocabulary import DOMAIN, HASHTAG, WORD
 
 
-def extract_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_words(spark: SparkSession, source: Source) -> DataFrame:
     """Each stored post's words, stopwords included, with their occurrences in it."""
-    return _terms_per_post(spark, data_dir, WORD)
+    return _terms_per_post(spark, source, WORD)
 
 
-def extract_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_hashtags(spark: SparkSession, source: Source) -> DataFrame:
     """Each stored post's hashtags, with their occurrences in it."""
-    return _terms_per_post(spark, data_dir, HASHTAG)
+    return _terms_per_post(spark, source, HASHTAG)
 
 
-def extract_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_domains(spark: SparkSession, source: Source) -> DataFrame:
     """Each stored post's link domains, with their occurrences in it."""
-    return _terms_per_post(spark, data_dir, DOMAIN)
+    return _terms_per_post(spark, source, DOMAIN)
 
 
-def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
+def remove_stopwords(spark: SparkSession, source: Source) -> DataFrame:
     """Each language's vocabulary without the stopwords, with occurrences and posts per word."""
-    return vocabulary_by_language(Archive(spark, data_dir).posts())
+    return vocabulary_by_language(open_inputs(spark, source).posts())
 
 
-def event_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_facts(spark: SparkSession, source: Source) -> DataFrame:
     """Events per window, event type, language and content type."""
-    return facts.event_facts(Archive(spark, data_dir).events())
+    return open_inputs(spark, source).event_facts()
 
 
-def term_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_facts(spark: SparkSession, source: Source) -> DataFrame:
     """Occurrences per window, language, kind and term: all three kinds in one pass, uncut."""
-    terms = all_occurrences(clean_posts(Archive(spark, data_dir).messages()))
+    terms = all_occurrences(clean_posts(open_inputs(spark, source).messages()))
     return facts.count_per_window(terms, ["lang", "kind", "term"])
 
 
-def word_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_facts(spark: SparkSession, source: Source) -> DataFrame:
     """Occurrences per window, language and word, before the cut to each window's top words."""
-    return _facts_of_kind(spark, data_dir, WORD)
+    return _facts_of_kind(spark, source, WORD)
 
 
-def hashtag_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def hashtag_facts(spark: SparkSession, source: Source) -> DataFrame:
     """Occurrences per window, language and hashtag."""
-    return _facts_of_kind(spark, data_dir, HASHTAG)
+    return _facts_of_kind(spark, source, HASHTAG)
 
 
-def domain_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def domain_facts(spark: SparkSession, source: Source) -> DataFrame:
     """Occurrences per window, language and link domain."""
-    return _facts_of_kind(spark, data_dir, DOMAIN)
+    return _facts_of_kind(spark, source, DOMAIN)
 
 
-def top_n_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_n_per_window(spark: SparkSession, source: Source) -> DataFrame:
     """The 50 most used words of every window and language."""
-    return facts.keep_top_words(word_facts(spark, data_dir))
+    return facts.keep_top_words(word_facts(spark, source))
 
 
-def sum_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def sum_facts(spark: SparkSession, source: Source) -> DataFrame:
     """The event facts of all windows added up by event type."""
-    return facts.sum_facts(event_facts(spark, data_dir), "event_type")
+    return facts.sum_facts(event_facts(spark, source), "event_type")
 
 
-def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_time(spark: SparkSession, source: Source) -> DataFrame:
     """Date, hour, weekday and part of day for every window that has events."""
-    return time_dimension(event_facts(spark, data_dir))
+    return time_dimension(event_facts(spark, source))
 
 
-def _terms_per_post(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return count_within_posts(Archive(spark, data_dir).posts().select("event_id", "text"), kind)
+def _terms_per_post(spark: SparkSession, source: Source, kind: str) -> DataFrame:
+    return count_within_posts(open_inputs(spark, source).posts().select("event_id", "text"), kind)
 
 
-def _facts_of_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return facts.term_facts(posts_for(kind, Archive(spark, data_dir).messages()), kind)
+def _facts_of_kind(spark: SparkSession, source: Source, kind: str) -> DataFrame:
+    return facts.term_facts(posts_for(kind, open_inputs(spark, source).messages()), kind)

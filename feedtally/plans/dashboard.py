@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from feedtally.config import TimeRange
 from feedtally.operators import dimensions, panels, ranking
 from feedtally.operators.blocklist import without_blocked
-from feedtally.operators.events import clean_posts
-from feedtally.operators.facts import closed_word_facts, in_range, sum_facts
+from feedtally.operators.facts import in_range, sum_facts
 from feedtally.plans import counting
-from feedtally.sources.archive import Archive
+from feedtally.sources.inputs import Inputs, Source, open_inputs
 from feedtally.sources.loading import load_messages
 from feedtally.sources.logs import FileLog
 from feedtally.sources.scratch import new_folder
@@ -22,93 +21,88 @@ from feedtally.streaming.processing import Processing
 from feedtally.streaming.runner import StreamRun, await_all
 from feedtally.vocabulary import DOMAIN, HASHTAG, WORD
 
+# The default periods are the last hours of the sample archives.
 PERIOD = TimeRange(datetime(2025, 3, 17, 22), datetime(2025, 3, 18, 1))
 DETAIL_PERIOD = TimeRange(datetime(2025, 3, 14, 21), datetime(2025, 3, 15))
 
 
-def activity_totals(spark: SparkSession, data_dir: str, period: TimeRange = PERIOD) -> DataFrame:
+def activity_totals(spark: SparkSession, source: Source, period: TimeRange = PERIOD) -> DataFrame:
     """The five headline numbers: all events, posts, likes, reposts and follows."""
-    return panels.activity_totals(counting.event_facts(spark, data_dir), period)
+    return panels.activity_totals(counting.event_facts(spark, source), period)
 
 
-def total_events(spark: SparkSession, data_dir: str, period: TimeRange = PERIOD) -> DataFrame:
+def total_events(spark: SparkSession, source: Source, period: TimeRange = PERIOD) -> DataFrame:
     """The number of events of any type in the period; null if there are none."""
-    return activity_totals(spark, data_dir, period).select("total_events").toDF("cnt")
+    return activity_totals(spark, source, period).select("total_events").toDF("cnt")
 
 
-def total_posts(spark: SparkSession, data_dir: str, period: TimeRange = PERIOD) -> DataFrame:
+def total_posts(spark: SparkSession, source: Source, period: TimeRange = PERIOD) -> DataFrame:
     """The number of posts in the period; null if there are none."""
-    return activity_totals(spark, data_dir, period).select("total_posts").toDF("cnt")
+    return activity_totals(spark, source, period).select("total_posts").toDF("cnt")
 
 
-def total_likes(spark: SparkSession, data_dir: str, period: TimeRange = PERIOD) -> DataFrame:
+def total_likes(spark: SparkSession, source: Source, period: TimeRange = PERIOD) -> DataFrame:
     """The number of likes in the period; null if there are none."""
-    return activity_totals(spark, data_dir, period).select("total_likes").toDF("cnt")
+    return activity_totals(spark, source, period).select("total_likes").toDF("cnt")
 
 
-def total_reposts(spark: SparkSession, data_dir: str, period: TimeRange = PERIOD) -> DataFrame:
+def total_reposts(spark: SparkSession, source: Source, period: TimeRange = PERIOD) -> DataFrame:
     """The number of reposts in the period; null if there are none."""
-    return activity_totals(spark, data_dir, period).select("total_reposts").toDF("cnt")
+    return activity_totals(spark, source, period).select("total_reposts").toDF("cnt")
 
 
-def total_follows(spark: SparkSession, data_dir: str, period: TimeRange = PERIOD) -> DataFrame:
+def total_follows(spark: SparkSession, source: Source, period: TimeRange = PERIOD) -> DataFrame:
     """The number of follows in the period; null if there are none."""
-    return activity_totals(spark, data_dir, period).select("total_follows").toDF("cnt")
+    return activity_totals(spark, source, period).select("total_follows").toDF("cnt")
 
 
-def posts_by_language(spark: SparkSession, data_dir: str, period: TimeRange = PERIOD) -> DataFrame:
+def posts_by_language(spark: SparkSession, source: Source, period: TimeRange = PERIOD) -> DataFrame:
     """The ten language labels with most posts."""
-    labels = Archive(spark, data_dir).table("dim_language")
-    return panels.posts_by_language(counting.event_facts(spark, data_dir), labels, period)
+    labels = open_inputs(spark, source).table("dim_language")
+    return panels.posts_by_language(counting.event_facts(spark, source), labels, period)
 
 
 def posts_by_content_type(
-    spark: SparkSession, data_dir: str, period: TimeRange = PERIOD
+    spark: SparkSession, source: Source, period: TimeRange = PERIOD
 ) -> DataFrame:
     """Posts per content label, with percentages."""
-    labels = Archive(spark, data_dir).table("dim_content_type")
-    return panels.posts_by_content_type(counting.event_facts(spark, data_dir), labels, period)
+    labels = open_inputs(spark, source).table("dim_content_type")
+    return panels.posts_by_content_type(counting.event_facts(spark, source), labels, period)
 
 
 def top_words(
-    spark: SparkSession, data_dir: str, period: TimeRange = PERIOD, hide_blocked: bool = True
+    spark: SparkSession, source: Source, period: TimeRange = PERIOD, hide_blocked: bool = True
 ) -> DataFrame:
     """The 15 most used words, summed from the top words of closed windows."""
-    archive = Archive(spark, data_dir)
-    # Earlier posts neither fall into the period's windows nor help to close them.
-    posts = clean_posts(archive.messages()).where(F.col("event_ts") >= period.start)
-    facts = closed_word_facts(posts)
-    return panels.top_terms(facts, WORD, archive.blocklist(), period, hide_blocked)
+    return _top_terms(open_inputs(spark, source), WORD, period, hide_blocked)
 
 
 def top_hashtags(
-    spark: SparkSession, data_dir: str, period: TimeRange = PERIOD, hide_blocked: bool = True
+    spark: SparkSession, source: Source, period: TimeRange = PERIOD, hide_blocked: bool = True
 ) -> DataFrame:
     """The 15 most used hashtags."""
-    facts, blocklist = counting.hashtag_facts(spark, data_dir), Archive(spark, data_dir).blocklist()
-    return panels.top_terms(facts, HASHTAG, blocklist, period, hide_blocked)
+    return _top_terms(open_inputs(spark, source), HASHTAG, period, hide_blocked)
 
 
 def top_domains(
-    spark: SparkSession, data_dir: str, period: TimeRange = PERIOD, hide_blocked: bool = True
+    spark: SparkSession, source: Source, period: TimeRange = PERIOD, hide_blocked: bool = True
 ) -> DataFrame:
     """The 15 most linked domains."""
-    facts, blocklist = counting.domain_facts(spark, data_dir), Archive(spark, data_dir).blocklist()
-    return panels.top_terms(facts, DOMAIN, blocklist, period, hide_blocked)
+    return _top_terms(open_inputs(spark, source), DOMAIN, period, hide_blocked)
 
 
 def post_detail(
-    spark: SparkSession, data_dir: str, period: TimeRange = DETAIL_PERIOD, limit: int = 100
+    spark: SparkSession, source: Source, period: TimeRange = DETAIL_PERIOD, limit: int = 100
 ) -> DataFrame:
     """The newest stored posts of the period, with text, language and content type."""
-    return panels.newest_posts(Archive(spark, data_dir).table("stored_posts"), period, limit)
+    return panels.newest_posts(open_inputs(spark, source).table("stored_posts"), period, limit)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, period: TimeRange = PERIOD) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, source: Source, period: TimeRange = PERIOD) -> DataFrame:
     """Store the message log's facts, then read all ten panels with the blocklist on and off."""
-    archive, warehouse = Archive(spark, data_dir), Warehouse.scratch(spark)
-    load_messages(warehouse, archive.messages(), FACT_TABLES)
-    tables = _dashboard_tables(archive, warehouse)
+    inputs, warehouse = open_inputs(spark, source), Warehouse.scratch(spark)
+    load_messages(warehouse, inputs.messages(), FACT_TABLES)
+    tables = _dashboard_tables(inputs, warehouse)
     hidden, shown = (
         panels.dashboard(tables, period, hide).select(F.lit(hide).alias("hide_blocked"), "*")
         for hide in (True, False)
@@ -117,49 +111,54 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, period: TimeRange = PE
 
 
 def feed_to_dashboard(
-    spark: SparkSession, data_dir: str, period: TimeRange = PERIOD, hide_blocked: bool = True
+    spark: SparkSession, source: Source, period: TimeRange = PERIOD, hide_blocked: bool = True
 ) -> DataFrame:
     """The whole system: stream the feed to a message log and on to tables, then read the panels."""
-    archive, warehouse = Archive(spark, data_dir), Warehouse.scratch(spark)
+    inputs, warehouse = open_inputs(spark, source), Warehouse.scratch(spark)
     log, run = FileLog(new_folder(spark, "log")), StreamRun.one_off(spark)
-    await_all(*Processing(warehouse).start_with_collector(archive.feed_log(), log, run))
-    return panels.dashboard(_dashboard_tables(archive, warehouse), period, hide_blocked)
+    await_all(*Processing.one_off(warehouse).start_with_collector(inputs.feed_log(), log, run))
+    return panels.dashboard(_dashboard_tables(inputs, warehouse), period, hide_blocked)
 
 
-def filter_time_range(spark: SparkSession, data_dir: str, period: TimeRange = PERIOD) -> DataFrame:
+def filter_time_range(spark: SparkSession, source: Source, period: TimeRange = PERIOD) -> DataFrame:
     """The event facts behind the panels: those whose window starts in the period."""
-    return in_range(counting.event_facts(spark, data_dir), period)
+    return in_range(counting.event_facts(spark, source), period)
 
 
-def label_language(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_language(spark: SparkSession, source: Source) -> DataFrame:
     """The event facts with the label of their language."""
-    labels = Archive(spark, data_dir).table("dim_language")
-    return dimensions.label_language(counting.event_facts(spark, data_dir), labels)
+    labels = open_inputs(spark, source).table("dim_language")
+    return dimensions.label_language(counting.event_facts(spark, source), labels)
 
 
-def label_content_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_content_type(spark: SparkSession, source: Source) -> DataFrame:
     """The event facts whose content type has a label, with that label."""
-    labels = Archive(spark, data_dir).table("dim_content_type")
-    return dimensions.label_content_type(counting.event_facts(spark, data_dir), labels)
+    labels = open_inputs(spark, source).table("dim_content_type")
+    return dimensions.label_content_type(counting.event_facts(spark, source), labels)
 
 
-def block_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def block_terms(spark: SparkSession, source: Source) -> DataFrame:
     """The word and hashtag facts that the blocklist lets through."""
-    facts = counting.term_facts(spark, data_dir).where(F.col("kind") != DOMAIN)
-    return without_blocked(facts, Archive(spark, data_dir).blocklist())
+    facts = counting.term_facts(spark, source).where(F.col("kind") != DOMAIN)
+    return without_blocked(facts, open_inputs(spark, source).blocklist())
 
 
-def block_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def block_domains(spark: SparkSession, source: Source) -> DataFrame:
     """The domain facts that the blocklist lets through."""
-    facts = counting.domain_facts(spark, data_dir)
-    return without_blocked(facts, Archive(spark, data_dir).blocklist(), DOMAIN)
+    facts = counting.domain_facts(spark, source)
+    return without_blocked(facts, open_inputs(spark, source).blocklist(), DOMAIN)
 
 
-def rank_totals(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
+def rank_totals(spark: SparkSession, source: Source, limit: int = 15) -> DataFrame:
     """The most used hashtags of all time, blocked ones included."""
-    totals = sum_facts(counting.hashtag_facts(spark, data_dir), HASHTAG)
+    totals = sum_facts(counting.hashtag_facts(spark, source), HASHTAG)
     return ranking.rank_totals(totals, HASHTAG, limit)
 
 
-def _dashboard_tables(archive: Archive, warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {**warehouse.read(FACT_TABLES), **archive.dimensions(), "blocklist": archive.blocklist()}
+def _top_terms(inputs: Inputs, kind: str, period: TimeRange, hide_blocked: bool) -> DataFrame:
+    facts = inputs.term_facts(kind, period)
+    return panels.top_terms(facts, kind, inputs.blocklist(), period, hide_blocked)
+
+
+def _dashboard_tables(inputs: Inputs, warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {**warehouse.read(FACT_TABLES), **inputs.dimensions(), "blocklist": inputs.blocklist()}

@@ -5,32 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtally.analytics import sketches
-from feedtally.sources.archive import Archive
-from feedtally.sources.warehouse import Warehouse
+from feedtally.sources.inputs import Source, open_inputs
 
 
-def approx_active_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_authors(spark: SparkSession, source: Source) -> DataFrame:
     """About how many different accounts were active, per hour and event type."""
-    return sketches.active_authors(Archive(spark, data_dir).events())
+    return sketches.active_authors(open_inputs(spark, source).events())
 
 
-def approx_hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hashtag_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Store a sketch per hashtag and day; from those alone, estimate daily and weekly authors."""
-    audiences = sketches.daily_audiences(Archive(spark, data_dir).posts())
-    stored = Warehouse.scratch(spark).store(sketches.DAILY_AUDIENCES, audiences)
-    return sketches.weekly_reach(stored)
+    inputs = open_inputs(spark, source)
+    audiences = sketches.daily_audiences(inputs.posts())
+    return sketches.weekly_reach(inputs.target().store(sketches.DAILY_AUDIENCES, audiences))
 
 
-def approx_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_words(spark: SparkSession, source: Source) -> DataFrame:
     """The words with at least 0.5% of their language's occurrences, to within 0.1%."""
-    return sketches.heavy_words(Archive(spark, data_dir).posts())
+    return sketches.heavy_words(open_inputs(spark, source).posts())
 
 
-def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ingest_lag(spark: SparkSession, source: Source) -> DataFrame:
     """Daily percentiles of the delay between a post and its storage."""
-    return sketches.ingest_lag(Archive(spark, data_dir).table("stored_posts"))
+    return sketches.ingest_lag(open_inputs(spark, source).table("stored_posts"))
 
 
-def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_audience_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """How far the authors of the 100 most used hashtags overlap, pair by pair."""
-    return sketches.audience_overlap(Archive(spark, data_dir).posts())
+    return sketches.audience_overlap(open_inputs(spark, source).posts())

@@ -10,44 +10,44 @@ from feedtally.graph.communities import communities
 from feedtally.graph.components import components
 from feedtally.graph.pagerank import pagerank
 from feedtally.graph.threads import reply_parents, threads
-from feedtally.sources.archive import Archive
+from feedtally.sources.inputs import Source, open_inputs
 
 
-def follower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def follower_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Followers, accounts followed and mutual follows of each account."""
-    return follows.degrees(_edges(spark, data_dir))
+    return follows.degrees(_edges(spark, source))
 
 
-def follow_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def follow_suggestions(spark: SparkSession, source: Source) -> DataFrame:
     """For each account, the ten accounts most often followed by those it follows."""
-    return suggestions.follow_suggestions(_edges(spark, data_dir))
+    return suggestions.follow_suggestions(_edges(spark, source))
 
 
-def follow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+def follow_pagerank(spark: SparkSession, source: Source) -> DataFrame:
     """Each account's influence, as converged PageRank with damping 0.85."""
-    return pagerank(_edges(spark, data_dir))
+    return pagerank(_edges(spark, source))
 
 
-def follow_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def follow_components(spark: SparkSession, source: Source) -> DataFrame:
     """The connected group that each account belongs to, and its size."""
-    return components(_edges(spark, data_dir))
+    return components(_edges(spark, source))
 
 
-def follow_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def follow_reach(spark: SparkSession, source: Source) -> DataFrame:
     """How many sharing steps separate the most followed account from all that it can reach."""
-    return follows.reach_of_most_followed(_edges(spark, data_dir))
+    return follows.reach_of_most_followed(_edges(spark, source))
 
 
-def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+def reply_threads(spark: SparkSession, source: Source) -> DataFrame:
     """Each post's thread root, its depth and the size of the thread."""
-    return threads(reply_parents(Archive(spark, data_dir).frames()))
+    return threads(reply_parents(open_inputs(spark, source).frames()))
 
 
-def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def hashtag_communities(spark: SparkSession, source: Source) -> DataFrame:
     """Hashtags grouped into themes by how often they share posts."""
-    links = hashtag_links(hashtag_sets(Archive(spark, data_dir).posts()))
+    links = hashtag_links(hashtag_sets(open_inputs(spark, source).posts()))
     return communities(links).withColumnRenamed("node", "hashtag")
 
 
-def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return follows.follow_edges(Archive(spark, data_dir).frames())
+def _edges(spark: SparkSession, source: Source) -> DataFrame:
+    return follows.follow_edges(open_inputs(spark, source).frames())

@@ -5,96 +5,96 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtally.analytics import activity, authors, records, trends
-from feedtally.plans import counting
-from feedtally.sources.archive import Archive
-from feedtally.sources.loading import day_by_day
+from feedtally.sources.inputs import Source, open_inputs
+from feedtally.sources.replay import day_by_day
 from feedtally.sources.tables import TableSpec
-from feedtally.sources.warehouse import Warehouse
 
 
-def star_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_report(spark: SparkSession, source: Source) -> DataFrame:
     """Events by weekday, part of day and the labels of all three dimensions."""
-    dimensions = Archive(spark, data_dir).dimensions()
-    return activity.by_time_and_labels(counting.event_facts(spark, data_dir), dimensions)
+    inputs = open_inputs(spark, source)
+    return activity.by_time_and_labels(inputs.event_facts(), inputs.dimensions())
 
 
-def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Store the event facts rolled up to minutes, hours and days, and read them back."""
-    rows = activity.roll_up(counting.event_facts(spark, data_dir))
+    inputs = open_inputs(spark, source)
+    rows = activity.roll_up(inputs.event_facts())
     spec = TableSpec.like("activity_rollup", rows, activity.ROLLUP_KEY, day_of="period_start")
-    return Warehouse.scratch(spark).store(spec, rows).drop("day")
+    return inputs.target().store(spec, rows).drop("day")
 
 
-def activity_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_spikes(spark: SparkSession, source: Source) -> DataFrame:
     """Each minute's activity against its trailing hour, with sudden surges flagged."""
-    return activity.spikes(counting.event_facts(spark, data_dir))
+    return activity.spikes(open_inputs(spark, source).event_facts())
 
 
-def language_content_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_content_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Posts and different authors by day, language and content type, with every subtotal."""
-    return activity.post_cube(Archive(spark, data_dir).table("stored_posts"))
+    return activity.post_cube(open_inputs(spark, source).table("stored_posts"))
 
 
-def daily_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_top_terms(spark: SparkSession, source: Source) -> DataFrame:
     """The top 15 unblocked words, hashtags and domains of every day and language."""
-    archive = Archive(spark, data_dir)
-    return trends.top_terms_by_day(archive.posts(), archive.blocklist())
+    inputs = open_inputs(spark, source)
+    return trends.top_terms_by_day(inputs.posts(), inputs.blocklist())
 
 
-def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_hashtags(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's 15 unblocked hashtags that grew most against the day before."""
-    archive = Archive(spark, data_dir)
-    return trends.rising_hashtags(archive.posts(), archive.blocklist())
+    inputs = open_inputs(spark, source)
+    return trends.rising_hashtags(inputs.posts(), inputs.blocklist())
 
 
-def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def hashtag_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Hashtags that share two or more posts, with how much more often than chance."""
-    return trends.hashtag_lift(Archive(spark, data_dir).posts())
+    return trends.hashtag_lift(open_inputs(spark, source).posts())
 
 
-def hashtag_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def hashtag_lifecycle(spark: SparkSession, source: Source) -> DataFrame:
     """For each hashtag: who started it, when it peaked and when it was last seen."""
-    return trends.hashtag_histories(Archive(spark, data_dir).posts())
+    return trends.hashtag_histories(open_inputs(spark, source).posts())
 
 
-def hashtag_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+def hashtag_keywords(spark: SparkSession, source: Source) -> DataFrame:
     """The ten words most typical of each hashtag's posts."""
-    return trends.typical_words(Archive(spark, data_dir).posts())
+    return trends.typical_words(open_inputs(spark, source).posts())
 
 
-def domain_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def domain_concentration(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each domain is widely shared or pushed by one account."""
-    return trends.domain_spread(Archive(spark, data_dir).posts())
+    return trends.domain_spread(open_inputs(spark, source).posts())
 
 
-def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """One activity profile per account."""
-    return authors.profiles(Archive(spark, data_dir).events())
+    return authors.profiles(open_inputs(spark, source).events())
 
 
-def author_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_cohorts(spark: SparkSession, source: Source) -> DataFrame:
     """How many authors come back to post in the days after they were first seen."""
-    return authors.cohorts(Archive(spark, data_dir).table("stored_posts"))
+    return authors.cohorts(open_inputs(spark, source).table("stored_posts"))
 
 
-def burst_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+def burst_authors(spark: SparkSession, source: Source) -> DataFrame:
     """Accounts that look automated: five or more actions within some one minute."""
-    return authors.bursts(Archive(spark, data_dir).events())
+    return authors.bursts(open_inputs(spark, source).events())
 
 
-def coordinated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def coordinated_posts(spark: SparkSession, source: Source) -> DataFrame:
     """Campaigns: one text posted by three or more accounts within minutes."""
-    return authors.campaigns(Archive(spark, data_dir).table("stored_posts"))
+    return authors.campaigns(open_inputs(spark, source).table("stored_posts"))
 
 
-def post_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_engagement(spark: SparkSession, source: Source) -> DataFrame:
     """The likers, reposters and replies of every post in the feed."""
-    return records.engagement(Archive(spark, data_dir).frames())
+    return records.engagement(open_inputs(spark, source).frames())
 
 
-def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_records(spark: SparkSession, source: Source) -> DataFrame:
     """Merge the feed's changes into a table day by day; list the records that still exist."""
-    warehouse = Warehouse.scratch(spark)
-    for frames in day_by_day(Archive(spark, data_dir).table("feed_frames"), "received_at"):
-        records.merge_changes(warehouse, frames)
+    inputs = open_inputs(spark, source)
+    warehouse = inputs.target()
+    for changes in day_by_day(records.record_changes(inputs.frames()), "received_at"):
+        records.merge_changes(warehouse, changes)
     return records.live_records(warehouse)

@@ -15,54 +15,55 @@ from feedtally.models.related_words import blocklist_candidates
 from feedtally.models.segments import segment_authors
 from feedtally.models.topics import daily_topics
 from feedtally.models.unwanted import score_posts
-from feedtally.sources.archive import Archive
+from feedtally.sources.inputs import Source, open_inputs
 
+# The defaults hold out the last days of the sample archives' posts.
 TRAINING_END = datetime(2025, 3, 12, tzinfo=UTC)
 FORECAST_START = datetime(2025, 3, 13, tzinfo=UTC)
 
 
 def predict_language(
-    spark: SparkSession, data_dir: str, train_before: datetime = TRAINING_END
+    spark: SparkSession, source: Source, train_before: datetime = TRAINING_END
 ) -> DataFrame:
     """A language, learnt from tagged posts, for every untagged or later post."""
-    return predict_languages(Archive(spark, data_dir).posts(), train_before)
+    return predict_languages(open_inputs(spark, source).posts(), train_before)
 
 
 def unwanted_post_scores(
-    spark: SparkSession, data_dir: str, train_before: datetime = TRAINING_END
+    spark: SparkSession, source: Source, train_before: datetime = TRAINING_END
 ) -> DataFrame:
     """How much each later post sounds like the earlier ones that the blocklist catches."""
-    archive = Archive(spark, data_dir)
-    return score_posts(archive.posts(), archive.blocklist(), train_before)
+    inputs = open_inputs(spark, source)
+    return score_posts(inputs.posts(), inputs.blocklist(), train_before)
 
 
 def activity_forecast(
-    spark: SparkSession, data_dir: str, train_before: datetime = FORECAST_START
+    spark: SparkSession, source: Source, train_before: datetime = FORECAST_START
 ) -> DataFrame:
     """Forecast and actual posts per language and hour for two days, from the twelve before."""
-    return forecast_posts(Archive(spark, data_dir).table("stored_posts"), train_before)
+    return forecast_posts(open_inputs(spark, source).table("stored_posts"), train_before)
 
 
-def author_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Accounts in four segments by their mix of posting, liking, reposting and following."""
-    return segment_authors(Archive(spark, data_dir).events())
+    return segment_authors(open_inputs(spark, source).events())
 
 
 def hashtag_recommendations(
-    spark: SparkSession, data_dir: str, train_before: datetime = TRAINING_END
+    spark: SparkSession, source: Source, train_before: datetime = TRAINING_END
 ) -> DataFrame:
     """Ten unblocked hashtags for each author that they had not used by then."""
-    archive = Archive(spark, data_dir)
-    history = archive.posts().where(F.col("event_ts") < as_utc(train_before))
-    return recommend_hashtags(history, archive.blocklist())
+    inputs = open_inputs(spark, source)
+    history = inputs.posts().where(F.col("event_ts") < as_utc(train_before))
+    return recommend_hashtags(history, inputs.blocklist())
 
 
-def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_topics(spark: SparkSession, source: Source) -> DataFrame:
     """Each language's topics, with their leading words and their share of posts per day."""
-    return daily_topics(Archive(spark, data_dir).posts())
+    return daily_topics(open_inputs(spark, source).posts())
 
 
-def related_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def related_words(spark: SparkSession, source: Source) -> DataFrame:
     """Candidates for the blocklist: the unlisted words used most like each blocked one."""
-    archive = Archive(spark, data_dir)
-    return blocklist_candidates(archive.posts(), archive.blocklist())
+    inputs = open_inputs(spark, source)
+    return blocklist_candidates(inputs.posts(), inputs.blocklist())

@@ -1,18 +1,14 @@
-"""The streaming jobs, each run over an archived log until it has caught up."""
+"""The streaming jobs, each run from the start of a log into empty tables until it catches up."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtally.analytics import inventory
 from feedtally.operators.events import clean_events
 from feedtally.operators.facts import count_per_window
-from feedtally.sources.archive import Archive
-from feedtally.sources.loading import day_by_day
-from feedtally.sources.logs import FileLog
-from feedtally.sources.scratch import new_folder
+from feedtally.sources.inputs import Inputs, Source, open_inputs
+from feedtally.sources.replay import daily_deliveries
 from feedtally.sources.tables import TableSpec
 from feedtally.sources.warehouse import EVENT_FACTS, OUTPUT_TABLES, POSTS, TERM_FACTS, Warehouse
 from feedtally.streaming.early_likes import EARLY_LIKES, start_early_likes
@@ -26,148 +22,141 @@ from feedtally.streaming.takeoff import ALERTS, start_takeoff_alerts
 from feedtally.vocabulary import DOMAIN, HASHTAG, WORD
 
 
-def stream_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_all_outputs(spark: SparkSession, source: Source) -> DataFrame:
     """Run the processing job; count the stored rows of its five tables per window."""
-    return inventory.by_window(_processed(spark, data_dir, *OUTPUT_TABLES).read(OUTPUT_TABLES))
+    return inventory.by_window(_processed(spark, source, *OUTPUT_TABLES).read(OUTPUT_TABLES))
 
 
-def stream_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pipeline(spark: SparkSession, source: Source) -> DataFrame:
     """Run the processing job; list what each of its five tables holds per day."""
-    return inventory.by_day(_processed(spark, data_dir, *OUTPUT_TABLES).read(OUTPUT_TABLES))
+    return inventory.by_day(_processed(spark, source, *OUTPUT_TABLES).read(OUTPUT_TABLES))
 
 
-def stream_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_posts(spark: SparkSession, source: Source) -> DataFrame:
     """The posts table as the stream leaves it, without the generated id and ingest time."""
-    return _processed(spark, data_dir, POSTS).table(POSTS).read().drop("event_id", "ingest_ts")
+    return _processed(spark, source, POSTS).table(POSTS).read().drop("event_id", "ingest_ts")
 
 
-def stream_event_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_event_facts(spark: SparkSession, source: Source) -> DataFrame:
     """The stored running counts per window, event type, language and content type."""
-    return _rows(_processed(spark, data_dir, EVENT_FACTS), EVENT_FACTS)
+    return _rows(_processed(spark, source, EVENT_FACTS), EVENT_FACTS)
 
 
-def stream_word_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_word_facts(spark: SparkSession, source: Source) -> DataFrame:
     """The stored top 50 words per language of each closed window."""
-    return _rows(_processed(spark, data_dir, TERM_FACTS[WORD]), TERM_FACTS[WORD])
+    return _rows(_processed(spark, source, TERM_FACTS[WORD]), TERM_FACTS[WORD])
 
 
-def stream_hashtag_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hashtag_facts(spark: SparkSession, source: Source) -> DataFrame:
     """The stored running counts per window, language and hashtag."""
-    return _rows(_processed(spark, data_dir, TERM_FACTS[HASHTAG]), TERM_FACTS[HASHTAG])
+    return _rows(_processed(spark, source, TERM_FACTS[HASHTAG]), TERM_FACTS[HASHTAG])
 
 
-def stream_domain_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_domain_facts(spark: SparkSession, source: Source) -> DataFrame:
     """The stored running counts per window, language and link domain."""
-    return _rows(_processed(spark, data_dir, TERM_FACTS[DOMAIN]), TERM_FACTS[DOMAIN])
+    return _rows(_processed(spark, source, TERM_FACTS[DOMAIN]), TERM_FACTS[DOMAIN])
 
 
-def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_data(spark: SparkSession, source: Source) -> DataFrame:
     """The event facts after daily deliveries, without the events whose window had closed."""
-    return _rows(_processed_daily(spark, data_dir, EVENT_FACTS), EVENT_FACTS).drop("window_end")
+    return _rows(_processed_daily(spark, source, EVENT_FACTS), EVENT_FACTS).drop("window_end")
 
 
-def stream_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Every running hashtag count that daily deliveries wrote, overwritten ones included."""
-    table = _processed_daily(spark, data_dir, TERM_FACTS[HASHTAG]).table(TERM_FACTS[HASHTAG])
+    table = _processed_daily(spark, source, TERM_FACTS[HASHTAG]).table(TERM_FACTS[HASHTAG])
     return spark.table(table.name).select(*table.spec.key, "cnt")
 
 
-def stream_final_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_final_top_words(spark: SparkSession, source: Source) -> DataFrame:
     """The word facts after daily deliveries; a window open at midnight is ranked the next day."""
-    return _rows(_processed_daily(spark, data_dir, TERM_FACTS[WORD]), TERM_FACTS[WORD])
+    return _rows(_processed_daily(spark, source, TERM_FACTS[WORD]), TERM_FACTS[WORD])
 
 
-def reconcile_late_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_late_posts(spark: SparkSession, source: Source) -> DataFrame:
     """After daily deliveries: where the posts table holds posts that came too late to count."""
-    tables = _processed_daily(spark, data_dir, POSTS, EVENT_FACTS).read([POSTS, EVENT_FACTS])
+    tables = _processed_daily(spark, source, POSTS, EVENT_FACTS).read([POSTS, EVENT_FACTS])
     return inventory.uncounted_posts(tables[POSTS.name], tables[EVENT_FACTS.name])
 
 
-def scan_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_messages(spark: SparkSession, source: Source) -> DataFrame:
     """Subscribe to the message log and keep its raw entries in a table by day of arrival."""
-    archive, warehouse, run = _fresh_job(spark, data_dir)
-    entries = run.subscribe(spark, archive.message_log())
+    inputs, warehouse, run = _fresh_job(spark, source)
+    entries = run.subscribe(spark, inputs.message_log())
     spec = TableSpec.like("raw_messages", entries, day_of="logged_at")
     await_all(run.into_table(warehouse.table(spec), entries))
     return _rows(warehouse, spec)
 
 
-def stream_tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tumbling_window(spark: SparkSession, source: Source) -> DataFrame:
     """The final number of events in each closed window, appended as the window closes."""
-    archive, warehouse, run = _fresh_job(spark, data_dir)
-    totals = count_per_window(clean_events(run.subscribe(spark, archive.message_log())), [])
+    inputs, warehouse, run = _fresh_job(spark, source)
+    totals = count_per_window(clean_events(run.subscribe(spark, inputs.message_log())), [])
     spec = TableSpec.like("window_totals", totals, day_of="window_start")
     await_all(run.into_table(warehouse.table(spec), totals))
     return _rows(warehouse, spec)
 
 
-def stream_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_distinct_events(spark: SparkSession, source: Source) -> DataFrame:
     """Events per window and type, with resent messages counted once."""
-    archive, warehouse, run = _fresh_job(spark, data_dir)
-    await_all(start_distinct_events(warehouse, archive.message_log(), run))
+    inputs, warehouse, run = _fresh_job(spark, source)
+    await_all(start_distinct_events(warehouse, inputs.message_log(), run))
     return _rows(warehouse, DISTINCT_EVENTS)
 
 
-def stream_sliding_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_hashtags(spark: SparkSession, source: Source) -> DataFrame:
     """The top 15 unblocked hashtags of five-minute windows that start every minute."""
-    archive, warehouse, run = _fresh_job(spark, data_dir)
-    await_all(start_leaderboard(warehouse, archive.message_log(), run, archive.blocklist))
+    inputs, warehouse, run = _fresh_job(spark, source)
+    await_all(start_leaderboard(warehouse, inputs.message_log(), run, inputs.blocklist))
     return _rows(warehouse, LEADERBOARD)
 
 
-def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_author_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Each account's visits, which end with a pause of more than 30 minutes."""
-    archive, warehouse, run = _fresh_job(spark, data_dir)
-    await_all(start_sessions(warehouse, archive.message_log(), run))
+    inputs, warehouse, run = _fresh_job(spark, source)
+    await_all(start_sessions(warehouse, inputs.message_log(), run))
     return read_sessions(warehouse)
 
 
-def stream_early_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_early_likes(spark: SparkSession, source: Source) -> DataFrame:
     """The likes given in the first ten minutes of a post, matched on the raw feed."""
-    archive, warehouse, run = _fresh_job(spark, data_dir)
-    await_all(start_early_likes(warehouse, archive.feed_log(), run))
+    inputs, warehouse, run = _fresh_job(spark, source)
+    await_all(start_early_likes(warehouse, inputs.feed_log(), run))
     return _rows(warehouse, EARLY_LIKES)
 
 
-def stream_blocked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_blocked_posts(spark: SparkSession, source: Source) -> DataFrame:
     """The moderation queue: each blocked word, hashtag and domain of each incoming post."""
-    archive, warehouse, run = _fresh_job(spark, data_dir)
-    await_all(start_moderation_queue(warehouse, archive.message_log(), run, archive.blocklist))
+    inputs, warehouse, run = _fresh_job(spark, source)
+    await_all(start_moderation_queue(warehouse, inputs.message_log(), run, inputs.blocklist))
     return _rows(warehouse, MODERATION_QUEUE)
 
 
-def stream_hashtag_takeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hashtag_takeoff(spark: SparkSession, source: Source) -> DataFrame:
     """The alerts raised over daily deliveries when a fifth author took up a hashtag."""
-    archive, warehouse, run = _fresh_job(spark, data_dir)
-    for log in _daily_deliveries(archive):
+    inputs, warehouse, run = _fresh_job(spark, source)
+    for log in daily_deliveries(inputs.messages()):
         await_all(start_takeoff_alerts(warehouse, log, run))
     return _rows(warehouse, ALERTS)
 
 
-def _fresh_job(spark: SparkSession, data_dir: str) -> tuple[Archive, Warehouse, StreamRun]:
-    return Archive(spark, data_dir), Warehouse.scratch(spark), StreamRun.one_off(spark)
+def _fresh_job(spark: SparkSession, source: Source) -> tuple[Inputs, Warehouse, StreamRun]:
+    return open_inputs(spark, source), Warehouse.scratch(spark), StreamRun.one_off(spark)
 
 
-def _processed(spark: SparkSession, data_dir: str, *tables: TableSpec) -> Warehouse:
-    archive, warehouse, run = _fresh_job(spark, data_dir)
-    await_all(*Processing(warehouse, tables).start(archive.message_log(), run))
+def _processed(spark: SparkSession, source: Source, *tables: TableSpec) -> Warehouse:
+    inputs, warehouse, run = _fresh_job(spark, source)
+    await_all(*Processing.one_off(warehouse, tables).start(inputs.message_log(), run))
     return warehouse
 
 
-def _processed_daily(spark: SparkSession, data_dir: str, *tables: TableSpec) -> Warehouse:
-    archive, warehouse, run = _fresh_job(spark, data_dir)
-    for log in _daily_deliveries(archive):
-        await_all(*Processing(warehouse, tables).start(log, run))
+def _processed_daily(spark: SparkSession, source: Source, *tables: TableSpec) -> Warehouse:
+    inputs, warehouse, run = _fresh_job(spark, source)
+    job = Processing.one_off(warehouse, tables)
+    for log in daily_deliveries(inputs.messages()):
+        await_all(*job.start(log, run))
     return warehouse
 
 
-def _daily_deliveries(archive: Archive) -> Iterator[FileLog]:
-    """Replay the archived messages into a new log, yielding it after each day of arrival."""
-    log = FileLog(new_folder(archive.spark, "log"), "parquet")
-    for messages in day_by_day(archive.table("topic_messages"), "logged_at"):
-        log.append(messages)
-        yield log
-
-
 def _rows(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     return warehouse.table(spec).read().drop("fact_id", "day")

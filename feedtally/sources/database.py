@@ -1,22 +1,22 @@
-"""Publishing the posts and facts to a relational database, for dashboards that speak SQL.
+"""Publishing the warehouse to a relational database, for dashboards that speak SQL.
 
-Executors write a batch to a staging table in parallel. One MERGE statement then applies it, so a
+Executors write a batch to a staging table in parallel. One transaction then applies it, so a
 batch shows wholly or not at all, and no row passes through this process.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from datetime import date
-from typing import Any
+from dataclasses import dataclass, field, replace
+from datetime import UTC, date, datetime, time
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.functions.times import has_real_time, utc_day
+from feedtally.functions.times import utc_day
 from feedtally.session import cached, is_single_process
 from feedtally.sources.scratch import new_folder
 from feedtally.sources.tables import TableSpec
@@ -27,10 +27,26 @@ URL_SETTING = f"{SETTINGS_PREFIX}url"
 ROWS_PER_ROUND_TRIP = 10_000
 STAGING_ATTEMPTS = 3
 
-# Column types that hold any Spark value, by the product named in the JDBC URL.
-_COLUMN_TYPES = {
-    "derby": {"string": "CLOB", "timestamp": "TIMESTAMP", "bigint": "BIGINT"},
-    "postgresql": {"string": "TEXT", "timestamp": "TIMESTAMPTZ", "bigint": "BIGINT"},
+_ID_COLUMNS = ("fact_id", "event_id")
+_FIRST_DATED_DAY = date(1970, 1, 2)
+
+
+class _Product(NamedTuple):
+    """A product's JDBC options, and its column types where SQL's own do not hold every value."""
+
+    options: Mapping[str, str]
+    types: Mapping[str, str]
+
+
+_PRODUCTS = {
+    # Derby cannot compare a CLOB, so Spark has to apply all filters itself.
+    "derby": _Product(
+        {"driver": "org.apache.derby.jdbc.EmbeddedDriver", "pushDownPredicate": "false"},
+        {"string": "CLOB"},
+    ),
+    "postgresql": _Product(
+        {"driver": "org.postgresql.Driver"}, {"string": "TEXT", "timestamp": "TIMESTAMPTZ"}
+    ),
 }
 
 
@@ -38,9 +54,9 @@ _COLUMN_TYPES = {
 class Database:
     """A PostgreSQL (15 or later) or Derby database.
 
-    Rows are unique on their time and id. A fact's id is the fingerprint of its key, so keys of any
-    length compare exactly, whatever the database thinks of case or trailing spaces. With the time
-    first, the same index serves the dashboard's ranges and grows only at its end.
+    Dated rows are unique on their time and id. A fact's id is the fingerprint of its key, so keys
+    of any length compare exactly, whatever the database thinks of case or trailing spaces. With
+    the time first, the same index serves the dashboard's ranges and grows only at its end.
 
     Attributes:
         properties: JDBC properties, such as `user` and `password`.
@@ -52,8 +68,8 @@ class Database:
     connections: int = 8
 
     def __post_init__(self) -> None:
-        if self.product not in _COLUMN_TYPES:
-            raise ValueError(f"expected a JDBC URL for one of: {', '.join(_COLUMN_TYPES)}")
+        if self.product not in _PRODUCTS:
+            raise ValueError(f"expected a JDBC URL for one of: {', '.join(_PRODUCTS)}")
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database:
@@ -70,7 +86,7 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
-        """A new Derby database inside this process, which only a local session's tasks can reach."""
+        """A new Derby database inside this process, which only a local session's tasks reach."""
         if not is_single_process(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that the executors can reach")
         folder = new_folder(spark, "database").removeprefix("file:")
@@ -84,89 +100,128 @@ class Database:
 
     def create(self, spark: SparkSession, spec: TableSpec) -> None:
         """Create the table unless it exists."""
-        with self._transaction(spark) as sql:
-            connection = sql.getConnection()
-            tables = connection.getMetaData().getTables(None, connection.getSchema(), spec.name, None)
-            if not tables.next():
-                key = f"PRIMARY KEY ({', '.join(_quoted(*_row_key(spec)))})"
-                sql.execute(f'CREATE TABLE "{spec.name}" ({self.column_definitions(spec)}, {key})')
+        key = f", PRIMARY KEY ({_listed(_row_key(spec))})" if spec.day_of else ""
+        with self._transaction(spark) as connection:
+            catalog = connection.getMetaData()
+            if not catalog.getTables(None, connection.getSchema(), spec.name, None).next():
+                columns = self.column_definitions(spec)
+                _execute(connection, f'CREATE TABLE "{spec.name}" ({columns}{key})')
 
     def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Insert the rows whose id is new, and overwrite the counts of the others."""
-        spark = rows.sparkSession
-        with cached(spec.with_id().stamp(rows).withColumn("day", utc_day(spec.day_of))) as batch:
-            if not (expected := batch.count()):
-                return
-            # A task that is lost just after committing runs again, and stages its rows twice.
-            for _ in range(STAGING_ATTEMPTS):
-                with self._staged(spec, batch) as staging, self._transaction(spark) as sql:
-                    staged = sql.executeQuery(f"SELECT COUNT(*) FROM {staging}")
-                    if staged.next() and staged.getLong(1) == expected:
-                        sql.execute(merge_statement(spec, staging))
-                        return
-        raise RuntimeError(f"could not stage the {expected} rows for {spec.name} exactly once")
-
-    def outdated(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """In a dated table, insert the rows whose key is new and overwrite the others' counts."""
+        with cached(_as_published(spec, rows)) as batch:
+            if size := batch.count():
+                self._apply(spec, batch, size, lambda staging: [merge_statement(spec, staging)])
+
+    def replace(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Make `rows` a lookup table's only content. Readers see the old rows or the new ones."""
+
+        def swap(staging: str) -> list[str]:
+            table = f'"{spec.name}"'
+            return [f"DELETE FROM {table}", f"INSERT INTO {table} SELECT * FROM {staging}"]
+
+        with cached(_as_published(spec, rows)) as batch:
+            self._apply(spec, batch, batch.count(), swap)
+
+    def outdated(self, spec: TableSpec, rows: DataFrame, since: date | None = None) -> DataFrame:
         """The stored `rows` that the database lacks, or holds with another count.
 
-        Reading a row costs the database far less than merging one, so this pays for whole tables.
+        Reading a row costs the database far less than merging one, so this pays for whole days.
+        With `since`, only that day and later ones are read.
         """
-        compared = [_row_key(spec)[1], *(["cnt"] if spec.key else [])]
-        published = self.read(rows.sparkSession, spec)
-        return spec.with_id().stamp(rows).join(published, compared, "left_anti")
+        compared = [*_row_key(spec), *(["cnt"] if "cnt" in spec.columns else [])]
+        published = self.read(rows.sparkSession, spec, since)
+        return _as_published(spec, rows).join(published, compared, "left_anti")
 
     def expire(self, spark: SparkSession, spec: TableSpec, before: date) -> None:
-        """Delete the rows of every day earlier than `before`."""
-        with self._transaction(spark) as sql:
-            sql.execute(f"""DELETE FROM "{spec.name}" WHERE "day" < '{before.isoformat()}'""")
-
-    def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        """The table with its `day`, read in even slices of time. The outer two are open-ended."""
-        time, row_id = _row_key(spec)
-        reader = spark.read.format("jdbc").options(
-            **self.properties, url=self.url, dbtable=f'"{spec.name}"', fetchsize=ROWS_PER_ROUND_TRIP
+        """Delete the rows of every day earlier than `before`, finding them by the primary key."""
+        cutoff = spark._jvm.java.sql.Timestamp(int(_midnight(before).timestamp()) * 1000)
+        with self._transaction(spark) as connection:
+            sql = f'DELETE FROM "{spec.name}" WHERE "{spec.day_of}" < ?'
+            deletion = connection.prepareStatement(sql)
+            deletion.setTimestamp(1, cutoff)
+            deletion.execute()
+
+    def read(self, spark: SparkSession, spec: TableSpec, since: date | None = None) -> DataFrame:
+        """A table. A dated one comes with its `day`, and is read in even slices of time."""
+
+        def load(**options: object) -> DataFrame:
+            common = {"url": self.url, "fetchsize": ROWS_PER_ROUND_TRIP, **self._options}
+            return spark.read.format("jdbc").options(**common, **options).load()
+
+        table, moment = f'"{spec.name}"', f'"{spec.day_of}"'
+        if not spec.day_of:
+            return load(dbtable=table)
+        span = load(
+            query=f"SELECT MIN({moment}) AS oldest, MAX({moment}) AS newest FROM {table} "
+            f"WHERE {moment} >= '{since or _FIRST_DATED_DAY} 00:00:00'"
         )
-        dated = reader.load().where(has_real_time(time))
-        first, last = dated.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-        if first != last:
-            reader = reader.options(
-                partitionColumn=time, lowerBound=first, upperBound=last, numPartitions=self.connections
-            )
-        return reader.load().withColumn(row_id, F.col(row_id).cast("string"))
+        first, last = span.select(*(F.col(name).cast("string") for name in span.columns)).first()
+        # The outer two slices are open-ended, so undated rows are read as well.
+        slices = {
+            "partitionColumn": spec.day_of,
+            "lowerBound": first,
+            "upperBound": last,
+            "numPartitions": self.connections,
+        }
+        rows = _published(spec).stamp(load(dbtable=table, **(slices if first != last else {})))
+        return rows if since is None else rows.where(F.col(spec.day_of) >= _midnight(since))
 
     def column_definitions(self, spec: TableSpec) -> str:
         """The table's columns in this database's DDL."""
-        time, row_id = _row_key(spec)
-        columns = spec.with_id().columns
-        types = {name: _COLUMN_TYPES[self.product][kind] for name, kind in columns.items()}
-        types |= {row_id: "VARCHAR(36) NOT NULL", time: f"{types[time]} NOT NULL", "day": "DATE"}
-        return ", ".join(f'"{name}" {kind}' for name, kind in types.items())
+        types, key = _PRODUCTS[self.product].types, _row_key(spec)
+
+        def define(name: str, kind: str) -> str:
+            declared = "VARCHAR(36)" if name in _ID_COLUMNS else types.get(kind, kind.upper())
+            return f'"{name}" {declared}' + (" NOT NULL" if name in key else "")
+
+        return ", ".join(define(*column) for column in _published(spec).columns.items())
+
+    @property
+    def _options(self) -> dict[str, str]:
+        """Naming the JDBC class lets it come from `--jars`, where it is not found by URL alone."""
+        return {**_PRODUCTS[self.product].options, **self.properties}
+
+    def _apply(
+        self, spec: TableSpec, batch: DataFrame, size: int, statements: Callable[[str], list[str]]
+    ) -> None:
+        """Stage the `size` rows of `batch`, then run the statements for that staging table."""
+        spark = batch.sparkSession
+        # A task that is lost just after committing runs again, and stages its rows twice.
+        for _ in range(STAGING_ATTEMPTS):
+            with self._staged(spec, batch) as staging, self._transaction(spark) as connection:
+                count = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {staging}")
+                if count.next() and count.getLong(1) == size:
+                    _execute(connection, *statements(staging))
+                    return
+        raise RuntimeError(f"could not stage the {size} rows for {spec.name} exactly once")
 
     @contextmanager
     def _staged(self, spec: TableSpec, batch: DataFrame) -> Iterator[str]:
         """The name of a table that holds `batch` for the length of the block."""
         spark, staging = batch.sparkSession, f'"staging_{uuid.uuid4().hex}"'
-        with self._transaction(spark) as sql:
-            sql.execute(f"CREATE TABLE {staging} ({self.column_definitions(spec)})")
+        with self._transaction(spark) as connection:
+            _execute(connection, f"CREATE TABLE {staging} ({self.column_definitions(spec)})")
         try:
-            in_key_order = batch.repartition(self.connections).sortWithinPartitions(*_row_key(spec))
+            spread = batch.repartition(self.connections)
+            in_key_order = spread.sortWithinPartitions(*(_row_key(spec) or spec.key))
             writer = in_key_order.write.option("batchsize", ROWS_PER_ROUND_TRIP)
-            writer.jdbc(self.url, staging, "append", dict(self.properties))
+            writer.jdbc(self.url, staging, "append", self._options)
             yield staging
         finally:
-            with self._transaction(spark) as sql:
-                sql.execute(f"DROP TABLE {staging}")
+            with self._transaction(spark) as connection:
+                _execute(connection, f"DROP TABLE {staging}")
 
     @contextmanager
     def _transaction(self, spark: SparkSession) -> Iterator[Any]:
-        """A JDBC statement whose work is committed if the block succeeds, and undone otherwise."""
+        """A JDBC connection whose work is committed if the block succeeds, and undone otherwise."""
         properties = spark._jvm.java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
-        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        connection = getattr(spark._jvm, self._options["driver"])().connect(self.url, properties)
         try:
             connection.setAutoCommit(False)
-            yield connection.createStatement()
+            yield connection
             connection.commit()
         except BaseException:
             connection.rollback()
@@ -176,22 +231,43 @@ class Database:
 
 
 def merge_statement(spec: TableSpec, staging: str) -> str:
-    """The statement that applies a staged batch. Posts are only ever inserted."""
-    columns = _quoted(*spec.with_id().columns, "day")
-    same_row = " AND ".join(f"kept.{name} = incoming.{name}" for name in _quoted(*_row_key(spec)))
-    overwrite = 'WHEN MATCHED AND kept."cnt" <> incoming."cnt" THEN UPDATE SET "cnt" = incoming."cnt"'
+    """The statement that applies a staged batch. Rows without a count are only ever inserted."""
+    columns = list(_published(spec).columns)
+    same_row = " AND ".join(f'kept."{name}" = staged."{name}"' for name in _row_key(spec))
+    overwrite = 'WHEN MATCHED AND kept."cnt" <> staged."cnt" THEN UPDATE SET "cnt" = staged."cnt"'
     return (
-        f'MERGE INTO "{spec.name}" AS kept USING {staging} AS incoming ON {same_row} '
-        f"{overwrite if spec.key else ''} "
-        f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) "
-        f"VALUES ({', '.join(f'incoming.{name}' for name in columns)})"
+        f'MERGE INTO "{spec.name}" AS kept USING {staging} AS staged ON {same_row} '
+        f"{overwrite if 'cnt' in columns else ''} "
+        f"WHEN NOT MATCHED THEN INSERT ({_listed(columns)}) VALUES ({_listed(columns, 'staged.')})"
     )
 
 
-def _row_key(spec: TableSpec) -> tuple[str, str]:
-    """The names of a table's time and id."""
-    return spec.day_of, next(iter(spec.with_id().columns))
+def _published(spec: TableSpec) -> TableSpec:
+    """A table's shape in the database: a dated one has its `day`, and an id if it needs one."""
+    if not spec.day_of:
+        return spec
+    identified = spec if tuple(spec.key) == (spec.day_of,) else spec.with_id()
+    return replace(identified, columns={**identified.columns, "day": "date"})
+
+
+def _as_published(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    dated = rows.withColumn("day", utc_day(spec.day_of)) if spec.day_of else rows
+    return _published(spec).stamp(dated)
+
+
+def _row_key(spec: TableSpec) -> list[str]:
+    """A dated table's time and id. A lookup table is replaced whole and needs no key."""
+    return [name for name in (spec.day_of, *_ID_COLUMNS) if name in _published(spec).columns]
+
+
+def _execute(connection: Any, *statements: str) -> None:
+    for statement in statements:
+        connection.createStatement().execute(statement)
+
+
+def _listed(names: Sequence[str], prefix: str = "") -> str:
+    return ", ".join(f'{prefix}"{name}"' for name in names)
 
 
-def _quoted(*names: str) -> list[str]:
-    return [f'"{name}"' for name in names]
+def _midnight(day: date) -> datetime:
+    return datetime.combine(day, time.min, UTC)

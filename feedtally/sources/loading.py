@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from datetime import UTC, datetime, time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedtally.config import DEFAULT_RULES, CountingRules
 from feedtally.functions.text import language_or_undetermined
-from feedtally.functions.times import utc_day
 from feedtally.operators.events import clean_events, select_posts
 from feedtally.operators.facts import closed_word_facts, event_facts, keep_top_words, term_facts
 from feedtally.session import side_by_side
-from feedtally.sources.database import Database
 from feedtally.sources.scratch import materialize
 from feedtally.sources.tables import TableSpec
-from feedtally.sources.warehouse import OUTPUT_TABLES, TERM_FACTS, Warehouse
+from feedtally.sources.warehouse import OUTPUT_TABLES, POSTS, TERM_FACTS, Warehouse
 from feedtally.vocabulary import DOMAIN, HASHTAG, TERM_KINDS, WORD
 
 
@@ -32,16 +28,21 @@ def load_messages(
     The JSON is parsed once for all tables. The days that the messages fall on are replaced, so
     give it the whole history of those days.
     """
-    events = materialize(clean_events(messages))
+    parsed = clean_events(messages)
+    events = materialize(parsed if POSTS in tables else parsed.drop("author"))
     posts = select_posts(events)
-    rows = {
-        "posts": posts,
-        "event_facts": event_facts(events, rules),
-        "word_facts": closed_word_facts(posts, rules),
-        "hashtag_facts": term_facts(posts, HASHTAG, rules),
-        "domain_facts": term_facts(posts, DOMAIN, rules),
+    rows_of = {
+        "posts": lambda: posts,
+        "event_facts": lambda: event_facts(events, rules),
+        "word_facts": lambda: closed_word_facts(posts, rules),
+        "hashtag_facts": lambda: term_facts(posts, HASHTAG, rules),
+        "domain_facts": lambda: term_facts(posts, DOMAIN, rules),
     }
-    side_by_side(warehouse.spark, lambda spec: warehouse.table(spec).replace(rows[spec.name]), tables)
+
+    def rebuild(spec: TableSpec) -> None:
+        warehouse.table(spec).replace(rows_of[spec.name]())
+
+    side_by_side(warehouse.spark, rebuild, tables)
 
 
 def backfill_term_facts(
@@ -62,24 +63,3 @@ def backfill_term_facts(
         warehouse.table(TERM_FACTS[kind]).replace(kept)
 
     side_by_side(warehouse.spark, rebuild, kinds)
-
-
-def publish(
-    warehouse: Warehouse, database: Database, tables: Sequence[TableSpec] = OUTPUT_TABLES
-) -> None:
-    """Upsert the warehouse's tables into the database. Only new and changed rows are sent."""
-
-    def bring_up_to_date(spec: TableSpec) -> None:
-        database.upsert(spec, database.outdated(spec, warehouse.table(spec).read()))
-
-    for spec in tables:
-        database.create(warehouse.spark, spec)
-    side_by_side(warehouse.spark, bring_up_to_date, tables)
-
-
-def day_by_day(rows: DataFrame, arrived: str) -> Iterator[DataFrame]:
-    """The rows of each UTC day of the timestamp `arrived`, oldest day first."""
-    days = rows.select(utc_day(arrived)).distinct().collect()
-    for (day,) in sorted(days):
-        first, last = (datetime.combine(day, moment, UTC) for moment in (time.min, time.max))
-        yield rows.where(F.col(arrived).between(first, last))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -37,17 +38,19 @@ class FileLog:
 
     JSON lines have no ids or times of their own. A line is logged when its file was, and equal
     lines of one file share an id. `min_partitions` spreads a log of few files over more tasks.
+    `options`, such as `maxBytesPerTrigger`, are passed on to Spark's file source.
     """
 
     path: str
     format: Literal["text", "parquet"] = "text"
     min_partitions: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._entries(spark.read.load(self.path, self.format, self._schema))
+        return self._entries(spark.read.load(self.path, self.format, self._schema, **self.options))
 
     def subscribe(self, spark: SparkSession, start: Start, progress_dir: str) -> DataFrame:
-        files = spark.readStream.load(self.path, self.format, self._schema)
+        files = spark.readStream.load(self.path, self.format, self._schema, **self.options)
         position = self._start_position(spark, start, f"{progress_dir}/start_position")
         if position.modified_us is not None:
             # A test on file metadata skips whole files, so the backlog is never opened.
@@ -149,12 +152,19 @@ class KafkaLog:
 
 
 def open_log(address: str) -> Log:
-    """The log at `kafka://SERVERS/TOPIC`, at `parquet:FOLDER`, or in a folder of JSON lines."""
-    if address.startswith("kafka://"):
-        servers, _, topic = address.removeprefix("kafka://").partition("/")
+    """The log at `kafka://SERVERS/TOPIC`, at `parquet:FOLDER`, or in a folder of JSON lines.
+
+    Options for Spark's source may follow as in a URL: `?maxOffsetsPerTrigger=5000000&...`.
+    """
+    place, mark, query = address.rpartition("?")
+    options = dict(parse_qsl(query)) if mark else {}
+    if not options:
+        place = address
+    if place.startswith("kafka://"):
+        servers, _, topic = place.removeprefix("kafka://").partition("/")
         if not servers or not topic:
-            raise ValueError(f"expected kafka://SERVERS/TOPIC, got {address!r}")
-        return KafkaLog(servers, topic)
-    if address.startswith("parquet:"):
-        return FileLog(address.removeprefix("parquet:"), "parquet")
-    return FileLog(address)
+            raise ValueError(f"expected kafka://SERVERS/TOPIC, got {place!r}")
+        return KafkaLog(servers, topic, options)
+    if place.startswith("parquet:"):
+        return FileLog(place.removeprefix("parquet:"), "parquet", options=options)
+    return FileLog(place, options=options)

@@ -33,6 +33,10 @@ WHOLE = "whole"
 # A day is compacted when it has this many versions, an hour's worth of 15-second batches.
 VERSIONS_PER_DAY = 240
 
+# A day that has not been written to for that long is compacted with this many. That keeps the
+# list of partitions short, without rewriting a whole day for each straggler.
+VERSIONS_PER_QUIET_DAY = 8
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -43,12 +47,15 @@ class TableSpec:
         key: the columns that identify a row. Without a key, batches are appended.
         day_of: the timestamp whose UTC date the table is stored by. A key must always fall on
             the same day.
+        newest_by: columns that order the rows of one key, for data that arrives out of order.
+            Without them, and among equals, the row written last wins.
     """
 
     name: str
     columns: Mapping[str, str]
     key: Sequence[str] = ()
     day_of: str | None = None
+    newest_by: Sequence[str] = ()
 
     @classmethod
     def like(
@@ -126,6 +133,10 @@ class Table:
         """
         return self._current(self.partitions(), where)
 
+    def read_since(self, first_day: date | None) -> DataFrame:
+        """The rows of this day and all later ones; without a day, all rows."""
+        return self.read(None if first_day is None else F.col("day") >= first_day)
+
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one named batch wrote."""
         return self.spark.table(self.name).where(F.col("batch") == batch).drop("version", "batch")
@@ -178,10 +189,11 @@ class Table:
             return rows.select(columns)
 
         values = [name for name in self.spec.columns if name not in self.spec.key]
+        recency = F.struct(*self.spec.newest_by, "version") if self.spec.newest_by else "version"
         merged = (
             rows.where(self._on(to_merge))
             .groupBy(*day, *self.spec.key)
-            .agg(F.max("version"), *(F.max_by(name, "version").alias(name) for name in values))
+            .agg(F.max("version"), *(F.max_by(name, recency).alias(name) for name in values))
             .select(columns)
         )
         if to_merge == _days_with(1, visible):
@@ -191,11 +203,12 @@ class Table:
     def _crowded_days(self, stored: Sequence[Partition]) -> set[date | None]:
         """The days due for compaction. Appended rows never shrink, so theirs wait for quiet."""
         visible = _visible(stored)
-        crowded = _days_with(VERSIONS_PER_DAY, visible)
-        if self.spec.key or not self.spec.day_of:
-            return crowded
         recent = _next_version(stored) - VERSIONS_PER_DAY
-        return crowded - {partition.day for partition in visible if partition.version >= recent}
+        busy = {partition.day for partition in visible if partition.version >= recent}
+        crowded = _days_with(VERSIONS_PER_DAY, visible)
+        if self.spec.day_of and not self.spec.key:
+            crowded -= busy
+        return crowded | (_days_with(VERSIONS_PER_QUIET_DAY, visible) - busy)
 
     def _fold(self, days: Collection[date | None]) -> None:
         if days:

@@ -44,12 +44,28 @@ EVENT_FACTS = _facts("event_facts", *EVENT_DIMENSIONS)
 TERM_FACTS = {
     kind: _facts(f"{kind}_facts", "lang", kind, with_id=kind != WORD) for kind in TERM_KINDS
 }
-DIMENSIONS = {name: TableSpec(name, _strings("code", "label"), ["code"]) for name in STANDARD_LABELS}
+DIMENSIONS = {
+    name: TableSpec(name, _strings("code", "label"), ["code"]) for name in STANDARD_LABELS
+}
 BLOCKLIST = TableSpec("blocklist", _strings("term", "term_scope"), ["term", "term_scope"])
 
+# The warehouse derives this from the event facts when asked. Only a database stores it.
+DIM_TIME = TableSpec(
+    "dim_time",
+    {
+        "window_start": "timestamp",
+        "hour": "int",
+        "weekday_num": "int",
+        **_strings("weekday", "day_part"),
+    },
+    key=("window_start",),
+    day_of="window_start",
+)
+
 FACT_TABLES = (EVENT_FACTS, *TERM_FACTS.values())
 OUTPUT_TABLES = (POSTS, *FACT_TABLES)
-ALL_TABLES = (*OUTPUT_TABLES, *DIMENSIONS.values(), BLOCKLIST)
+LOOKUP_TABLES = (*DIMENSIONS.values(), BLOCKLIST)
+ALL_TABLES = (*OUTPUT_TABLES, *LOOKUP_TABLES)
 
 # The two bulky tables. The other facts are kept for good.
 EXPIRING_TABLES = (POSTS, TERM_FACTS[WORD])

@@ -2,6 +2,9 @@
 
 Each table is fed by a query of its own. That gives each fact table its own watermark, moved only
 by the rows it counts, and lets each resume by itself.
+
+The queries either each read the log, which is the shortest way from a message to a count, or share
+one further query that parses the log into Parquet files, which is the cheapest.
 """
 
 from __future__ import annotations
@@ -9,19 +12,25 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from feedtally.config import DEFAULT_RULES, CountingRules
-from feedtally.operators.events import clean_events, clean_posts, posts_for
+from feedtally.operators.dimensions import time_dimension
+from feedtally.operators.events import clean_events, clean_posts, posts_for, select_posts
 from feedtally.operators.facts import event_facts, keep_top_words, term_facts
 from feedtally.sources.database import Database
 from feedtally.sources.logs import Log
+from feedtally.sources.publishing import publish
+from feedtally.sources.scratch import new_folder
 from feedtally.sources.tables import Table, TableSpec
 from feedtally.sources.warehouse import (
+    DIM_TIME,
     EVENT_FACTS,
     EXPIRING_TABLES,
+    LOOKUP_TABLES,
     OUTPUT_TABLES,
     POSTS,
     TERM_FACTS,
@@ -29,9 +38,11 @@ from feedtally.sources.warehouse import (
     first_kept_day,
 )
 from feedtally.streaming.collector import start_collector
-from feedtally.streaming.runner import StreamRun, await_all, stopped_on_error, write_once
+from feedtally.streaming.runner import StreamRun, stopped_on_error, write_once
 from feedtally.vocabulary import WORD
 
+_TERM_KINDS = {spec.name: kind for kind, spec in TERM_FACTS.items()}
+
 
 def utc_today() -> date:
     """The current UTC date."""
@@ -45,8 +56,14 @@ class Processing:
     Attributes:
         tables: the outputs to fill.
         retention_days: days before today that posts and word facts are kept; None keeps all.
-        database: if given, every stored batch is also upserted there.
+        database: if given, it gets the labels and the blocklist at the start, and then every
+            stored batch.
         today: the clock that retention goes by.
+        events_dir: if given, the log is read and parsed only once, into this shared folder, and
+            the outputs take the columns they need from there. It must stay the same for as long
+            as the progress folder does.
+        files_per_batch: how many files a batch of facts adds to a day. By default each shuffle
+            partition writes its own, which on a large cluster makes many tiny ones.
     """
 
     warehouse: Warehouse
@@ -55,16 +72,29 @@ class Processing:
     retention_days: int | None = None
     database: Database | None = None
     today: Callable[[], date] = utc_today
+    events_dir: str | None = None
+    files_per_batch: int | None = None
+
+    @classmethod
+    def one_off(cls, warehouse: Warehouse, tables: Sequence[TableSpec] = OUTPUT_TABLES) -> Self:
+        """Settings for working through a backlog: several outputs share one reading of the log."""
+        events_dir = new_folder(warehouse.spark, "events") if len(tables) > 1 else None
+        return cls(warehouse, tables, events_dir=events_dir)
 
     def start(self, log: Log, run: StreamRun) -> list[StreamingQuery]:
         """Start the outputs. Pass the result to `await_all` to end the job if any of them fails."""
         messages = run.subscribe(self.warehouse.spark, log)
         if self.database:
-            for spec in self.tables:
+            publish(self.warehouse, self.database, LOOKUP_TABLES)
+            for spec in (*self.tables, DIM_TIME):
                 self.database.create(self.warehouse.spark, spec)
         with stopped_on_error([]) as queries:
+            if self.events_dir:
+                parsing, shared = _share_events(messages, self.events_dir, run)
+                queries.append(parsing)
             for spec in self.tables:
-                queries.append(self._start_output(spec, messages, run))
+                events = shared if self.events_dir else _events_for(spec, messages)
+                queries.append(self._start_output(spec, events, run))
         return queries
 
     def start_with_collector(self, feed: Log, log: Log, run: StreamRun) -> list[StreamingQuery]:
@@ -74,25 +104,41 @@ class Processing:
         """
         collecting = replace(run, progress_dir=f"{run.progress_dir}/collector")
         processing = replace(run, progress_dir=f"{run.progress_dir}/processing", start="earliest")
-        collector = start_collector(self.warehouse.spark, feed, log, collecting)
-        if run.trigger_seconds is None:
-            await_all(collector)
+        collector = run.upstream(start_collector(self.warehouse.spark, feed, log, collecting))
         with stopped_on_error([collector]):
             return [collector, *self.start(log, processing)]
 
-    def _start_output(self, spec: TableSpec, messages: DataFrame, run: StreamRun) -> StreamingQuery:
+    def _start_output(self, spec: TableSpec, events: DataFrame, run: StreamRun) -> StreamingQuery:
         if spec == POSTS:
-            stream, mode = clean_posts(messages), "append"
+            stream, mode = select_posts(events), "append"
         elif spec == EVENT_FACTS:
-            stream, mode = event_facts(clean_events(messages), self.rules), "update"
+            stream, mode = event_facts(events, self.rules), "update"
         else:
-            kind = spec.name.removesuffix("_facts")
-            stream = term_facts(posts_for(kind, messages), kind, self.rules)
+            kind = _TERM_KINDS[spec.name]
+            stream = term_facts(select_posts(events), kind, self.rules)
             # Words wait until their window closes, because only complete counts can be ranked.
             mode = "append" if kind == WORD else "update"
         return run.for_each_batch(spec.name, stream, _Sink(self, self.warehouse.table(spec)), mode)
 
 
+def _share_events(
+    messages: DataFrame, folder: str, run: StreamRun
+) -> tuple[StreamingQuery, DataFrame]:
+    """Start parsing the messages into `folder`. Returns that query and its output as a stream."""
+    events = clean_events(messages)
+    # The folder's list of files would grow for ever; its readers skip files this old anyway.
+    writer = events.writeStream.format("parquet").options(path=folder, retention="7d")
+    parsing = run.upstream(run.launch("events", writer))
+    return parsing, messages.sparkSession.readStream.schema(events.schema).parquet(folder)
+
+
+def _events_for(spec: TableSpec, messages: DataFrame) -> DataFrame:
+    """The events that feed this table, found without parsing most of the other messages."""
+    if spec == EVENT_FACTS:
+        return clean_events(messages)
+    return clean_posts(messages) if spec == POSTS else posts_for(_TERM_KINDS[spec.name], messages)
+
+
 @dataclass
 class _Sink:
     """Stores one output's batches, and expires old days with the first batch of each day."""
@@ -105,10 +151,15 @@ class _Sink:
         job, spec = self.job, self.table.spec
         if spec == TERM_FACTS[WORD]:
             rows = keep_top_words(rows, job.rules)
+        if job.files_per_batch and spec != POSTS:
+            rows = rows.repartition(job.files_per_batch)
         write_once(self.table, rows, batch)
         if job.database:
             # Read back, so that a redelivered batch reaches the database with the same ids.
-            job.database.upsert(spec, self.table.read_batch(batch))
+            stored = self.table.read_batch(batch)
+            job.database.upsert(spec, stored)
+            if spec == EVENT_FACTS:
+                job.database.upsert(DIM_TIME, time_dimension(stored))
         if job.retention_days is not None and spec in EXPIRING_TABLES:
             self._expire_daily()
 

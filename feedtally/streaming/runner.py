@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import time
+import zlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -60,7 +61,16 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
-        return writer.option("checkpointLocation", f"{self.progress_dir}/{name}").start()
+        saved_at = f"{self.progress_dir}/{name}"
+        # Names must differ among a session's running queries, which may belong to several jobs.
+        title = f"{name}-{zlib.crc32(saved_at.encode()):08x}"
+        return writer.queryName(title).option("checkpointLocation", saved_at).start()
+
+    def upstream(self, query: StreamingQuery) -> StreamingQuery:
+        """A query whose output others read. A run that stops by itself lets it finish first."""
+        if self.trigger_seconds is None:
+            await_all(query)
+        return query
 
     def for_each_batch(
         self, name: str, stream: DataFrame, handler: BatchHandler, mode: str = "append"

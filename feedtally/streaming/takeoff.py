@@ -1,15 +1,21 @@
-"""Raising an alert when a hashtag spreads beyond its first few authors."""
+"""Raising an alert when a hashtag spreads beyond its first few authors.
+
+The state of a hashtag is its first few adopters, however popular it becomes, and a batch touches
+only the state of the hashtags in it.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedtally.operators.events import posts_for
-from feedtally.operators.ranking import top_per_group
 from feedtally.operators.terms import distinct_hashtags
-from feedtally.session import cached
 from feedtally.sources.logs import Log
 from feedtally.sources.tables import TableSpec
 from feedtally.sources.warehouse import Warehouse
@@ -22,13 +28,6 @@ ALERTS = TableSpec(
     day_of="takeoff_at",
 )
 
-# The job's memory: only the first few adopters of each hashtag, however popular it becomes.
-ADOPTERS = TableSpec(
-    "hashtag_adopters",
-    {"hashtag": "string", "place": "int", "author": "string", "adopted_at": "timestamp"},
-    key=("hashtag", "place"),
-)
-
 
 def start_takeoff_alerts(
     warehouse: Warehouse, log: Log, run: StreamRun, adopters_needed: int = 5
@@ -37,27 +36,60 @@ def start_takeoff_alerts(
 
     An author adopts a hashtag when the log first takes a post of theirs that holds it.
     """
-    alerts, adopters = warehouse.table(ALERTS), warehouse.table(ADOPTERS)
     posts = posts_for(HASHTAG, run.subscribe(warehouse.spark, log), keep=["logged_at"])
-    uses = distinct_hashtags(posts).select("hashtag", "author", F.col("logged_at").alias("adopted_at"))
-
-    def earliest(rows: DataFrame) -> DataFrame:
-        adoptions = rows.groupBy("hashtag", "author").agg(F.min("adopted_at").alias("adopted_at"))
-        return top_per_group(adoptions, ["hashtag"], ["adopted_at", "author"], adopters_needed)
-
-    def advance(batch_uses: DataFrame, batch: str) -> None:
-        known = adopters.read()
-        taken_off = known.where(F.col("place") == adopters_needed)
-        arrivals = earliest(batch_uses).join(taken_off, "hashtag", "left_anti")
-        before = known.join(arrivals, "hashtag", "left_semi")
-        with cached(arrivals), cached(earliest(arrivals.unionByName(before))) as first:
-            reached = first.groupBy("hashtag").agg(
-                F.min("adopted_at").alias("first_seen"),
-                F.max("adopted_at").alias("takeoff_at"),
-                F.count("*").alias("adopters"),
-            )
-            # Alerts go first: were the adopters stored and the job then lost, none would follow.
-            alerts.write(reached.where(F.col("adopters") == adopters_needed), batch)
-            adopters.write(first, batch)
-
-    return run.for_each_batch(ALERTS.name, uses, advance)
+    uses = distinct_hashtags(posts).select(
+        HASHTAG,
+        # As bytes, because pandas compares strings only up to their first NUL character.
+        F.col("author").cast("binary").alias("author"),
+        F.unix_micros("logged_at").alias("adopted_us"),
+    )
+    alerts = _takeoffs(_earliest_per_chunk(uses, adopters_needed), adopters_needed).select(
+        HASHTAG,
+        F.timestamp_micros("first_us").alias("first_seen"),
+        F.timestamp_micros("takeoff_us").alias("takeoff_at"),
+    )
+    return run.into_table(warehouse.table(ALERTS), alerts)
+
+
+def _earliest_per_chunk(uses: DataFrame, needed: int) -> DataFrame:
+    """Keep each Arrow batch's first adopters of a hashtag; no others can be first overall.
+
+    A hashtag in a third of all posts then sends only a few rows per batch through the shuffle.
+    """
+
+    def earliest(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in chunks:
+            adoptions = chunk.sort_values("adopted_us").drop_duplicates([HASHTAG, "author"])
+            yield adoptions.groupby(HASHTAG, sort=False).head(needed)
+
+    return uses.mapInPandas(earliest, uses.schema)
+
+
+def _takeoffs(uses: DataFrame, needed: int) -> DataFrame:
+    """`hashtag`, `first_us` and `takeoff_us`, once for each hashtag that gains enough adopters."""
+
+    def adopt(
+        key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        authors, times = state.get if state.exists else ((), ())
+        if len(authors) >= needed:
+            return
+        first = list(zip(times, map(bytes, authors), strict=True))
+        for chunk in chunks:
+            arrivals = zip(chunk["adopted_us"], chunk["author"], strict=True)
+            adopted: dict[bytes, int] = {}
+            for time, author in sorted([*first, *arrivals]):
+                adopted.setdefault(author, time)
+            first = [(time, author) for author, time in adopted.items()][:needed]
+        times, authors = map(list, zip(*first, strict=True))
+        state.update((authors, times))
+        if len(first) == needed:
+            yield pd.DataFrame({HASHTAG: key, "first_us": times[0], "takeoff_us": times[-1]})
+
+    return uses.groupBy(HASHTAG).applyInPandasWithState(
+        adopt,
+        "hashtag STRING, first_us BIGINT, takeoff_us BIGINT",
+        "authors ARRAY<BINARY>, adopted_us ARRAY<BIGINT>",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )

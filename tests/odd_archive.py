@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from feedtally.sources.archive import SCHEMAS
+from feedtally.sources.inputs import SCHEMAS
 from tests.support import DAY, at, commit, message, post, uri
 
 UNREADABLE = [None, "", " ", "null", "42", '"text"', "[]", "[{}]", "{", "{'tipo': 'post'}", "{}"]

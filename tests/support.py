@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedtally.sources.archive import SCHEMAS
+from feedtally.sources.inputs import SCHEMAS
 from feedtally.sources.logs import FileLog
 from feedtally.vocabulary import COLLECTIONS
 

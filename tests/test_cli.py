@@ -61,9 +61,15 @@ def test_jobs_one_by_one(spark, feedtally, result, feed, tmp_path):
 
     hidden = result("dashboard", *PERIOD)
     assert {("total_events", 1, None, 3), ("posts_by_language", 2, "Português", 1)} <= hidden
-    assert {item for panel, _, item, _ in hidden if panel.startswith("top_")} == {"spark", "news.example"}
+    terms = {item for panel, _, item, _ in hidden if panel.startswith("top_")}
+    assert terms == {"spark", "news.example"}
     assert ("top_hashtags", 1, "spam", 1) in result("dashboard", *PERIOD, "--show-blocked")
 
+    asked = ("--set", "period=2025-03-17T23:00/2025-03-18", "--set", "hide_blocked=false")
+    assert result("report", "top_hashtags", *asked) == {(1, "spam", 1), (2, "spark", 1)}
+    with pytest.raises(SystemExit, match="takes: period, hide_blocked"):
+        result("report", "top_hashtags", "--set", "colour=red")
+
     feedtally("watch", "moderation", "--log", log, *once, tmp_path / "c")
     feedtally("backfill")
     feedtally("expire", "--today", "2025-03-17")
@@ -75,14 +81,18 @@ def test_jobs_one_by_one(spark, feedtally, result, feed, tmp_path):
 
 def test_history_is_loaded_in_batch(feedtally, result, tmp_path):
     (tmp_path / "log.jsonl").write_text("\n".join([post(0, "#one"), post(50, "#one")]))
-    feedtally("load", "--log", tmp_path / "log.jsonl", "--tables", "hashtag_facts", "--window-seconds", 60)
+    feedtally(
+        "load", "--log", tmp_path / "log.jsonl", "--tables", "hashtag_facts", "--window-seconds", 60
+    )
     assert result("sql", "SELECT hashtag, cnt FROM hashtag_facts") == {("one", 2)}
 
 
 def test_a_warehouse_outlives_the_process_that_filled_it(feed, tmp_path):
     def serve():
         places = ["--feed", feed, "--log", tmp_path / "log", "--progress", tmp_path / "progress"]
-        options = ["--start", "earliest", "--once", "--keep-all", "--tables", "event_facts", *PERIOD]
+        options = [
+            "--start", "earliest", "--once", "--keep-all", "--tables", "event_facts", *PERIOD
+        ]
         settings = ["--conf", "spark.sql.shuffle.partitions=2"]
         finished = subprocess.run(
             [sys.executable, "-m", "feedtally", "serve", *places, *options, *settings],

@@ -51,6 +51,13 @@ def test_only_a_later_word_closes_a_window(spark, seconds, text, closed):
     assert rows(closed_word_facts(posts), "word") == closed
 
 
+@pytest.mark.parametrize(("seconds", "closed"), [(40, [("first",)]), (39.999999, [])])
+def test_a_window_can_close_in_the_middle_of_another(spark, seconds, closed):
+    texts = [(0, "first"), (seconds, "word"), (50, "the")]
+    posts = stored_posts(spark, [(time, "a", "en", text) for time, text in texts])
+    assert rows(closed_word_facts(posts, CountingRules(lateness_seconds=10)), "word") == closed
+
+
 def test_time_dimension(spark):
     sunday = -(24 + 23) * 3600
     seconds = [sunday + offset for offset in (21_570, 21_600, 43_200, 64_800, 64_801, -30)]
@@ -73,7 +80,9 @@ def test_a_window_is_wholly_in_or_out_and_an_empty_total_is_null(spark):
 def test_languages_are_counted_by_label(spark):
     tags = ["pt"] * 4 + ["tl"] * 2 + ["xx"] * 2 + ["outro", "und", "nb", "nn", "en"]
     facts = facts_of(spark, *(post(0, "", lang=tag) for tag in tags), message())
-    known = labels(spark, pt="Português", outro="Outro", nb="Norsk", nn="Norsk", en="Inglês", und="Z")
+    known = labels(
+        spark, pt="Português", outro="Outro", nb="Norsk", nn="Norsk", en="Inglês", und="Z"
+    )
     assert rows(panels.posts_by_language(facts, known, HOUR, limit=4)) == [
         (1, "Outro", 5),
         (2, "Português", 4),
@@ -91,7 +100,9 @@ def test_unlabelled_content_is_left_out_of_the_percentages(spark):
 
 def test_the_switch_decides_whether_blocked_terms_show(spark):
     facts = term_facts(stored_posts(spark, [(0, "a", "en", "spam spam spammer loud")]), "word")
-    entries = blocklist(spark, ("spam", "termo"), ("LOUD", "termo"), ("loud", "dominio"), (None, "termo"))
+    entries = blocklist(
+        spark, ("spam", "termo"), ("LOUD", "termo"), ("loud", "dominio"), (None, "termo")
+    )
     hidden = panels.top_terms(facts, "word", entries, HOUR)
     shown = panels.top_terms(facts, "word", entries, HOUR, hide_blocked=False, limit=2)
     assert rows(hidden) == [(1, "loud", 1), (2, "spammer", 1)]
@@ -110,7 +121,8 @@ def test_domain_matching_equals_the_plain_suffix_test(spark, monkeypatch, broadc
         for name, entry in product(names, listed)
         if name == entry or name.endswith(f".{entry}")
     ]
-    assert sorted(rows(blocklist_hits(domains, entries, "domain"), "domain", "entry")) == sorted(hits)
+    found = blocklist_hits(domains, entries, "domain")
+    assert sorted(rows(found, "domain", "entry")) == sorted(hits)
     passing = set(names) - {name for name, _ in hits}
     assert sorted(rows(without_blocked(domains, entries, "domain"))) == sorted(zip(passing))
 

@@ -14,7 +14,9 @@ from tests.support import T0, at, bag, commit, message, payloads, post, rows
 
 
 def published(spark, *frames):
-    return [json.loads(payload) for (payload,) in rows(frames_to_messages(payloads(spark, *frames)))]
+    return [
+        json.loads(payload) for (payload,) in rows(frames_to_messages(payloads(spark, *frames)))
+    ]
 
 
 def test_a_post_is_published_with_all_six_fields(spark):

@@ -132,7 +132,11 @@ def test_communities_follow_the_voting_rule(spark, either_size):
     for _ in range(10):
         labels = {node: vote(node, labels) for node in labels}
     sizes = Counter(labels.values())
-    table = make(spark, "a STRING, b STRING, weight BIGINT", [(*ends, weight) for ends, weight in links.items()])
+    table = make(
+        spark,
+        "a STRING, b STRING, weight BIGINT",
+        [(*ends, weight) for ends, weight in links.items()],
+    )
     assert sorted(rows(communities(table))) == sorted(
         (node, label, sizes[label]) for node, label in labels.items()
     )

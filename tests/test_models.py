@@ -17,7 +17,7 @@ from feedtally.models.topics import daily_topics
 from feedtally.models.unwanted import score_posts
 from feedtally.operators.terms import distinct_hashtags
 from feedtally.plans import learning
-from feedtally.sources.archive import Archive
+from feedtally.sources.inputs import Archive
 from tests.support import DAY, at, blocklist, make, rows, stored_posts
 
 THEMES = [
@@ -70,7 +70,9 @@ def test_unwanted_posts_are_ranked_above_the_rest(spark, samples, sample, least_
 
 def test_a_score_ignores_what_the_blocklist_sees(spark):
     training = list(themed_posts(90, lambda theme: "#spam" if theme == 0 else ""))
-    texts = ["oven dough", "oven dough spam #spam a#b", "dough oven http://x.bad.example", "goal", ""]
+    texts = [
+        "oven dough", "oven dough spam #spam a#b", "dough oven http://x.bad.example", "goal", ""
+    ]
     later = [(100, "a", None, text) for text in [*texts, None]]
     entries = blocklist(spark, ("spam", "termo"), ("bad.example", "dominio"), (None, None))
     found = score_posts(stored_posts(spark, training + later), entries, at(100)).orderBy("event_id")
@@ -83,7 +85,9 @@ def test_a_score_ignores_what_the_blocklist_sees(spark):
 def test_the_forecast_beats_the_hourly_mean(spark, samples, sample, most_error):
     folder = str(samples / sample)
     history = Archive(spark, folder).table("stored_posts").fillna({"lang": "und"})
-    history = history.where("event_ts >= '2025-03-01 00:00:00Z' AND event_ts < '2025-03-13 00:00:00Z'")
+    history = history.where(
+        "event_ts >= '2025-03-01 00:00:00Z' AND event_ts < '2025-03-13 00:00:00Z'"
+    )
     means = {lang: count / (12 * 24) for lang, count in rows(history.groupBy("lang").count())}
     found = rows(learning.activity_forecast(spark, folder), "lang", "actual", "forecast")
     error = sum(abs(actual - forecast) for _, actual, forecast in found)
@@ -104,7 +108,9 @@ def test_segments_explain_most_of_the_variation(spark, archive_dir):
 
 @pytest.mark.parametrize("mixes", [0, 1, 2, 4])
 def test_few_different_mixes_get_a_segment_each(spark, mixes):
-    actions = [(f"{copy}-{likes}", "post") for likes in range(mixes) for copy in range(9 - 2 * likes)]
+    actions = [
+        (f"{copy}-{likes}", "post") for likes in range(mixes) for copy in range(9 - 2 * likes)
+    ]
     actions += [(author, "like") for author, _ in actions for _ in range(int(author[-1]))]
     events = make(spark, "author STRING, event_type STRING", [*actions, ("odd", "unknown")])
     found = set(rows(segment_authors(events), "like_share", "segment"))
@@ -116,7 +122,9 @@ def test_recommendations_beat_popularity(spark, samples, sample, least_gain):
     archive = Archive(spark, str(samples / sample))
     blocked = {term for term, scope in rows(archive.blocklist()) if scope == "termo"}
     used, later = defaultdict(set), set()
-    for author, tag, time in rows(distinct_hashtags(archive.posts()), "author", "hashtag", "event_ts"):
+    for author, tag, time in rows(
+        distinct_hashtags(archive.posts()), "author", "hashtag", "event_ts"
+    ):
         if time >= learning.TRAINING_END:
             later.add((author, tag))
         elif tag not in blocked:
@@ -163,9 +171,13 @@ def test_topics_recover_planted_themes(spark):
 
 
 def test_words_of_a_blocked_terms_theme_are_proposed(spark, low_limits):
-    entries = blocklist(spark, ("oven", "termo"), ("flour", "termo"), ("unused", "termo"), ("goal", None))
+    entries = blocklist(
+        spark, ("oven", "termo"), ("flour", "termo"), ("unused", "termo"), ("goal", None)
+    )
     posts = stored_posts(spark, [*themed_posts(300), (0, "a", None, None)])
-    found = rows(blocklist_candidates(posts, entries, limit=6), "blocked_term", "word", "similarity")
+    found = rows(
+        blocklist_candidates(posts, entries, limit=6), "blocked_term", "word", "similarity"
+    )
     assert {row[:2] for row in found} == {
         (term, word) for term in ("oven", "flour") for word in THEMES[0].split()[2:]
     }

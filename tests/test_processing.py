@@ -14,8 +14,16 @@ from feedtally.sources import loading
 from feedtally.sources.database import Database
 from feedtally.sources.logs import FileLog, KafkaLog, open_log
 from feedtally.sources.tables import Table
-from feedtally.sources.warehouse import EVENT_FACTS, OUTPUT_TABLES, POSTS, TERM_FACTS, Warehouse
+from feedtally.sources.warehouse import (
+    DIM_TIME,
+    EVENT_FACTS,
+    OUTPUT_TABLES,
+    POSTS,
+    TERM_FACTS,
+    Warehouse,
+)
 from feedtally.streaming.collector import start_collector
+from feedtally.streaming.monitoring import ProgressLog
 from feedtally.streaming.processing import Processing
 from feedtally.streaming.runner import await_all
 from tests.odd_archive import MESSAGES
@@ -47,6 +55,48 @@ def test_the_stream_stores_what_the_batch_job_does(spark, warehouse, log, run):
     assert contents(warehouse) == contents(in_batch)
 
 
+def test_parsing_once_stores_the_same_across_a_restart(spark, warehouse, log, run, tmp_path):
+    sharing, own_run = Warehouse.scratch(spark), replace(run, progress_dir=str(tmp_path / "own"))
+    settings = {"events_dir": str(tmp_path / "events"), "files_per_batch": 1}
+    for delivery in (MESSAGES, [post(-900, "#late"), post(20, "#open"), post(9000, "closing")]):
+        log.add(*delivery)
+        process(warehouse, log, run)
+        queries = process(sharing, log, own_run, **settings)
+    assert contents(sharing) == contents(warehouse)
+
+    sources = [query.lastProgress.sources[0].description for query in queries]
+    assert sum(str(log.folder) in source for source in sources) == 1
+    facts = sharing.table(EVENT_FACTS)
+    assert len(spark.table(facts.name).inputFiles()) == len(facts.partitions())
+
+
+def test_every_batch_is_logged_with_what_came_too_late(spark, warehouse, log, run, caplog):
+    listener = ProgressLog(trigger_seconds=0)
+    log.add(message(500))
+    process(warehouse, log, run, EVENT_FACTS)
+    log.add(message(0), message(501))
+    spark.streams.addListener(listener)
+    try:
+        process(warehouse, log, run, EVENT_FACTS)
+        deadline = time.monotonic() + 60
+        while "2 rows" not in caplog.text and time.monotonic() < deadline:
+            time.sleep(0.1)
+    finally:
+        spark.streams.removeListener(listener)
+    (line,) = [record for record in caplog.records if "2 rows" in record.message]
+    assert line.levelname == "WARNING"
+    assert line.message.startswith("event_facts") and line.message.endswith("1 dropped as late")
+
+
+def test_a_backlog_can_be_taken_in_limited_batches(warehouse, log, run):
+    for text in ("first", "second"):
+        log.add(post(0, text))
+    limited = open_log(f"parquet:{log.folder}?maxFilesPerTrigger=1")
+    await_all(*Processing(warehouse, [POSTS]).start(limited, run))
+    assert len(warehouse.table(POSTS).partitions()) == 2
+    assert stored(warehouse, POSTS, "text") == [("first",), ("second",)]
+
+
 def test_open_windows_survive_a_restart_and_closed_ones_never_change(spark, warehouse, log, run):
     log.add(message(0), message(30), message(90))
     process(warehouse, log, run, EVENT_FACTS)
@@ -81,7 +131,9 @@ def test_words_are_ranked_once_on_the_counts_of_all_batches(warehouse, log, run)
 
 
 @pytest.mark.parametrize("spec", [POSTS, HASHTAGS, WORDS], ids=lambda spec: spec.name)
-def test_a_batch_stored_just_before_a_crash_is_not_stored_again(warehouse, log, run, spec, monkeypatch):
+def test_a_batch_stored_just_before_a_crash_is_not_stored_again(
+    warehouse, log, run, spec, monkeypatch
+):
     write = Table.write
 
     def write_and_crash(table, *arguments):
@@ -121,7 +173,8 @@ def test_only_the_first_start_skips_the_backlog(warehouse, log, run, backlog):
     process(warehouse, log, replace(run, start="latest"), POSTS)
     log.add(post(0, "saved progress wins"))
     process(warehouse, log, replace(run, start="earliest"), POSTS)
-    assert stored(warehouse, POSTS, "text") == [("arrived while stopped",), ("saved progress wins",)]
+    texts = stored(warehouse, POSTS, "text")
+    assert texts == [("arrived while stopped",), ("saved progress wins",)]
 
 
 def test_retention_and_the_database_follow_the_stream(spark, warehouse, log, run):
@@ -129,14 +182,25 @@ def test_retention_and_the_database_follow_the_stream(spark, warehouse, log, run
     for today, days in [(0, (-5, -1, 0)), (1, (1,))]:
         log.add(*(post(day * DAY, f"day {day}") for day in days))
         clock = (T0 + timedelta(days=today)).date
-        process(warehouse, log, run, POSTS, EVENT_FACTS, retention_days=1, database=database, today=clock)
+        process(
+            warehouse,
+            log,
+            run,
+            POSTS,
+            EVENT_FACTS,
+            retention_days=1,
+            database=database,
+            today=clock,
+        )
     assert stored(warehouse, POSTS, "text") == [("day 0",), ("day 1",)]
-    assert len(stored(warehouse, EVENT_FACTS)) == 4
+    assert len(stored(warehouse, EVENT_FACTS)) == database.read(spark, DIM_TIME).count() == 4
     for spec in (POSTS, EVENT_FACTS):
         assert bag(database.read(spark, spec)) == bag(warehouse.table(spec).read())
 
 
-def test_a_live_job_takes_new_messages_and_ends_when_one_output_fails(warehouse, log, run, monkeypatch):
+def test_a_live_job_takes_new_messages_and_ends_when_one_output_fails(
+    warehouse, log, run, monkeypatch
+):
     write = Table.write
 
     def refuse_posts(table, *arguments):
@@ -179,6 +243,8 @@ def test_log_addresses():
         "subscribe": "events",
         "startingOffsets": "latest",
     }
+    assert open_log("kafka://a/events?minPartitions=64").options == {"minPartitions": "64"}
+    assert open_log("/feed/day-0?") == FileLog("/feed/day-0?")
     with pytest.raises(ValueError, match="TOPIC"):
         open_log("kafka://a:9092")
 

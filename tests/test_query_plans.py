@@ -11,7 +11,7 @@ from feedtally.operators.facts import event_facts
 from feedtally.operators.feed import frames_to_messages
 from feedtally.operators.terms import all_occurrences, count_within_posts
 from feedtally.plans.catalog import PLANS
-from feedtally.sources.archive import Archive
+from feedtally.sources.inputs import Archive
 from feedtally.sources.warehouse import EVENT_FACTS
 from tests.support import DAY, at, message, payloads, plan_of
 
@@ -43,7 +43,8 @@ def test_reports_use_neither_python_nor_joins_without_a_key(spark, archive_dir,
 
 def test_cleaning_parses_each_payload_once_and_never_shuffles(archive):
     messages, frames = archive.table("topic_messages"), archive.table("feed_frames")
-    for result in (clean_events(messages), all_occurrences(clean_posts(messages)), frames_to_messages(frames)):
+    terms = all_occurrences(clean_posts(messages))
+    for result in (clean_events(messages), terms, frames_to_messages(frames)):
         plan = plan_of(result)
         assert plan.count("from_json") == 1 and "Exchange" not in plan
         assert "ReadSchema: struct<payload:string>" in plan
@@ -65,6 +66,8 @@ def test_the_detail_panel_pushes_its_range_into_the_scan(spark, archive_dir):
 
 def test_a_panel_opens_only_the_days_of_its_range(spark, warehouse):
     table = warehouse.table(EVENT_FACTS)
-    table.write(event_facts(clean_events(payloads(spark, *(message(DAY * day) for day in range(3))))))
+    table.write(
+        event_facts(clean_events(payloads(spark, *(message(DAY * day) for day in range(3)))))
+    )
     plan = plan_of(panels.activity_totals(table.read(), TimeRange(at(0), at(60))))
     assert "InMemoryFileIndex(1 paths)" in plan and "max_by" not in plan

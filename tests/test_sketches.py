@@ -43,7 +43,9 @@ def test_active_authors(spark, archive_dir):
     grouped = f"""SELECT floor(epoch(event_ts) / 3600), event_type, %s
                   FROM ({definition("events")}) GROUP BY ALL"""
     values = rows(found, "hour", "event_type", "events", "authors")
-    assert {row[:2]: row[2] for row in values} == exact(archive_dir, grouped.replace("%s", "count(*)"))
+    assert {row[:2]: row[2] for row in values} == exact(
+        archive_dir, grouped.replace("%s", "count(*)")
+    )
     authors = exact(archive_dir, grouped.replace("%s", "count(DISTINCT author)"))
     assert {row[:2]: row[3] for row in values} == close_count(authors)
     assert min(row[3] for row in values) == 1
@@ -91,12 +93,16 @@ def assert_heavy_words(found, counts):
 
 
 def test_heavy_words(spark, archive_dir):
-    query = f"SELECT lang, term, count(*) FROM ({definition('post_terms')}) WHERE kind = 'word' GROUP BY ALL"
-    assert_heavy_words(rows(estimates.approx_heavy_words(spark, archive_dir)), exact(archive_dir, query))
+    terms = definition("post_terms")
+    query = f"SELECT lang, term, count(*) FROM ({terms}) WHERE kind = 'word' GROUP BY ALL"
+    assert_heavy_words(
+        rows(estimates.approx_heavy_words(spark, archive_dir)), exact(archive_dir, query)
+    )
 
 
 def test_heavy_words_among_far_more_than_a_sketch_holds(spark):
-    number = F.when(F.col("id") % 2 == 0, F.floor(F.sqrt(F.col("id") % 25_000))).otherwise(F.col("id"))
+    frequent = F.floor(F.sqrt(F.col("id") % 25_000))
+    number = F.when(F.col("id") % 2 == 0, frequent).otherwise(F.col("id"))
     text = F.concat(F.lit("xx"), F.translate(number.cast("string"), "0123456789", "abcdefghij"))
     posts = generated_posts(spark, 200_000, F.lit("ann"), text)
     counts = {row[:2]: row[2] for row in rows(posts.groupBy("lang", "text").count())}
@@ -137,6 +143,8 @@ def test_overlap_of_crowds(spark):
     crowd = generated_posts(spark, 300_000, F.col("id"), F.concat_ws(" ", *held))
     overlap = {row[:2]: row[2] for row in rows(sketches.audience_overlap(crowd))}
     assert len(overlap) == 10 and overlap["all", "also"] == 1
-    assert [overlap["all", "half"], overlap["half", "third"], overlap["few", "half"]] == pytest.approx(
+    assert [
+        overlap["all", "half"], overlap["half", "third"], overlap["few", "half"]
+    ] == pytest.approx(
         [1 / 2, 1 / 4, 1 / 500], abs=0.015
     )

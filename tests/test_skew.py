@@ -54,6 +54,12 @@ def test_only_a_counted_small_table_is_marked_for_broadcast(busy, monkeypatch):
     assert broadcast_if_small(busy) is busy
 
 
+def test_a_few_very_long_rows_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    assert joins.is_small(make(spark, "term STRING", [("x" * 400,), (None,)]))
+    assert not joins.is_small(make(spark, "term STRING", [("語" * 400,)]))
+
+
 def test_long_posts_lose_no_pair(spark, monkeypatch, low_limits):
     monkeypatch.setattr(cooccurrence, "COMBINATIONS_PER_ROW", 20)
     chance = random.Random(2)
@@ -75,7 +81,9 @@ def test_long_posts_lose_no_pair(spark, monkeypatch, low_limits):
 def test_a_text_that_fills_the_feed_is_cut_into_runs(spark, low_limits):
     text = "the same campaign text again"
     seconds = [*range(0, 3000, 10), 3590, 4190.5, 4191, 4192]
-    posts = stored_posts(spark, [(time, f"a{number % 7}", "en", text) for number, time in enumerate(seconds)])
+    posts = stored_posts(
+        spark, [(time, f"a{number % 7}", "en", text) for number, time in enumerate(seconds)]
+    )
     assert sorted(rows(authors.campaigns(posts))) == [
         (text, at(0), at(3590), 301, 7),
         (text, at(4190.5), at(4192), 3, 3),

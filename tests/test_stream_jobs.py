@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedtally.session import default_settings
 from feedtally.sources.tables import Table
 from feedtally.streaming.early_likes import EARLY_LIKES, start_early_likes
 from feedtally.streaming.leaderboard import LEADERBOARD, start_leaderboard
@@ -88,7 +89,11 @@ def plain_sessions(events, gap=1800):
 def test_sessions_do_not_depend_on_the_order_of_arrival(warehouse, deliver, crash_after_writing):
     chance = random.Random(1)
     events = [
-        (chance.choice("aaab"), origin + 900 * chance.randrange(-30, 30), chance.choice(["post", "like"]))
+        (
+            chance.choice("aaab"),
+            origin + 900 * chance.randrange(-30, 30),
+            chance.choice(["post", "like"]),
+        )
         for origin in (0, 0, UNDATED)
         for _ in range(30)
     ]
@@ -110,7 +115,9 @@ def test_likes_match_across_batches_whichever_side_is_first(warehouse, deliver):
 
     deliver(start_early_likes, commit(0, rkey="1"), like(700, "first", "2"), like(0, "same", "1"))
     late = [like(600, "last", "1"), like(600.000001, "slow", "1"), like(-1, "hasty", "1")]
-    deliver(start_early_likes, commit(100, rkey="2"), commit(0, rkey="1"), like(0, "same", "1"), *late)
+    deliver(
+        start_early_likes, commit(100, rkey="2"), commit(0, rkey="1"), like(0, "same", "1"), *late
+    )
     assert stored(warehouse, EARLY_LIKES, "liker", "post_uri", "posted_at", "liked_at") == [
         ("first", uri("ann", "2"), at(100), at(700)),
         ("last", uri("ann", "1"), at(0), at(600)),
@@ -137,7 +144,9 @@ def test_the_moderation_queue_follows_the_blocklist(spark, warehouse, deliver, c
     ]
 
 
-def test_an_alert_is_raised_once_by_the_delivery_that_causes_it(warehouse, deliver, crash_after_writing):
+def test_an_alert_is_raised_once_by_the_delivery_that_causes_it(
+    warehouse, deliver, crash_after_writing
+):
     def uses(authors, text="#tag"):
         return [post(0, text, author) for author in authors]
 
@@ -152,3 +161,23 @@ def test_an_alert_is_raised_once_by_the_delivery_that_causes_it(warehouse, deliv
         ("quick", at(10), at(10)): 1,
         ("tag", at(10), at(30)): 1,
     }
+
+
+def test_alerts_match_sorting_all_adoptions(spark, warehouse, log, deliver):
+    chance = random.Random(2)
+    authors = ["bot"] * 6 + ["", "a\0b", "a\0c", "é", "f", "g", "h"]
+    adoptions = {f"t{number}": {} for number in range(12)}
+    for logged in range(8):
+        uses = [
+            (chance.choice(["t0"] * 6 + [*adoptions]), chance.choice(authors)) for _ in range(25)
+        ]
+        log.add(*(post(-logged, f"#{tag} #{tag}", author) for tag, author in uses), logged=logged)
+        for tag, author in uses:
+            adoptions[tag].setdefault(author, at(logged))
+        if logged % 4 == 3:
+            with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+                deliver(start_takeoff_alerts)
+    in_order = {tag: sorted(times.values()) for tag, times in adoptions.items()}
+    expected = [(tag, times[0], times[4]) for tag, times in in_order.items() if len(times) >= 5]
+    assert 0 < len(expected) < len(adoptions)
+    assert stored(warehouse, ALERTS, "hashtag", "first_seen", "takeoff_at") == sorted(expected)

@@ -97,7 +97,9 @@ def test_replacing_touches_only_the_days_given(spark, warehouse, spec):
 
 
 @every_kind
-def test_a_replacement_is_complete_before_old_files_are_dropped(spark, warehouse, spec, monkeypatch):
+def test_a_replacement_is_complete_before_old_files_are_dropped(
+    spark, warehouse, spec, monkeypatch
+):
     table = warehouse.table(spec)
     table.write(counts(spark, a=1, b=1))
     monkeypatch.setattr(Table, "_drop", lambda table, partitions: None)
@@ -119,7 +121,9 @@ def test_compaction_changes_no_row_and_remembers_the_last_batch(spark, warehouse
     assert bag(table.read()) == before
 
 
-def test_a_keyed_table_compacts_itself_without_breaking_running_reads(spark, warehouse, monkeypatch):
+def test_a_keyed_table_compacts_itself_without_breaking_running_reads(
+    spark, warehouse, monkeypatch
+):
     monkeypatch.setattr(tables, "VERSIONS_PER_DAY", 2)
     table = warehouse.table(KEYED)
     for number in range(1, 9):
@@ -139,6 +143,26 @@ def test_appended_days_are_compacted_once_they_are_quiet(spark, warehouse, monke
     assert content(table) == [("a", 0)] * 3 + [("a", 1)] * 3
 
 
+@pytest.mark.parametrize("spec", [KEYED, APPENDED], ids=lambda spec: spec.name)
+def test_a_finished_day_does_not_keep_its_last_few_versions(spark, warehouse, spec, monkeypatch):
+    monkeypatch.setattr(tables, "VERSIONS_PER_DAY", 3)
+    monkeypatch.setattr(tables, "VERSIONS_PER_QUIET_DAY", 2)
+    table = warehouse.table(spec)
+    for number, day in enumerate((0, 0, 1, 2, 3, 4)):
+        table.write(counts(spark, day, **{f"n{number}": 1}))
+    assert [part.day for part in table.partitions() if part.batch == tables.WHOLE] == [T0.date()]
+    assert content(table) == [(f"n{number}", 1) for number in range(6)]
+
+
+def test_a_table_ordered_by_its_own_columns_ignores_older_arrivals(spark, warehouse):
+    table = warehouse.table(TableSpec("ordered", COLUMNS, ("name",), newest_by=("time",)))
+    table.write(counts(spark, day=1, a=1, b=1))
+    table.write(counts(spark, day=0, a=2, c=2).union(counts(spark, day=2, b=2)))
+    table.compact()
+    table.write(counts(spark, day=1, b=3))
+    assert content(table) == [("a", 1), ("b", 2), ("c", 2)]
+
+
 def test_expired_days_leave_storage_and_kept_files_stay(spark, warehouse):
     table = warehouse.table(APPENDED)
     table.write(counts(spark, -20_000, ancient=1).union(counts(spark, -2, old=1)))

@@ -8,24 +8,31 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from feedtally import TimeRange
+from feedtally.operators.dimensions import time_dimension
+from feedtally.operators.panels import dashboard
 from feedtally.sources import loading
 from feedtally.sources.database import SETTINGS_PREFIX, Database, merge_statement
+from feedtally.sources.publishing import PUBLISHED_TABLES, publish
 from feedtally.sources.warehouse import (
     ALL_TABLES,
+    BLOCKLIST,
     DIMENSIONS,
     OUTPUT_TABLES,
     POSTS,
     TERM_FACTS,
     Warehouse,
 )
-from tests.support import DAY, T0, at, bag, make, payloads, post, rows, stored_posts
+from tests.support import DAY, T0, at, bag, blocklist, make, payloads, post, rows, stored_posts
 
 WORDS = TERM_FACTS["word"]
 
 
 def word_counts(spark, counts, seconds=0):
     schema = "window_start TIMESTAMP, window_end TIMESTAMP, lang STRING, word STRING, cnt BIGINT"
-    return make(spark, schema, [(at(seconds), at(seconds + 30), "en", *row) for row in counts.items()])
+    return make(
+        spark, schema, [(at(seconds), at(seconds + 30), "en", *row) for row in counts.items()]
+    )
 
 
 def test_setup_adds_only_what_is_missing(spark, warehouse):
@@ -130,10 +137,10 @@ def test_publishing_sends_only_what_changed(spark, warehouse, database):
     table = warehouse.table(WORDS)
     for seconds in (-T0.timestamp(), -DAY, 0):
         table.write(word_counts(spark, {"same": 1, "changed": 1}, seconds))
-    loading.publish(warehouse, database, [WORDS])
+    publish(warehouse, database, [WORDS])
     table.write(word_counts(spark, {"changed": 2, "new": 1}))
     assert bag(database.outdated(WORDS, table.read()), "word") == {("changed",): 1, ("new",): 1}
-    loading.publish(warehouse, database, [WORDS])
+    publish(warehouse, database, [WORDS])
     published = database.read(spark, WORDS).drop("fact_id")
     assert bag(published) == bag(table.read())
 
@@ -141,9 +148,41 @@ def test_publishing_sends_only_what_changed(spark, warehouse, database):
     assert bag(published) == bag(table.read().where(F.year("day") > 1970))
 
 
+def test_publishing_can_leave_earlier_days_alone(spark, warehouse, database):
+    table = warehouse.table(WORDS)
+    for count in (1, 2):
+        table.write(word_counts(spark, {"old": count}, -DAY))
+        table.write(word_counts(spark, {"recent": count}))
+        publish(warehouse, database, [WORDS], since=T0.date() if count == 2 else None)
+    assert sorted(rows(database.read(spark, WORDS), "word", "cnt")) == [("old", 1), ("recent", 2)]
+
+
+def test_the_database_alone_can_answer_the_dashboard(spark, warehouse, database):
+    warehouse.initialize()
+    warehouse.store(BLOCKLIST, blocklist(spark, ("spam", "termo"), ("bad.example", "dominio")))
+    text = "ação #spark #spam http://a.bad.example http://good.example"
+    loading.load_messages(warehouse, payloads(spark, post(0, text, lang="pt"), post(200, "later")))
+    publish(warehouse, database)
+
+    stored, period = warehouse.read(), TimeRange(at(0), at(3600))
+    published = {spec.name: database.read(spark, spec) for spec in PUBLISHED_TABLES}
+    assert bag(dashboard(published, period)) == bag(dashboard(stored, period))
+    times = time_dimension(stored["event_facts"])
+    assert bag(published["dim_time"], *times.columns) == bag(times)
+
+
+def test_an_entry_removed_from_the_blocklist_leaves_the_database(spark, warehouse, database):
+    for entries in ([("ham", "termo"), ("spam", "termo")], [("spam", "termo")], []):
+        warehouse.store(BLOCKLIST, blocklist(spark, *entries))
+        publish(warehouse, database, [BLOCKLIST])
+        assert sorted(rows(database.read(spark, BLOCKLIST))) == entries
+
+
 def test_the_connection_comes_from_the_session(spark):
     # The address and password are made up; nothing connects to them.
-    settings = {"url": "jdbc:postgresql://db.example/feed", "password": "made-up", "connections": "3"}
+    settings = {
+        "url": "jdbc:postgresql://db.example/feed", "password": "made-up", "connections": "3"
+    }
     with pytest.raises(RuntimeError, match="JDBC URL"):
         Database.from_settings(spark)
     for name, value in settings.items():
