@@ -111,6 +111,8 @@ def campaigns(
         "event_ts",
         "author",
         "text",
+        # Lanes are chosen by content, and only the id tells the copies of a replayed post apart.
+        "event_id",
     )
     in_order = Window.partitionBy("fingerprint").orderBy("slot")
     continues = F.col("first_ts") <= add_seconds(F.lag("last_ts").over(in_order), gap_seconds)

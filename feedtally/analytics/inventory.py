@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from feedtally.config import DEFAULT_RULES, CountingRules
 from feedtally.functions.times import floor_time
 from feedtally.operators.events import select_posts
 from feedtally.operators.facts import event_facts
+from feedtally.sources.tables import Table
 from feedtally.sources.warehouse import OUTPUT_TABLES, POSTS
 
 # The text column whose length is summed as a check that text is stored whole.
@@ -47,6 +48,17 @@ def by_day(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def storage(tables: Sequence[Table]) -> DataFrame:
+    """Per table and day: the `versions` and `stored_rows` that a read has to merge."""
+    days = [
+        table.read_versions()
+        .groupBy(F.lit(table.spec.name).alias("table_name"), "day")
+        .agg(F.count_distinct("version").alias("versions"), F.count("*").alias("stored_rows"))
+        for table in tables
+    ]
+    return reduce(DataFrame.union, days)
+
+
 def uncounted_posts(
     posts: DataFrame, stored_facts: DataFrame, rules: CountingRules = DEFAULT_RULES
 ) -> DataFrame:

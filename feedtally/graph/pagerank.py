@@ -2,14 +2,16 @@
 
 Let M pass `damping` times each account's value, in equal shares, to the accounts it follows. Then
 PageRank is the solution of y = 1 + M y, scaled to sum to one (Gleich, "PageRank Beyond the Web").
-Accounts that follow nobody need no handling in this form, so many steps can run in a single job.
+Accounts that follow nobody need no handling in this form.
 
-Plain iteration needs some 130 steps for nine digits. Each job here takes a dozen steps and then
-moves to the best linear mix of them (restarted GMRES), which needs about a third as many.
+A step through M is one join and one aggregation of (number, value) pairs, and a Spark job makes a
+leap of several steps. Plain iteration needs some 130 steps for nine digits. Moving to the best
+linear mix of every few leaps (restarted GMRES) needs about half as many.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from itertools import combinations_with_replacement, pairwise
 
@@ -17,41 +19,59 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.operators.joins import repeated_join, skew_join
+from feedtally.graph.numbering import NumberedGraph
+from feedtally.operators.joins import repeated_join
 from feedtally.sources.scratch import materialize
 
-# The residual as it is, and after each further pass through M.
-_POWERS = ["residual", *(f"residual_{step}" for step in range(1, 13))]
+STEPS_PER_LEAP = 4
+LEAPS_PER_MIX = 4
+
+# The residual as it is, and after each further leap.
+_POWERS = ["residual", *(f"residual_{leap + 1}" for leap in range(LEAPS_PER_MIX))]
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each `account`'s `score`, with a relative error of about `tolerance` at most."""
     if not 0 < damping < 1:
         raise ValueError("damping must lie strictly between 0 and 1")
-    edges = materialize(edges.toDF("account", "target"))
-    accounts = edges.select(F.explode(F.array("account", "target")).alias("account")).distinct()
-    shares = edges.groupBy("account").agg((damping / F.count("*")).alias("share"))
-    # A link without a share carries an account's own columns through each step's aggregation.
-    carriers = accounts.select("account", "account", F.lit(None))
-    links = materialize(skew_join(edges, shares, ["account"]).union(carriers))
-
-    state = accounts.withColumns({"value": F.lit(0.0), "residual": F.lit(1.0)})
-    error = 0.0 if links.isEmpty() else 1.0
-    with repeated_join(links, ["account"]) as along_links:
+    graph = NumberedGraph.of(edges)
+    ones = graph.accounts.select("id", F.lit(1.0).alias("value"))
+    if ones.isEmpty():
+        return graph.accounts.select("account", F.lit(1.0).alias("score"))
+    share = (damping * F.col("value") / F.col("out_degree")).alias("value")
+    receiver = F.col("followed").alias("id")
+    with repeated_join(graph.edges.withColumnRenamed("follower", "id"), ["id"]) as along_edges:
+
+        def shares(values: DataFrame) -> DataFrame:
+            return along_edges(values).select(receiver, share)
+
+        # In leaps of k steps the equation reads y = (1 + M + ... + M^(k-1)) 1 + M^k y.
+        constant = ones
+        for _ in range(STEPS_PER_LEAP - 1):
+            constant = _add_up(shares(constant).union(ones))
+        state = materialize(constant.toDF("id", "residual")).withColumn("value", F.lit(0.0))
+        error = math.inf
         while error > tolerance:
-            state, error = _best_mix(materialize(_propagate(state, along_links)))
+            state, error = _best_mix(_with_powers(state, shares))
     total = state.agg(F.sum("value")).first()[0]
-    return state.select("account", (F.col("value") / total).alias("score"))
+    score = (F.col("value") / total).alias("score")
+    return state.join(graph.accounts, "id").select("account", score)
+
+
+def _add_up(values: DataFrame) -> DataFrame:
+    return values.groupBy("id").agg(F.expr("sum(value) AS value"))
 
 
-def _propagate(state: DataFrame, along_links: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Add the residual's powers, one join and one aggregation each."""
-    carried = [F.expr("sum(if(share IS NULL, value, NULL)) AS value")]
-    for last, power in pairwise(_POWERS):
-        carried.append(F.expr(f"sum(if(share IS NULL, {last}, NULL)) AS {last}"))
-        received = F.expr(f"zeroifnull(sum(share * {last})) AS {power}")
-        state = along_links(state).groupBy(F.col("target").alias("account")).agg(*carried, received)
-    return state
+def _with_powers(state: DataFrame, shares: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The state with a column for each of the residual's powers, as a stored table."""
+    power, rows = state.selectExpr("id", "residual AS value"), state
+    for name in _POWERS[1:]:
+        for _ in range(STEPS_PER_LEAP):
+            power = _add_up(shares(power))
+        power = materialize(power)
+        rows = rows.unionByName(power.toDF("id", name), allowMissingColumns=True)
+    columns = [F.zeroifnull(F.sum(name)).alias(name) for name in ("value", *_POWERS)]
+    return materialize(rows.groupBy("id").agg(*columns))
 
 
 def _best_mix(steps: DataFrame) -> tuple[DataFrame, float]:
@@ -70,7 +90,7 @@ def _best_mix(steps: DataFrame) -> tuple[DataFrame, float]:
     else:
         weights, residual, error = np.ones_like(extra), plain, plain_max
     value = f"value + {_weighted_sum(added, weights)}"
-    return steps.selectExpr("account", f"{value} AS value", f"{residual} AS residual"), error
+    return steps.selectExpr("id", f"{value} AS value", f"{residual} AS residual"), error
 
 
 def _least_squares(rows: DataFrame, inputs: Sequence[str], target: str) -> np.ndarray:

@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.graph.follows import degrees
-from feedtally.operators.joins import HotKeys
+from feedtally.graph.numbering import NumberedGraph
+from feedtally.operators.joins import HotKeys, skew_join
 from feedtally.operators.ranking import top_per_group
 from feedtally.sources.scratch import materialize
 
@@ -34,13 +34,23 @@ def follow_suggestions(edges: DataFrame, limit: int = 10, hub_degree: int = 100)
     `hub_degree` is the least number of both followers and follows that a hub has. It changes the
     plan, never the result.
     """
-    edges = materialize(edges)
-    middles = materialize(
-        degrees(edges).select(
-            "account",
-            F.least("followers", "followed").alias("degree"),
-            ((F.col("followers") + 1) * (F.col("followed") + 1)).alias("paths"),
-        )
+    graph = NumberedGraph.of(edges)
+    best = materialize(_best_candidates(graph, limit, hub_degree))
+    names = graph.accounts.select("id", "account")
+    # A popular candidate is on many lists, whereas an account has only its own few rows.
+    return (
+        skew_join(best, names.toDF("candidate", "candidate_name"), ["candidate"])
+        .join(names.toDF("account", "account_name"), "account")
+        .selectExpr("account_name AS account", "place", "candidate_name AS candidate", "via")
+    )
+
+
+def _best_candidates(graph: NumberedGraph, limit: int, hub_degree: int) -> DataFrame:
+    edges = graph.edges.select("follower", "followed")
+    middles = graph.accounts.select(
+        F.col("id").alias("account"),
+        F.least("in_degree", "out_degree").alias("degree"),
+        ((F.col("in_degree") + 1) * (F.col("out_degree") + 1)).alias("paths"),
     )
     hot = HotKeys.of(middles, ["account"], size="paths")
     hubs = middles.where(F.col("degree") >= hub_degree).orderBy(F.desc("paths"), "account")
@@ -49,10 +59,8 @@ def follow_suggestions(edges: DataFrame, limit: int = 10, hub_degree: int = 100)
         counted = _count_around_hubs(edges, bits, hot, limit)
     else:
         counted = _paths(edges, edges, hot).groupBy(_PAIR).agg(F.count("*").alias("via"))
-    best = top_per_group(
-        _new_only(counted, edges), ["account"], [F.desc("via"), "candidate"], limit
-    )
-    return best.select("account", "place", "candidate", "via")
+    order = [F.desc("via"), "candidate"]
+    return top_per_group(_new_only(counted, edges), ["account"], order, limit)
 
 
 def _paths(first_steps: DataFrame, edges: DataFrame, hot: HotKeys) -> DataFrame:

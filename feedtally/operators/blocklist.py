@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.operators.joins import broadcast_if_small
+from feedtally.operators.joins import is_small
 from feedtally.vocabulary import DOMAIN, DOMAIN_SCOPE, TERM_SCOPE, WORD
 
 
@@ -56,7 +56,9 @@ def _term_of(kind: str | None) -> tuple[Column, Column]:
 def _entries(blocklist: DataFrame) -> DataFrame:
     entries = usable_entries(blocklist).toDF("entry", "entry_scope")
     tail = _tail(F.col("entry"), F.col("entry_scope") == DOMAIN_SCOPE, 2)
-    return broadcast_if_small(entries.withColumn("entry_tail", tail))
+    keyed = entries.withColumn("entry_tail", tail)
+    # Measuring the list as it is given bounds the entries too, and needs no shuffle.
+    return F.broadcast(keyed) if is_small(blocklist) else keyed
 
 
 def _tail(term: Column, is_domain: Column, labels: int) -> Column:

@@ -43,6 +43,9 @@ class HotKeys:
     The busy side of a join puts each row into one lane of its key, and the other side repeats
     its rows in all of them. Joining on key and lane gives the same rows as joining on the key.
     Without hot keys nothing is added to the plan.
+
+    A row's lane follows from its content, so that a task which is run again chooses the same one.
+    The busy side must therefore have an id, or its copies added up.
     """
 
     lanes: DataFrame | None = None

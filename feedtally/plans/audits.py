@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedtally.analytics import moderation, quality
+from feedtally.analytics import capacity, moderation, quality
 from feedtally.operators.events import clean_events, rejected_messages
 from feedtally.sources.inputs import Source, open_inputs
 from feedtally.sources.tables import TableSpec
@@ -38,6 +38,11 @@ def lateness_sizing(spark: SparkSession, source: Source) -> DataFrame:
     return quality.losses_by_lateness(clean_events(messages, keep=["logged_at"]))
 
 
+def state_sizing(spark: SparkSession, source: Source) -> DataFrame:
+    """Each day's peak number of running counts that the stream holds for each fact table."""
+    return capacity.peak_state(open_inputs(spark, source).events())
+
+
 def feed_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Collector outages: stretches of five minutes or more without any event."""
     return quality.outages(open_inputs(spark, source).events())

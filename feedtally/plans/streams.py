@@ -9,6 +9,7 @@ from feedtally.operators.events import clean_events
 from feedtally.operators.facts import count_per_window
 from feedtally.sources.inputs import Inputs, Source, open_inputs
 from feedtally.sources.replay import daily_deliveries
+from feedtally.sources.scratch import materialize
 from feedtally.sources.tables import TableSpec
 from feedtally.sources.warehouse import EVENT_FACTS, OUTPUT_TABLES, POSTS, TERM_FACTS, Warehouse
 from feedtally.streaming.early_likes import EARLY_LIKES, start_early_likes
@@ -65,7 +66,7 @@ def stream_late_data(spark: SparkSession, source: Source) -> DataFrame:
 def stream_running_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Every running hashtag count that daily deliveries wrote, overwritten ones included."""
     table = _processed_daily(spark, source, TERM_FACTS[HASHTAG]).table(TERM_FACTS[HASHTAG])
-    return spark.table(table.name).select(*table.spec.key, "cnt")
+    return table.read_versions().select(*table.spec.key, "cnt")
 
 
 def stream_final_top_words(spark: SparkSession, source: Source) -> DataFrame:
@@ -79,6 +80,20 @@ def reconcile_late_posts(spark: SparkSession, source: Source) -> DataFrame:
     return inventory.uncounted_posts(tables[POSTS.name], tables[EVENT_FACTS.name])
 
 
+def compact_tables(spark: SparkSession, source: Source) -> DataFrame:
+    """After daily deliveries: fold the posts and event facts; list each day's rows and versions."""
+    specs = (POSTS, EVENT_FACTS)
+    warehouse = _processed_daily(spark, source, *specs)
+
+    def storage(when: str) -> DataFrame:
+        days = inventory.storage([warehouse.table(spec) for spec in specs])
+        return days.toDF("table_name", "day", f"versions_{when}", f"rows_{when}")
+
+    before = materialize(storage("before"))
+    warehouse.compact()
+    return before.join(storage("after"), ["table_name", "day"], "full")
+
+
 def scan_messages(spark: SparkSession, source: Source) -> DataFrame:
     """Subscribe to the message log and keep its raw entries in a table by day of arrival."""
     inputs, warehouse, run = _fresh_job(spark, source)

@@ -109,16 +109,23 @@ class Database:
 
     def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
         """In a dated table, insert the rows whose key is new and overwrite the others' counts."""
+
+        def merge(connection: Any, staging: str) -> None:
+            any_row = f'SELECT 1 FROM "{spec.name}" FETCH FIRST 1 ROW ONLY'
+            if connection.createStatement().executeQuery(any_row).next():
+                _execute(connection, merge_statement(spec, staging))
+            else:
+                _execute(connection, _copy_statement(spec, staging))
+
         with cached(_as_published(spec, rows)) as batch:
             if size := batch.count():
-                self._apply(spec, batch, size, lambda staging: [merge_statement(spec, staging)])
+                self._apply(spec, batch, size, merge)
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
         """Make `rows` a lookup table's only content. Readers see the old rows or the new ones."""
 
-        def swap(staging: str) -> list[str]:
-            table = f'"{spec.name}"'
-            return [f"DELETE FROM {table}", f"INSERT INTO {table} SELECT * FROM {staging}"]
+        def swap(connection: Any, staging: str) -> None:
+            _execute(connection, f'DELETE FROM "{spec.name}"', _copy_statement(spec, staging))
 
         with cached(_as_published(spec, rows)) as batch:
             self._apply(spec, batch, batch.count(), swap)
@@ -183,16 +190,16 @@ class Database:
         return {**_PRODUCTS[self.product].options, **self.properties}
 
     def _apply(
-        self, spec: TableSpec, batch: DataFrame, size: int, statements: Callable[[str], list[str]]
+        self, spec: TableSpec, batch: DataFrame, size: int, finish: Callable[[Any, str], None]
     ) -> None:
-        """Stage the `size` rows of `batch`, then run the statements for that staging table."""
+        """Stage the `size` rows of `batch`, then `finish` from that table in one transaction."""
         spark = batch.sparkSession
         # A task that is lost just after committing runs again, and stages its rows twice.
         for _ in range(STAGING_ATTEMPTS):
             with self._staged(spec, batch) as staging, self._transaction(spark) as connection:
                 count = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {staging}")
                 if count.next() and count.getLong(1) == size:
-                    _execute(connection, *statements(staging))
+                    finish(connection, staging)
                     return
         raise RuntimeError(f"could not stage the {size} rows for {spec.name} exactly once")
 
@@ -242,6 +249,10 @@ def merge_statement(spec: TableSpec, staging: str) -> str:
     )
 
 
+def _copy_statement(spec: TableSpec, staging: str) -> str:
+    return f'INSERT INTO "{spec.name}" SELECT * FROM {staging}'
+
+
 def _published(spec: TableSpec) -> TableSpec:
     """A table's shape in the database: a dated one has its `day`, and an id if it needs one."""
     if not spec.day_of:

@@ -137,6 +137,10 @@ class Table:
         """The rows of this day and all later ones; without a day, all rows."""
         return self.read(None if first_day is None else F.col("day") >= first_day)
 
+    def read_versions(self) -> DataFrame:
+        """Every row that `read` has to look at, overwritten ones included, with its `version`."""
+        return self._unmerged(self.partitions()).drop("batch")
+
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one named batch wrote."""
         return self.spark.table(self.name).where(F.col("batch") == batch).drop("version", "batch")
@@ -175,11 +179,14 @@ class Table:
         self._fold(_days_with(2, _visible(self.partitions())))
         self._drop_hidden()
 
-    def _current(self, stored: Sequence[Partition], where: Column | None = None) -> DataFrame:
-        visible = _visible(stored)
+    def _unmerged(self, stored: Sequence[Partition]) -> DataFrame:
         rows = self.spark.table(self.name).where(F.col("version") < _next_version(stored))
         for whole in _hiding_others(stored):
             rows = rows.where((F.col("version") >= whole.version) | ~self._on([whole.day]))
+        return rows
+
+    def _current(self, stored: Sequence[Partition], where: Column | None = None) -> DataFrame:
+        visible, rows = _visible(stored), self._unmerged(stored)
         if where is not None:
             rows = rows.where(where)
         day = ["day"] if self.spec.day_of else []
@@ -229,6 +236,9 @@ class Table:
         placed = self.spec.stamp(rows).select(
             "*", *day, F.lit(_next_version(stored)).alias("version"), F.lit(batch).alias("batch")
         )
+        if batch == WHOLE and self.spec.day_of:
+            # In order of time, Parquet's statistics let a read skip the rest of a day.
+            placed = placed.sortWithinPartitions("day", "version", "batch", self.spec.day_of)
         # Overwriting touches only this batch's partitions, clearing what a failed attempt left.
         placed.write.insertInto(self.name, overwrite=True)
 

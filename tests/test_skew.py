@@ -90,6 +90,20 @@ def test_a_text_that_fills_the_feed_is_cut_into_runs(spark, low_limits):
     ]
 
 
+def test_the_copies_of_one_replayed_post_are_spread_over_lanes(spark, low_limits, monkeypatch):
+    join, lanes = HotKeys.join, Counter()
+
+    def watched(hot, busy, other, key):
+        lanes.update(bag(hot.partition(busy, key), "_lane"))
+        return join(hot, busy, other, key)
+
+    monkeypatch.setattr(HotKeys, "join", watched)
+    text = "the same campaign text again"
+    posts = stored_posts(spark, [(0, author, "en", text) for author in "a" * 200 + "bc"])
+    assert rows(authors.campaigns(posts)) == [(text, at(0), at(0), 202, 3)]
+    assert max(lanes.values()) < 60
+
+
 def test_bursts_match_counting_every_span(spark):
     chance = random.Random(3)
     actions = [

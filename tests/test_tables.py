@@ -163,6 +163,14 @@ def test_a_table_ordered_by_its_own_columns_ignores_older_arrivals(spark, wareho
     assert content(table) == [("a", 1), ("b", 2), ("c", 2)]
 
 
+def test_a_whole_day_is_stored_in_order_of_time(spark, warehouse):
+    table = warehouse.table(APPENDED)
+    values = [(at(number * 37 % 100), "a", 1) for number in range(100)]
+    table.replace(make(spark, "time TIMESTAMP, name STRING, cnt BIGINT", values))
+    (file,) = files(table)
+    assert rows(spark.read.parquet(str(file)), "time") == [(at(second),) for second in range(100)]
+
+
 def test_expired_days_leave_storage_and_kept_files_stay(spark, warehouse):
     table = warehouse.table(APPENDED)
     table.write(counts(spark, -20_000, ancient=1).union(counts(spark, -2, old=1)))
