@@ -62,7 +62,12 @@ _VALUE_READERS: dict[type, Callable[[str], object]] = {
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in a new session unless given one."""
     args = build_parser().parse_args(argv)
-    args.command(spark or _new_session(args), args)
+    session = spark or _new_session(args)
+    try:
+        args.command(session, args)
+    finally:
+        if session is not spark:
+            Warehouse.drop_scratch(session)
 
 
 def init(spark: SparkSession, args: Namespace) -> None:

@@ -58,7 +58,8 @@ def domains(text: Column) -> Column:
 
 def content_words(text: Column) -> Column:
     """The different words of a text that are not stopwords, in order of first appearance."""
-    return F.array_except(words(text), F.lit(list(STOPWORDS)))
+    kept = F.filter(tokens(text), lambda token: is_word(token) & ~token.isin(*STOPWORDS))
+    return F.array_distinct(kept)
 
 
 def host_of(domain: Column) -> Column:

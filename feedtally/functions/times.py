@@ -15,6 +15,11 @@ DAY = 24 * HOUR
 # An event that the feed gave no time for carries this one.
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+# The first and the last epoch second of the years 1 to 9999, which is all that Python and many
+# databases can hold.
+FIRST_SECOND = -62_135_596_800
+LAST_SECOND = 253_402_300_799
+
 
 def slot(ts: Column | str, seconds: int) -> Column:
     """The number of the epoch-aligned slot of this length that holds `ts`."""
@@ -48,7 +53,13 @@ def has_real_time(ts: str = "event_ts") -> Column:
 
 def from_epoch_seconds(seconds: Column) -> Column:
     """Fractional epoch seconds to the nearest microsecond; null outside the years 1 to 9999."""
-    first = datetime.min.replace(tzinfo=UTC).timestamp()
-    beyond = datetime.max.replace(microsecond=0, tzinfo=UTC).timestamp() + 1
     micros = F.rint(seconds * MICROS).cast("bigint")
-    return F.when((seconds >= first) & (seconds < beyond), F.timestamp_micros(micros))
+    is_usable = (seconds >= FIRST_SECOND) & (seconds < LAST_SECOND + 1)
+    return F.when(is_usable, F.timestamp_micros(micros))
+
+
+def within_calendar(ts: str) -> Column:
+    """`ts` or, if that lies outside the years 1 to 9999, the nearest time inside them."""
+    micros, first, last = F.unix_micros(ts), FIRST_SECOND * MICROS, (LAST_SECOND + 1) * MICROS - 1
+    nearest = F.when(micros < first, first).when(micros > last, last).otherwise(micros)
+    return F.timestamp_micros(nearest)

@@ -5,7 +5,7 @@ Every step takes a batch or a streaming DataFrame, and none of them shuffles.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,17 +23,22 @@ from feedtally.vocabulary import (
 )
 
 # The wire format of the message log.
-MESSAGE_SCHEMA = (
-    "tipo STRING, did STRING, timestamp DOUBLE, "
-    "texto STRING, langs ARRAY<STRING>, embed_tipo STRING"
-)
+MESSAGE_FIELDS = {
+    "tipo": "STRING",
+    "did": "STRING",
+    "timestamp": "DOUBLE",
+    "texto": "STRING",
+    "langs": "ARRAY<STRING>",
+    "embed_tipo": "STRING",
+}
 
 EVENT_COLUMNS = ("event_ts", "event_type", "author", "lang", "content_type", "text")
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add the six message fields, and `is_object` to tell whether the payload could be read."""
-    return parse_payloads(messages, MESSAGE_SCHEMA).select(
+def decode_messages(messages: DataFrame, fields: Mapping[str, str] = MESSAGE_FIELDS) -> DataFrame:
+    """Add the message fields, and `is_object` to tell whether the payload could be read."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
+    return parse_payloads(messages, schema).select(
         *messages.columns, F.col("doc").isNotNull().alias("is_object"), "doc.*"
     )
 
@@ -67,22 +72,14 @@ def clean_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Repeated messages stay. Text loses its NUL characters, which many databases refuse.
     """
-    return (
-        decode_messages(messages)
-        .transform(derive_event_time)
-        .transform(validate_events)
-        .transform(normalize_language)
-        .transform(classify_content)
-        .select(
-            *keep,
-            "event_ts",
-            F.col("tipo").alias("event_type"),
-            F.col("did").alias("author"),
-            "lang",
-            "content_type",
-            F.replace("texto", F.lit("\0")).alias("text"),
-        )
-    )
+    text = F.replace("texto", F.lit("\0")).alias("text")
+    return _as_events(decode_messages(messages), keep, text)
+
+
+def events_without_text(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows of `clean_events` without `text`, which the parser then skips undecoded."""
+    fields = {name: kind for name, kind in MESSAGE_FIELDS.items() if name != "texto"}
+    return _as_events(decode_messages(messages, fields), keep)
 
 
 def select_posts(events: DataFrame) -> DataFrame:
@@ -113,6 +110,24 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
+def _as_events(decoded: DataFrame, keep: Sequence[str], *further: Column) -> DataFrame:
+    return (
+        decoded.transform(derive_event_time)
+        .transform(validate_events)
+        .transform(normalize_language)
+        .transform(classify_content)
+        .select(
+            *keep,
+            "event_ts",
+            F.col("tipo").alias("event_type"),
+            F.col("did").alias("author"),
+            "lang",
+            "content_type",
+            *further,
+        )
+    )
+
+
 def _rejection() -> Column:
     return (
         F.when(~F.col("is_object"), "malformed")

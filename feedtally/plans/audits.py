@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtally.analytics import capacity, moderation, quality
-from feedtally.operators.events import clean_events, rejected_messages
+from feedtally.operators.events import clean_events, events_without_text, rejected_messages
 from feedtally.sources.inputs import Source, open_inputs
 from feedtally.sources.tables import TableSpec
 
@@ -35,12 +35,12 @@ def repair_replayed_posts(spark: SparkSession, source: Source) -> DataFrame:
 def lateness_sizing(spark: SparkSession, source: Source) -> DataFrame:
     """How many events each of seven allowed latenesses, from none to an hour, would lose."""
     messages = open_inputs(spark, source).messages()
-    return quality.losses_by_lateness(clean_events(messages, keep=["logged_at"]))
+    return quality.losses_by_lateness(events_without_text(messages, keep=["logged_at"]))
 
 
 def state_sizing(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's peak number of running counts that the stream holds for each fact table."""
-    return capacity.peak_state(open_inputs(spark, source).events())
+    return capacity.peak_state(clean_events(open_inputs(spark, source).messages()))
 
 
 def feed_gaps(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.operators import feed
-from feedtally.operators.events import MESSAGE_SCHEMA, decode_messages
-from feedtally.operators.payloads import parse_payloads
+from feedtally.operators.events import MESSAGE_FIELDS, decode_messages
 from feedtally.sources.inputs import Source, open_inputs
 from feedtally.sources.logs import FileLog
 from feedtally.sources.scratch import new_folder
@@ -47,8 +46,8 @@ def flatten_envelopes(spark: SparkSession, source: Source) -> DataFrame:
 
 def collect_feed(spark: SparkSession, source: Source) -> DataFrame:
     """Stream the feed into a new message log and read the messages back, `langs` as JSON text."""
-    schema = MESSAGE_SCHEMA.replace("ARRAY<STRING>", "STRING")
-    return parse_payloads(_published(spark, source), schema).select("doc.*")
+    fields = {**MESSAGE_FIELDS, "langs": "STRING"}
+    return decode_messages(_published(spark, source), fields).select(*fields)
 
 
 def publish_messages(spark: SparkSession, source: Source) -> DataFrame:

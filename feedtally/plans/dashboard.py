@@ -13,7 +13,6 @@ from feedtally.operators.blocklist import without_blocked
 from feedtally.operators.facts import in_range, sum_facts
 from feedtally.plans import counting
 from feedtally.sources.inputs import Inputs, Source, open_inputs
-from feedtally.sources.loading import load_messages
 from feedtally.sources.logs import FileLog
 from feedtally.sources.scratch import new_folder
 from feedtally.sources.warehouse import FACT_TABLES, Warehouse
@@ -99,10 +98,9 @@ def post_detail(
 
 
 def dashboard_refresh(spark: SparkSession, source: Source, period: TimeRange = PERIOD) -> DataFrame:
-    """Store the message log's facts, then read all ten panels with the blocklist on and off."""
-    inputs, warehouse = open_inputs(spark, source), Warehouse.scratch(spark)
-    load_messages(warehouse, inputs.messages(), FACT_TABLES)
-    tables = _dashboard_tables(inputs, warehouse)
+    """All ten panels from the stored facts, once with the blocklist on and once with it off."""
+    inputs = open_inputs(spark, source)
+    tables = inputs.stored_facts() | _lookups(inputs)
     hidden, shown = (
         panels.dashboard(tables, period, hide).select(F.lit(hide).alias("hide_blocked"), "*")
         for hide in (True, False)
@@ -117,7 +115,7 @@ def feed_to_dashboard(
     inputs, warehouse = open_inputs(spark, source), Warehouse.scratch(spark)
     log, run = FileLog(new_folder(spark, "log")), StreamRun.one_off(spark)
     await_all(*Processing.one_off(warehouse).start_with_collector(inputs.feed_log(), log, run))
-    return panels.dashboard(_dashboard_tables(inputs, warehouse), period, hide_blocked)
+    return panels.dashboard(warehouse.read(FACT_TABLES) | _lookups(inputs), period, hide_blocked)
 
 
 def filter_time_range(spark: SparkSession, source: Source, period: TimeRange = PERIOD) -> DataFrame:
@@ -160,5 +158,5 @@ def _top_terms(inputs: Inputs, kind: str, period: TimeRange, hide_blocked: bool)
     return panels.top_terms(facts, kind, inputs.blocklist(), period, hide_blocked)
 
 
-def _dashboard_tables(inputs: Inputs, warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {**warehouse.read(FACT_TABLES), **inputs.dimensions(), "blocklist": inputs.blocklist()}
+def _lookups(inputs: Inputs) -> dict[str, DataFrame]:
+    return {**inputs.dimensions(), "blocklist": inputs.blocklist()}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtally.analytics import inventory
-from feedtally.operators.events import clean_events
+from feedtally.operators.events import events_without_text
 from feedtally.operators.facts import count_per_window
 from feedtally.sources.inputs import Inputs, Source, open_inputs
 from feedtally.sources.replay import daily_deliveries
@@ -106,7 +106,7 @@ def scan_messages(spark: SparkSession, source: Source) -> DataFrame:
 def stream_tumbling_window(spark: SparkSession, source: Source) -> DataFrame:
     """The final number of events in each closed window, appended as the window closes."""
     inputs, warehouse, run = _fresh_job(spark, source)
-    totals = count_per_window(clean_events(run.subscribe(spark, inputs.message_log())), [])
+    totals = count_per_window(events_without_text(run.subscribe(spark, inputs.message_log())), [])
     spec = TableSpec.like("window_totals", totals, day_of="window_start")
     await_all(run.into_table(warehouse.table(spec), totals))
     return _rows(warehouse, spec)

@@ -16,7 +16,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.functions.times import utc_day
+from feedtally.functions.times import within_calendar
 from feedtally.session import cached, is_single_process
 from feedtally.sources.scratch import new_folder
 from feedtally.sources.tables import TableSpec
@@ -262,8 +262,11 @@ def _published(spec: TableSpec) -> TableSpec:
 
 
 def _as_published(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    dated = rows.withColumn("day", utc_day(spec.day_of)) if spec.day_of else rows
-    return _published(spec).stamp(dated)
+    if spec.day_of:
+        times = [name for name, kind in spec.columns.items() if kind == "timestamp"]
+        rows = spec.with_id().stamp(rows).withColumn("day", spec.day())
+        rows = rows.withColumns({name: within_calendar(name) for name in times})
+    return _published(spec).stamp(rows)
 
 
 def _row_key(spec: TableSpec) -> list[str]:

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from feedtally.config import TimeRange
 from feedtally.operators import facts
-from feedtally.operators.events import clean_events, posts_for
+from feedtally.operators.events import events_without_text, posts_for
+from feedtally.sources.loading import load_messages
 from feedtally.sources.logs import FileLog, Log
 from feedtally.sources.tables import TableSpec
 from feedtally.sources.warehouse import (
     BLOCKLIST,
     DIMENSIONS,
     EVENT_FACTS,
+    FACT_TABLES,
     POSTS,
     TERM_FACTS,
     Warehouse,
@@ -58,6 +60,10 @@ class Inputs(ABC):
     def term_facts(self, kind: str, period: TimeRange) -> DataFrame:
         """The period's word, hashtag or domain facts, as the processing job stores them."""
 
+    @abstractmethod
+    def stored_facts(self) -> dict[str, DataFrame]:
+        """All four fact tables by name, read from storage."""
+
     @abstractmethod
     def target(self) -> Warehouse:
         """Where tables that are derived from these inputs go."""
@@ -71,8 +77,8 @@ class Inputs(ABC):
         return self._for_parsing("topic_messages")
 
     def events(self) -> DataFrame:
-        """The valid events of the message log."""
-        return clean_events(self.messages())
+        """The valid events of the message log, without their text."""
+        return events_without_text(self.messages())
 
     def posts(self) -> DataFrame:
         """The stored posts, for jobs that work through their text."""
@@ -118,6 +124,11 @@ class Archive(Inputs):
         counts = facts.closed_word_facts(posts) if kind == WORD else facts.term_facts(posts, kind)
         return facts.in_range(counts, period)
 
+    def stored_facts(self) -> dict[str, DataFrame]:
+        warehouse = self.target()
+        load_messages(warehouse, self.messages(), FACT_TABLES)
+        return warehouse.read(FACT_TABLES)
+
     def target(self) -> Warehouse:
         return Warehouse.scratch(self.spark)
 
@@ -173,6 +184,9 @@ class LiveInputs(Inputs):
     def term_facts(self, kind: str, period: TimeRange) -> DataFrame:
         return facts.in_range(self._stored(TERM_FACTS[kind]), period)
 
+    def stored_facts(self) -> dict[str, DataFrame]:
+        return self.warehouse.read(FACT_TABLES)
+
     def target(self) -> Warehouse:
         return self.warehouse
 

@@ -15,6 +15,7 @@ partition. A table takes one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
@@ -26,7 +27,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.functions.ids import fingerprint
-from feedtally.functions.times import utc_day
+from feedtally.functions.times import utc_day, within_calendar
+
+logger = logging.getLogger(__name__)
 
 WHOLE = "whole"
 
@@ -68,6 +71,10 @@ class TableSpec:
         """This table with an id as its first column, which for a keyed table is `fact_id`."""
         return replace(self, columns={"fact_id": "string", **self.columns}) if self.key else self
 
+    def day(self) -> Column:
+        """The day that a row is stored under. No time can make one that cannot be listed."""
+        return utc_day(within_calendar(self.day_of))
+
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Bring rows into this shape, generating the ids and ingest times that they lack.
 
@@ -172,7 +179,9 @@ class Table:
 
     def expire(self, before: date) -> None:
         """Drop every day earlier than `before`. No other data is read or rewritten."""
-        self._drop([partition for partition in self.partitions() if partition.day < before])
+        expired = [partition for partition in self.partitions() if partition.day < before]
+        self._drop(expired)
+        logger.info("%s: dropped %d days before %s", self.name, len(_days_with(1, expired)), before)
 
     def compact(self) -> None:
         """Fold each day into one version of large files. What `read` returns does not change."""
@@ -221,6 +230,7 @@ class Table:
         if days:
             stored = self.partitions()
             self._insert(self._in_large_files(self._current(stored, self._on(days))), stored, WHOLE)
+            logger.info("%s: compacted %d days", self.name, len(days))
 
     def _on(self, days: Collection[date | None]) -> Column:
         return F.col("day").isin(sorted(days)) if self.spec.day_of else F.lit(True)
@@ -229,10 +239,10 @@ class Table:
         """Gather each day's rows into full-sized files; Spark splits a day that is too large."""
         if not self.spec.day_of:
             return rows.hint("rebalance")
-        return rows.withColumn("day", utc_day(self.spec.day_of)).hint("rebalance", "day")
+        return rows.withColumn("day", self.spec.day()).hint("rebalance", "day")
 
     def _insert(self, rows: DataFrame, stored: Sequence[Partition], batch: str) -> None:
-        day = [utc_day(self.spec.day_of).alias("day")] if self.spec.day_of else []
+        day = [self.spec.day().alias("day")] if self.spec.day_of else []
         placed = self.spec.stamp(rows).select(
             "*", *day, F.lit(_next_version(stored)).alias("version"), F.lit(batch).alias("batch")
         )

@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Iterable
 from datetime import date, timedelta
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,6 +75,8 @@ EXPIRING_TABLES = (POSTS, TERM_FACTS[WORD])
 class Warehouse:
     """A database of the session's catalog, created at `location` if it does not exist yet."""
 
+    _scratch_names: ClassVar[list[str]] = []
+
     def __init__(self, spark: SparkSession, name: str, location: str | None = None) -> None:
         if not re.fullmatch(r"\w+", name, re.ASCII):
             raise ValueError(f"a warehouse name has only letters, digits and '_', not {name!r}")
@@ -87,7 +90,15 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the shared working folder."""
-        return cls(spark, f"feedtally_{uuid.uuid4().hex}", new_folder(spark, "warehouse"))
+        made = cls(spark, f"feedtally_{uuid.uuid4().hex}", new_folder(spark, "warehouse"))
+        cls._scratch_names.append(made.name)
+        return made
+
+    @classmethod
+    def drop_scratch(cls, spark: SparkSession) -> None:
+        """Drop the scratch warehouses that this process made, so a shared catalog stays tidy."""
+        while cls._scratch_names:
+            spark.sql(f"DROP DATABASE IF EXISTS `{cls._scratch_names.pop()}` CASCADE")
 
     def table(self, spec: TableSpec) -> Table:
         """The table of this shape, created if it is missing."""

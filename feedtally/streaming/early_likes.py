@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedtally.functions.times import DAY, MINUTE, slot
+from feedtally.functions.times import DAY, LAST_SECOND, MICROS, MINUTE, slot
 from feedtally.operators.feed import SUBJECT, post_uri, typed_creates
 from feedtally.operators.payloads import with_string
 from feedtally.sources.logs import Log
@@ -41,7 +41,8 @@ def start_early_likes(
 
     def once_each(event_type: str, time: str, **fields: Column) -> DataFrame:
         creates = typed_creates(with_string(frames, COLLECTIONS[event_type]), SUBJECT)
-        dated = creates.where((F.col("tipo") == event_type) & (F.col("time_us") > 0))
+        has_usable_time = F.col("time_us").between(1, LAST_SECOND * MICROS)
+        dated = creates.where((F.col("tipo") == event_type) & has_usable_time)
         rows = dated.withColumns({time: F.timestamp_micros("time_us"), **fields})
         complete = thin_copies(rows.select(time, *fields).dropna())
         return complete.withWatermark(time, f"{lateness_seconds} seconds").dropDuplicates()

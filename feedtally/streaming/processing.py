@@ -19,7 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedtally.config import DEFAULT_RULES, CountingRules
 from feedtally.operators.dimensions import time_dimension
-from feedtally.operators.events import clean_events, clean_posts, posts_for, select_posts
+from feedtally.operators.events import (
+    clean_events,
+    clean_posts,
+    events_without_text,
+    posts_for,
+    select_posts,
+)
 from feedtally.operators.facts import event_facts, keep_top_words, term_facts
 from feedtally.sources.database import Database
 from feedtally.sources.logs import Log
@@ -135,7 +141,7 @@ def _share_events(
 def _events_for(spec: TableSpec, messages: DataFrame) -> DataFrame:
     """The events that feed this table, found without parsing most of the other messages."""
     if spec == EVENT_FACTS:
-        return clean_events(messages)
+        return events_without_text(messages)
     return clean_posts(messages) if spec == POSTS else posts_for(_TERM_KINDS[spec.name], messages)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedtally.functions.times import MICROS, MINUTE, add_seconds, has_real_time, slot
-from feedtally.operators.events import clean_events
+from feedtally.operators.events import events_without_text
 from feedtally.session import cached
 from feedtally.sources.logs import Log
 from feedtally.sources.tables import Table, TableSpec
@@ -40,7 +40,7 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep a table of sessions. A pause of more than `gap_seconds` starts a new one."""
     table = warehouse.table(SESSIONS)
-    events = clean_events(run.subscribe(warehouse.spark, log))
+    events = events_without_text(run.subscribe(warehouse.spark, log))
 
     def merge(batch_events: DataFrame, batch: str) -> None:
         with cached(_fragments(batch_events, gap_seconds)) as fragments:

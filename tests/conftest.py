@@ -18,7 +18,10 @@ from tests.support import GrowingLog
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session whose zone is far from UTC, since no result may depend on that."""
+    """A local session whose zone is far from UTC, since no result may depend on that.
+
+    As on a cluster, a task that fails is run again.
+    """
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "4g",
@@ -28,7 +31,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings=settings)
+    session = build_session("local[*,2]", settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(folder / "shared"))

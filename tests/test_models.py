@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedtally.models.language import predict_languages
 from feedtally.models.recommendations import recommend_hashtags
-from feedtally.models.related_words import blocklist_candidates
+from feedtally.models.related_words import blocklist_candidates, word_vectors
 from feedtally.models.segments import SHARES, segment_authors
 from feedtally.models.topics import daily_topics
 from feedtally.models.unwanted import score_posts
@@ -170,6 +170,24 @@ def test_topics_recover_planted_themes(spark):
     assert all(150 <= theme_posts[theme] <= 250 for theme in THEMES)
 
 
+def test_similarities_are_the_exact_cosines_of_the_word_vectors(spark):
+    posts = stored_posts(spark, themed_posts(120))
+    vectors = defaultdict(Counter)
+    for word, context, weight in rows(word_vectors(posts)):
+        vectors[word][context] = weight
+
+    def product(a, b):
+        return sum(weight * vectors[b][context] for context, weight in vectors[a].items())
+
+    expected = {
+        word: product("oven", word) / np.sqrt(product("oven", "oven") * product(word, word))
+        for word in vectors
+        if word != "oven" and product("oven", word)
+    }
+    found = blocklist_candidates(posts, blocklist(spark, ("oven", "termo")), limit=len(vectors))
+    assert dict(rows(found, "word", "similarity")) == pytest.approx(expected, abs=1e-8)
+
+
 def test_words_of_a_blocked_terms_theme_are_proposed(spark, low_limits):
     entries = blocklist(
         spark, ("oven", "termo"), ("flour", "termo"), ("unused", "termo"), ("goal", None)

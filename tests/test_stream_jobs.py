@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import random
 from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedtally.functions.times import FIRST_SECOND
 from feedtally.session import default_settings
 from feedtally.sources.tables import Table
 from feedtally.streaming.early_likes import EARLY_LIKES, start_early_likes
@@ -181,3 +183,18 @@ def test_alerts_match_sorting_all_adoptions(spark, warehouse, log, deliver):
     expected = [(tag, times[0], times[4]) for tag, times in in_order.items() if len(times) >= 5]
     assert 0 < len(expected) < len(adoptions)
     assert stored(warehouse, ALERTS, "hashtag", "first_seen", "takeoff_at") == sorted(expected)
+
+
+def test_a_window_that_starts_before_the_year_1_leaves_the_table_readable(
+    spark, warehouse, deliver
+):
+    first_instant = message(tipo="post", timestamp=FIRST_SECOND, texto="#ancient")
+    deliver(start_leaderboard, first_instant, blocklist=lambda: blocklist(spark))
+    assert stored(warehouse, LEADERBOARD, "hashtag") == [("ancient",)] * 5
+
+
+def test_an_absurd_time_neither_stops_the_matching_nor_makes_others_late(warehouse, deliver):
+    absurd = json.dumps({**json.loads(commit(rkey="absurd")), "time_us": 2**63 - 1})
+    deliver(start_early_likes, absurd, commit(0, rkey="1"))
+    deliver(start_early_likes, commit(5, "like", "bob", subject={"uri": uri("ann", "1")}))
+    assert stored(warehouse, EARLY_LIKES, "liker") == [("bob",)]

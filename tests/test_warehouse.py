@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from feedtally import TimeRange
+from feedtally.functions.times import LAST_SECOND
 from feedtally.operators.dimensions import time_dimension
 from feedtally.operators.panels import dashboard
 from feedtally.sources import loading
@@ -18,12 +19,25 @@ from feedtally.sources.warehouse import (
     ALL_TABLES,
     BLOCKLIST,
     DIMENSIONS,
+    EVENT_FACTS,
     OUTPUT_TABLES,
     POSTS,
     TERM_FACTS,
     Warehouse,
 )
-from tests.support import DAY, T0, at, bag, blocklist, make, payloads, post, rows, stored_posts
+from tests.support import (
+    DAY,
+    T0,
+    at,
+    bag,
+    blocklist,
+    make,
+    message,
+    payloads,
+    post,
+    rows,
+    stored_posts,
+)
 
 WORDS = TERM_FACTS["word"]
 
@@ -89,6 +103,14 @@ def test_a_second_backfill_replaces_the_first(spark, warehouse):
     assert rows(warehouse.table(TERM_FACTS["hashtag"]).read(), "hashtag", "cnt") == [("fresh", 1)]
 
 
+def test_only_scratch_warehouses_are_dropped(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Warehouse, "_scratch_names", [])
+    scratch, kept = Warehouse.scratch(spark), Warehouse(spark, "feedtally_kept", str(tmp_path))
+    Warehouse.drop_scratch(spark)
+    assert not spark.catalog.databaseExists(scratch.name)
+    assert spark.catalog.databaseExists(kept.name)
+
+
 def test_a_warehouse_name_must_be_a_plain_word(spark):
     with pytest.raises(ValueError, match="letters, digits"):
         Warehouse(spark, "a`b")
@@ -112,6 +134,12 @@ def test_database_keys_compare_exactly_and_counts_are_overwritten(spark, databas
     )
 
 
+def test_a_window_that_ends_after_the_year_9999_can_be_published(spark, warehouse, database):
+    loading.load_messages(warehouse, payloads(spark, message(timestamp=LAST_SECOND)), [EVENT_FACTS])
+    publish(warehouse, database, [EVENT_FACTS])
+    assert rows(database.read(spark, EVENT_FACTS), "day", "cnt") == [(date.max, 1)]
+
+
 def test_a_refused_upsert_changes_nothing(spark, database):
     database.upsert(WORDS, word_counts(spark, {"old": 1}))
     twice = word_counts(spark, {"new": 1}).union(word_counts(spark, {"old": 2, "new": 2}))
