@@ -11,6 +11,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ from feedtally.streaming.moderation import start_moderation_queue
 from feedtally.streaming.monitoring import ProgressLog
 from feedtally.streaming.processing import Processing, utc_today
 from feedtally.streaming.repeats import start_distinct_events
-from feedtally.streaming.runner import StreamRun, await_all
+from feedtally.streaming.runner import StreamRun, run_until_stopped
 from feedtally.streaming.sessions import start_sessions
 from feedtally.streaming.takeoff import start_takeoff_alerts
 
@@ -68,6 +69,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     finally:
         if session is not spark:
             Warehouse.drop_scratch(session)
+            session.stop()
 
 
 def init(spark: SparkSession, args: Namespace) -> None:
@@ -82,21 +84,22 @@ def load_blocklist(spark: SparkSession, args: Namespace) -> None:
 
 def collect(spark: SparkSession, args: Namespace) -> None:
     """Turn the raw feed into flat messages and publish them to the message log."""
-    await_all(start_collector(spark, args.feed, args.log, _stream_run(args)))
+    run_until_stopped(start_collector(spark, args.feed, args.log, _stream_run(args)))
 
 
 def process(spark: SparkSession, args: Namespace) -> None:
     """Keep the posts and fact tables current from the message log."""
-    await_all(*_processing(spark, args).start(args.log, _stream_run(args)))
+    run_until_stopped(*_processing(spark, args).start(args.log, _stream_run(args)))
 
 
 def serve(spark: SparkSession, args: Namespace) -> None:
     """Collect, process and print the dashboard, all in one application."""
     init(spark, args)
     queries = _processing(spark, args).start_with_collector(args.feed, args.log, _stream_run(args))
-    while not await_all(*queries, timeout=None if args.once else args.refresh_seconds):
-        dashboard(spark, args)
-    dashboard(spark, args)
+    show = partial(dashboard, spark, args)
+    refresh = None if args.once else show
+    run_until_stopped(*queries, refresh=refresh, refresh_seconds=args.refresh_seconds)
+    show()
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -105,7 +108,7 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     settings = _job_settings(start, args)
     if "blocklist" in inspect.signature(start).parameters:
         settings["blocklist"] = warehouse.table(BLOCKLIST).read
-    await_all(start(warehouse, args.log, _stream_run(args), **settings))
+    run_until_stopped(start(warehouse, args.log, _stream_run(args), **settings))
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:

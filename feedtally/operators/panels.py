@@ -81,20 +81,33 @@ def dashboard(
 
     `tables` holds the four fact tables, `dim_language`, `dim_content_type` and `blocklist`.
     """
+    return event_panels(tables, period).union(term_panels(tables, period, hide_blocked))
+
+
+def event_panels(tables: Mapping[str, DataFrame], period: TimeRange) -> DataFrame:
+    """The seven panels of the `dashboard` that the blocklist has no bearing on."""
     events = tables["event_facts"]
     totals = activity_totals(events, period)
     headlines = totals.unpivot([], totals.columns, "panel", "cnt").select(
         "panel", F.lit(1).alias("place"), F.lit(None).cast("string").alias("item"), "cnt"
     )
-    rankings = {
-        "posts_by_language": posts_by_language(events, tables["dim_language"], period),
-        "posts_by_content_type": posts_by_content_type(
-            events, tables["dim_content_type"], period
-        ).drop("pct"),
-    }
-    for kind in TERM_KINDS:
-        rankings[f"top_{kind}s"] = top_terms(
-            tables[f"{kind}_facts"], kind, tables["blocklist"], period, hide_blocked
-        )
+    languages = posts_by_language(events, tables["dim_language"], period)
+    content = posts_by_content_type(events, tables["dim_content_type"], period).drop("pct")
+    rankings = {"posts_by_language": languages, "posts_by_content_type": content}
+    return headlines.union(_stacked(rankings))
+
+
+def term_panels(
+    tables: Mapping[str, DataFrame], period: TimeRange, hide_blocked: bool = True
+) -> DataFrame:
+    """The word, hashtag and domain panels of the `dashboard`."""
+
+    def ranking(kind: str) -> DataFrame:
+        return top_terms(tables[f"{kind}_facts"], kind, tables["blocklist"], period, hide_blocked)
+
+    return _stacked({f"top_{kind}s": ranking(kind) for kind in TERM_KINDS})
+
+
+def _stacked(rankings: Mapping[str, DataFrame]) -> DataFrame:
     named = [ranking.select(F.lit(panel), "*") for panel, ranking in rankings.items()]
-    return reduce(DataFrame.union, named, headlines)
+    return reduce(DataFrame.union, named).toDF("panel", "place", "item", "cnt")

@@ -101,11 +101,12 @@ def dashboard_refresh(spark: SparkSession, source: Source, period: TimeRange = P
     """All ten panels from the stored facts, once with the blocklist on and once with it off."""
     inputs = open_inputs(spark, source)
     tables = inputs.stored_facts() | _lookups(inputs)
-    hidden, shown = (
-        panels.dashboard(tables, period, hide).select(F.lit(hide).alias("hide_blocked"), "*")
-        for hide in (True, False)
-    )
-    return hidden.union(shown)
+
+    def under(rows: DataFrame, *settings: bool) -> DataFrame:
+        return rows.select(F.explode(F.lit(list(settings))).alias("hide_blocked"), "*")
+
+    hidden, shown = (under(panels.term_panels(tables, period, on), on) for on in (True, False))
+    return under(panels.event_panels(tables, period), True, False).union(hidden).union(shown)
 
 
 def feed_to_dashboard(

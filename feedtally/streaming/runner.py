@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import signal
 import time
 import zlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -113,6 +115,29 @@ def await_all(*queries: StreamingQuery, timeout: float | None = None) -> bool:
     return not running
 
 
+def run_until_stopped(
+    *queries: StreamingQuery, refresh: Callable[[], None] | None = None, refresh_seconds: float = 10
+) -> None:
+    """Wait like `await_all`, but stop the queries in good order on SIGINT or SIGTERM.
+
+    `refresh` is called at intervals for as long as they run. Only the main thread can do this.
+    """
+    asked = Event()
+    signals = (signal.SIGINT, signal.SIGTERM)
+    handlers = {number: signal.signal(number, lambda *_: asked.set()) for number in signals}
+    try:
+        due = time.monotonic() + refresh_seconds
+        while not asked.is_set() and not await_all(*queries, timeout=1):
+            if refresh and time.monotonic() >= due:
+                due = time.monotonic() + refresh_seconds
+                refresh()
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+        for query in queries:
+            query.stop()
+
+
 @contextmanager
 def stopped_on_error(queries: list[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
     """Stop the queries in this list if the block fails, so that no job is left half running."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import signal
 import time
 from dataclasses import replace
 from datetime import timedelta
@@ -25,7 +26,7 @@ from feedtally.sources.warehouse import (
 from feedtally.streaming.collector import start_collector
 from feedtally.streaming.monitoring import ProgressLog
 from feedtally.streaming.processing import Processing
-from feedtally.streaming.runner import await_all
+from feedtally.streaming.runner import await_all, run_until_stopped
 from tests.odd_archive import MESSAGES
 from tests.support import DAY, T0, at, bag, commit, make, message, post, rows
 
@@ -226,6 +227,22 @@ def test_a_live_job_takes_new_messages_and_ends_when_one_output_fails(
             query.stop()
 
 
+def test_a_termination_signal_stops_a_live_job_so_that_it_can_resume(warehouse, log, run):
+    def terminate_once_stored():
+        if stored(warehouse, POSTS):
+            signal.raise_signal(signal.SIGTERM)
+
+    handler = signal.getsignal(signal.SIGTERM)
+    log.add(post(0, "before"))
+    (query,) = Processing(warehouse, [POSTS]).start(log.source, replace(run, trigger_seconds=0.2))
+    run_until_stopped(query, refresh=terminate_once_stored, refresh_seconds=0)
+    assert not query.isActive and signal.getsignal(signal.SIGTERM) == handler
+
+    log.add(post(1, "later"))
+    process(warehouse, log, run, POSTS)
+    assert stored(warehouse, POSTS, "text") == [("before",), ("later",)]
+
+
 def test_the_collector_publishes_each_frame_once_across_restarts(spark, log, run, tmp_path):
     target = FileLog(str(tmp_path / "messages"))
     for text in ("first\nline", "segunda ação"):
