@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.session import cached, side_by_side
+from feedtally.session import side_by_side
 from feedtally.sources.scratch import materialize
 from feedtally.vocabulary import EVENT_TYPES
 
@@ -31,18 +31,18 @@ def segment_authors(events: DataFrame, segments: int = 4, restarts: int = 3) ->
         )
     )
     point = array_to_vector(F.array(*SHARES))
-    with cached(shares.groupBy(SHARES).count().withColumn("features", point)) as mixes:
-        clusters = min(segments, mixes.count())
-        if clusters < 2:
-            return shares.withColumn("segment", F.lit(0))
-
-        def fit(seed: int) -> KMeansModel:
-            # Random starts are different mixes, so none of the segments starts out empty.
-            means = KMeans(k=clusters, seed=seed, initMode="random", weightCol="count", tol=1e-3)
-            return means.setPredictionCol("segment").fit(mixes)
-
-        best = min(
-            side_by_side(events.sparkSession, fit, range(restarts)),
-            key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost),
-        )
+    mixes = materialize(shares.groupBy(SHARES).count()).withColumn("features", point)
+    clusters = min(segments, mixes.count())
+    if clusters < 2:
+        return shares.withColumn("segment", F.lit(0))
+
+    def fit(seed: int) -> KMeansModel:
+        # Random starts are different mixes, so none of the segments starts out empty.
+        means = KMeans(k=clusters, seed=seed, initMode="random", weightCol="count", tol=1e-3)
+        return means.setPredictionCol("segment").fit(mixes)
+
+    best = min(
+        side_by_side(events.sparkSession, fit, range(restarts)),
+        key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost),
+    )
     return best.transform(shares.withColumn("features", point)).drop("features")

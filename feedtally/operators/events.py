@@ -106,8 +106,8 @@ def posts_for(kind: str, messages: DataFrame, keep: Sequence[str] = ()) -> DataF
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Exactly the rows that `clean_events` drops, unchanged, each with its `reason`."""
     timed = derive_event_time(decode_messages(messages))
-    judged = timed.select(*messages.columns, _rejection().alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    checked = timed.select(*messages.columns, _rejection().alias("reason"))
+    return checked.where(F.col("reason").isNotNull())
 
 
 def _as_events(decoded: DataFrame, keep: Sequence[str], *further: Column) -> DataFrame:

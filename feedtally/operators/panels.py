@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.config import TimeRange
@@ -42,12 +42,13 @@ def posts_by_content_type(
 ) -> DataFrame:
     """Posts per content label, and each label's percentage of the labelled posts."""
     by_code = sum_facts(select_posts(in_range(event_facts, period)), "content_type")
-    # There are only five content types, so these windows span five rows at most.
-    return sum_facts(label_content_type(by_code, content_types), "label").select(
-        F.row_number().over(Window.orderBy(F.desc("cnt"), "label")).alias("place"),
-        "label",
-        "cnt",
-        (100.0 * F.col("cnt") / F.sum("cnt").over(Window.partitionBy())).alias("pct"),
+    by_label = sum_facts(label_content_type(by_code, content_types), "label")
+    # There are only five content types, so this list has five entries at most.
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("cnt"), "label", "cnt")))
+    return (
+        by_label.agg(in_order.alias("labels"), F.sum("cnt").alias("total"))
+        .select(F.posexplode("labels"), "total")
+        .selectExpr("pos + 1 AS place", "col.label", "col.cnt", "100D * col.cnt / total AS pct")
     )
 
 
@@ -71,7 +72,7 @@ def newest_posts(posts: DataFrame, period: TimeRange, limit: int = 100) -> DataF
     shown = in_range(posts, period, "event_ts").select(
         "event_id", "event_ts", "author", "lang", "content_type", "text"
     )
-    return top(shown, [F.desc("event_ts"), F.desc("event_id")], limit)
+    return top(shown, ["event_ts", "event_id"], limit, ascending=False)
 
 
 def dashboard(

@@ -20,12 +20,16 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 
 
-def top(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
+def top(
+    rows: DataFrame, by: Sequence[Column | str], limit: int, ascending: bool = True
+) -> DataFrame:
     """The first `limit` rows overall, numbered from 1 in a leading `place` column."""
-    place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(limit).select(place.alias("place"), *rows.columns)
+    first = rows.orderBy(*by, ascending=ascending).limit(limit)
+    keyed = F.struct(F.struct(*by).alias("key"), F.struct("*").alias("row"))
+    listed = first.agg(F.sort_array(F.collect_list(keyed), ascending).alias("in_order"))
+    return listed.select(F.posexplode("in_order.row")).selectExpr("pos + 1 AS place", "col.*")
 
 
 def rank_totals(totals: DataFrame, key: str, limit: int) -> DataFrame:
     """The `limit` rows of highest `cnt`, ties going to the lesser key."""
-    return top(totals, [F.desc("cnt"), key], limit)
+    return top(totals, [-F.col("cnt"), key], limit)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedtally.functions.times import MICROS, MINUTE, add_seconds, has_real_time, slot
+from feedtally.functions.times import MICROS, MINUTE, add_seconds, has_real_time, slot, utc_day
 from feedtally.operators.events import events_without_text
 from feedtally.session import cached
 from feedtally.sources.logs import Log
@@ -20,7 +20,8 @@ from feedtally.sources.warehouse import Warehouse
 from feedtally.streaming.runner import StreamRun
 from feedtally.vocabulary import POST
 
-# A session that became part of an earlier one stays in the table with zero events.
+# Sessions are stored by their end, so even one that has gone on for months lies in a recent day.
+# When a session grows past that end, the row under its old key is overwritten with zero events.
 SESSIONS = TableSpec(
     "author_sessions",
     {
@@ -30,8 +31,8 @@ SESSIONS = TableSpec(
         "events": "bigint",
         "posts": "bigint",
     },
-    key=("author", "first_ts"),
-    day_of="first_ts",
+    key=("author", "last_ts"),
+    day_of="last_ts",
 )
 
 
@@ -76,21 +77,25 @@ def _fragments(events: DataFrame, gap_seconds: int) -> DataFrame:
 def _stored_nearby(table: Table, fragments: DataFrame, gap_seconds: int) -> DataFrame:
     """The stored sessions that the fragments might extend.
 
-    Undated events can only touch sessions near the epoch, so they are looked up separately and
-    do not make every batch read all of history.
+    Only the days from the batch's earliest event on are opened. Undated events can only touch
+    sessions that start near the epoch, which Parquet's statistics find without reading the rest.
     """
-    could_touch = F.col("first_ts") <= F.timestamp_seconds(F.lit(2 * gap_seconds))
-    dated = fragments.where(has_real_time("first_ts"))
-    earliest_us = dated.agg(F.min(F.unix_micros("first_ts"))).first()[0]
+    is_dated = has_real_time("first_ts")
+    earliest_us, has_undated = fragments.agg(
+        F.min(F.when(is_dated, F.unix_micros("first_ts"))), F.bool_or(~is_dated)
+    ).first()
+    could_touch = F.lit(False)
     if earliest_us is not None:
         since = F.timestamp_micros(F.lit(earliest_us - gap_seconds * MICROS))
-        could_touch |= F.col("last_ts") >= since
+        could_touch |= (F.col("day") >= utc_day(since)) & (F.col("last_ts") >= since)
+    if has_undated:
+        could_touch |= F.col("first_ts") <= F.timestamp_seconds(F.lit(2 * gap_seconds))
     live = table.read(could_touch).where(F.col("events") > 0).drop("day")
     return live.join(fragments, "author", "left_semi")
 
 
 def _changed_sessions(fragments: DataFrame, stored: DataFrame, gap_seconds: int) -> DataFrame:
-    """The sessions that gained events, and zeroed rows for the stored ones they absorbed."""
+    """The sessions that gained events, and zeroed rows for the stored ends they outgrew."""
     in_order = Window.partitionBy("author").orderBy("first_ts")
     reach = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("first_ts") <= add_seconds(reach, gap_seconds)
@@ -100,12 +105,19 @@ def _changed_sessions(fragments: DataFrame, stored: DataFrame, gap_seconds: int)
         .withColumn("opened_at", F.when(continues, None).otherwise(F.col("first_ts")))
         .withColumn("session", F.max("opened_at").over(in_order))
     )
-    grown = (
-        pieces.groupBy("author", "session")
-        .agg(F.max("last_ts"), F.sum("events"), F.sum("posts"), F.max("is_new").alias("has_new"))
-        .where("has_new")
-        .drop("has_new")
+    # Stored sessions join only through a fragment, so there are at most two for each of those.
+    stored_ends = F.collect_list(F.when(~F.col("is_new"), F.col("last_ts")))
+    sessions = pieces.groupBy("author", "session").agg(
+        F.max("last_ts").alias("end"),
+        F.sum("events").alias("events"),
+        F.sum("posts").alias("posts"),
+        F.max("is_new").alias("has_new"),
+        stored_ends.alias("stored_ends"),
+    )
+    is_current = (F.col("last_ts") == F.col("end")).cast("int")
+    return (
+        sessions.where("has_new")
+        .withColumnRenamed("session", "first_ts")
+        .withColumn("last_ts", F.explode(F.array_union("stored_ends", F.array("end"))))
+        .withColumns({name: F.col(name) * is_current for name in ("events", "posts")})
     )
-    absorbed = pieces.where(~F.col("is_new") & (F.col("first_ts") != F.col("session")))
-    zeroed = absorbed.select("author", "first_ts", "last_ts", F.lit(0), F.lit(0))
-    return grown.union(zeroed).toDF(*SESSIONS.columns)

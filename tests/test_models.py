@@ -1,4 +1,4 @@
-"""The models, judged on held-out sample data and on small inputs with a known structure."""
+"""The models, measured on held-out sample data and on small inputs with a known structure."""
 
 from __future__ import annotations
 

@@ -111,7 +111,7 @@ def test_open_windows_survive_a_restart_and_closed_ones_never_change(spark, ware
     assert sorted(rows(state, "key.window.start")) == [(at(30),), (at(90),)]
 
 
-def test_each_table_judges_lateness_by_its_own_rows(warehouse, log, run):
+def test_each_table_decides_lateness_by_its_own_rows(warehouse, log, run):
     log.add(post(0, "#first"), message(500))
     process(warehouse, log, run, POSTS, EVENT_FACTS, HASHTAGS)
     log.add(post(1, "#late"))

@@ -17,7 +17,7 @@ from feedtally.streaming.leaderboard import LEADERBOARD, start_leaderboard
 from feedtally.streaming.moderation import MODERATION_QUEUE, start_moderation_queue
 from feedtally.streaming.repeats import DISTINCT_EVENTS, start_distinct_events
 from feedtally.streaming.runner import await_all
-from feedtally.streaming.sessions import read_sessions, start_sessions
+from feedtally.streaming.sessions import SESSIONS, read_sessions, start_sessions
 from feedtally.streaming.takeoff import ALERTS, start_takeoff_alerts
 from tests.support import DAY, T0, at, blocklist, commit, message, post, rows, uri
 
@@ -111,6 +111,18 @@ def test_sessions_do_not_depend_on_the_order_of_arrival(warehouse, deliver, cras
     assert sorted(rows(read_sessions(warehouse))) == plain_sessions(events)
 
 
+def test_a_session_moves_on_with_its_end_and_finished_days_are_left_alone(warehouse, deliver):
+    deliver(start_sessions, message(-3 * DAY), message(3000))
+    deliver(start_sessions, message(4000, "post"))
+    deliver(start_sessions, message(3500), message(5000))
+    assert sorted(rows(read_sessions(warehouse))) == [
+        ("ann", at(-3 * DAY), at(-3 * DAY), 1, 0),
+        ("ann", at(3000), at(5000), 4, 1),
+    ]
+    written = warehouse.table(SESSIONS).partitions()
+    assert [part.day for part in written if part.version == 2] == [at(5000).date()]
+
+
 def test_likes_match_across_batches_whichever_side_is_first(warehouse, deliver):
     def like(seconds, liker, rkey):
         return commit(seconds, "like", liker, subject={"uri": uri("ann", rkey)})
