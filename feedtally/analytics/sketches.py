@@ -13,6 +13,7 @@ from feedtally.operators.ranking import rank_totals
 from feedtally.operators.terms import occurrences
 from feedtally.sources.scratch import materialize
 from feedtally.sources.tables import TableSpec
+from feedtally.sources.warehouse import Warehouse
 from feedtally.vocabulary import HASHTAG, WORD
 
 # Distinct-count sketches have 2**14 cells, for a standard error of about 0.8%.
@@ -55,6 +56,23 @@ def daily_audiences(posts: DataFrame) -> DataFrame:
     )
 
 
+def store_audiences(warehouse: Warehouse, posts: DataFrame) -> DataFrame:
+    """Add these posts' authors to the stored daily sketches, and return all of those.
+
+    Sketches are merged, not replaced. A post given twice changes nothing, and a straggler cannot
+    wipe out a day whose other posts have expired.
+    """
+    table, key = warehouse.table(DAILY_AUDIENCES), list(DAILY_AUDIENCES.key)
+    audiences = daily_audiences(posts)
+    if table.partitions():
+        known = table.read().select(*key, F.col("sketch").alias("known"))
+        merged = F.coalesce(F.hll_union("sketch", "known"), "sketch")
+        table.write(audiences.join(known, key, "left").withColumn("sketch", merged))
+    else:
+        table.replace(audiences)
+    return table.read()
+
+
 def weekly_reach(audiences: DataFrame) -> DataFrame:
     """From daily sketches alone: each hashtag's authors on a day and in the week ending on it."""
     week = Window.partitionBy(HASHTAG).orderBy(F.unix_date("day")).rangeBetween(-6, 0)

@@ -198,7 +198,12 @@ def build_parser() -> ArgumentParser:
     add(posts, _warehouse_options, _period_options, _output_options)
     add(sql, _warehouse_options, _output_options).add_argument("query")
     add(load, _warehouse_options, _log_option, _tables_option, _rule_options)
-    add(backfill, _warehouse_options, _rule_options, _since_option)
+    add(backfill, _warehouse_options, _rule_options).add_argument(
+        "--since",
+        required=True,
+        type=date.fromisoformat,
+        help="first UTC day to rebuild; none of its posts may have expired",
+    )
     expiring = add(expire, _warehouse_options, _retention_option)
     expiring.add_argument("--today", type=date.fromisoformat, help="default: the UTC date")
     add(compact, _warehouse_options)

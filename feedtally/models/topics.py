@@ -53,11 +53,8 @@ def daily_topics(
 def assign_topics(posts: DataFrame, topics: int = 8, passes: int = 8) -> DataFrame:
     """`event_id`, `event_ts`, `lang`, `words` and the likeliest `topic` of each post with words."""
     spark = posts.sparkSession
-    tokenised = posts.select(
-        "event_id", "event_ts", language_or_undetermined(), content_words(
-            F.col("text")
-        ).alias("words")
-    )
+    words = content_words(F.col("text")).alias("words")
+    tokenised = posts.select("event_id", "event_ts", language_or_undetermined(), words)
     texts = materialize(tokenised).where(F.size("words") > 0)
     ranges = _bucket_ranges(texts, MIN_POSTS_PER_TOPIC * topics)
     if not ranges:

@@ -58,10 +58,9 @@ def _labelled_features(posts: DataFrame, blocklist: DataFrame) -> DataFrame:
         )
     )
     by_kind = terms.unpivot("event_id", list(TERM_KINDS), "kind", "terms")
+    found = by_kind.select("event_id", "kind", F.explode("terms").alias("term"))
     caught = (
-        blocklist_hits(
-            by_kind.select("event_id", "kind", F.explode("terms").alias("term")), blocklist
-        )
+        blocklist_hits(found, blocklist)
         .groupBy("event_id")
         .agg(
             F.bool_or(F.col("kind") != WORD).alias("flagged"),

@@ -16,8 +16,7 @@ def approx_active_authors(spark: SparkSession, source: Source) -> DataFrame:
 def approx_hashtag_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Store a sketch per hashtag and day; from those alone, estimate daily and weekly authors."""
     inputs = open_inputs(spark, source)
-    audiences = sketches.daily_audiences(inputs.posts())
-    return sketches.weekly_reach(inputs.target().store(sketches.DAILY_AUDIENCES, audiences))
+    return sketches.weekly_reach(sketches.store_audiences(inputs.target(), inputs.posts()))
 
 
 def approx_heavy_words(spark: SparkSession, source: Source) -> DataFrame:

@@ -107,12 +107,16 @@ class Database:
                 columns = self.column_definitions(spec)
                 _execute(connection, f'CREATE TABLE "{spec.name}" ({columns}{key})')
 
+    def has_rows(self, spark: SparkSession, spec: TableSpec) -> bool:
+        """Whether anything has been published to this table, which must exist."""
+        with self._transaction(spark) as connection:
+            return _has_rows(connection, spec)
+
     def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
         """In a dated table, insert the rows whose key is new and overwrite the others' counts."""
 
         def merge(connection: Any, staging: str) -> None:
-            any_row = f'SELECT 1 FROM "{spec.name}" FETCH FIRST 1 ROW ONLY'
-            if connection.createStatement().executeQuery(any_row).next():
+            if _has_rows(connection, spec):
                 _execute(connection, merge_statement(spec, staging))
             else:
                 _execute(connection, _copy_statement(spec, staging))
@@ -274,6 +278,11 @@ def _row_key(spec: TableSpec) -> list[str]:
     return [name for name in (spec.day_of, *_ID_COLUMNS) if name in _published(spec).columns]
 
 
+def _has_rows(connection: Any, spec: TableSpec) -> bool:
+    any_row = f'SELECT 1 FROM "{spec.name}" FETCH FIRST 1 ROW ONLY'
+    return connection.createStatement().executeQuery(any_row).next()
+
+
 def _execute(connection: Any, *statements: str) -> None:
     for statement in statements:
         connection.createStatement().execute(statement)

@@ -30,7 +30,7 @@ from feedtally.operators.facts import event_facts, keep_top_words, term_facts
 from feedtally.sources.database import Database
 from feedtally.sources.logs import Log
 from feedtally.sources.publishing import publish
-from feedtally.sources.scratch import new_folder
+from feedtally.sources.scratch import exists, new_folder
 from feedtally.sources.tables import Table, TableSpec
 from feedtally.sources.warehouse import (
     DIM_TIME,
@@ -49,6 +49,9 @@ from feedtally.vocabulary import WORD
 
 _TERM_KINDS = {spec.name: kind for kind, spec in TERM_FACTS.items()}
 
+# The name under which the query that parses the log for all outputs saves its progress.
+_PARSING = "events"
+
 
 def utc_today() -> date:
     """The current UTC date."""
@@ -89,6 +92,7 @@ class Processing:
 
     def start(self, log: Log, run: StreamRun) -> list[StreamingQuery]:
         """Start the outputs. Pass the result to `await_all` to end the job if any of them fails."""
+        self._check_same_route(run)
         messages = run.subscribe(self.warehouse.spark, log)
         if self.database:
             publish(self.warehouse, self.database, LOOKUP_TABLES)
@@ -114,6 +118,16 @@ class Processing:
         with stopped_on_error([collector]):
             return [collector, *self.start(log, processing)]
 
+    def _check_same_route(self, run: StreamRun) -> None:
+        """Outputs that changed between the log and `events_dir` would count everything again."""
+
+        def has_progress(name: str) -> bool:
+            return exists(self.warehouse.spark, f"{run.progress_dir}/{name}")
+
+        is_resumed = any(has_progress(spec.name) for spec in self.tables)
+        if is_resumed and has_progress(_PARSING) != bool(self.events_dir):
+            raise ValueError(f"events_dir cannot be turned on or off for {run.progress_dir}")
+
     def _start_output(self, spec: TableSpec, events: DataFrame, run: StreamRun) -> StreamingQuery:
         if spec == POSTS:
             stream, mode = select_posts(events), "append"
@@ -134,7 +148,7 @@ def _share_events(
     events = clean_events(messages)
     # The folder's list of files would grow for ever; its readers skip files this old anyway.
     writer = events.writeStream.format("parquet").options(path=folder, retention="7d")
-    parsing = run.upstream(run.launch("events", writer))
+    parsing = run.upstream(run.launch(_PARSING, writer))
     return parsing, messages.sparkSession.readStream.schema(events.schema).parquet(folder)
 
 

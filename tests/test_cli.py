@@ -71,7 +71,7 @@ def test_jobs_one_by_one(spark, feedtally, result, feed, tmp_path):
         result("report", "top_hashtags", "--set", "colour=red")
 
     feedtally("watch", "moderation", "--log", log, *once, tmp_path / "c")
-    feedtally("backfill")
+    feedtally("backfill", "--since", "2025-03-01")
     feedtally("expire", "--today", "2025-03-17")
     feedtally("compact")
     assert result("sql", "SELECT word FROM word_facts") == {("spark",), ("spam",), ("closing",)}

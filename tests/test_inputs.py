@@ -50,6 +50,10 @@ def test_audience_summaries_outlive_their_posts(spark, warehouse):
     assert rows(warehouse.table(POSTS).read(), "author") == [("bob",)]
     assert sorted(rows(reach, "day_authors", "week_authors")) == [(1, 1), (1, 2)]
 
+    warehouse.table(POSTS).write(stored_posts(spark, [(0, "straggler", "en", "#tag")]))
+    reach = estimates.approx_hashtag_reach(spark, LiveInputs(warehouse))
+    assert sorted(rows(reach, "day_authors", "week_authors")) == [(1, 3), (2, 2)]
+
 
 def test_merging_the_feed_again_never_revives_a_deleted_record(spark, warehouse, log):
     log.add(commit(9, rkey="gone", operation="delete"), commit(0, rkey="kept", text="first"))

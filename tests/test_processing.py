@@ -70,6 +70,11 @@ def test_parsing_once_stores_the_same_across_a_restart(spark, warehouse, log, ru
     facts = sharing.table(EVENT_FACTS)
     assert len(spark.table(facts.name).inputFiles()) == len(facts.partitions())
 
+    with pytest.raises(ValueError, match="turned on or off"):
+        process(warehouse, log, run, **settings)
+    with pytest.raises(ValueError, match="turned on or off"):
+        process(sharing, log, own_run)
+
 
 def test_every_batch_is_logged_with_what_came_too_late(spark, warehouse, log, run, caplog):
     listener = ProgressLog(trigger_seconds=0)

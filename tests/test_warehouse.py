@@ -12,6 +12,8 @@ from feedtally import TimeRange
 from feedtally.functions.times import LAST_SECOND
 from feedtally.operators.dimensions import time_dimension
 from feedtally.operators.panels import dashboard
+from feedtally.plans import upkeep
+from feedtally.session import default_settings
 from feedtally.sources import loading
 from feedtally.sources.database import SETTINGS_PREFIX, Database, merge_statement
 from feedtally.sources.publishing import PUBLISHED_TABLES, publish
@@ -206,6 +208,14 @@ def test_an_entry_removed_from_the_blocklist_leaves_the_database(spark, warehous
         assert sorted(rows(database.read(spark, BLOCKLIST))) == entries
 
 
+def test_a_first_load_refuses_a_database_that_has_posts(spark, database, archive_dir):
+    database.create(spark, POSTS)
+    database.upsert(POSTS, stored_posts(spark, [(0, "ann", "en", "published")]))
+    with default_settings(spark, {f"{SETTINGS_PREFIX}url": database.url}):
+        with pytest.raises(RuntimeError, match="has posts already"):
+            upkeep.publish_to_database(spark, archive_dir)
+
+
 def test_the_connection_comes_from_the_session(spark):
     # The address and password are made up; nothing connects to them.
     settings = {
