@@ -11,39 +11,51 @@ from pyspark.sql import functions as F
 
 from feedtally.functions.rows import both_ways
 from feedtally.operators.joins import ROWS_PER_LANE, HotKeys, skew_join
-from feedtally.sources.scratch import materialize
+from feedtally.sources.scratch import Scratch, materialize
 
 
 def components(edges: DataFrame) -> DataFrame:
     """Each `account`'s `component`, named after its least account, and that one's `members`."""
-    links = materialize(edges.toDF("node", "other"))
-    merges = []
-    while (size := links.count()) or not merges:
-        leaders, links = _contract(links, size, seed=len(merges))
-        merges.append((leaders.select("node", "leader"), size))
-
-    roots, _ = merges.pop()
-    for leaders, size in reversed(merges):
-        followed_up = skew_join(leaders, roots.toDF("leader", "root"), ["leader"], "left", 2 * size)
-        roots = followed_up.select("node", F.coalesce("root", "leader"))
-    roots = materialize(roots.toDF("account", "root"))
+    roots = component_roots(edges).toDF("account", "root")
     groups = roots.groupBy("root").agg(
         F.min("account").alias("component"), F.count("*").alias("members")
     )
     return skew_join(roots, groups, ["root"]).select("account", "component", "members")
 
 
-def _contract(links: DataFrame, size: int, seed: int) -> tuple[DataFrame, DataFrame]:
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Each `node` of a table of undirected edges with `root`, one node of its component."""
+    with Scratch(edges.sparkSession) as scratch:
+        links = scratch.table(edges.toDF("node", "other"))
+        merges = []
+        while (size := links.count()) or not merges:
+            leaders, remaining = _contract(scratch, links, size, seed=len(merges))
+            merges.append((leaders.select("node", "leader"), size))
+            scratch.release(links)
+            links = remaining
+
+        roots, _ = merges.pop()
+        for leaders, size in reversed(merges):
+            later = roots.toDF("leader", "root")
+            followed_up = skew_join(leaders, later, ["leader"], "left", 2 * size)
+            roots = followed_up.select("node", F.coalesce("root", "leader"))
+        return materialize(roots.toDF("node", "root"))
+
+
+def _contract(
+    scratch: Scratch, links: DataFrame, size: int, seed: int
+) -> tuple[DataFrame, DataFrame]:
     """Each node's leader, and the links that remain between different leaders."""
 
     def by_hash(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("name"))
 
     lowest = F.min(F.least(by_hash("node"), by_hash("other")))
-    leaders = materialize(
+    leaders = scratch.table(
         links.select(both_ways("node", "other"))
         .groupBy("node")
-        .agg(lowest["name"].alias("leader"), F.count("*").alias("degree"))
+        .agg(lowest["name"].alias("leader"), F.count("*").alias("degree")),
+        at_most=2 * size,
     )
     hot = HotKeys.of(leaders, ["node"], size="degree") if size > ROWS_PER_LANE else HotKeys()
     for end in ("node", "other"):
@@ -54,4 +66,4 @@ def _contract(links: DataFrame, size: int, seed: int) -> tuple[DataFrame, DataFr
         .where(F.col("node") != F.col("other"))
         .distinct()
     )
-    return leaders, materialize(remaining)
+    return leaders, scratch.table(remaining, at_most=size)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +26,9 @@ MAX_HOT_KEYS = 10_000
 
 def is_small(lookup: DataFrame) -> bool:
     """Whether a table is within the broadcast limits. Measuring stops once it has too many rows."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    sizes = lookup.select(row_bytes).limit(BROADCAST_ROWS + 1).toArrow().column(0).to_numpy()
-    return len(sizes) <= BROADCAST_ROWS and sizes.sum() <= BROADCAST_BYTES
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))).alias("bytes")
+    sizes = lookup.select(row_bytes).limit(BROADCAST_ROWS + 1).collect()
+    return len(sizes) <= BROADCAST_ROWS and sum(size for (size,) in sizes) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -64,11 +64,12 @@ class HotKeys:
         if not busiest:
             return cls(None)
         most = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        lanes = {
-            "_key_hash": [key_hash for key_hash, _ in busiest],
-            "_lanes": [min(most, math.ceil(size / ROWS_PER_LANE)) for _, size in busiest],
-        }
-        return cls(F.broadcast(spark.createDataFrame(pa.table(lanes))))
+        lanes = [
+            {"_key_hash": key_hash, "_lanes": min(most, math.ceil(size / ROWS_PER_LANE))}
+            for key_hash, size in busiest
+        ]
+        listed = F.from_json(F.lit(json.dumps(lanes)), "ARRAY<STRUCT<_key_hash LONG, _lanes INT>>")
+        return cls(F.broadcast(spark.range(0, 1, 1, 1).select(F.inline(listed))))
 
     def join(
         self, busy: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner"
@@ -115,6 +116,15 @@ def skew_join(
     return hot.join(busy, other, key, how)
 
 
+def lookup_join(
+    busy: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join with a stored lookup table: broadcast if it is small, else with hot keys split."""
+    if is_small(lookup):
+        return busy.join(F.broadcast(lookup), list(key), how)
+    return skew_join(busy, lookup, key, how)
+
+
 @contextmanager
 def repeated_join(
     stored: DataFrame, key: Sequence[str]

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import closing
 from functools import cache
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ROWS_PER_FILE = 50_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -34,17 +39,73 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage like a checkpoint. It also shows the optimizer the table's true size, where
     a checkpoint hands on an estimate that multiplies with every join of an iterative job.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, new_folder(rows.sparkSession, "table"))
+
+
+class Scratch:
+    """The intermediate tables of one job, as a context that deletes them when it ends.
+
+    Shuffle files are freed after each step as well, so a job needs the disk of its largest step
+    rather than of all together. What the job returns must be written with `materialize`.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = new_folder(spark, "work")
+        self._paths: dict[DataFrame, str] = {}
+        self._frees_shuffles = spark.conf.get(_FREE_SHUFFLES_SETTING, None) is None
+
+    def __enter__(self) -> Scratch:
+        if self._frees_shuffles:
+            self._spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self._frees_shuffles:
+            self._spark.conf.unset(_FREE_SHUFFLES_SETTING)
+        self._delete(self._folder)
+
+    def table(self, rows: DataFrame, at_most: int | None = None) -> DataFrame:
+        """Like `materialize`. A known bound on the rows keeps a small table in few files."""
+        if at_most is not None:
+            rows = rows.coalesce(1 + at_most // _ROWS_PER_FILE)
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        stored = _stored(rows, path)
+        self._paths[stored] = path
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Delete tables made by `table` that no later step reads."""
+        for stored in tables:
+            self._delete(self._paths.pop(stored))
+
+    def _delete(self, own_path: str) -> None:
+        file_system, target = _locate(self._spark, own_path)
+        file_system.delete(target, True)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists, on any file system that Spark can read."""
+    file_system, target = _locate(spark, path)
+    return file_system.exists(target)
+
+
+def share_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Put a small file into the shared folder and return its address."""
+    file_system, target = _locate(spark, f"{new_folder(spark, 'file')}/{name}")
+    with closing(file_system.create(target, False)) as stream:
+        stream.write(content)
+    return file_system.makeQualified(target).toString()
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    settings = spark._jsparkSession.sessionState().newHadoopConf()
-    return target.getFileSystem(settings).exists(target)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
 
 
 @cache
