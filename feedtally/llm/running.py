@@ -1,0 +1,60 @@
+"""Running aggregates over groups of any size."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from feedtally.sources.scratch import Scratch
+
+
+def with_sum_before(
+    scratch: Scratch, rows: DataFrame, group: str, order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Add `name`, the sum of `value` over the earlier rows of the group."""
+
+    def add(first: Column, second: Column) -> Column:
+        return F.coalesce(first, F.lit(0)) + F.coalesce(second, F.lit(0))
+
+    return _with_earlier(scratch, rows, group, order, value, name, F.sum, add)
+
+
+def with_max_before(
+    scratch: Scratch, rows: DataFrame, group: str, order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Add `name`, the greatest `value` of the earlier rows of the group; null if there is none."""
+    return _with_earlier(scratch, rows, group, order, value, name, F.max, F.greatest)
+
+
+def _with_earlier(
+    scratch: Scratch,
+    rows: DataFrame,
+    group: str,
+    order: Sequence[str],
+    value: str,
+    name: str,
+    aggregate: Callable[[str], Column],
+    merge: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Cut the sorted rows into equal ranges, scan each alone, and carry totals across the cuts.
+
+    A large group simply spans many ranges. `rows` is read twice, once to choose the cuts, and its
+    `group` must not be null.
+    """
+    cut = rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id())
+    ranged = scratch.table(cut)
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_ranges = aggregate(value).over(earlier.partitionBy(group).orderBy("_range"))
+    carried = (
+        ranged.groupBy(group, "_range")
+        .agg(aggregate(value).alias(value))
+        .select(group, "_range", earlier_ranges.alias("_carried"))
+        .where(F.col("_carried").isNotNull())
+    )
+    in_range = aggregate(value).over(earlier.partitionBy(group, "_range").orderBy(*order))
+    # Only the first group of a range can have begun earlier, so this is one row per range at most.
+    return ranged.join(F.broadcast(carried), [group, "_range"], "left").select(
+        *rows.columns, merge(F.col("_carried"), in_range).alias(name)
+    )
