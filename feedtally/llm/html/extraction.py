@@ -32,8 +32,8 @@ class MainTextExtractor:
         used for fitting. Rows with a null are ignored. Without any example, all text is kept.
         """
         supply_library(labelled.sparkSession)
-        pages = labelled.select("html", "text").dropna()
-        hashed = pages.select(F.xxhash64("html").alias("page"), F.col("html").cast("binary"), "text")
+        pages = labelled.select(F.col("html").cast("binary"), "text").dropna()
+        hashed = pages.withColumn("page", F.xxhash64("html"))
         nodes = hashed.mapInArrow(_examples, "page LONG, node LONG, label BOOLEAN, features BINARY")
         sample = nodes.orderBy(F.xxhash64("page", "node"), "label").limit(max_nodes).toArrow()
         values = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float32)

@@ -57,8 +57,8 @@ class LanguageModel:
         """
         with Scratch(docs.sparkSession) as scratch:
             sample = _balanced_sample(scratch, docs, sample_bytes)
-            used = sample.select("lang", F.explode(_words(F.col("text"))).alias("feature"))
-            words = scratch.table(used.groupBy("lang", "feature").count())
+            used = sample.select("lang", F.explode(_words(F.col("text"))).alias("word"))
+            words = scratch.table(used.groupBy("lang", F.lower("word").alias("feature")).count())
             counts = scratch.table(
                 words.withColumn("order", F.lit(0)).unionByName(_gram_counts(words, longest_gram))
             )
@@ -94,8 +94,8 @@ class LanguageModel:
         model = docs.sparkSession.sparkContext.broadcast(self)
 
         def predictions(texts: list[bytes]) -> list[tuple]:
-            identify = model.value.identify
-            return list(zip(*(identify(text.decode().split()) for text in texts), strict=True))
+            found = (model.value.identify(text.decode().lower().split()) for text in texts)
+            return list(zip(*found, strict=True))
 
         words = F.array_join(_words(F.col("text")), " ")
         return annotate(docs, predictions, "lang_pred STRING, score DOUBLE", words)
@@ -142,8 +142,8 @@ class LanguageModel:
 
 
 def _words(text: Column) -> Column:
-    """Lower-cased runs of letters with their combining marks."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}[\p{L}\p{M}]*"), 0)
+    """The runs of letters with their combining marks."""
+    return F.regexp_extract_all(text, F.lit(r"\p{L}[\p{L}\p{M}]*"), 0)
 
 
 def _balanced_sample(scratch: Scratch, docs: DataFrame, sample_bytes: int) -> DataFrame:

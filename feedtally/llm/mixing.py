@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from feedtally.functions.rows import computed_once
 from feedtally.llm.rows import KEY, document_id, keyed_texts
-from feedtally.llm.running import with_sum_before
 from feedtally.llm.words import spaced_words
 from feedtally.operators.joins import broadcast_if_small, lookup_join
+from feedtally.operators.running import with_sum_before
 from feedtally.sources.scratch import Scratch, materialize
 
 _SHUFFLE_ROUNDS = 48

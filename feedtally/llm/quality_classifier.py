@@ -85,15 +85,14 @@ class QualityClassifier:
         return annotate(docs, scores, "score DOUBLE", F.col("text"))
 
     def tables(self) -> dict[tuple[str, ...], LookupTable]:
-        """The lookup tables by the names of their features, to show why documents score as they do."""
+        """The lookup tables by the names of their features, which explain any score."""
         names = list(FEATURES)
         return {tuple(names[one] for one in table.term): table for table in self.model.tables}
 
 
 def _features(texts: list[bytes]) -> np.ndarray:
     counts = measure_all(texts)._asdict()
-    ratios = [counts[part] / np.maximum(counts.get(whole, 1), 1) for part, whole in FEATURES.values()]
-    return np.log1p(ratios)
+    return np.log1p([counts[a] / np.maximum(counts.get(b, 1), 1) for a, b in FEATURES.values()])
 
 
 def _feature_lists(texts: list[bytes]) -> list[list]:

@@ -96,9 +96,10 @@ def _leaning_on_language(estimates: DataFrame) -> DataFrame:
     sources = estimates.where(F.size("scope") == 2).withColumn("language", F.slice("scope", 1, 1))
     say = F.col("size") ** 2 / (F.col("size") ** 2 + _EQUAL_SAY**2)
 
-    def blend(own: Column, pooled: Column) -> Column:
-        return say * own + (1 - say) * pooled
+    def blend(name: str) -> Column:
+        mixed = F.zip_with(name, f"pooled.{name}", lambda own, rest: say * own + (1 - say) * rest)
+        return mixed.alias(name)
 
-    parts = (F.zip_with(name, f"pooled.{name}", blend).alias(name) for name in ("center", "scatter"))
-    blended = lookup_join(sources, languages, ["language"]).select("scope", *parts)
+    both = lookup_join(sources, languages, ["language"])
+    blended = both.select("scope", blend("center"), blend("scatter"))
     return _ESTIMATOR.inverted(blended).select("scope", "center", "precision")

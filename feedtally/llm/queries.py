@@ -62,7 +62,7 @@ def definition(name: str) -> str:
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document lie in 13-word passages of the benchmark, and of which items."""
+    """How many words of each document lie in 13-word passages of which benchmark items."""
     docs, benchmark = read_texts(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     return mark_contamination(docs, benchmark).select(
         *("doc_id", "n_words", "n_hit"),
@@ -76,7 +76,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page."""
     pages = read_texts(spark, folder, "pages")
     extracted = MainTextExtractor.fit(self_labelled(pages)).extract(pages)
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

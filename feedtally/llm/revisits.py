@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.llm.rows import named_struct, with_fields
-from feedtally.llm.running import with_max_before
 from feedtally.llm.urls import canonical_url
 from feedtally.llm.warc import header
 from feedtally.operators.joins import skew_join
+from feedtally.operators.running import with_max_before
 from feedtally.sources.scratch import Scratch, materialize
 
 # The headers that a 304 may renew. None of them describes the stored bytes or the connection.

@@ -125,8 +125,8 @@ class RobustCovariance:
 
     def _starts(self, rows: DataFrame) -> DataFrame:
         # Rounding bounds the number of values that the exact median has to count.
-        medians = F.array(*(F.expr(f"median(rint(100 * vector[{i}])) / 100") for i in self._entries))
-        totals = rows.groupBy("scope").agg(*self._sums(), medians.alias("median"))
+        medians = (F.expr(f"median(rint(100 * vector[{i}])) / 100") for i in self._entries)
+        totals = rows.groupBy("scope").agg(*self._sums(), F.array(*medians).alias("median"))
         starts = F.stack(
             F.lit(2),
             *(F.lit("mean"), self._mean(), self._covariance(1.0)),

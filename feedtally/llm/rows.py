@@ -56,11 +56,11 @@ def attach(
 def one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """One row of `docs` for each `KEY` in `wanted`; the same one in every run."""
     link = _unused_name(docs)
-    keyed = docs.withColumn(link, named_struct(document_key()))
-    chosen = keyed.join(wanted.select(F.struct(*KEY).alias(link)), link, "left_semi")
+    key = {link + name: value for name, value in document_key().items()}
+    chosen = docs.withColumns(key).join(wanted.select(*KEY).toDF(*key), list(key), "left_semi")
     others = [docs[f"`{name.replace('`', '``')}`"] for name in docs.drop("text").columns]
-    repeats = Window.partitionBy(link).orderBy(F.to_json(F.struct(*others)))
-    return chosen.withColumn(link, F.row_number().over(repeats)).where(F.col(link) == 1).drop(link)
+    number = F.row_number().over(Window.partitionBy(*key).orderBy(F.to_json(F.struct(*others))))
+    return chosen.withColumn(link, number).where(F.col(link) == 1).drop(link, *key)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

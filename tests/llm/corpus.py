@@ -27,7 +27,8 @@ def prose(seed: int, words: int, lang: str = "en") -> str:
     random, syllables = Random(f"{lang} {seed}"), SYLLABLES[lang].split()
     made = ["".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words)]
     sentences = (" ".join(made[first : first + 11]) for first in range(0, words, 11))
-    return "".join(f"{one.capitalize()}.{random.choice('   ' + chr(10))}" for one in sentences).strip()
+    endings = [". ", ". ", ". ", ".\n"]
+    return "".join(one.capitalize() + random.choice(endings) for one in sentences).strip()
 
 
 def junk(seed: int, words: int, lang: str = "en") -> str:

@@ -41,7 +41,8 @@ def test_a_bounded_sample_learns_rare_languages_too(spark, low_limits):
 
 def test_nothing_learnt_gives_no_language(spark):
     model = LanguageModel.fit(documents(spark, []))
-    assert rows(model.predict(documents(spark, [(1, "text")])), "lang_pred", "score") == [("und", 0)]
+    predicted = model.predict(documents(spark, [(1, "text")]))
+    assert rows(predicted, "lang_pred", "score") == [("und", 0)]
     assert model.predict(documents(spark, [])).isEmpty()
 
 

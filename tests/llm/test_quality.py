@@ -121,7 +121,8 @@ def test_outliers_are_judged_within_their_own_source(spark, low_limits):
     failed = [(900, None), (901, ""), (902, prose(1, 49)), (903, "a b c " * 30)]
     docs = with_extras(documents(spark, tables + clean + rejected + failed), "kept", "vector")
     found = records(mark_outliers(docs))
-    assert Counter(row["doc_id"] for row in found if row["kept"]) == Counter(d[0] for d in tables + clean)
+    kept = Counter(row["doc_id"] for row in found if row["kept"])
+    assert kept == Counter(d[0] for d in tables + clean)
     assert {row["doc_id"] for row in found if row["base_failed"]} == {d[0] for d in failed}
     for row in found:
         assert tuple(row[name] for name in COUNTS) == counted(row["text"]) and has_extras(row)
@@ -132,7 +133,8 @@ def test_outliers_of_no_documents(spark):
 
 
 def test_the_outlier_job_agrees_with_labels_that_it_never_saw(spark, samples):
-    labels, judged = sample_labels(samples), queries.quality_outliers(spark, str(samples / "sf0.01"))
+    labels = sample_labels(samples)
+    judged = queries.quality_outliers(spark, str(samples / "sf0.01"))
     known = [row for row in records(judged) if row["doc_id"] in labels and row["n_words"] >= 50]
     assert np.mean([row["kept"] for row in known if labels[row["doc_id"]]]) > 0.97
     assert np.mean([row["kept"] for row in known if not labels[row["doc_id"]]]) < 0.05

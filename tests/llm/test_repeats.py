@@ -23,7 +23,9 @@ from tests.llm.corpus import documents, has_extras, prose, records, with_extras
 
 def removed_bytes(values: list[tuple], length: int) -> dict[tuple, bytes]:
     """For each (doc_id, text), a byte per byte of the text that is 1 if it must go."""
-    encoded = {(i, text): (math.inf if i is None else i, (text or "").encode()) for i, text in values}
+    encoded = {
+        (i, text): (math.inf if i is None else i, (text or "").encode()) for i, text in values
+    }
     earliest: dict[bytes, float] = {}
     for rank, data in sorted(encoded.values()):
         for at in range(len(data) - length + 1):

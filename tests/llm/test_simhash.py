@@ -52,7 +52,9 @@ def groups_of(nodes: Iterable[int], links: Iterable[tuple]) -> dict[int, frozens
 
 def near_groups(values: set[int], distance: int) -> dict[int, frozenset]:
     pairs = combinations(values, 2)
-    return groups_of(values, ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance))
+    return groups_of(
+        values, ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance)
+    )
 
 
 def expected_rows(values: list[tuple]) -> Counter:
@@ -73,7 +75,9 @@ def test_links_connect_what_all_near_pairs_connect(spark, monkeypatch, distance,
     values += [random.getrandbits(20) for _ in range(40)]
     for _ in range(300):
         changed = random.sample(range(8), random.randint(1, min(distance + 2, 8)))
-        values.append(random.choice(values) ^ sum(1 << 8 * b + random.randrange(8) for b in changed))
+        values.append(
+            random.choice(values) ^ sum(1 << 8 * b + random.randrange(8) for b in changed)
+        )
     signed = {value - (value >> 63 << 64) for value in values}
     table = make(spark, "fingerprint LONG", ((value,) for value in signed))
     with Scratch(spark) as scratch:
@@ -91,7 +95,9 @@ def test_one_row_of_each_group_stays(spark, low_limits):
     docs = with_extras(documents(spark, ODD + [(100 + n, "two words") for n in range(30)]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter(row["doc_id"] for row in records(kept)) == Counter([3, 7, 9, 10, 11, 13, 13, None])
+    assert Counter(row["doc_id"] for row in records(kept)) == Counter(
+        [3, 7, 9, 10, 11, 13, 13, None]
+    )
 
 
 def test_no_documents(spark):

@@ -52,8 +52,12 @@ def test_blocks_spread_to_aliases_unless_a_rule_allows_them(spark, low_limits):
     links = [*zip(chain, [*chain[1:], "https://ok.com/"], strict=True), ("http://ok.com/", bad)]
     links += [(f"http://fan.org/{number}", bad) for number in range(30)] * 2
     links += [("http://p.org/", "http://q.org/"), ("http://q.org/", "http://p.org/")]
-    links += [("http://p.org/", None), (None, bad), ("http://p.org/", "mailto:x"), (bad, "mailto:x")]
-    pages = urls(spark, chain[0] + "?utm_source=x", "http://fan.org/7", "http://ok.com/", "http://p.org")
+    links += [
+        ("http://p.org/", None), (None, bad), ("http://p.org/", "mailto:x"), (bad, "mailto:x")
+    ]
+    pages = urls(
+        spark, chain[0] + "?utm_source=x", "http://fan.org/7", "http://ok.com/", "http://p.org"
+    )
     judged = judge_urls(pages, queries.url_rules(spark), make(spark, LINKS, links))
     assert set(rows(judged, "host", "verdict", "blocked_via")) == {
         ("hop.org", "block", bad),
@@ -68,7 +72,9 @@ def test_allow_wins_a_tie_and_unusable_rules_are_ignored(spark):
     rules += [(None, "/", "block"), ("c.org", "/", "maybe"), ("c.org", "/", None)]
     pages = urls(spark, "http://a.org/", "http://b.org", "http://c.org/")
     judged = judge_urls(pages, make(spark, RULES, rules), make(spark, LINKS, []))
-    assert dict(rows(judged, "host", "verdict")) == {"a.org": "allow", "b.org": "block", "c.org": "allow"}
+    assert dict(rows(judged, "host", "verdict")) == {
+        "a.org": "allow", "b.org": "block", "c.org": "allow"
+    }
 
 
 def test_empty_tables(spark):

@@ -68,15 +68,16 @@ def test_outcomes(spark):
         b"",
         b"\xff\xfe no record",
     ]
+    referring = PROFILE + "WARC-Refers-To: v2\r\n"
     expected = {
         revisit("between", a, 15, 'ETag: "1"\r\n'): ("v1", "resolved", b"one"),
         revisit("same instant", a, 20, 'ETag: "1"\r\n'): ("v1", "resolved", b"one"),
         revisit("weak", a, 30, 'ETag: W/"2"\r\n'): ("v2", "resolved", b"two"),
         revisit("dated", a, 30, "Last-Modified: Monday\r\n"): ("v2", "resolved", b"two"),
         response("as response", a, 30, 'ETag: "2"\r\n', b"", 304): ("v2", "resolved", b"two"),
-        record("revisit", "r", a, 30, b"", PROFILE + "WARC-Refers-To: v2\r\n"): ("v2", "resolved", b"two"),
+        record("revisit", "r", a, 30, b"", referring): ("v2", "resolved", b"two"),
         revisit("stale", a, 30, 'ETag: "1"\r\n'): ("v2", "validator_mismatch", None),
-        revisit("other day", a, 30, "Last-Modified: Sunday\r\n"): ("v2", "validator_mismatch", None),
+        revisit("older", a, 30, "Last-Modified: Sunday\r\n"): ("v2", "validator_mismatch", None),
         revisit("strong", weak, 30, 'ETag: "1"\r\n'): ("w", "validator_mismatch", None),
         revisit("bare", a, 30): ("v2", "unverified", None),
         revisit("tied", plain, 30): ("tie-b", "resolved", b""),
