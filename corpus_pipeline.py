@@ -105,7 +105,8 @@ def main() -> None:
     parser.add_argument("output", help="new folder for the shards")
     arguments = parser.parse_args()
     shards = run(build_session(), arguments.corpus).repartition("shard")
-    shards.sortWithinPartitions("shard", "slot").write.parquet(arguments.output, partitionBy="shard")
+    in_order = shards.sortWithinPartitions("shard", "slot")
+    in_order.write.parquet(arguments.output, partitionBy="shard")
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
