@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 from operator import or_
 
@@ -12,6 +13,9 @@ from feedtally.functions.rows import computed_once
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# No payload can know this number, so none can end its list with it.
+_END_MARK = secrets.randbits(59)
+
 
 def parse_payloads(rows: DataFrame, fields: str) -> DataFrame:
     """Add the struct `doc`, which is null unless the payload is exactly one JSON object.
@@ -20,11 +24,13 @@ def parse_payloads(rows: DataFrame, fields: str) -> DataFrame:
     reads as its JSON text, and any other mistyped field is null. No payload raises an error.
     """
     # On its own, from_json accepts trailing text and reads `{}` and garbage alike. In this list,
-    # the null comes second and last only if the payload is one complete value.
-    listed = F.concat(F.lit("["), F.col("payload").cast("string"), F.lit(",null]"))
-    parsed = F.from_json(listed, f"ARRAY<STRUCT<{fields}>>", _STRICT_JSON)
-    doc = "if(size(docs) = 2 AND docs[1] IS NULL, docs[0], NULL) AS doc"
-    return rows.select("*", computed_once(parsed).alias("docs")).selectExpr(*rows.columns, doc)
+    # the mark comes second and last only if the payload is one complete value.
+    ending = F.lit(f',{{"_end":{_END_MARK}}}]')
+    listed = F.concat(F.lit("["), F.col("payload").cast("string"), ending)
+    parsed = F.from_json(listed, f"ARRAY<STRUCT<{fields}, _end BIGINT>>", _STRICT_JSON)
+    whole = F.expr(f"if(size(docs) = 2 AND docs[1]._end = {_END_MARK}, docs[0], NULL)")
+    doc = whole.dropFields("_end").alias("doc")
+    return rows.select("*", computed_once(parsed).alias("docs")).select(*rows.columns, doc)
 
 
 def with_string(rows: DataFrame, value: str) -> DataFrame:

@@ -14,6 +14,7 @@ from feedtally.sources.inputs import SCHEMAS
 from tests.support import DAY, at, commit, message, post, uri
 
 UNREADABLE = [None, "", " ", "null", "42", '"text"', "[]", "[{}]", "{", "{'tipo': 'post'}", "{}"]
+UNREADABLE += [f"{whole},null] junk" for whole in (message(), commit())]
 
 MANY_WORDS = " ".join("w" + "".join(letters) for letters in product("abcdefgh", repeat=2))
 
