@@ -58,8 +58,13 @@ def domains(text: Column) -> Column:
 
 def content_words(text: Column) -> Column:
     """The different words of a text that are not stopwords, in order of first appearance."""
-    kept = F.filter(tokens(text), lambda token: is_word(token) & ~token.isin(*STOPWORDS))
-    return F.array_distinct(kept)
+    return F.array_distinct(F.filter(tokens(text), _is_content_word))
+
+
+def placed_words(text: Column) -> Column:
+    """One entry per token with a letter: the word, or null for a stopword or other token."""
+    placed = F.array_remove(tokens(text), "")
+    return F.transform(placed, lambda token: F.when(_is_content_word(token), token))
 
 
 def host_of(domain: Column) -> Column:
@@ -74,6 +79,10 @@ def language_or_undetermined() -> Column:
     return F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang")
 
 
+def _is_content_word(token: Column) -> Column:
+    return is_word(token) & ~token.isin(*STOPWORDS)
+
+
 def _matches(text: Column, pattern: str, only_if: Column) -> Column:
     """All matches of `pattern`. The cheap `only_if` test spares most texts the regex."""
     found = F.regexp_extract_all(text, F.lit(pattern), 1)

@@ -1,93 +1,94 @@
 """Recommending hashtags by association rules of the form "who writes #a also writes #b".
 
-A rule's confidence is the share that #b has of the hashtags standing near #a in posts. Every rule
-that is confident enough votes, once for each of an author's posts with #a.
+A rule's confidence is the share that #b has of all hashtags that share a post with #a. An author's
+score for #b is the best that any rule gives it: the confidence times the author's posts with #a.
+Popularity acts as the weakest rule of all, and so fills the lists of authors with few neighbours.
+
+Every rule counts, but each hashtag's rules are read best first and only until they have offered an
+author a full list. No later one could get ahead of those, so the result is exact.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.analytics.trends import hashtag_sets
 from feedtally.operators.blocklist import without_blocked
-from feedtally.operators.cooccurrence import neighbour_counts
-from feedtally.operators.joins import broadcast_if_small, skew_join
-from feedtally.operators.ranking import rank_totals, top_per_group
-from feedtally.sources.scratch import materialize
+from feedtally.operators.cooccurrence import shared_posts
+from feedtally.operators.joins import skew_join
+from feedtally.operators.ranking import top_per_group
+from feedtally.operators.running import with_sum_before
+from feedtally.sources.scratch import Scratch, materialize
 from feedtally.vocabulary import HASHTAG
 
-# How many places apart two hashtags of a post may stand to count as near.
-SPAN = 8
-
-# A hashtag's confidences add up to less than one, so it cannot have many rules this strong.
-MIN_CONFIDENCE = 0.02
-
 # Rules of a hashtag that was seen in fewer pairs than this are trusted less.
 PRIOR_PAIRS = 30
 
+# The rules of popularity belong to this stand-in for a hashtag, which every author has used once.
+_ANYTHING = ""
+
 _PAIR = ["author", HASHTAG]
+_READER = ["author", "used", "count"]
 
 
 def recommend_hashtags(posts: DataFrame, blocklist: DataFrame, limit: int = 10) -> DataFrame:
     """For everyone who used an unblocked hashtag, `limit` that they have not used, best first.
 
-    Authors with too few neighbours are topped up with popular hashtags, so a list is shorter only
-    if no unused hashtag is left.
+    A list is shorter only if no unused hashtag is left.
     """
-    tagged = hashtag_sets(posts, "author")
-    counts = tagged.select("author", F.explode("hashtags").alias(HASHTAG)).groupBy(_PAIR).count()
-    uses = materialize(without_blocked(counts, blocklist, HASHTAG))
-
-    votes = skew_join(uses.toDF("author", "used", "count"), _rules(tagged, blocklist), ["used"])
-    scores = votes.select(*_PAIR, (F.col("count") * F.col("affinity")).alias("score"))
-    picks = _top_up(materialize(_best_unused(scores, uses, limit)), uses, limit)
-    return picks.select("author", "place", HASHTAG)
-
-
-def _rules(tagged: DataFrame, blocklist: DataFrame) -> DataFrame:
-    """The hashtag `used`, an unblocked `hashtag` that it suggests, and the rule's `affinity`."""
-    pairs = materialize(neighbour_counts(tagged, "hashtags", SPAN).toDF("used", HASHTAG, "cnt"))
+    with Scratch(posts.sparkSession) as scratch:
+        tagged = hashtag_sets(posts, "author")
+        counts = tagged.withColumn(HASHTAG, F.explode("hashtags")).groupBy(_PAIR).count()
+        uses = scratch.table(without_blocked(counts, blocklist, HASHTAG))
+        rules = _in_order(scratch, _rules(scratch, tagged, blocklist).union(_popularity(uses)))
+        offers = _offers(scratch, uses, rules, limit)
+        scores = offers.groupBy(_PAIR).agg(F.max("score").alias("score"))
+        best = top_per_group(scores, ["author"], [F.desc("score"), HASHTAG], limit)
+        return materialize(best.select("author", "place", HASHTAG))
+
+
+def _rules(scratch: Scratch, tagged: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """The hashtag `used`, an unblocked `hashtag` that it suggests, and the rule's `strength`."""
+    together = shared_posts(tagged, "hashtags", "hashtags", F.col("a") != F.col("b"), at_least=1)
+    pairs = scratch.table(together.toDF("used", HASHTAG, "cnt"))
     totals = pairs.groupBy("used").agg(F.sum("cnt").alias("total"))
-    confidence = F.col("cnt") / (F.col("total") + PRIOR_PAIRS)
-    strong = skew_join(pairs, totals, ["used"]).where(confidence >= MIN_CONFIDENCE)
-    # Whole numbers add up the same in any order, which keeps tied scores tied.
-    rules = strong.select("used", HASHTAG, F.ceil(confidence * 1e6).alias("affinity"))
+    confidence = (F.col("cnt") / (F.col("total") + PRIOR_PAIRS)).alias("strength")
+    rules = skew_join(pairs, totals, ["used"]).select("used", HASHTAG, confidence)
     return without_blocked(rules, blocklist, HASHTAG)
 
 
-def _best_unused(scores: DataFrame, uses: DataFrame, limit: int) -> DataFrame:
-    """Add up scores per pair. A used pair enters without a score, which rules it out."""
-    unused = (
-        scores.union(uses.select(*_PAIR, F.lit(None)))
-        .groupBy(_PAIR)
-        .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_used"))
-        .where("NOT is_used")
-        .drop("is_used")
-    )
-    return top_per_group(unused, ["author"], [F.desc("score"), HASHTAG], limit)
+def _popularity(uses: DataFrame) -> DataFrame:
+    """Rules that rank hashtags by their authors, all of them below zero and so below any other."""
+    strength = (-1 / F.count("*")).alias("strength")
+    return uses.groupBy(F.lit(_ANYTHING).alias("used"), HASHTAG).agg(strength)
+
+
+def _in_order(scratch: Scratch, rules: DataFrame) -> DataFrame:
+    """The rules as a stored table, each with the number of its hashtag's rules `ahead` of it."""
+    sortable = scratch.table(rules.withColumns({"weakness": -F.col("strength"), "one": F.lit(1)}))
+    numbered = with_sum_before(scratch, sortable, "used", ["weakness", HASHTAG], "one", "ahead")
+    return scratch.table(numbered.drop("weakness", "one"))
 
 
-def _top_up(picks: DataFrame, uses: DataFrame, limit: int) -> DataFrame:
-    """Fill short lists from the most popular hashtags, looking further only for those who need it.
+def _offers(scratch: Scratch, uses: DataFrame, rules: DataFrame, limit: int) -> DataFrame:
+    """Scores of unused hashtags, among which are each author's best.
 
-    An author is still short only after using nearly all that was offered, so the offers stay in
-    proportion to the author's own history.
+    An author reads on in a hashtag's rules only after having used nearly all that were offered, so
+    the work stays in proportion to the author's own history.
     """
-    popularity = materialize(uses.groupBy(HASHTAG).agg(F.count("*").alias("cnt")))
-    vocabulary = popularity.count()
-    depth = 0
-    while depth < vocabulary:
-        complete = picks.where(F.col("place") == limit)
-        short = uses.select("author").distinct().join(complete, "author", "left_anti")
-        if short.isEmpty():
-            break
-        looked_at, depth = depth, max(4 * limit, 8 * depth)
-        popular = rank_totals(popularity, HASHTAG, depth)
-        offers = (
-            short.withColumn("place", F.explode(F.sequence(F.lit(looked_at + 1), F.lit(depth))))
-            .join(broadcast_if_small(popular), "place")
-            .select(*_PAIR, 1 / (F.col("place") + 1))
-        )
-        picks = materialize(_best_unused(picks.drop("place").union(offers), uses, limit))
-    return picks
+    everyone = uses.select("author").distinct().select("author", F.lit(_ANYTHING), F.lit(1))
+    readers = uses.toDF(*_READER).union(everyone)
+    known = uses.select(*_PAIR, F.lit(True).alias("is_used"))
+    finished, depth = [], 2 * limit
+    while not finished or not readers.isEmpty():
+        offered = skew_join(readers, rules.where(F.col("ahead") < depth), ["used"])
+        checked = scratch.table(offered.join(known, _PAIR, "left"))
+        finished.append(checked.where(F.isnull("is_used")))
+        read_on = (F.count("*") == depth) & (F.count_if(F.isnull("is_used")) < limit)
+        unfinished = checked.groupBy(_READER).agg(read_on.alias("read_on")).where("read_on")
+        readers, depth = scratch.table(unfinished.drop("read_on")), 8 * depth
+    score = (F.col("count") * F.col("strength")).alias("score")
+    return reduce(DataFrame.union, finished).select(*_PAIR, score)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.functions.rows import computed_once
-from feedtally.functions.text import content_words
+from feedtally.functions.text import placed_words
 from feedtally.operators.blocklist import blocked_words
 from feedtally.operators.cooccurrence import neighbour_counts
 from feedtally.operators.joins import HotKeys, broadcast_if_small, skew_join
@@ -20,10 +20,13 @@ from feedtally.sources.scratch import materialize
 from feedtally.vocabulary import WORD
 
 
-def word_vectors(posts: DataFrame, span: int = 4, min_pairs: int = 2) -> DataFrame:
-    """Sparse vectors as (`word`, `context`, `weight`), from the words within `span` places."""
-    texts = posts.select(computed_once(content_words(F.col("text"))).alias("words"))
-    near = neighbour_counts(texts, "words", span, min_pairs)
+def word_vectors(posts: DataFrame, span: int = 4) -> DataFrame:
+    """Sparse vectors as (`word`, `context`, `weight`), from the words within `span` places.
+
+    Every occurrence counts in its own place, and so does every pair, however rare.
+    """
+    texts = posts.select(computed_once(placed_words(F.col("text"))).alias("words"))
+    near = neighbour_counts(texts, "words", span)
     pairs = materialize(near.toDF(WORD, "context", "cnt"))
     totals = materialize(
         pairs.groupBy(WORD).agg(F.sum("cnt").alias("total"), F.count("*").alias("rows"))
@@ -39,13 +42,15 @@ def word_vectors(posts: DataFrame, span: int = 4, min_pairs: int = 2) -> DataFra
     return pairs.select(WORD, "context", weight.alias("weight")).where(F.col("weight") > 0)
 
 
-def blocklist_candidates(posts: DataFrame, blocklist: DataFrame, limit: int = 10) -> DataFrame:
+def blocklist_candidates(
+    posts: DataFrame, blocklist: DataFrame, limit: int = 10, span: int = 4
+) -> DataFrame:
     """For each `blocked_term` in use, the unlisted words of highest cosine `similarity` to it.
 
     The cosines are exact. Words meet only the blocked terms, and only through a shared context,
     so the work grows with the vocabulary and not with its square.
     """
-    vectors = materialize(word_vectors(posts))
+    vectors = materialize(word_vectors(posts, span))
     lengths = vectors.groupBy(WORD).agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
     of_blocked = broadcast_if_small(blocked_words(blocklist))
     blocked = materialize(vectors.join(of_blocked, WORD, "left_semi"))

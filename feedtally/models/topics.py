@@ -1,35 +1,28 @@
 """Topics per language, as a mixture of unigrams fitted by expectation-maximisation.
 
 A short post is taken to be about one topic, with the rest of its words drawn from the language's
-everyday vocabulary. All languages are fitted together: each has its own range of hash buckets in
-one matrix, and every pass is a scan of the posts with a small aggregation on top.
+everyday vocabulary. All languages are fitted together. The model is a table with one row per
+language and word, so it grows with the data and no part of it passes through one process.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import accumulate, pairwise
-
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedtally.functions.rows import computed_once
 from feedtally.functions.text import content_words, language_or_undetermined
 from feedtally.functions.times import utc_day
-from feedtally.models.hashed import best_index, bucket_totals, scorer, to_buckets
+from feedtally.models.hashed import best_index
+from feedtally.operators.joins import HotKeys, lookup_join
 from feedtally.operators.ranking import top_per_group
-from feedtally.sources.scratch import materialize
-
-# The languages share this many buckets, which bounds the model at 8 MB per topic.
-BUCKETS = 2**21
-MAX_LANGUAGES = 256
+from feedtally.sources.scratch import Scratch, materialize
 
 # The share of a post's words that its topic accounts for.
 TOPICAL_SHARE = 0.4
 
-# A word in fewer posts than this would only confirm their first, random topic.
-MIN_POSTS_PER_WORD = 3
-MIN_POSTS_PER_TOPIC = 20
+# Every topic is taken to have used every word of its language this often already.
+PRIOR_USES = 0.1
 
 
 def daily_topics(
@@ -37,9 +30,9 @@ def daily_topics(
 ) -> DataFrame:
     """Per `lang`, `topic` and `day`: `posts`, their `share` of the day, and the `leading_words`.
 
-    Every post with a word gets a topic. A language too small to split has only topic 0.
+    Every post with a word gets a topic, in every language. A topic may end up without posts.
     """
-    assigned = materialize(assign_topics(posts, topics, passes))
+    assigned = assign_topics(posts, topics, passes)
     daily = (
         assigned.groupBy("lang", "topic", utc_day("event_ts").alias("day"))
         .agg(F.count("*").alias("posts"))
@@ -52,58 +45,55 @@ def daily_topics(
 
 def assign_topics(posts: DataFrame, topics: int = 8, passes: int = 8) -> DataFrame:
     """`event_id`, `event_ts`, `lang`, `words` and the likeliest `topic` of each post with words."""
-    spark = posts.sparkSession
-    words = content_words(F.col("text")).alias("words")
+    names = [f"topic_{number}" for number in range(topics)]
+    words = computed_once(content_words(F.col("text"))).alias("words")
     tokenised = posts.select("event_id", "event_ts", language_or_undetermined(), words)
-    texts = materialize(tokenised).where(F.size("words") > 0)
-    ranges = _bucket_ranges(texts, MIN_POSTS_PER_TOPIC * topics)
-    if not ranges:
-        return texts.withColumn("topic", F.lit(0))
-
-    def by_language(values: Sequence[int]) -> Column:
-        return F.map_from_arrays(F.lit(list(ranges)), F.lit(values))[F.col("lang")]
-
-    width = by_language([span.stop - span.start for span in ranges.values()])
-    offset = by_language([span.start for span in ranges.values()])
-    features = F.array_compact(to_buckets(F.col("words"), F.col("width"), F.col("offset")))
-    placed = texts.withColumns({"width": width, "offset": offset})
-    hashed = materialize(placed.select(*texts.columns, features.alias("features")))
-
-    first_guess = F.pmod(F.hash("words"), topics)
-    scored, memberships = hashed, [(first_guess == topic).cast("int") for topic in range(topics)]
-    for _ in range(passes):
-        totals = bucket_totals(scored, memberships, max(span.stop for span in ranges.values()))
-        score = scorer(spark, _log_lifts(totals, list(ranges.values())))
-        scored, memberships = hashed.withColumn("scores", score("features")), _softmax(topics)
-    return scored.select(*texts.columns, best_index("scores").alias("topic"))
-
-
-def _bucket_ranges(texts: DataFrame, min_posts: int) -> dict[str, slice]:
-    """A range of buckets for each language that has enough posts, sized by their number."""
-    sizes = texts.groupBy("lang").count().where(F.col("count") >= min_posts)
-    languages = dict(sizes.orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES))
-    widths = [min(8 * posts, BUCKETS // len(languages)) for posts in languages.values()]
-    spans = (slice(*bounds) for bounds in pairwise(accumulate(widths, initial=0)))
-    return dict(zip(languages, spans, strict=True))
-
-
-def _log_lifts(totals: np.ndarray, ranges: Sequence[slice]) -> np.ndarray:
-    """How much likelier each bucket is in a topic's posts than in its language at large."""
-    lifts = np.zeros_like(totals)
-    for span in ranges:
-        counts = totals[:, span]
-        is_known = np.rint(counts.sum(axis=0)) >= MIN_POSTS_PER_WORD
-        known = counts[:, is_known] + 0.1
-        in_topic = known / known.sum(axis=1, keepdims=True)
-        at_large = known.sum(axis=0) / known.sum()
-        lifts[:, span][:, is_known] = np.log1p(TOPICAL_SHARE * (in_topic / at_large - 1))
-    return lifts
-
-
-def _softmax(topics: int) -> list[Column]:
-    odds = [F.exp(F.col("scores")[topic] - F.array_max("scores")) for topic in range(topics)]
-    total = sum(odds[1:], odds[0])
-    return [value / total for value in odds]
+    with Scratch(posts.sparkSession) as scratch:
+        numbered = tokenised.withColumn("post", F.monotonically_increasing_id())
+        texts = scratch.table(numbered).where(F.size("words") > 0)
+        keys = F.transform("words", lambda word: F.xxhash64("lang", word)).alias("keys")
+        guesses = (F.pmod(F.hash("words"), topics) == number for number in range(topics))
+        scores = F.array(*(F.when(guess, 0.0).otherwise(-50.0) for guess in guesses))
+        scored = scratch.table(texts.select("post", "lang", keys, scores.alias("scores")))
+        uses = scored.select("post", "lang", F.explode("keys").alias("key"))
+        hot = HotKeys.of(uses, ["key"])
+        for _ in range(passes):
+            lifts = _log_lifts(scratch.table(_expected_uses(scored, names)), names)
+            weighed = hot.join(uses, lifts, ["key"]).groupBy("post", "lang")
+            total = F.array(*map(F.sum, names)).alias("scores")
+            scored = weighed.agg(F.collect_list("key").alias("keys"), total)
+        chosen = scored.select("post", best_index("scores").alias("topic"))
+        return materialize(texts.join(chosen, "post").drop("post"))
+
+
+def _expected_uses(scored: DataFrame, names: list[str]) -> DataFrame:
+    """For each language and word `key`: its `posts`, and how many of them each topic explains."""
+    odds = [F.exp(F.col("scores")[number] - F.array_max("scores")) for number in range(len(names))]
+    weighted = scored.select("lang", "keys", *map(Column.alias, odds, names))
+    shares = [f"{name} / ({' + '.join(names)}) AS {name}" for name in names]
+    return (
+        weighted.selectExpr("lang", "keys", *shares)
+        .withColumn("key", F.explode("keys"))
+        .groupBy("lang", "key")
+        .agg(F.count("*").alias("posts"), *(F.sum(name).alias(name) for name in names))
+    )
+
+
+def _log_lifts(counts: DataFrame, names: list[str]) -> DataFrame:
+    """How much likelier each word is in a topic's posts than in its language at large.
+
+    A post must not confirm its own topic, so a word counts only for the share of its posts that
+    are other posts.
+    """
+    smoothed = counts.withColumns({name: F.col(name) + PRIOR_USES for name in names})
+    totals = smoothed.groupBy("lang").agg(*(F.sum(name).alias(f"all_{name}") for name in names))
+    at_large = f"({' + '.join(names)}) / ({' + '.join(f'all_{name}' for name in names)})"
+    lifts = [
+        f"(1 - 1 / posts) * log1p({TOPICAL_SHARE}D * ({name} / all_{name} / ({at_large}) - 1))"
+        f" AS {name}"
+        for name in names
+    ]
+    return lookup_join(smoothed, totals, ["lang"]).selectExpr("key", *lifts)
 
 
 def _describe(assigned: DataFrame, limit: int) -> DataFrame:

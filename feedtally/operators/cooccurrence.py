@@ -45,18 +45,18 @@ def shared_posts(
     )
 
 
-def neighbour_counts(posts: DataFrame, terms: str, span: int, at_least: int = 1) -> DataFrame:
-    """`a`, `b` and `cnt`: how often two terms stand within `span` places, in both directions.
+def neighbour_counts(posts: DataFrame, terms: str, span: int) -> DataFrame:
+    """`a`, `b` and `cnt`: how often two different terms stand within `span` places, both ways.
 
-    The work is linear in the length of each list.
+    A null takes up a place without being a term. The work is linear in the length of each list.
     """
     following = F.slice(terms, F.col("position") + 2, span)
     counts = (
         posts.select(terms, F.posexplode(terms).alias("position", "first"))
         .select("first", F.explode(following).alias("second"))
+        .where(F.col("first") != F.col("second"))
         .groupBy(F.least("first", "second").alias("a"), F.greatest("first", "second").alias("b"))
         .agg(F.count("*").alias("cnt"))
-        .where(F.col("cnt") >= at_least)
     )
     return counts.select(both_ways("a", "b"), "cnt")
 
