@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.operators.feed import keep_creates, parse_envelopes
-from feedtally.operators.joins import repeated_join
+from feedtally.operators.joins import ROWS_PER_LANE, HotKeys
 from feedtally.operators.payloads import with_string
-from feedtally.sources.scratch import materialize
+from feedtally.sources.scratch import Scratch, materialize
 from feedtally.vocabulary import COLLECTIONS, FOLLOW
 
-# A search merges its per-level tables this often, to keep its plan short on long chains.
-LEVELS_PER_TABLE = 16
+# While a search finds at most this many accounts per level, it takes several levels per job.
+THIN_FRONTIER = 1_000
+MAX_HOPS_PER_JOB = 16
 
 
 def follow_edges(frames: DataFrame) -> DataFrame:
@@ -58,25 +59,37 @@ def degrees(edges: DataFrame) -> DataFrame:
 def reach_of_most_followed(edges: DataFrame) -> DataFrame:
     """The fewest `hops` in which content passes from the most followed account to each other one.
 
-    A breadth-first search against the edges, one join per level. The edges are laid out once.
+    A breadth-first search against the edges. An account's edges are dropped once it is reached,
+    so every job reads less than the one before, and thin stretches take many levels per job.
     """
-    edges = materialize(edges)
-    follower_counts = edges.groupBy("followed").count()
-    origin = follower_counts.orderBy(F.desc("count"), "followed").limit(1)
-    reached = frontier = materialize(
-        origin.select("followed", "followed", F.lit(0)).toDF("account", "origin", "hops")
-    )
-    with repeated_join(edges, ["followed"]) as with_followers:
-        for hops in count(1):
-            sources = frontier.select(F.col("account").alias("followed"), "origin")
-            frontier = materialize(
-                with_followers(sources)
-                .select(F.col("follower").alias("account"), "origin", F.lit(hops).alias("hops"))
-                .distinct()
-                .join(reached, "account", "left_anti")
-            )
-            if frontier.isEmpty():
-                return reached
-            reached = reached.union(frontier)
-            if hops % LEVELS_PER_TABLE == 0:
-                reached = materialize(reached)
+    with Scratch(edges.sparkSession) as scratch:
+        stored = scratch.table(edges)
+        most_followed = stored.groupBy("followed").count().orderBy(F.desc("count"), "followed")
+        frontier = scratch.table(most_followed.limit(1).select("followed", F.lit(0).alias("hops")))
+        origin = F.lit(next((row.followed for row in frontier.collect()), ""))
+        edges = stored.where(F.col("follower") != origin)
+        found, hops = [frontier], 0
+        while (width := frontier.count()) and (size := edges.count()):
+            # Most graphs fan out within a few levels, so the stride grows only with the distance.
+            stride = min(hops // 2 + 1, MAX_HOPS_PER_JOB) if width <= THIN_FRONTIER else 1
+            hot = HotKeys.of(edges, ["followed"]) if size > ROWS_PER_LANE else HotKeys()
+            levels = _next_levels(frontier, edges, hot, range(hops, hops + stride))
+            found.append(scratch.table(levels, at_most=size))
+            unreached = edges.join(found[-1].toDF("follower", "hops"), "follower", "left_anti")
+            edges = scratch.table(unreached, at_most=size)
+            scratch.release(stored)
+            stored, hops = edges, hops + stride
+            frontier = found[-1].where(F.col("hops") == hops)
+        reached = reduce(DataFrame.union, found).select("followed", origin, "hops")
+        return materialize(reached.toDF("account", "origin", "hops"))
+
+
+def _next_levels(frontier: DataFrame, edges: DataFrame, hot: HotKeys, levels: range) -> DataFrame:
+    """The accounts that are first reached by going one hop on from each of these levels."""
+    reached = frontier
+    for level in levels:
+        onward = hot.join(edges.withColumn("hops", F.lit(level)), reached, reached.columns, "right")
+        both = F.stack(F.lit(2), "followed", "hops", "follower", F.col("hops") + 1)
+        candidates = onward.select(both.alias("followed", "hops")).dropna()
+        reached = candidates.groupBy("followed").agg(F.min("hops").alias("hops"))
+    return reached.where(F.col("hops") > levels.start)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from feedtally.graph.numbering import NumberedGraph
 from feedtally.operators.joins import repeated_join
-from feedtally.sources.scratch import materialize
+from feedtally.sources.scratch import Scratch, materialize
 
 STEPS_PER_LEAP = 4
 LEAPS_PER_MIX = 4
@@ -40,7 +40,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         return graph.accounts.select("account", F.lit(1.0).alias("score"))
     share = (damping * F.col("value") / F.col("out_degree")).alias("value")
     receiver = F.col("followed").alias("id")
-    with repeated_join(graph.edges.withColumnRenamed("follower", "id"), ["id"]) as along_edges:
+    with (
+        Scratch(edges.sparkSession) as scratch,
+        repeated_join(graph.edges.withColumnRenamed("follower", "id"), ["id"]) as along_edges,
+    ):
 
         def shares(values: DataFrame) -> DataFrame:
             return along_edges(values).select(receiver, share)
@@ -49,29 +52,35 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         constant = ones
         for _ in range(STEPS_PER_LEAP - 1):
             constant = _add_up(shares(constant).union(ones))
-        state = materialize(constant.toDF("id", "residual")).withColumn("value", F.lit(0.0))
-        error = math.inf
+        stored = scratch.table(constant.toDF("id", "residual"))
+        state, error = stored.withColumn("value", F.lit(0.0)), math.inf
         while error > tolerance:
-            state, error = _best_mix(_with_powers(state, shares))
-    total = state.agg(F.sum("value")).first()[0]
-    score = (F.col("value") / total).alias("score")
-    return state.join(graph.accounts, "id").select("account", score)
+            stored, used = _with_powers(scratch, state, shares), stored
+            scratch.release(used)
+            state, error = _best_mix(stored)
+        total = state.agg(F.sum("value")).first()[0]
+        score = (F.col("value") / total).alias("score")
+        return materialize(state.join(graph.accounts, "id").select("account", score))
 
 
 def _add_up(values: DataFrame) -> DataFrame:
     return values.groupBy("id").agg(F.expr("sum(value) AS value"))
 
 
-def _with_powers(state: DataFrame, shares: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _with_powers(
+    scratch: Scratch, state: DataFrame, shares: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The state with a column for each of the residual's powers, as a stored table."""
-    power, rows = state.selectExpr("id", "residual AS value"), state
+    power, rows, powers = state.selectExpr("id", "residual AS value"), state, []
     for name in _POWERS[1:]:
         for _ in range(STEPS_PER_LEAP):
             power = _add_up(shares(power))
-        power = materialize(power)
+        powers.append(power := scratch.table(power))
         rows = rows.unionByName(power.toDF("id", name), allowMissingColumns=True)
     columns = [F.zeroifnull(F.sum(name)).alias(name) for name in ("value", *_POWERS)]
-    return materialize(rows.groupBy("id").agg(*columns))
+    stored = scratch.table(rows.groupBy("id").agg(*columns))
+    scratch.release(*powers)
+    return stored
 
 
 def _best_mix(steps: DataFrame) -> tuple[DataFrame, float]:

@@ -1,12 +1,12 @@
 """Whom to follow: the accounts most often followed by the accounts one already follows.
 
 Listing every two-step path is quadratic at a hub, an account with both many followers and many
-follows. The paths through the worst few hubs are therefore counted without being listed:
+follows. However many hubs there are, the paths through them are counted by class instead:
 
-* An account has one bit for each hub it follows, a candidate one for each hub that follows it.
-  The bits they share are their paths through hubs.
-* Accounts that follow the same hubs rank the candidates reached through hubs alike, so they share
-  one shortlist. Any other candidate needs a path through a lesser account to get ahead of it.
+* Accounts that follow the same hubs form a circle, and candidates that the same hubs follow form a
+  tier. All paths through hubs from one circle to one tier are a single number.
+* The accounts of a circle rank the candidates reached through hubs alike, so they share one
+  shortlist. Any other candidate needs a path through a lesser account to get ahead of it.
 * The rare account that already follows nearly all of its shortlist has all its paths listed.
 
 The result is exact for every account.
@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.graph.numbering import NumberedGraph
-from feedtally.operators.joins import HotKeys, skew_join
+from feedtally.operators.joins import HotKeys, lookup_join, skew_join
 from feedtally.operators.ranking import top_per_group
-from feedtally.sources.scratch import materialize
+from feedtally.sources.scratch import Scratch, materialize
 
-MAX_HUBS = 8
 SHORTLIST_PER_PLACE = 4
 
 _PAIR = ["account", "candidate"]
@@ -31,11 +30,12 @@ _PAIR = ["account", "candidate"]
 def follow_suggestions(edges: DataFrame, limit: int = 10, hub_degree: int = 100) -> DataFrame:
     """For each `account`, the candidates reached `via` most others that it does not follow yet.
 
-    `hub_degree` is the least number of both followers and follows that a hub has. It changes the
-    plan, never the result.
+    A hub has as many paths per edge as an account with `hub_degree` followers and as many
+    follows, or more. That changes the plan, never the result.
     """
     graph = NumberedGraph.of(edges)
-    best = materialize(_best_candidates(graph, limit, hub_degree))
+    with Scratch(edges.sparkSession) as scratch:
+        best = materialize(_best_candidates(scratch, graph, limit, hub_degree))
     names = graph.accounts.select("id", "account")
     # A popular candidate is on many lists, whereas an account has only its own few rows.
     return (
@@ -45,27 +45,25 @@ def follow_suggestions(edges: DataFrame, limit: int = 10, hub_degree: int = 100)
     )
 
 
-def _best_candidates(graph: NumberedGraph, limit: int, hub_degree: int) -> DataFrame:
+def _best_candidates(
+    scratch: Scratch, graph: NumberedGraph, limit: int, hub_degree: int
+) -> DataFrame:
     edges = graph.edges.select("follower", "followed")
-    middles = graph.accounts.select(
-        F.col("id").alias("account"),
-        F.least("in_degree", "out_degree").alias("degree"),
-        ((F.col("in_degree") + 1) * (F.col("out_degree") + 1)).alias("paths"),
-    )
-    hot = HotKeys.of(middles, ["account"], size="paths")
-    hubs = middles.where(F.col("degree") >= hub_degree).orderBy(F.desc("paths"), "account")
-    bits = {hub.account: 1 << index for index, hub in enumerate(hubs.take(MAX_HUBS))}
-    if bits:
-        counted = _count_around_hubs(edges, bits, hot, limit)
-    else:
+    accounts = graph.accounts.select(F.col("id").alias("account"), "in_degree", "out_degree")
+    hot = HotKeys.of(accounts, ["account"], size=F.expr("(in_degree + 1) * (out_degree + 1)"))
+    is_costly = f"2 * in_degree * out_degree >= {hub_degree} * (in_degree + out_degree)"
+    hubs = accounts.where(is_costly).select("account")
+    if hubs.isEmpty():
         counted = _paths(edges, edges, hot).groupBy(_PAIR).agg(F.count("*").alias("via"))
+    else:
+        counted = _count_around_hubs(scratch, edges, hubs, hot, limit)
     order = [F.desc("via"), "candidate"]
     return top_per_group(_new_only(counted, edges), ["account"], order, limit)
 
 
 def _paths(first_steps: DataFrame, edges: DataFrame, hot: HotKeys) -> DataFrame:
-    first, second = first_steps.toDF("account", "middle"), edges.toDF("middle", "candidate")
-    return hot.join(first, second, ["middle"]).select(_PAIR)
+    first = first_steps.selectExpr("follower AS account", "followed AS middle")
+    return hot.join(first, edges.toDF("middle", "candidate"), ["middle"]).select(_PAIR)
 
 
 def _new_only(pairs: DataFrame, edges: DataFrame) -> DataFrame:
@@ -74,46 +72,56 @@ def _new_only(pairs: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _count_around_hubs(
-    edges: DataFrame, bits: dict[str, int], hot: HotKeys, limit: int
+    scratch: Scratch, edges: DataFrame, hubs: DataFrame, hot: HotKeys, limit: int
 ) -> DataFrame:
     """`via` for every pair that can be among an account's best, with few hub paths listed."""
-    bit_of = F.map_from_arrays(F.lit(list(bits)), F.lit(list(bits.values())))
 
-    def hub_bits(hub_end: str, other_end: str) -> DataFrame:
-        at_hubs = edges.where(F.col(hub_end).isin(*bits))
-        return materialize(
-            at_hubs.groupBy(other_end).agg(F.sum(bit_of[F.col(hub_end)]).alias("bits"))
-        )
+    def at_hubs(end: str, how: str = "left_semi") -> DataFrame:
+        return lookup_join(edges, hubs.toDF(end), [end], how)
 
-    circles = hub_bits("followed", "follower").toDF("account", "circle")
-    backers = hub_bits("follower", "followed").toDF("candidate", "backers")
-    length = SHORTLIST_PER_PLACE * limit
-    offers = circles.join(F.broadcast(_shortlists(backers, len(bits), length)), "circle")
+    to_hubs = at_hubs("followed")
+    circles, circle_hubs = _classes(scratch, to_hubs.select("follower", "followed"))
+    tiers, tier_hubs = _classes(scratch, at_hubs("follower").select("followed", "follower"))
+    circles, tiers = circles.toDF("account", "circle"), tiers.toDF("candidate", "tier")
+    meetings = hot.join(circle_hubs.toDF("circle", "hub"), tier_hubs.toDF("tier", "hub"), ["hub"])
+    shared = scratch.table(meetings.groupBy("circle", "tier").agg(F.count("*").alias("hubs")))
 
+    length = SHORTLIST_PER_PLACE * limit
+    offers = lookup_join(circles, scratch.table(_shortlists(shared, tiers, length)), ["circle"])
     usable = _new_only(offers, edges).groupBy("account").count().where(F.col("count") >= limit)
     cut_short = offers.where(F.col("place") == length).join(usable, "account", "left_anti")
-    served = materialize(circles.join(cut_short, "account", "left_anti"))
+    served = scratch.table(circles.join(cut_short, "account", "left_anti"))
 
-    to_hub = F.col("followed").isin(*bits)
-    unserved = edges.where(to_hub).join(served.toDF("follower", "circle"), "follower", "left_anti")
-    listed = _paths(edges.where(~to_hub).unionByName(unserved), edges, hot)
+    unserved = to_hubs.join(served.toDF("follower", "circle"), "follower", "left_anti")
+    listed = _paths(at_hubs("followed", "left_anti").unionByName(unserved), edges, hot)
     shortlisted = offers.join(served, "account", "left_semi").select(*_PAIR, F.lit(0))
     pairs = listed.withColumn("via", F.lit(1)).union(shortlisted)
     pairs = pairs.groupBy(_PAIR).agg(F.sum("via").alias("via"))
-    pairs = hot.join(hot.join(pairs, served, ["account"], "left"), backers, ["candidate"], "left")
-    through_hubs = F.zeroifnull(F.bit_count(F.col("circle").bitwiseAND(F.col("backers"))))
-    return pairs.select(*_PAIR, (F.col("via") + through_hubs).alias("via"))
+    pairs = hot.join(hot.join(pairs, served, ["account"], "left"), tiers, ["candidate"], "left")
+    pairs = lookup_join(pairs, shared, ["circle", "tier"], "left")
+    return pairs.select(*_PAIR, (F.col("via") + F.zeroifnull("hubs")).alias("via"))
+
+
+def _classes(scratch: Scratch, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From (member, hub) links: each member with its class, and each class with each of its hubs.
+
+    Members with the same hubs are one class, named after the least of them.
+    """
+    hubs = F.sort_array(F.collect_list("hub")).alias("hubs")
+    members = scratch.table(links.toDF("member", "hub").groupBy("member").agg(hubs))
+    classes = scratch.table(members.groupBy("hubs").agg(F.min("member").alias("class")))
+    classified = lookup_join(members, classes, ["hubs"]).select("member", "class")
+    return scratch.table(classified), classes.select("class", F.explode("hubs"))
 
 
-def _shortlists(backers: DataFrame, hubs: int, length: int) -> DataFrame:
-    """For each set of hubs, as `circle`, the `length` candidates that most of them follow.
+def _shortlists(shared: DataFrame, tiers: DataFrame, length: int) -> DataFrame:
+    """For each `circle`, the `length` candidates that most of its hubs follow.
 
-    At most `2**hubs * length` rows come out, whatever the size of the graph.
+    The candidates of a tier always tie, so only its first ones can matter. As a tier is named after
+    its first candidate, the best candidates also lie in the best tiers.
     """
-    # Candidates followed by the same hubs always tie, so only the first names can matter.
-    contenders = top_per_group(backers, ["backers"], ["candidate"], length).drop("place")
-    shared = F.bit_count(F.col("circle").bitwiseAND(F.col("backers")))
-    every_circle = F.explode(F.sequence(F.lit(1), F.lit(2**hubs - 1)))
-    scored = contenders.withColumn("circle", every_circle).where(shared > 0)
-    ranked = top_per_group(scored, ["circle"], [shared.desc(), "candidate"], length)
+    firsts = top_per_group(tiers, ["tier"], ["candidate"], length).drop("place")
+    best = top_per_group(shared, ["circle"], [F.desc("hubs"), "tier"], length).drop("place")
+    contenders = best.join(firsts, "tier")
+    ranked = top_per_group(contenders, ["circle"], [F.desc("hubs"), "candidate"], length)
     return ranked.select("circle", "place", "candidate")

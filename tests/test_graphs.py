@@ -9,12 +9,14 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from feedtally.graph import suggestions
 from feedtally.graph.communities import communities
 from feedtally.graph.components import components
 from feedtally.graph.follows import reach_of_most_followed
 from feedtally.graph.pagerank import pagerank
 from feedtally.graph.suggestions import follow_suggestions
 from feedtally.graph.threads import threads
+from feedtally.sources.scratch import Scratch
 from tests.support import make, rows
 
 NAMES = [f"n{number:02}" for number in range(60)]
@@ -80,18 +82,47 @@ def test_reach_counts_the_fewest_hops_against_the_edges(spark, either_size):
     )
 
 
-@pytest.mark.parametrize("hub_degree", [1, 10, 1000])
-def test_suggestions_do_not_depend_on_which_accounts_count_as_hubs(spark, hub_degree, low_limits):
+def test_a_long_chain_needs_far_fewer_tables_than_hops(spark, monkeypatch):
+    made, table = [], Scratch.table
+    monkeypatch.setattr(Scratch, "table", lambda *a, **k: made.append(1) or table(*a, **k))
+    chain = [f"c{number:03}" for number in range(150)]
+    found = reach_of_most_followed(edge_table(spark, pairwise(reversed(chain))))
+    assert sorted(rows(found, "hops", "account")) == list(enumerate(chain))
+    assert len(made) < 40
+
+
+def plain_suggestions(edges, limit=3) -> list[tuple]:
     follows = defaultdict(set)
-    for follower, followed in EDGES:
+    for follower, followed in edges:
         follows[follower].add(followed)
     expected = []
-    for account in ACCOUNTS:
+    for account in sorted(follows):
         via = Counter(to for middle in follows[account] for to in follows[middle])
         new = sorted(via.keys() - follows[account] - {account}, key=lambda to: (-via[to], to))
-        expected += [(account, place, to, via[to]) for place, to in enumerate(new[:3], 1)]
+        expected += [(account, place, to, via[to]) for place, to in enumerate(new[:limit], 1)]
+    return expected
+
+
+@pytest.mark.parametrize("hub_degree", [1, 10, 1000])
+def test_suggestions_do_not_depend_on_which_accounts_count_as_hubs(spark, hub_degree, low_limits):
     found = follow_suggestions(edge_table(spark), limit=3, hub_degree=hub_degree)
-    assert sorted(rows(found)) == expected
+    assert sorted(rows(found)) == plain_suggestions(EDGES)
+
+
+def test_no_path_through_any_of_fifty_hubs_is_listed(spark, monkeypatch):
+    chance, hubs = random.Random(9), [f"hub{number}" for number in range(50)]
+    edges = {(f"fan{number}", hub) for number in range(1000) for hub in chance.sample(hubs, 3)}
+    edges |= {(hub, f"star{number}") for number in range(1000) for hub in chance.sample(hubs, 3)}
+    edges |= {("fan0", "friend"), ("friend", "star999")}
+    listed, paths = [], suggestions._paths
+
+    def counting(*arguments):
+        listed.append(paths(*arguments).count())
+        return paths(*arguments)
+
+    monkeypatch.setattr(suggestions, "_paths", counting)
+    found = follow_suggestions(edge_table(spark, edges), limit=3, hub_degree=20)
+    assert sorted(rows(found)) == plain_suggestions(edges) and listed == [1]
 
 
 def test_threads_of_any_depth_with_unknown_parents_and_circles(spark, either_size):
