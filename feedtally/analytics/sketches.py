@@ -115,11 +115,13 @@ def heavy_words(posts: DataFrame, share: float = 0.005, error: float = 0.001) ->
 def ingest_lag(posts: DataFrame) -> DataFrame:
     """Per day of storage, percentiles of the microseconds between a post and its storage.
 
-    Each percentile is one of the day's lags, at most 0.01% of the posts away from its true rank.
+    Each percentile is one of the day's lags, within about 0.01% of the posts of its true rank.
+    The sketch holds whole numbers, so no lag is too large to come out exactly.
     """
     lag = F.unix_micros("ingest_ts") - F.unix_micros("event_ts")
     percents = (50, 95, 99)
-    estimates = F.percentile_approx(lag, [percent / 100 for percent in percents], 10_000)
+    ranks = F.lit([percent / 100 for percent in percents])
+    estimates = F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint(lag, 32_768), ranks)
     return (
         posts.where(has_real_time())
         .groupBy(utc_day("ingest_ts").alias("day"))

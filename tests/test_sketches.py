@@ -148,3 +148,11 @@ def test_overlap_of_crowds(spark):
     ] == pytest.approx(
         [1 / 2, 1 / 4, 1 / 500], abs=0.015
     )
+
+
+def test_a_lag_too_large_for_a_double_is_reported_exactly(spark):
+    lag = -(2**57) - 1
+    posts = spark.range(1).selectExpr(
+        f"timestamp_micros({1 - lag}) AS event_ts", "timestamp_micros(1) AS ingest_ts"
+    )
+    assert rows(sketches.ingest_lag(posts).drop("day")) == [(1, lag, lag, lag, lag)]
