@@ -12,7 +12,8 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
-from typing import get_type_hints
+from types import UnionType
+from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,10 +23,18 @@ from feedtally.plans.catalog import PLANS
 from feedtally.session import build_session
 from feedtally.sources import loading, publishing
 from feedtally.sources.database import Database
+from feedtally.sources.erasure import closed_accounts, erase_accounts
 from feedtally.sources.inputs import LiveInputs
 from feedtally.sources.logs import open_log
 from feedtally.sources.tables import TableSpec
-from feedtally.sources.warehouse import BLOCKLIST, OUTPUT_TABLES, POSTS, Warehouse
+from feedtally.sources.warehouse import (
+    BLOCKLIST,
+    EXPIRING_TABLES,
+    OUTPUT_TABLES,
+    POSTS,
+    Warehouse,
+    first_kept_day,
+)
 from feedtally.streaming.collector import start_collector
 from feedtally.streaming.early_likes import start_early_likes
 from feedtally.streaming.leaderboard import start_leaderboard
@@ -113,8 +122,11 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Print the ten dashboard panels from the stored facts."""
-    tables = _warehouse(spark, args).read()
-    _emit(panels.dashboard(tables, _period(args), not args.show_blocked), args)
+    view = (_period(args), not args.show_blocked)
+    if args.from_database:
+        _emit(publishing.published_dashboard(spark, Database.from_settings(spark), *view), args)
+    else:
+        _emit(panels.dashboard(_warehouse(spark, args).read(), *view), args)
 
 
 def posts(spark: SparkSession, args: Namespace) -> None:
@@ -144,7 +156,18 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def expire(spark: SparkSession, args: Namespace) -> None:
     """Drop the posts and word facts of expired days."""
-    _warehouse(spark, args).apply_retention(args.today or utc_today(), args.retention_days)
+    today = args.today or utc_today()
+    _warehouse(spark, args).apply_retention(today, args.retention_days)
+    if args.publish:
+        database = Database.from_settings(spark)
+        for spec in EXPIRING_TABLES:
+            database.create(spark, spec)
+            database.expire(spark, spec, first_kept_day(today, args.retention_days))
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase the posts and terms of the accounts that the feed says are closed."""
+    erase_accounts(_warehouse(spark, args), closed_accounts(args.feed.read(spark)), _rules(args))
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -153,7 +176,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Bring the database at spark.feedtally.database.url up to date with the warehouse."""
+    """Make the database at spark.feedtally.database.url hold exactly the warehouse's rows."""
     tables = _chosen(publishing.PUBLISHED_TABLES, args)
     publishing.publish(_warehouse(spark, args), Database.from_settings(spark), tables, args.since)
 
@@ -206,6 +229,8 @@ def build_parser() -> ArgumentParser:
     )
     expiring = add(expire, _warehouse_options, _retention_option)
     expiring.add_argument("--today", type=date.fromisoformat, help="default: the UTC date")
+    expiring.add_argument("--publish", action="store_true", help="expire the database too")
+    add(erase, _warehouse_options, _feed_option, _rule_options)
     add(compact, _warehouse_options)
     _tables_option(add(publish, _warehouse_options, _since_option), publishing.PUBLISHED_TABLES)
     reporting = add(report, _warehouse_options, _output_options, _set_option)
@@ -242,7 +267,9 @@ def _processing_options(options: ArgumentParser) -> None:
         group(options)
     options.add_argument("--keep-all", action="store_true", help="turn retention off")
     options.add_argument("--publish", action="store_true", help="also write to the database")
-    options.add_argument("--events-dir", help="parse the log only once, into this shared folder")
+    route = options.add_mutually_exclusive_group()
+    route.add_argument("--events-dir", help="where the log is parsed to; default: in --progress")
+    route.add_argument("--direct", action="store_true", help="let each table parse the log itself")
     options.add_argument("--files-per-batch", type=int, help="default: one per shuffle partition")
 
 
@@ -279,6 +306,7 @@ def _dashboard_options(options: ArgumentParser) -> None:
     _period_options(options)
     _output_options(options)
     options.add_argument("--show-blocked", action="store_true", help="ignore the blocklist")
+    options.add_argument("--from-database", action="store_true", help="read the published tables")
 
 
 def _output_options(options: ArgumentParser) -> None:
@@ -301,7 +329,8 @@ def _job_settings(job: Callable[..., object], args: Namespace) -> dict[str, obje
     """The `--set` options as keyword arguments of `job`."""
     readers = {
         name: _VALUE_READERS[kind]
-        for name, kind in get_type_hints(job).items()
+        for name, hint in get_type_hints(job).items()
+        for kind in (get_args(hint) if isinstance(hint, UnionType) else [hint])
         if kind in _VALUE_READERS
     }
     settings = {}
@@ -332,13 +361,14 @@ def _rules(args: Namespace) -> CountingRules:
 
 
 def _processing(spark: SparkSession, args: Namespace) -> Processing:
+    shares_parsing = len(args.tables) > 1 and not args.direct
     return Processing(
         _warehouse(spark, args),
         tables=_chosen(OUTPUT_TABLES, args),
         rules=_rules(args),
         retention_days=None if args.keep_all else args.retention_days,
         database=Database.from_settings(spark) if args.publish else None,
-        events_dir=args.events_dir,
+        events_dir=args.events_dir or (f"{args.progress}/parsed" if shares_parsing else None),
         files_per_batch=args.files_per_batch,
     )
 

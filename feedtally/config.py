@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from feedtally.vocabulary import STOPWORDS
 
@@ -44,7 +44,7 @@ class TimeRange:
     @classmethod
     def recent(cls, hours: float = 3, end: datetime | None = None) -> TimeRange:
         """The hours leading up to `end`, which defaults to now."""
-        end = end or datetime.now(UTC)
+        end = end or utc_now()
         return cls(end - timedelta(hours=hours), end)
 
     @classmethod
@@ -54,6 +54,35 @@ class TimeRange:
         return cls(start, end)
 
 
+@dataclass(frozen=True)
+class Calendar:
+    """The dates that ready-made jobs go by unless they are given others.
+
+    Attributes:
+        period: what the dashboard's panels cover.
+        post_period: what the list of newest posts covers.
+        today: the day that retention counts back from. Models hold out the last days up to it.
+    """
+
+    period: TimeRange
+    post_period: TimeRange
+    today: date
+
+    @classmethod
+    def at(cls, now: datetime) -> Calendar:
+        """The last three hours and the current day."""
+        return cls(TimeRange.recent(end=now), TimeRange.recent(end=now), as_utc(now).date())
+
+    def days_back(self, days: int) -> datetime:
+        """The start of the UTC day this many days before `today`."""
+        return datetime.combine(self.today - timedelta(days=days), datetime.min.time(), UTC)
+
+
+def utc_now() -> datetime:
+    """The current time."""
+    return datetime.now(UTC)
+
+
 def as_utc(moment: datetime) -> datetime:
     """The same instant in UTC; a time without a zone is taken to be in UTC already."""
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)

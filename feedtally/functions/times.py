@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,16 @@ FIRST_SECOND = -62_135_596_800
 LAST_SECOND = 253_402_300_799
 
 
+def midnight(day: date) -> datetime:
+    """The start of a UTC day."""
+    return datetime.combine(day, time.min, UTC)
+
+
+def on_days(days: Iterable[date]) -> Column:
+    """Whether `day` is one of these. They go as text, since PySpark cannot pass on early years."""
+    return F.col("day").isin([F.lit(day.isoformat()).cast("date") for day in sorted(days)])
+
+
 def slot(ts: Column | str, seconds: int) -> Column:
     """The number of the epoch-aligned slot of this length that holds `ts`."""
     return F.floor(F.unix_seconds(ts) / seconds)
@@ -58,7 +69,7 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return F.when(is_usable, F.timestamp_micros(micros))
 
 
-def within_calendar(ts: str) -> Column:
+def within_calendar(ts: Column | str) -> Column:
     """`ts` or, if that lies outside the years 1 to 9999, the nearest time inside them."""
     micros, first, last = F.unix_micros(ts), FIRST_SECOND * MICROS, (LAST_SECOND + 1) * MICROS - 1
     nearest = F.when(micros < first, first).when(micros > last, last).otherwise(micros)

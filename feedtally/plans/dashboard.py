@@ -1,8 +1,9 @@
-"""The dashboard's panels, singly and together, and the steps they are made of."""
+"""The dashboard's panels, singly and together, and the steps they are made of.
 
-from __future__ import annotations
+Without a `period`, they cover the last three hours: of the clock, or of an archive.
+"""
 
-from datetime import datetime
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,86 +21,90 @@ from feedtally.streaming.processing import Processing
 from feedtally.streaming.runner import StreamRun, await_all
 from feedtally.vocabulary import DOMAIN, HASHTAG, WORD
 
-# The default periods are the last hours of the sample archives.
-PERIOD = TimeRange(datetime(2025, 3, 17, 22), datetime(2025, 3, 18, 1))
-DETAIL_PERIOD = TimeRange(datetime(2025, 3, 14, 21), datetime(2025, 3, 15))
+Period = TimeRange | None
 
 
-def activity_totals(spark: SparkSession, source: Source, period: TimeRange = PERIOD) -> DataFrame:
+def activity_totals(spark: SparkSession, source: Source, period: Period = None) -> DataFrame:
     """The five headline numbers: all events, posts, likes, reposts and follows."""
+    period = period or open_inputs(spark, source).calendar().period
     return panels.activity_totals(counting.event_facts(spark, source), period)
 
 
-def total_events(spark: SparkSession, source: Source, period: TimeRange = PERIOD) -> DataFrame:
+def total_events(spark: SparkSession, source: Source, period: Period = None) -> DataFrame:
     """The number of events of any type in the period; null if there are none."""
     return activity_totals(spark, source, period).select("total_events").toDF("cnt")
 
 
-def total_posts(spark: SparkSession, source: Source, period: TimeRange = PERIOD) -> DataFrame:
+def total_posts(spark: SparkSession, source: Source, period: Period = None) -> DataFrame:
     """The number of posts in the period; null if there are none."""
     return activity_totals(spark, source, period).select("total_posts").toDF("cnt")
 
 
-def total_likes(spark: SparkSession, source: Source, period: TimeRange = PERIOD) -> DataFrame:
+def total_likes(spark: SparkSession, source: Source, period: Period = None) -> DataFrame:
     """The number of likes in the period; null if there are none."""
     return activity_totals(spark, source, period).select("total_likes").toDF("cnt")
 
 
-def total_reposts(spark: SparkSession, source: Source, period: TimeRange = PERIOD) -> DataFrame:
+def total_reposts(spark: SparkSession, source: Source, period: Period = None) -> DataFrame:
     """The number of reposts in the period; null if there are none."""
     return activity_totals(spark, source, period).select("total_reposts").toDF("cnt")
 
 
-def total_follows(spark: SparkSession, source: Source, period: TimeRange = PERIOD) -> DataFrame:
+def total_follows(spark: SparkSession, source: Source, period: Period = None) -> DataFrame:
     """The number of follows in the period; null if there are none."""
     return activity_totals(spark, source, period).select("total_follows").toDF("cnt")
 
 
-def posts_by_language(spark: SparkSession, source: Source, period: TimeRange = PERIOD) -> DataFrame:
+def posts_by_language(spark: SparkSession, source: Source, period: Period = None) -> DataFrame:
     """The ten language labels with most posts."""
+    period = period or open_inputs(spark, source).calendar().period
     labels = open_inputs(spark, source).table("dim_language")
     return panels.posts_by_language(counting.event_facts(spark, source), labels, period)
 
 
 def posts_by_content_type(
-    spark: SparkSession, source: Source, period: TimeRange = PERIOD
+    spark: SparkSession, source: Source, period: Period = None
 ) -> DataFrame:
     """Posts per content label, with percentages."""
+    period = period or open_inputs(spark, source).calendar().period
     labels = open_inputs(spark, source).table("dim_content_type")
     return panels.posts_by_content_type(counting.event_facts(spark, source), labels, period)
 
 
 def top_words(
-    spark: SparkSession, source: Source, period: TimeRange = PERIOD, hide_blocked: bool = True
+    spark: SparkSession, source: Source, period: Period = None, hide_blocked: bool = True
 ) -> DataFrame:
     """The 15 most used words, summed from the top words of closed windows."""
     return _top_terms(open_inputs(spark, source), WORD, period, hide_blocked)
 
 
 def top_hashtags(
-    spark: SparkSession, source: Source, period: TimeRange = PERIOD, hide_blocked: bool = True
+    spark: SparkSession, source: Source, period: Period = None, hide_blocked: bool = True
 ) -> DataFrame:
     """The 15 most used hashtags."""
     return _top_terms(open_inputs(spark, source), HASHTAG, period, hide_blocked)
 
 
 def top_domains(
-    spark: SparkSession, source: Source, period: TimeRange = PERIOD, hide_blocked: bool = True
+    spark: SparkSession, source: Source, period: Period = None, hide_blocked: bool = True
 ) -> DataFrame:
     """The 15 most linked domains."""
     return _top_terms(open_inputs(spark, source), DOMAIN, period, hide_blocked)
 
 
 def post_detail(
-    spark: SparkSession, source: Source, period: TimeRange = DETAIL_PERIOD, limit: int = 100
+    spark: SparkSession, source: Source, period: Period = None, limit: int = 100
 ) -> DataFrame:
     """The newest stored posts of the period, with text, language and content type."""
-    return panels.newest_posts(open_inputs(spark, source).table("stored_posts"), period, limit)
+    inputs = open_inputs(spark, source)
+    period = period or inputs.calendar().post_period
+    return panels.newest_posts(inputs.table("stored_posts"), period, limit)
 
 
-def dashboard_refresh(spark: SparkSession, source: Source, period: TimeRange = PERIOD) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, source: Source, period: Period = None) -> DataFrame:
     """All ten panels from the stored facts, once with the blocklist on and once with it off."""
     inputs = open_inputs(spark, source)
+    period = period or inputs.calendar().period
     tables = inputs.stored_facts() | _lookups(inputs)
 
     def under(rows: DataFrame, *settings: bool) -> DataFrame:
@@ -110,17 +115,19 @@ def dashboard_refresh(spark: SparkSession, source: Source, period: TimeRange = P
 
 
 def feed_to_dashboard(
-    spark: SparkSession, source: Source, period: TimeRange = PERIOD, hide_blocked: bool = True
+    spark: SparkSession, source: Source, period: Period = None, hide_blocked: bool = True
 ) -> DataFrame:
     """The whole system: stream the feed to a message log and on to tables, then read the panels."""
     inputs, warehouse = open_inputs(spark, source), Warehouse.scratch(spark)
     log, run = FileLog(new_folder(spark, "log")), StreamRun.one_off(spark)
     await_all(*Processing.one_off(warehouse).start_with_collector(inputs.feed_log(), log, run))
+    period = period or inputs.calendar().period
     return panels.dashboard(warehouse.read(FACT_TABLES) | _lookups(inputs), period, hide_blocked)
 
 
-def filter_time_range(spark: SparkSession, source: Source, period: TimeRange = PERIOD) -> DataFrame:
+def filter_time_range(spark: SparkSession, source: Source, period: Period = None) -> DataFrame:
     """The event facts behind the panels: those whose window starts in the period."""
+    period = period or open_inputs(spark, source).calendar().period
     return in_range(counting.event_facts(spark, source), period)
 
 
@@ -154,7 +161,8 @@ def rank_totals(spark: SparkSession, source: Source, limit: int = 15) -> DataFra
     return ranking.rank_totals(totals, HASHTAG, limit)
 
 
-def _top_terms(inputs: Inputs, kind: str, period: TimeRange, hide_blocked: bool) -> DataFrame:
+def _top_terms(inputs: Inputs, kind: str, period: Period, hide_blocked: bool) -> DataFrame:
+    period = period or inputs.calendar().period
     facts = inputs.term_facts(kind, period)
     return panels.top_terms(facts, kind, inputs.blocklist(), period, hide_blocked)
 

@@ -1,8 +1,11 @@
-"""Models trained on the earlier part of an archive and applied to the rest."""
+"""Models trained on earlier posts and applied to the rest.
+
+Without `train_before`, they hold out the last three days; the forecast, the last two.
+"""
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,31 +20,31 @@ from feedtally.models.topics import daily_topics
 from feedtally.models.unwanted import score_posts
 from feedtally.sources.inputs import Source, open_inputs
 
-# The defaults hold out the last days of the sample archives' posts.
-TRAINING_END = datetime(2025, 3, 12, tzinfo=UTC)
-FORECAST_START = datetime(2025, 3, 13, tzinfo=UTC)
-
 
 def predict_language(
-    spark: SparkSession, source: Source, train_before: datetime = TRAINING_END
+    spark: SparkSession, source: Source, train_before: datetime | None = None
 ) -> DataFrame:
     """A language, learnt from tagged posts, for every untagged or later post."""
-    return predict_languages(open_inputs(spark, source).posts(), train_before)
+    inputs = open_inputs(spark, source)
+    return predict_languages(inputs.posts(), train_before or inputs.calendar().days_back(2))
 
 
 def unwanted_post_scores(
-    spark: SparkSession, source: Source, train_before: datetime = TRAINING_END
+    spark: SparkSession, source: Source, train_before: datetime | None = None
 ) -> DataFrame:
     """How much each later post sounds like the earlier ones that the blocklist catches."""
     inputs = open_inputs(spark, source)
+    train_before = train_before or inputs.calendar().days_back(2)
     return score_posts(inputs.posts(), inputs.blocklist(), train_before)
 
 
 def activity_forecast(
-    spark: SparkSession, source: Source, train_before: datetime = FORECAST_START
+    spark: SparkSession, source: Source, train_before: datetime | None = None
 ) -> DataFrame:
     """Forecast and actual posts per language and hour for two days, from the twelve before."""
-    return forecast_posts(open_inputs(spark, source).table("stored_posts"), train_before)
+    inputs = open_inputs(spark, source)
+    train_before = train_before or inputs.calendar().days_back(1)
+    return forecast_posts(inputs.table("stored_posts"), train_before)
 
 
 def author_segments(spark: SparkSession, source: Source) -> DataFrame:
@@ -50,20 +53,21 @@ def author_segments(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def hashtag_recommendations(
-    spark: SparkSession, source: Source, train_before: datetime = TRAINING_END
+    spark: SparkSession, source: Source, train_before: datetime | None = None
 ) -> DataFrame:
     """Ten unblocked hashtags for each author that they had not used by then."""
     inputs = open_inputs(spark, source)
+    train_before = train_before or inputs.calendar().days_back(2)
     history = inputs.posts().where(F.col("event_ts") < as_utc(train_before))
     return recommend_hashtags(history, inputs.blocklist())
 
 
-def post_topics(spark: SparkSession, source: Source) -> DataFrame:
+def post_topics(spark: SparkSession, source: Source, topics: int = 8) -> DataFrame:
     """Each language's topics, with their leading words and their share of posts per day."""
-    return daily_topics(open_inputs(spark, source).posts())
+    return daily_topics(open_inputs(spark, source).posts(), topics)
 
 
-def related_words(spark: SparkSession, source: Source) -> DataFrame:
+def related_words(spark: SparkSession, source: Source, span: int = 4) -> DataFrame:
     """Candidates for the blocklist: the unlisted words used most like each blocked one."""
     inputs = open_inputs(spark, source)
-    return blocklist_candidates(inputs.posts(), inputs.blocklist())
+    return blocklist_candidates(inputs.posts(), inputs.blocklist(), span=span)

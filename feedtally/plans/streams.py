@@ -13,7 +13,7 @@ from feedtally.sources.scratch import materialize
 from feedtally.sources.tables import TableSpec
 from feedtally.sources.warehouse import EVENT_FACTS, OUTPUT_TABLES, POSTS, TERM_FACTS, Warehouse
 from feedtally.streaming.early_likes import EARLY_LIKES, start_early_likes
-from feedtally.streaming.leaderboard import LEADERBOARD, start_leaderboard
+from feedtally.streaming.leaderboard import read_leaderboard, start_leaderboard
 from feedtally.streaming.moderation import MODERATION_QUEUE, start_moderation_queue
 from feedtally.streaming.processing import Processing
 from feedtally.streaming.repeats import DISTINCT_EVENTS, start_distinct_events
@@ -123,7 +123,7 @@ def stream_sliding_hashtags(spark: SparkSession, source: Source) -> DataFrame:
     """The top 15 unblocked hashtags of five-minute windows that start every minute."""
     inputs, warehouse, run = _fresh_job(spark, source)
     await_all(start_leaderboard(warehouse, inputs.message_log(), run, inputs.blocklist))
-    return _rows(warehouse, LEADERBOARD)
+    return read_leaderboard(warehouse)
 
 
 def stream_author_sessions(spark: SparkSession, source: Source) -> DataFrame:

@@ -16,6 +16,13 @@ Result = TypeVar("Result")
 
 _CHANGING_SETTINGS = RLock()
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Spark's default encoding of timestamps has no statistics, so no read could skip by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
 def build_session(
     master: str | None = None,
@@ -28,9 +35,7 @@ def build_session(
     A warehouse that must outlive the process needs `persistent_catalog`: the cluster's Hive
     metastore or, where none is configured, an embedded one in the working directory.
     """
-    builder = SparkSession.builder.appName("feedtally").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("feedtally").config(map=_DEFAULTS | dict(settings or {}))
     if master:
         builder = builder.master(master)
     if persistent_catalog:

@@ -1,7 +1,8 @@
 """Publishing the warehouse to a relational database, for dashboards that speak SQL.
 
 Executors write a batch to a staging table in parallel. One transaction then applies it, so a
-batch shows wholly or not at all, and no row passes through this process.
+batch shows wholly or not at all, and no row passes through this process. The same transaction
+keeps a ledger of what each day holds, so that finding changes never reads the rows back.
 """
 
 from __future__ import annotations
@@ -10,13 +11,13 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
-from datetime import UTC, date, datetime, time
+from datetime import date, datetime
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.functions.times import within_calendar
+from feedtally.functions.times import midnight, within_calendar
 from feedtally.session import cached, is_single_process
 from feedtally.sources.scratch import new_folder
 from feedtally.sources.tables import TableSpec
@@ -30,6 +31,15 @@ STAGING_ATTEMPTS = 3
 _ID_COLUMNS = ("fact_id", "event_id")
 _FIRST_DATED_DAY = date(1970, 1, 2)
 
+_LEDGER = "published_days"
+_LEDGER_COLUMNS = (
+    "table_name VARCHAR(128) NOT NULL, stored_day VARCHAR(10) NOT NULL, note VARCHAR(4000), "
+    "PRIMARY KEY (table_name, stored_day)"
+)
+
+# From a time up to but not including another. None leaves that side open.
+Span = tuple[datetime | None, datetime | None]
+
 
 class _Product(NamedTuple):
     """A product's JDBC options, and its column types where SQL's own do not hold every value."""
@@ -93,6 +103,20 @@ class Database:
         # Derby's writers to one table queue for its last page, so more of them are slower.
         return cls(f"jdbc:derby:{folder};create=true", connections=2)
 
+    @classmethod
+    def for_trial(cls, spark: SparkSession, specs: Sequence[TableSpec]) -> Database:
+        """The configured database or, without one, an embedded one, with these tables empty.
+
+        A trial run would replace what the tables hold, so a database in use is refused.
+        """
+        is_configured = spark.conf.get(URL_SETTING, None)
+        database = cls.from_settings(spark) if is_configured else cls.embedded(spark)
+        for spec in specs:
+            database.create(spark, spec)
+            if database.has_rows(spark, spec):
+                raise RuntimeError(f"the database has {spec.name} already; use the publish command")
+        return database
+
     @property
     def product(self) -> str:
         """The kind of database, as the URL names it."""
@@ -101,57 +125,78 @@ class Database:
     def create(self, spark: SparkSession, spec: TableSpec) -> None:
         """Create the table unless it exists."""
         key = f", PRIMARY KEY ({_listed(_row_key(spec))})" if spec.day_of else ""
+        tables = {spec.name: self.column_definitions(spec) + key, _LEDGER: _LEDGER_COLUMNS}
         with self._transaction(spark) as connection:
             catalog = connection.getMetaData()
-            if not catalog.getTables(None, connection.getSchema(), spec.name, None).next():
-                columns = self.column_definitions(spec)
-                _execute(connection, f'CREATE TABLE "{spec.name}" ({columns}{key})')
+            for name, columns in tables.items():
+                if not catalog.getTables(None, connection.getSchema(), name, None).next():
+                    _execute(connection, f'CREATE TABLE "{name}" ({columns})')
 
     def has_rows(self, spark: SparkSession, spec: TableSpec) -> bool:
         """Whether anything has been published to this table, which must exist."""
         with self._transaction(spark) as connection:
             return _has_rows(connection, spec)
 
+    def ledger(self, spark: SparkSession, spec: TableSpec) -> dict[date | None, str]:
+        """The note that `replace` left for each day of a table that nothing has changed since."""
+        with self._transaction(spark) as connection:
+            sql = f'SELECT stored_day, note FROM "{_LEDGER}" WHERE table_name = ?'
+            entries, notes = _prepared(connection, sql, spec.name).executeQuery(), {}
+            while entries.next():
+                day = entries.getString(1)
+                notes[date.fromisoformat(day) if day else None] = entries.getString(2)
+            return notes
+
     def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
         """In a dated table, insert the rows whose key is new and overwrite the others' counts."""
 
         def merge(connection: Any, staging: str) -> None:
-            if _has_rows(connection, spec):
-                _execute(connection, merge_statement(spec, staging))
-            else:
-                _execute(connection, _copy_statement(spec, staging))
+            statement = merge_statement if _has_rows(connection, spec) else _copy_statement
+            _execute(connection, statement(spec, staging))
+            _record(connection, spec, dict.fromkeys(sizes))
 
         with cached(_as_published(spec, rows)) as batch:
-            if size := batch.count():
-                self._apply(spec, batch, size, merge)
+            if sizes := dict(batch.groupBy("day").count().collect()):
+                self._apply(spec, batch, sum(sizes.values()), merge)
+
+    def replace(
+        self,
+        spec: TableSpec,
+        rows: DataFrame,
+        spans: Sequence[Span],
+        notes: Mapping[date | None, str | None],
+    ) -> None:
+        """Make `rows` the only content of these spans, and put `notes` into the ledger.
 
-    def replace(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Make `rows` a lookup table's only content. Readers see the old rows or the new ones."""
+        Readers see the old rows or the new ones. A note of None removes the day's entry.
+        """
 
         def swap(connection: Any, staging: str) -> None:
-            _execute(connection, f'DELETE FROM "{spec.name}"', _copy_statement(spec, staging))
+            for span in spans:
+                _delete(rows.sparkSession, connection, spec, span)
+            _execute(connection, _copy_statement(spec, staging))
+            _record(connection, spec, notes)
 
         with cached(_as_published(spec, rows)) as batch:
             self._apply(spec, batch, batch.count(), swap)
 
-    def outdated(self, spec: TableSpec, rows: DataFrame, since: date | None = None) -> DataFrame:
-        """The stored `rows` that the database lacks, or holds with another count.
-
-        Reading a row costs the database far less than merging one, so this pays for whole days.
-        With `since`, only that day and later ones are read.
-        """
-        compared = [*_row_key(spec), *(["cnt"] if "cnt" in spec.columns else [])]
-        published = self.read(rows.sparkSession, spec, since)
-        return _as_published(spec, rows).join(published, compared, "left_anti")
-
     def expire(self, spark: SparkSession, spec: TableSpec, before: date) -> None:
         """Delete the rows of every day earlier than `before`, finding them by the primary key."""
-        cutoff = spark._jvm.java.sql.Timestamp(int(_midnight(before).timestamp()) * 1000)
+        self.delete(spark, spec, [(None, midnight(before))], lambda day: day < before)
+
+    def delete(
+        self,
+        spark: SparkSession,
+        spec: TableSpec,
+        spans: Sequence[Span],
+        is_gone: Callable[[date], bool],
+    ) -> None:
+        """Delete spans of whole days, and from the ledger the days that are thereby gone."""
+        gone = dict.fromkeys(filter(is_gone, self.ledger(spark, spec)))
         with self._transaction(spark) as connection:
-            sql = f'DELETE FROM "{spec.name}" WHERE "{spec.day_of}" < ?'
-            deletion = connection.prepareStatement(sql)
-            deletion.setTimestamp(1, cutoff)
-            deletion.execute()
+            for span in spans:
+                _delete(spark, connection, spec, span)
+            _record(connection, spec, gone)
 
     def read(self, spark: SparkSession, spec: TableSpec, since: date | None = None) -> DataFrame:
         """A table. A dated one comes with its `day`, and is read in even slices of time."""
@@ -176,7 +221,7 @@ class Database:
             "numPartitions": self.connections,
         }
         rows = _published(spec).stamp(load(dbtable=table, **(slices if first != last else {})))
-        return rows if since is None else rows.where(F.col(spec.day_of) >= _midnight(since))
+        return rows if since is None else rows.where(F.col(spec.day_of) >= midnight(since))
 
     def column_definitions(self, spec: TableSpec) -> str:
         """The table's columns in this database's DDL."""
@@ -288,9 +333,29 @@ def _execute(connection: Any, *statements: str) -> None:
         connection.createStatement().execute(statement)
 
 
-def _listed(names: Sequence[str], prefix: str = "") -> str:
-    return ", ".join(f'{prefix}"{name}"' for name in names)
+def _prepared(connection: Any, sql: str, *values: object) -> Any:
+    statement = connection.prepareStatement(sql)
+    for number, value in enumerate(values, 1):
+        statement.setObject(number, value)
+    return statement
+
 
+def _delete(spark: SparkSession, connection: Any, spec: TableSpec, span: Span) -> None:
+    bounds = {sign: end for sign, end in zip((">=", "<"), span, strict=True) if end}
+    conditions = " AND ".join(f'"{spec.day_of}" {sign} ?' for sign in bounds) or "1 = 1"
+    times = (spark._jvm.java.sql.Timestamp(int(end.timestamp()) * 1000) for end in bounds.values())
+    _prepared(connection, f'DELETE FROM "{spec.name}" WHERE {conditions}', *times).execute()
 
-def _midnight(day: date) -> datetime:
-    return datetime.combine(day, time.min, UTC)
+
+def _record(connection: Any, spec: TableSpec, notes: Mapping[date | None, str | None]) -> None:
+    forget = f'DELETE FROM "{_LEDGER}" WHERE table_name = ? AND stored_day = ?'
+    remember = f'INSERT INTO "{_LEDGER}" VALUES (?, ?, ?)'
+    for day, note in notes.items():
+        entry = (spec.name, str(day or ""))
+        _prepared(connection, forget, *entry).execute()
+        if note is not None:
+            _prepared(connection, remember, *entry, note).execute()
+
+
+def _listed(names: Sequence[str], prefix: str = "") -> str:
+    return ", ".join(f'{prefix}"{name}"' for name in names)

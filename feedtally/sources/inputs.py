@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.config import TimeRange
+from feedtally.config import Calendar, TimeRange, utc_now
 from feedtally.operators import facts
 from feedtally.operators.events import events_without_text, posts_for
 from feedtally.sources.loading import load_messages
@@ -36,6 +38,13 @@ SCHEMAS = {
     **dict.fromkeys(STANDARD_LABELS, "code STRING, label STRING"),
 }
 
+# An archive has no present, so it says when it was taken. These are the sample archives' dates.
+SAMPLE_CALENDAR = Calendar(
+    period=TimeRange.parse("2025-03-17T22:00/2025-03-18T01:00"),
+    post_period=TimeRange.parse("2025-03-14T21:00/2025-03-15T00:00"),
+    today=date(2025, 3, 14),
+)
+
 
 class Inputs(ABC):
     """The tables named in `SCHEMAS`, the facts counted from them, and the two logs."""
@@ -44,6 +53,10 @@ class Inputs(ABC):
     def table(self, name: str) -> DataFrame:
         """A plain scan of one table."""
 
+    @abstractmethod
+    def calendar(self) -> Calendar:
+        """The dates that jobs on these inputs go by."""
+
     @abstractmethod
     def feed_log(self) -> Log:
         """The raw feed as a log that streams can subscribe to."""
@@ -105,6 +118,10 @@ class Archive(Inputs):
 
     spark: SparkSession
     folder: str
+    taken: Calendar = SAMPLE_CALENDAR
+
+    def calendar(self) -> Calendar:
+        return self.taken
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
@@ -159,6 +176,10 @@ class LiveInputs(Inputs):
     warehouse: Warehouse
     feed: Log | None = None
     log: Log | None = None
+    clock: Callable[[], datetime] = utc_now
+
+    def calendar(self) -> Calendar:
+        return Calendar.at(self.clock())
 
     def table(self, name: str) -> DataFrame:
         if name == "feed_frames":

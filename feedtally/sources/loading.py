@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,7 @@ from feedtally.functions.text import language_or_undetermined
 from feedtally.operators.events import clean_events, select_posts
 from feedtally.operators.facts import closed_word_facts, event_facts, keep_top_words, term_facts
 from feedtally.session import side_by_side
+from feedtally.sources.logs import with_own_ids
 from feedtally.sources.scratch import materialize
 from feedtally.sources.tables import TableSpec
 from feedtally.sources.warehouse import OUTPUT_TABLES, POSTS, TERM_FACTS, Warehouse
@@ -26,13 +28,13 @@ def load_messages(
     """Store what the processing job would if it found all of `messages` waiting.
 
     The JSON is parsed once for all tables. The days that the messages fall on are replaced, so
-    give it the whole history of those days.
+    give it the whole history of those days. Posts get the ids that they had before.
     """
-    parsed = clean_events(messages)
-    events = materialize(parsed if POSTS in tables else parsed.drop("author"))
+    parsed = clean_events(messages, keep=["msg_id"])
+    events = materialize(parsed if POSTS in tables else parsed.drop("msg_id", "author"))
     posts = select_posts(events)
     rows_of = {
-        "posts": lambda: posts,
+        "posts": lambda: with_own_ids(posts),
         "event_facts": lambda: event_facts(events, rules),
         "word_facts": lambda: closed_word_facts(posts, rules),
         "hashtag_facts": lambda: term_facts(posts, HASHTAG, rules),
@@ -55,11 +57,20 @@ def backfill_term_facts(
 
     Every window counts as closed, and late posts that the stream left out are counted.
     """
-    texts = posts.select("event_ts", language_or_undetermined(), "text")
+    days = days_of(posts)
 
     def rebuild(kind: str) -> None:
-        counts = term_facts(texts, kind, rules)
-        kept = keep_top_words(counts, rules) if kind == WORD else counts
-        warehouse.table(TERM_FACTS[kind]).replace(kept)
+        warehouse.table(TERM_FACTS[kind]).replace(recounted(posts, kind, rules), days)
 
     side_by_side(warehouse.spark, rebuild, kinds)
+
+
+def recounted(posts: DataFrame, kind: str, rules: CountingRules = DEFAULT_RULES) -> DataFrame:
+    """The term facts of stored posts, with every window taken as closed."""
+    counts = term_facts(posts.select("event_ts", language_or_undetermined(), "text"), kind, rules)
+    return keep_top_words(counts, rules) if kind == WORD else counts
+
+
+def days_of(posts: DataFrame) -> list[date]:
+    """The days that these posts are stored under."""
+    return [day for (day,) in posts.select(POSTS.day()).distinct().collect()]

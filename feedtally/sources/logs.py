@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from typing import Literal, Protocol
 from urllib.parse import parse_qsl
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,6 +18,9 @@ from feedtally.sources.scratch import exists
 
 Start = Literal["latest", "earliest"]
 
+# A backlog of up to this many files is skipped by name, unopened. A larger one is joined away.
+SKIPPED_BY_NAME = 10_000
+
 
 class Log(Protocol):
     """What the jobs need from a log."""
@@ -31,14 +34,25 @@ class Log(Protocol):
     def writer(self, payloads: DataFrame) -> DataStreamWriter:
         """A writer that publishes a stream's `payload` column, without keys."""
 
+    def identify(self, batch: DataFrame) -> DataFrame:
+        """A batch of rows made from entries, one each, with a `msg_id` that no other has."""
+
+
+def with_own_ids(rows: DataFrame) -> DataFrame:
+    """Give each further copy of a row a `msg_id` of its own, made of the first's and its number."""
+    copies = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    own = F.when(F.col("_copy") == 1, F.col("msg_id")).otherwise(F.xxhash64("msg_id", "_copy"))
+    return numbered.withColumn("msg_id", own).select(rows.columns)
+
 
 @dataclass(frozen=True)
 class FileLog:
     """A folder that files are added to: JSON lines (`text`), or Parquet with the log's columns.
 
     JSON lines have no ids or times of their own. A line is logged when its file was, and equal
-    lines of one file share an id. `min_partitions` spreads a log of few files over more tasks.
-    `options`, such as `maxBytesPerTrigger`, are passed on to Spark's file source.
+    lines of one file share an id until `identify` numbers them. `min_partitions` spreads a log of
+    few files over more tasks. `options`, such as `maxBytesPerTrigger`, go to Spark's file source.
     """
 
     path: str
@@ -50,16 +64,21 @@ class FileLog:
         return self._entries(spark.read.load(self.path, self.format, self._schema, **self.options))
 
     def subscribe(self, spark: SparkSession, start: Start, progress_dir: str) -> DataFrame:
-        files = spark.readStream.load(self.path, self.format, self._schema, **self.options)
-        position = self._start_position(spark, start, f"{progress_dir}/start_position")
-        if position.modified_us is not None:
-            # A test on file metadata skips whole files, so the backlog is never opened.
-            modified = F.col("_metadata.file_modification_time")
-            end = F.timestamp_micros(F.lit(position.modified_us))
-            was_there = F.col("_metadata.file_path").isin(position.newest_files)
-            files = files.where((modified >= end) & ~was_there)
+        # By default, Spark ignores a new file whose time is a week before that of the newest.
+        options = {"maxFileAge": "36500d", **self.options}
+        files = spark.readStream.load(self.path, self.format, self._schema, **options)
+        backlog = self._backlog(spark, start, f"{progress_dir}/start_position")
+        names = [name for (name,) in backlog.take(SKIPPED_BY_NAME + 1)]
+        file = F.col("_metadata.file_path")
+        if len(names) > SKIPPED_BY_NAME:
+            files = files.select("*", "_metadata").join(backlog, file == backlog.file, "left_anti")
+        elif names:
+            files = files.where(~file.isin(names))
         return self._entries(files)
 
+    def identify(self, batch: DataFrame) -> DataFrame:
+        return with_own_ids(batch) if self.format == "text" else batch
+
     def writer(self, payloads: DataFrame) -> DataStreamWriter:
         entries = payloads.select(
             F.xxhash64(F.uuid()).alias("msg_id"),
@@ -92,25 +111,16 @@ class FileLog:
             )
         return files.repartition(self.min_partitions) if self.min_partitions else files
 
-    def _start_position(self, spark: SparkSession, start: Start, saved_at: str) -> Row:
-        """The time and names of the newest files that the consumer's first start skipped."""
-        saved = spark.read.schema("modified_us BIGINT, newest_files ARRAY<STRING>")
-        if exists(spark, saved_at) and (position := saved.parquet(saved_at).first()):
-            return position
-        beginning = spark.sql("SELECT CAST(NULL AS BIGINT) modified_us, ARRAY('') newest_files")
-        if start == "earliest":
-            beginning.write.parquet(saved_at, mode="append")
-            return Row(modified_us=None)
-        listing = spark.read.load(self.path, "binaryFile").select(
-            F.unix_micros("modificationTime").alias("modified_us"), "_metadata.file_path"
-        )
-        end_us = listing.agg(F.max("modified_us")).first()[0]
-        end = listing.where(F.col("modified_us") == end_us).agg(
-            F.max("modified_us").alias("modified_us"),
-            F.collect_list("file_path").alias("newest_files"),
-        )
-        end.write.parquet(saved_at, mode="append")
-        return saved.parquet(saved_at).first()
+    def _backlog(self, spark: SparkSession, start: Start, saved_at: str) -> DataFrame:
+        """Each `file` that the consumer's first start skipped. A null row marks a saved list."""
+        saved = spark.read.schema("file STRING")
+        if not exists(spark, saved_at) or saved.parquet(saved_at).isEmpty():
+            files = spark.sql("SELECT CAST(NULL AS STRING) AS file")
+            if start == "latest":
+                listing = spark.read.load(self.path, "binaryFile", **self.options)
+                files = files.union(listing.select("_metadata.file_path"))
+            files.coalesce(1).write.parquet(saved_at, mode="append")
+        return saved.parquet(saved_at).dropna()
 
 
 @dataclass(frozen=True)
@@ -132,6 +142,9 @@ class KafkaLog:
         records = payloads.select(F.col("payload").alias("value"))
         return records.writeStream.format("kafka").options(**options)
 
+    def identify(self, batch: DataFrame) -> DataFrame:
+        return batch
+
     def source_options(self, start: Start) -> dict[str, str]:
         """The connector's options. It prefers saved offsets to `start` by itself."""
         return {

@@ -1,19 +1,42 @@
-"""Keeping a relational database in step with the warehouse."""
+"""Keeping a relational database equal to the warehouse.
+
+For each published day, the database's ledger holds the day's edition in the warehouse and a
+checksum of each of its hours. A day whose edition is the same is not even read. Of any other, only
+the hours whose checksums differ are sent, and they replace what the database had for them.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+import json
+from collections.abc import Collection, Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedtally.config import TimeRange
+from feedtally.functions.times import midnight, on_days, utc_hour, within_calendar
+from feedtally.operators import panels
 from feedtally.operators.dimensions import time_dimension
 from feedtally.session import side_by_side
-from feedtally.sources.database import Database
+from feedtally.sources.database import Database, Span
 from feedtally.sources.tables import TableSpec
-from feedtally.sources.warehouse import ALL_TABLES, DIM_TIME, EVENT_FACTS, Warehouse
+from feedtally.sources.warehouse import (
+    ALL_TABLES,
+    DIM_TIME,
+    EVENT_FACTS,
+    FACT_TABLES,
+    LOOKUP_TABLES,
+    POSTS,
+    Warehouse,
+)
 
 # All that a dashboard needs: posts, facts, labels, the blocklist and the time dimension.
 PUBLISHED_TABLES = (*ALL_TABLES, DIM_TIME)
 
+_HOURS = range(24)
+_UNKNOWN_DAY = {"edition": None, "hours": [None] * len(_HOURS)}
+
 
 def publish(
     warehouse: Warehouse,
@@ -21,22 +44,97 @@ def publish(
     tables: Sequence[TableSpec] = PUBLISHED_TABLES,
     since: date | None = None,
 ) -> None:
-    """Bring the database's tables up to date, creating those that it lacks.
+    """Make the database's tables hold exactly the warehouse's rows, creating those that it lacks.
 
-    Dated tables get their new and changed rows, from the day `since` on if that is given. Labels
-    and the blocklist are replaced, so that a removed entry goes from the database too.
+    Rows that were erased, rebuilt away or expired leave the database too. Each table changes in
+    one transaction. With `since`, earlier days are left as they are.
     """
 
     def bring_up_to_date(spec: TableSpec) -> None:
-        if not spec.day_of:
-            database.replace(spec, warehouse.table(spec).read())
-            return
-        if spec == DIM_TIME:
-            rows = time_dimension(warehouse.table(EVENT_FACTS).read_since(since))
+        if spec.day_of:
+            _publish_days(warehouse, database, spec, since or date.min)
         else:
-            rows = warehouse.table(spec).read_since(since)
-        database.upsert(spec, database.outdated(spec, rows, since))
+            publish_lookup(warehouse, database, spec)
 
     for spec in tables:
         database.create(warehouse.spark, spec)
     side_by_side(warehouse.spark, bring_up_to_date, tables)
+
+
+def publish_lookup(warehouse: Warehouse, database: Database, spec: TableSpec) -> None:
+    """Replace a table of labels or the blocklist if it was edited. Otherwise no Spark job runs."""
+    table = warehouse.table(spec)
+    edition = {None: table.editions().get(None, "empty")}
+    if database.ledger(warehouse.spark, spec) != edition:
+        database.replace(spec, table.read(), [(None, None)], edition)
+
+
+def published_dashboard(
+    spark: SparkSession,
+    database: Database,
+    period: TimeRange | None = None,
+    hide_blocked: bool = True,
+) -> DataFrame:
+    """The ten panels from the database alone, by default for the last three hours."""
+    period = period or TimeRange.recent()
+    specs = (*FACT_TABLES, *LOOKUP_TABLES)
+    tables = {spec.name: database.read(spark, spec, period.start.date()) for spec in specs}
+    return panels.dashboard(tables, period, hide_blocked)
+
+
+def _publish_days(warehouse: Warehouse, database: Database, spec: TableSpec, since: date) -> None:
+    table = warehouse.table(EVENT_FACTS if spec == DIM_TIME else spec)
+    editions = {day: edition for day, edition in table.editions().items() if day >= since}
+    ledger = database.ledger(warehouse.spark, spec)
+    before = {day: json.loads(ledger[day]) if day in ledger else _UNKNOWN_DAY for day in editions}
+    edited = [day for day, edition in editions.items() if edition != before[day]["edition"]]
+
+    def is_gone(day: date) -> bool:
+        return day >= since and day not in editions
+
+    if not edited:
+        database.delete(warehouse.spark, spec, _gaps(editions, since), is_gone)
+        return
+
+    rows = table.read(lambda stored: stored.where(on_days(edited)))
+    rows = time_dimension(rows) if spec == DIM_TIME else rows
+    hour = utc_hour(within_calendar(spec.day_of))
+    sums = _checksums(rows, hour)
+    after = {day: [sums.get((day, number), "") for number in _HOURS] for day in edited}
+    changed = [
+        (day, n) for day in edited for n in _HOURS if after[day][n] != before[day]["hours"][n]
+    ]
+
+    sent = rows.where(F.concat_ws(" ", "day", hour).isin([f"{day} {n}" for day, n in changed]))
+    if spec == POSTS:
+        # A log that was processed from its start twice has left each post twice.
+        sent = sent.dropDuplicates(["event_ts", "event_id"])
+    notes = {day: json.dumps({"edition": editions[day], "hours": after[day]}) for day in edited}
+    spans = [*_gaps(editions, since), *_joined_hours(changed)]
+    database.replace(spec, sent, spans, dict.fromkeys(filter(is_gone, ledger)) | notes)
+
+
+def _checksums(rows: DataFrame, hour: Column) -> dict[tuple[date, int], str]:
+    """For each day and hour with rows, a value that does not depend on their order."""
+    nulls = (F.isnull(name) for name in rows.columns)
+    total = F.sum(F.xxhash64(*rows.columns, *nulls).cast("decimal(20)")).cast("string")
+    return {(day, n): value for day, n, value in rows.groupBy("day", hour).agg(total).collect()}
+
+
+def _gaps(days: Collection[date], since: date) -> list[Span]:
+    """The spans from `since` on that none of these days lies in."""
+    starts = [None if since == date.min else midnight(since)]
+    starts += [midnight(day) + timedelta(days=1) for day in sorted(days) if day < date.max]
+    ends = [*map(midnight, sorted(days)), None]
+    spans = zip(starts, ends, strict=False)
+    return [(start, end) for start, end in spans if not end or start != end]
+
+
+def _joined_hours(hours: Sequence[tuple[date, int]]) -> list[Span]:
+    """The spans of these hours, with those that touch made one."""
+    spans: list[Span] = []
+    for day, number in sorted(hours):
+        start = midnight(day) + timedelta(hours=number)
+        end = None if (day, number) == (date.max, _HOURS[-1]) else start + timedelta(hours=1)
+        spans.append((spans.pop()[0] if spans and spans[-1][1] == start else start, end))
+    return spans

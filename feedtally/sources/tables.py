@@ -6,19 +6,21 @@ Parquet tables have no MERGE, so every batch becomes new partitions `day/version
 * Readers see a batch only once the catalog lists its partitions, after all tasks have succeeded.
 * An upsert is a newer version of a key, and `read` keeps the newest.
 * A batch's name shows that it is already stored, which makes redelivery harmless.
-* A batch named `whole` holds all rows of its days and hides their older versions. Replacing or
-  compacting a day is therefore a single write too.
+* A batch named `<writer>-from<n>` stands for its day's versions from n to its own, and hides them.
+  Replacing a day or folding a span of versions is therefore a single write too.
 
-The tables are managed: their files belong to the catalog, which removes those of a dropped
-partition. A table takes one writer at a time.
+Closed spans of versions are folded in the background, so no batch waits for a rewrite and a day
+that is always busy still has few partitions. The tables are managed: their files belong to the
+catalog, which removes those of a dropped partition. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass, replace
 from datetime import date
 from typing import NamedTuple
@@ -27,18 +29,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.functions.ids import fingerprint
-from feedtally.functions.times import utc_day, within_calendar
+from feedtally.functions.times import on_days, utc_day, within_calendar
 
 logger = logging.getLogger(__name__)
 
-WHOLE = "whole"
+# This many versions are folded into one, then this many such folds, and so on. With a batch every
+# 15 seconds, the spans are 8 minutes, about 4 hours and about 6 days long.
+VERSIONS_PER_FOLD = 32
 
-# A day is compacted when it has this many versions, an hour's worth of 15-second batches.
-VERSIONS_PER_DAY = 240
-
-# A day that has not been written to for that long is compacted with this many. That keeps the
-# list of partitions short, without rewriting a whole day for each straggler.
-VERSIONS_PER_QUIET_DAY = 8
+_BACKGROUND = ThreadPoolExecutor(thread_name_prefix="folding")
+_FOLDING: dict[str, Future] = {}
 
 
 @dataclass(frozen=True)
@@ -52,6 +52,7 @@ class TableSpec:
             the same day.
         newest_by: columns that order the rows of one key, for data that arrives out of order.
             Without them, and among equals, the row written last wins.
+        written_once: no stream writes a key twice, so a day that one stream filled is not merged.
     """
 
     name: str
@@ -59,6 +60,7 @@ class TableSpec:
     key: Sequence[str] = ()
     day_of: str | None = None
     newest_by: Sequence[str] = ()
+    written_once: bool = False
 
     @classmethod
     def like(
@@ -78,11 +80,11 @@ class TableSpec:
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Bring rows into this shape, generating the ids and ingest times that they lack.
 
-        A fact's id follows from its key, so an upsert keeps it.
+        A fact's id follows from its key and a post's from its log entry, so reloading keeps both.
         """
         generated = {
             "fact_id": lambda: fingerprint(rows, self.key),
-            "event_id": F.uuid,
+            "event_id": lambda: fingerprint(rows, ["msg_id", "event_ts", "author"]),
             "ingest_ts": F.current_timestamp,
         }
         for name in (generated.keys() & self.columns.keys()).difference(rows.columns):
@@ -99,6 +101,17 @@ class Partition(NamedTuple):
     batch: str
     day: date | None
 
+    @property
+    def first(self) -> int:
+        """The oldest version that this stands for."""
+        _, mark, first = self.batch.rpartition("-from")
+        return int(first) if mark and first.isdigit() else self.version
+
+    @property
+    def writer(self) -> str:
+        """What the batches of one stream have in common."""
+        return self.batch.rsplit("-", 1)[0]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -132,21 +145,26 @@ class Table:
             found.append(Partition(int(values["version"]), values["batch"], day))
         return sorted(found)
 
-    def read(self, where: Column | None = None) -> DataFrame:
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The rows as they are now, with `day` if stored by day. Later batches do not show.
 
-        Only days with several versions are merged; the others are a plain scan. `where` applies
-        before merging, so it must hold for all later versions of any row that it holds for.
+        Only days with several versions are merged; the others are a plain scan. `narrow` selects
+        rows before that, so with any row it must keep all later versions of the same key.
         """
-        return self._current(self.partitions(), where)
+        visible = _visible(self.partitions())
+        return self._merged(narrow(self._scan(visible)), visible)
 
     def read_since(self, first_day: date | None) -> DataFrame:
         """The rows of this day and all later ones; without a day, all rows."""
-        return self.read(None if first_day is None else F.col("day") >= first_day)
+        return self.read(lambda rows: rows.where(F.col("day") >= str(first_day or date.min)))
+
+    def editions(self) -> dict[date | None, str]:
+        """For each stored day, a mark that changes whenever its rows do."""
+        return {day: f"{version} {batch}" for version, batch, day in _visible(self.partitions())}
 
     def read_versions(self) -> DataFrame:
         """Every row that `read` has to look at, overwritten ones included, with its `version`."""
-        return self._unmerged(self.partitions()).drop("batch")
+        return self._scan(_visible(self.partitions())).drop("batch")
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one named batch wrote."""
@@ -156,51 +174,53 @@ class Table:
         """Append rows or, in a keyed table, insert new keys and overwrite existing ones.
 
         Keys must be unique within `rows`. Returns False, doing nothing, if a batch of this name
-        is already stored. Days that have piled up versions are compacted along the way.
+        is already stored.
         """
         stored = self.partitions()
         if any(partition.batch == batch for partition in stored):
             return False
-        self._insert(rows, stored, batch or uuid.uuid4().hex)
-        if crowded := self._crowded_days(stored):
-            # What this compaction hides is dropped by the next, so that running reads can finish.
-            self._drop_hidden()
-            self._fold(crowded)
+        new = Partition(_next_version(stored), batch or uuid.uuid4().hex, day=None)
+        self._insert(rows, new.version, new.batch)
+        is_idle = self.name not in _FOLDING or _FOLDING[self.name].done()
+        if is_idle and _closed_spans([*stored, new]):
+            _FOLDING[self.name] = _BACKGROUND.submit(self._fold_closed_spans)
         return True
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the only content of the days they fall on, or of a table without days."""
+    def replace(self, rows: DataFrame, days: Collection[date] = ()) -> None:
+        """Make `rows` the only content of their days and `days`, or of a table without days."""
+        self.await_folding()
         before = self.partitions()
-        self._insert(self._in_large_files(rows), before, WHOLE)
-        if self.spec.day_of:
-            self._drop_hidden()
-        else:
-            self._drop(before)
+        self._insert(rows, _next_version(before), f"{uuid.uuid4().hex}-from0", in_bulk=True)
+        self._drop_hidden()
+        emptied = [part for part in before if part.day is None or part.day in days]
+        self._drop(set(emptied).intersection(_visible(self.partitions())) if emptied else ())
 
     def expire(self, before: date) -> None:
         """Drop every day earlier than `before`. No other data is read or rewritten."""
-        expired = [partition for partition in self.partitions() if partition.day < before]
-        self._drop(expired)
-        logger.info("%s: dropped %d days before %s", self.name, len(_days_with(1, expired)), before)
+        self.await_folding()
+        self._drop([partition for partition in self.partitions() if partition.day < before])
+        logger.info("%s: dropped the days before %s", self.name, before)
 
     def compact(self) -> None:
         """Fold each day into one version of large files. What `read` returns does not change."""
-        self._fold(_days_with(2, _visible(self.partitions())))
-        self._drop_hidden()
+        self.await_folding()
+        if days := _repeated([partition.day for partition in _visible(self.partitions())]):
+            self.replace(self.read(lambda rows: rows.where(self._on(days))))
 
-    def _unmerged(self, stored: Sequence[Partition]) -> DataFrame:
-        rows = self.spark.table(self.name).where(F.col("version") < _next_version(stored))
-        for whole in _hiding_others(stored):
-            rows = rows.where((F.col("version") >= whole.version) | ~self._on([whole.day]))
-        return rows
+    def await_folding(self) -> None:
+        """Wait for the folding that a `write` has started, if any."""
+        wait([_FOLDING[self.name]] if self.name in _FOLDING else [])
 
-    def _current(self, stored: Sequence[Partition], where: Column | None = None) -> DataFrame:
-        visible, rows = _visible(stored), self._unmerged(stored)
-        if where is not None:
-            rows = rows.where(where)
+    def _scan(self, partitions: Sequence[Partition]) -> DataFrame:
+        names = Partition._fields[: 3 if self.spec.day_of else 2]
+        wanted = ["/".join(map(str, partition[: len(names)])) for partition in partitions]
+        return self.spark.table(self.name).where(F.concat_ws("/", *names).isin(wanted))
+
+    def _merged(self, rows: DataFrame, partitions: Sequence[Partition]) -> DataFrame:
         day = ["day"] if self.spec.day_of else []
         columns = [*self.spec.columns, *day]
-        to_merge = _days_with(2, visible)
+        rivals = {(one.day, one.writer if self.spec.written_once else one) for one in partitions}
+        to_merge = _repeated([day for day, _ in rivals])
         if not self.spec.key or not to_merge:
             return rows.select(columns)
 
@@ -212,60 +232,54 @@ class Table:
             .agg(F.max("version"), *(F.max_by(name, recency).alias(name) for name in values))
             .select(columns)
         )
-        if to_merge == _days_with(1, visible):
+        if to_merge == {partition.day for partition in partitions}:
             return merged
         return merged.union(rows.where(~self._on(to_merge)).select(columns))
 
-    def _crowded_days(self, stored: Sequence[Partition]) -> set[date | None]:
-        """The days due for compaction. Appended rows never shrink, so theirs wait for quiet."""
-        visible = _visible(stored)
-        recent = _next_version(stored) - VERSIONS_PER_DAY
-        busy = {partition.day for partition in visible if partition.version >= recent}
-        crowded = _days_with(VERSIONS_PER_DAY, visible)
-        if self.spec.day_of and not self.spec.key:
-            crowded -= busy
-        return crowded | (_days_with(VERSIONS_PER_QUIET_DAY, visible) - busy)
-
-    def _fold(self, days: Collection[date | None]) -> None:
-        if days:
-            stored = self.partitions()
-            self._insert(self._in_large_files(self._current(stored, self._on(days))), stored, WHOLE)
-            logger.info("%s: compacted %d days", self.name, len(days))
+    def _fold_closed_spans(self) -> None:
+        """What a fold hides is dropped only by the next one, so that running reads can finish."""
+        try:
+            if spans := _closed_spans(self.partitions()):
+                self._drop_hidden()
+            for span in spans:
+                writers = {partition.writer for partition in span}
+                writer = writers.pop() if len(writers) == 1 else uuid.uuid4().hex
+                rows = self._merged(self._scan(span), span)
+                self._insert(rows, span[-1].version, f"{writer}-from{span[0].first}", in_bulk=True)
+        except Exception:
+            logger.exception("%s: folding failed; the next batch tries again", self.name)
 
     def _on(self, days: Collection[date | None]) -> Column:
-        return F.col("day").isin(sorted(days)) if self.spec.day_of else F.lit(True)
-
-    def _in_large_files(self, rows: DataFrame) -> DataFrame:
-        """Gather each day's rows into full-sized files; Spark splits a day that is too large."""
-        if not self.spec.day_of:
-            return rows.hint("rebalance")
-        return rows.withColumn("day", self.spec.day()).hint("rebalance", "day")
-
-    def _insert(self, rows: DataFrame, stored: Sequence[Partition], batch: str) -> None:
-        day = [self.spec.day().alias("day")] if self.spec.day_of else []
-        placed = self.spec.stamp(rows).select(
-            "*", *day, F.lit(_next_version(stored)).alias("version"), F.lit(batch).alias("batch")
-        )
-        if batch == WHOLE and self.spec.day_of:
+        return on_days(days) if self.spec.day_of else F.lit(True)
+
+    def _insert(self, rows: DataFrame, version: int, batch: str, in_bulk: bool = False) -> None:
+        day = {"day": self.spec.day()} if self.spec.day_of else {}
+        dated = self.spec.stamp(rows).withColumns(day)
+        place = {"version": F.lit(version), "batch": F.lit(batch)}
+        placed = (dated.hint("rebalance", *day) if in_bulk else dated).withColumns(place)
+        if in_bulk and day:
             # In order of time, Parquet's statistics let a read skip the rest of a day.
-            placed = placed.sortWithinPartitions("day", "version", "batch", self.spec.day_of)
+            placed = placed.sortWithinPartitions(*day, *place, self.spec.day_of)
         # Overwriting touches only this batch's partitions, clearing what a failed attempt left.
         placed.write.insertInto(self.name, overwrite=True)
 
     def _drop_hidden(self) -> None:
-        """The newest named batch stays, so that it is still recognised if delivered again."""
+        """The newest batch is only emptied, so that it is still recognised if delivered again."""
         stored = self.partitions()
-        named = [partition.version for partition in stored if partition.batch != WHOLE]
+        newest = max((one.version for one in stored if "-from" not in one.batch), default=None)
         hidden = set(stored).difference(_visible(stored))
-        self._drop([partition for partition in hidden if [partition.version] != named[-1:]])
+        for partition in (one for one in hidden if one.first == one.version == newest):
+            self.spark.sql(f"TRUNCATE TABLE {self.name} {_clause(partition)}")
+        self._drop([one for one in hidden if not one.first == one.version == newest])
+
+    def _drop(self, partitions: Collection[Partition]) -> None:
+        if clauses := ", ".join(map(_clause, partitions)):
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
+
 
-    def _drop(self, partitions: Sequence[Partition]) -> None:
-        clauses = []
-        for version, batch, day in partitions:
-            of_day = f"day = '{day}', " if day else ""
-            clauses.append(f"PARTITION ({of_day}version = {version}, batch = '{batch}')")
-        if clauses:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses)}")
+def _clause(partition: Partition) -> str:
+    of_day = f"day = '{partition.day}', " if partition.day else ""
+    return f"PARTITION ({of_day}version = {partition.version}, batch = '{partition.batch}')"
 
 
 def _next_version(stored: Sequence[Partition]) -> int:
@@ -273,19 +287,25 @@ def _next_version(stored: Sequence[Partition]) -> int:
 
 
 def _visible(stored: Sequence[Partition]) -> list[Partition]:
-    """The partitions that no later `whole` of their day hides."""
-    since = {day: version for version, batch, day in stored if batch == WHOLE}
-    return [partition for partition in stored if partition.version >= since.get(partition.day, 0)]
-
-
-def _hiding_others(stored: Sequence[Partition]) -> list[Partition]:
-    """The newest `whole` of each day on which hidden partitions are still listed."""
-    visible = _visible(stored)
-    days = {partition.day for partition in set(stored).difference(visible)}
-    return [whole for whole in visible if whole.batch == WHOLE and whole.day in days]
-
-
-def _days_with(versions: int, partitions: Sequence[Partition]) -> set[date | None]:
-    """The days that have at least this many versions."""
-    counts = Counter(partition.day for partition in partitions)
-    return {day for day, count in counts.items() if count >= versions}
+    """The partitions that no other of their day stands for, oldest first."""
+    visible, covered_from = [], {}
+    for partition in sorted(stored, key=lambda one: (-one.version, one.first)):
+        if partition.version < covered_from.get(partition.day, _next_version(stored)):
+            covered_from[partition.day] = partition.first
+            visible.append(partition)
+    return visible[::-1]
+
+
+def _closed_spans(stored: Sequence[Partition]) -> list[list[Partition]]:
+    """The partitions of one day that share a span which ended before the newest version."""
+    spans = defaultdict(list)
+    for partition in _visible(stored):
+        span, newest, level = partition.version, stored[-1].version, 0
+        while span // VERSIONS_PER_FOLD < newest // VERSIONS_PER_FOLD:
+            span, newest, level = span // VERSIONS_PER_FOLD, newest // VERSIONS_PER_FOLD, level + 1
+        spans[partition.day, level, span].append(partition)
+    return [span for span in spans.values() if len(span) > 1]
+
+
+def _repeated(days: Sequence[date | None]) -> set[date | None]:
+    return {day for day, count in Counter(days).items() if count > 1}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import date, timedelta
 from typing import ClassVar
 
@@ -14,6 +15,7 @@ from feedtally.operators.blocklist import usable_entries
 from feedtally.operators.dimensions import missing_standard_labels, time_dimension
 from feedtally.operators.facts import EVENT_DIMENSIONS
 from feedtally.session import side_by_side
+from feedtally.sources.csv_files import read_exact_csv
 from feedtally.sources.scratch import exists, new_folder
 from feedtally.sources.tables import Table, TableSpec
 from feedtally.vocabulary import STANDARD_LABELS, TERM_KINDS, WORD
@@ -23,11 +25,11 @@ def _strings(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "string")
 
 
-def _facts(name: str, *dimensions: str, with_id: bool = True) -> TableSpec:
+def _facts(name: str, *dimensions: str, running: bool = True) -> TableSpec:
     window = {"window_start": "timestamp", "window_end": "timestamp"}
     columns = {**window, **_strings(*dimensions), "cnt": "bigint"}
     spec = TableSpec(name, columns, key=("window_start", *dimensions), day_of="window_start")
-    return spec.with_id() if with_id else spec
+    return spec.with_id() if running else replace(spec, written_once=True)
 
 
 POSTS = TableSpec(
@@ -43,7 +45,7 @@ POSTS = TableSpec(
 EVENT_FACTS = _facts("event_facts", *EVENT_DIMENSIONS)
 # Word facts are never overwritten, and an id would be most of each row.
 TERM_FACTS = {
-    kind: _facts(f"{kind}_facts", "lang", kind, with_id=kind != WORD) for kind in TERM_KINDS
+    kind: _facts(f"{kind}_facts", "lang", kind, running=kind != WORD) for kind in TERM_KINDS
 }
 DIMENSIONS = {
     name: TableSpec(name, _strings("code", "label"), ["code"]) for name in STANDARD_LABELS
@@ -132,11 +134,10 @@ class Warehouse:
 
         The file is UTF-8 with a header line, and has the term first and its scope second.
         """
-        schema = "term STRING, term_scope STRING"
         if exists(self.spark, path):
-            records = self.spark.read.csv(path, schema, header=True, multiLine=True, escape='"')
+            records = read_exact_csv(self.spark, path, list(BLOCKLIST.columns))
         else:
-            records = self.spark.createDataFrame([], schema)
+            records = self.spark.createDataFrame([], "term STRING, term_scope STRING")
         return self.store(BLOCKLIST, usable_entries(records))
 
     def apply_retention(self, today: date, days: int = 1) -> None:

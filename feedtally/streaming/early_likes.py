@@ -1,20 +1,27 @@
-"""Matching likes to fresh posts on the raw feed."""
+"""Matching likes to fresh posts on the raw feed.
+
+Posts and likes wait in a table, once each, for as long as their other half may still arrive. Each
+batch is joined with the waiting rows of its own posts. Unlike a join on streaming state, that join
+can measure a viral post and spread its likes over as many tasks as they need, and no absurd time in
+a frame can make other frames late.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedtally.functions.times import DAY, LAST_SECOND, MICROS, MINUTE, slot
+from feedtally.functions.times import DAY, MICROS, MINUTE, add_seconds, utc_day
 from feedtally.operators.feed import SUBJECT, post_uri, typed_creates
-from feedtally.operators.payloads import with_string
+from feedtally.operators.joins import HotKeys
+from feedtally.session import cached
 from feedtally.sources.logs import Log
-from feedtally.sources.tables import TableSpec
+from feedtally.sources.tables import Table, TableSpec
 from feedtally.sources.warehouse import Warehouse
-from feedtally.streaming.repeats import thin_copies
+from feedtally.streaming.lookback import concerning
 from feedtally.streaming.runner import StreamRun
-from feedtally.vocabulary import COLLECTIONS, LIKE, POST
+from feedtally.vocabulary import LIKE
 
 EARLY_LIKES = TableSpec(
     "early_likes",
@@ -22,6 +29,13 @@ EARLY_LIKES = TableSpec(
     day_of="posted_at",
 )
 
+# A post has no liker. Rows are stored by their arrival, which decides when they are forgotten.
+WAITING = TableSpec(
+    "early_likes_waiting",
+    {"post_uri": "string", "liker": "string", "acted_at": "timestamp", "logged_at": "timestamp"},
+    day_of="logged_at",
+)
+
 
 def start_early_likes(
     warehouse: Warehouse,
@@ -29,37 +43,57 @@ def start_early_likes(
     run: StreamRun,
     within_seconds: int = 10 * MINUTE,
     lateness_seconds: int = DAY,
-    lanes: int = 2,
 ) -> StreamingQuery:
     """Append each like given within `within_seconds` of its post, once.
 
-    Either side may arrive first, and up to `lateness_seconds` late. Both are forgotten when
-    nothing can match them any more. A viral post's likes are spread over tasks by their time slot
-    and over `lanes` lanes within it; the post waits in each lane of the two slots that it reaches.
+    Either side may arrive first, and up to `lateness_seconds` late.
     """
+    waiting, matched = warehouse.table(WAITING), warehouse.table(EARLY_LIKES)
+
+    def match(actions: DataFrame, batch: str) -> None:
+        waiting.write(actions, batch)
+        new = waiting.read_batch(batch)
+        _append_matches(new, waiting, matched, within_seconds * MICROS, batch)
+        oldest_useful = add_seconds(F.min("logged_at"), -lateness_seconds - within_seconds)
+        if first_day := new.agg(utc_day(oldest_useful)).first()[0]:
+            waiting.expire(first_day)
+
     frames = run.subscribe(warehouse.spark, feed)
+    return run.for_each_batch(EARLY_LIKES.name, _posts_and_likes(frames), match)
+
+
+def _posts_and_likes(frames: DataFrame) -> DataFrame:
+    is_like = F.col("tipo") == LIKE
+    creates = typed_creates(frames, SUBJECT).where("time_us > 0 AND did IS NOT NULL")
+    return creates.select(
+        F.when(is_like, F.col("record.subject.uri")).otherwise(post_uri()).alias("post_uri"),
+        F.when(is_like, F.col("did")).alias("liker"),
+        F.timestamp_micros("time_us").alias("acted_at"),
+        "logged_at",
+    ).where(F.col("post_uri").isNotNull())
+
+
+def _append_matches(
+    new: DataFrame, waiting: Table, matched: Table, within_us: int, batch: str
+) -> None:
+    """Write the pairs of a post and a like of which one is new, unless they are stored already."""
+    earliest_us = F.min(F.unix_micros("acted_at")) - within_us
+    with cached(new.groupBy("post_uri").agg(earliest_us.alias("since_us"))) as wanted:
+        known = waiting.read(concerning(wanted, "post_uri", "acted_at"))
+        of_new_posts = _likes(known).join(_posts(new), "post_uri", "left_semi")
+        with cached(_likes(new).union(of_new_posts).distinct()) as likes:
+            pairs = HotKeys.of(likes, ["post_uri"]).join(likes, _posts(known), ["post_uri"])
+            delay_us = F.unix_micros("liked_at") - F.unix_micros("posted_at")
+            stored = matched.read(concerning(wanted, "post_uri", "liked_at"))
+            early = pairs.where(delay_us.between(0, within_us))
+            matched.write(early.join(stored, list(EARLY_LIKES.columns), "left_anti"), batch)
+
+
+def _posts(actions: DataFrame) -> DataFrame:
+    posts = actions.where(F.col("liker").isNull())
+    return posts.select("post_uri", F.col("acted_at").alias("posted_at")).distinct()
+
 
-    def once_each(event_type: str, time: str, **fields: Column) -> DataFrame:
-        creates = typed_creates(with_string(frames, COLLECTIONS[event_type]), SUBJECT)
-        has_usable_time = F.col("time_us").between(1, LAST_SECOND * MICROS)
-        dated = creates.where((F.col("tipo") == event_type) & has_usable_time)
-        rows = dated.withColumns({time: F.timestamp_micros("time_us"), **fields})
-        complete = thin_copies(rows.select(time, *fields).dropna())
-        return complete.withWatermark(time, f"{lateness_seconds} seconds").dropDuplicates()
-
-    def first_lane(time: str) -> Column:
-        return slot(time, within_seconds) * lanes
-
-    posts = once_each(POST, "posted_at", post_uri=post_uri())
-    likes = once_each(LIKE, "liked_at", liked_uri=F.col("record.subject.uri"), liker=F.col("did"))
-    reached = F.sequence(first_lane("posted_at"), first_lane("posted_at") + 2 * lanes - 1)
-    taken = first_lane("liked_at") + F.pmod(F.hash("liker", "liked_at"), lanes)
-    deadline = F.col("posted_at") + F.expr(f"INTERVAL {within_seconds} SECONDS")
-    matches = posts.withColumn("lane", F.explode(reached)).join(
-        likes.withColumn("like_lane", taken),
-        (F.col("post_uri") == F.col("liked_uri"))
-        & (F.col("lane") == F.col("like_lane"))
-        & (F.col("liked_at") >= F.col("posted_at"))
-        & (F.col("liked_at") <= deadline),
-    )
-    return run.into_table(warehouse.table(EARLY_LIKES), matches)
+def _likes(actions: DataFrame) -> DataFrame:
+    likes = actions.where(F.col("liker").isNotNull())
+    return likes.select("post_uri", "liker", F.col("acted_at").alias("liked_at"))

@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedtally.config import CountingRules
-from feedtally.functions.times import MINUTE, utc_day
+from feedtally.functions.times import MINUTE, add_seconds, utc_day, within_calendar
 from feedtally.operators.blocklist import without_blocked
 from feedtally.operators.events import posts_for
 from feedtally.operators.facts import count_per_window
 from feedtally.operators.ranking import top_per_group
 from feedtally.operators.terms import occurrences
-from feedtally.session import cached
 from feedtally.sources.logs import Log
 from feedtally.sources.tables import TableSpec
 from feedtally.sources.warehouse import Warehouse
-from feedtally.streaming.runner import StreamRun
+from feedtally.streaming.runner import StreamRun, write_once
 from feedtally.vocabulary import HASHTAG
 
+# A place that a newly blocked hashtag leaves empty is overwritten with a null hashtag.
 LEADERBOARD = TableSpec(
     "hashtag_leaderboard",
     {
@@ -35,6 +35,14 @@ LEADERBOARD = TableSpec(
     day_of="window_start",
 )
 
+# The running counts behind the leaderboard, blocked hashtags included. Old days are dropped.
+WINDOW_COUNTS = TableSpec(
+    "hashtag_window_counts",
+    {name: kind for name, kind in LEADERBOARD.columns.items() if name != "place"},
+    key=("window_start", HASHTAG),
+    day_of="window_start",
+)
+
 FIVE_MINUTES = CountingRules(window_seconds=5 * MINUTE)
 
 
@@ -49,28 +57,35 @@ def start_leaderboard(
 ) -> StreamingQuery:
     """Keep the most used unblocked hashtags of every window current after each batch.
 
-    Counts only grow, so a window's new leaders are among its old leaders and the hashtags whose
-    counts just changed. Nothing but the leaderboard has to be stored or read back.
-    `blocklist` is called for every batch, and applies to the counts that the batch changes.
+    `blocklist` is called for every batch, and all windows that are still open are ranked anew
+    under it. Closed windows keep the ranking that they had.
     """
-    table = warehouse.table(LEADERBOARD)
-    uses = occurrences(posts_for(HASHTAG, run.subscribe(warehouse.spark, log)), HASHTAG)
-    counts = count_per_window(uses, [HASHTAG], rules, slide_seconds)
+    board, counts = warehouse.table(LEADERBOARD), warehouse.table(WINDOW_COUNTS)
+    stays_open = rules.window_seconds + rules.lateness_seconds
 
     def rerank(changed: DataFrame, batch: str) -> None:
-        with cached(changed):
-            oldest_us = changed.agg(F.min(F.unix_micros("window_start"))).first()[0]
-            if oldest_us is None:
-                return
-            oldest = F.timestamp_micros(F.lit(oldest_us))
-            recent = (F.col("day") >= utc_day(oldest)) & (F.col("window_start") >= oldest)
-            contenders = (
-                without_blocked(changed, blocklist(), HASHTAG)
-                .unionByName(table.read(recent).select(changed.columns))
-                .groupBy("window_start", "window_end", HASHTAG)
-                .agg(F.max("cnt").alias("cnt"))
-            )
-            order = [F.desc("cnt"), HASHTAG]
-            table.write(top_per_group(contenders, ["window_start"], order, places), batch)
-
-    return run.for_each_batch(LEADERBOARD.name, counts, rerank, "update")
+        write_once(counts, changed, batch)
+        oldest = F.least(F.min("window_start"), add_seconds(F.max("window_start"), -stays_open))
+        bounds = (F.unix_micros(oldest), utc_day(within_calendar(oldest)))
+        oldest_us, first_day = counts.read_batch(batch).agg(*bounds).first()
+        if oldest_us is None:
+            return
+
+        def still_open(stored: DataFrame) -> DataFrame:
+            is_recent = F.col("window_start") >= F.timestamp_micros(F.lit(oldest_us))
+            return stored.where((F.col("day") >= str(first_day)) & is_recent)
+
+        allowed = without_blocked(counts.read(still_open), blocklist(), HASHTAG)
+        ranked = top_per_group(allowed, ["window_start"], [F.desc("cnt"), HASHTAG], places)
+        taken = board.read(still_open).select("window_start", "window_end", "place")
+        board.write(ranked.join(taken, taken.columns, "full"), batch)
+        counts.expire(first_day)
+
+    uses = occurrences(posts_for(HASHTAG, run.subscribe(warehouse.spark, log)), HASHTAG)
+    running = count_per_window(uses, [HASHTAG], rules, slide_seconds)
+    return run.for_each_batch(LEADERBOARD.name, running, rerank, "update")
+
+
+def read_leaderboard(warehouse: Warehouse) -> DataFrame:
+    """The leaders of every window so far."""
+    return warehouse.table(LEADERBOARD).read().where(F.col(HASHTAG).isNotNull()).drop("day")

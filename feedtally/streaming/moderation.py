@@ -40,7 +40,7 @@ def start_moderation_queue(
     posts = clean_posts(run.subscribe(warehouse.spark, log), keep=["msg_id"])
 
     def enqueue(batch_posts: DataFrame, batch: str) -> None:
-        hits = blocklist_hits(all_occurrences(batch_posts), blocklist())
+        hits = blocklist_hits(all_occurrences(log.identify(batch_posts)), blocklist())
         found = hits.select("msg_id", "kind", F.col("term").alias("found"), "event_ts", "author")
         # A message lies wholly in one batch, so no state is needed to list each hit once.
         table.write(found.distinct(), batch)

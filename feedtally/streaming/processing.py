@@ -29,7 +29,7 @@ from feedtally.operators.events import (
 from feedtally.operators.facts import event_facts, keep_top_words, term_facts
 from feedtally.sources.database import Database
 from feedtally.sources.logs import Log
-from feedtally.sources.publishing import publish
+from feedtally.sources.publishing import publish, publish_lookup
 from feedtally.sources.scratch import exists, new_folder
 from feedtally.sources.tables import Table, TableSpec
 from feedtally.sources.warehouse import (
@@ -65,8 +65,8 @@ class Processing:
     Attributes:
         tables: the outputs to fill.
         retention_days: days before today that posts and word facts are kept; None keeps all.
-        database: if given, it gets the labels and the blocklist at the start, and then every
-            stored batch.
+        database: if given, it gets every stored batch, and with each batch any edit of the labels
+            or the blocklist.
         today: the clock that retention goes by.
         events_dir: if given, the log is read and parsed only once, into this shared folder, and
             the outputs take the columns they need from there. It must stay the same for as long
@@ -104,7 +104,7 @@ class Processing:
                 queries.append(parsing)
             for spec in self.tables:
                 events = shared if self.events_dir else _events_for(spec, messages)
-                queries.append(self._start_output(spec, events, run))
+                queries.append(self._start_output(spec, events, log, run))
         return queries
 
     def start_with_collector(self, feed: Log, log: Log, run: StreamRun) -> list[StreamingQuery]:
@@ -128,7 +128,9 @@ class Processing:
         if is_resumed and has_progress(_PARSING) != bool(self.events_dir):
             raise ValueError(f"events_dir cannot be turned on or off for {run.progress_dir}")
 
-    def _start_output(self, spec: TableSpec, events: DataFrame, run: StreamRun) -> StreamingQuery:
+    def _start_output(
+        self, spec: TableSpec, events: DataFrame, log: Log, run: StreamRun
+    ) -> StreamingQuery:
         if spec == POSTS:
             stream, mode = select_posts(events), "append"
         elif spec == EVENT_FACTS:
@@ -138,14 +140,15 @@ class Processing:
             stream = term_facts(select_posts(events), kind, self.rules)
             # Words wait until their window closes, because only complete counts can be ranked.
             mode = "append" if kind == WORD else "update"
-        return run.for_each_batch(spec.name, stream, _Sink(self, self.warehouse.table(spec)), mode)
+        sink = _Sink(self, self.warehouse.table(spec), log)
+        return run.for_each_batch(spec.name, stream, sink, mode)
 
 
 def _share_events(
     messages: DataFrame, folder: str, run: StreamRun
 ) -> tuple[StreamingQuery, DataFrame]:
     """Start parsing the messages into `folder`. Returns that query and its output as a stream."""
-    events = clean_events(messages)
+    events = clean_events(messages, keep=["msg_id"])
     # The folder's list of files would grow for ever; its readers skip files this old anyway.
     writer = events.writeStream.format("parquet").options(path=folder, retention="7d")
     parsing = run.upstream(run.launch(_PARSING, writer))
@@ -156,7 +159,9 @@ def _events_for(spec: TableSpec, messages: DataFrame) -> DataFrame:
     """The events that feed this table, found without parsing most of the other messages."""
     if spec == EVENT_FACTS:
         return events_without_text(messages)
-    return clean_posts(messages) if spec == POSTS else posts_for(_TERM_KINDS[spec.name], messages)
+    if spec == POSTS:
+        return clean_posts(messages, keep=["msg_id"])
+    return posts_for(_TERM_KINDS[spec.name], messages)
 
 
 @dataclass
@@ -165,21 +170,27 @@ class _Sink:
 
     job: Processing
     table: Table
+    log: Log
     expired_on: date | None = field(default=None, init=False)
 
     def __call__(self, rows: DataFrame, batch: str) -> None:
         job, spec = self.job, self.table.spec
         if spec == TERM_FACTS[WORD]:
             rows = keep_top_words(rows, job.rules)
-        if job.files_per_batch and spec != POSTS:
+        if spec == POSTS:
+            rows = self.log.identify(rows)
+        elif job.files_per_batch:
             rows = rows.repartition(job.files_per_batch)
         write_once(self.table, rows, batch)
         if job.database:
-            # Read back, so that a redelivered batch reaches the database with the same ids.
+            # Read back, so that a redelivered batch reaches the database as it was stored.
             stored = self.table.read_batch(batch)
             job.database.upsert(spec, stored)
             if spec == EVENT_FACTS:
                 job.database.upsert(DIM_TIME, time_dimension(stored))
+            if spec == job.tables[0]:
+                for lookup in LOOKUP_TABLES:
+                    publish_lookup(job.warehouse, job.database, lookup)
         if job.retention_days is not None and spec in EXPIRING_TABLES:
             self._expire_daily()
 

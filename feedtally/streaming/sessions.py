@@ -7,21 +7,24 @@ any lateness, including one that bridges two earlier sessions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedtally.functions.times import MICROS, MINUTE, add_seconds, has_real_time, slot, utc_day
+from feedtally.functions.times import MICROS, MINUTE, add_seconds, slot, utc_day
 from feedtally.operators.events import events_without_text
+from feedtally.operators.joins import broadcast_if_small
 from feedtally.session import cached
 from feedtally.sources.logs import Log
 from feedtally.sources.tables import Table, TableSpec
 from feedtally.sources.warehouse import Warehouse
+from feedtally.streaming.lookback import concerning
 from feedtally.streaming.runner import StreamRun
 from feedtally.vocabulary import POST
 
-# Sessions are stored by their end, so even one that has gone on for months lies in a recent day.
-# When a session grows past that end, the row under its old key is overwritten with zero events.
+# Sessions are filed under their end, so even one that has gone on for months lies in a recent day.
+# Only those that an undated event could touch stay filed at the epoch, however long they last.
+# When a session moves on, the row under its old key is overwritten with zero events.
 SESSIONS = TableSpec(
     "author_sessions",
     {
@@ -30,9 +33,10 @@ SESSIONS = TableSpec(
         "last_ts": "timestamp",
         "events": "bigint",
         "posts": "bigint",
+        "filed_at": "timestamp",
     },
-    key=("author", "last_ts"),
-    day_of="last_ts",
+    key=("author", "filed_at"),
+    day_of="filed_at",
 )
 
 
@@ -54,7 +58,7 @@ def start_sessions(
 
 def read_sessions(warehouse: Warehouse) -> DataFrame:
     """The sessions so far, including those that may still go on."""
-    return warehouse.table(SESSIONS).read().where(F.col("events") > 0).drop("day")
+    return warehouse.table(SESSIONS).read().where(F.col("events") > 0).drop("day", "filed_at")
 
 
 def _fragments(events: DataFrame, gap_seconds: int) -> DataFrame:
@@ -77,25 +81,35 @@ def _fragments(events: DataFrame, gap_seconds: int) -> DataFrame:
 def _stored_nearby(table: Table, fragments: DataFrame, gap_seconds: int) -> DataFrame:
     """The stored sessions that the fragments might extend.
 
-    Only the days from the batch's earliest event on are opened. Undated events can only touch
-    sessions that start near the epoch, which Parquet's statistics find without reading the rest.
+    Only the days from the batch's earliest dated event on are opened, and those at the epoch. Rows
+    of other authors, and those that ended too early for their own, go before anything is merged.
     """
-    is_dated = has_real_time("first_ts")
-    earliest_us, has_undated = fragments.agg(
-        F.min(F.when(is_dated, F.unix_micros("first_ts"))), F.bool_or(~is_dated)
-    ).first()
-    could_touch = F.lit(False)
-    if earliest_us is not None:
-        since = F.timestamp_micros(F.lit(earliest_us - gap_seconds * MICROS))
-        could_touch |= (F.col("day") >= utc_day(since)) & (F.col("last_ts") >= since)
-    if has_undated:
-        could_touch |= F.col("first_ts") <= F.timestamp_seconds(F.lit(2 * gap_seconds))
-    live = table.read(could_touch).where(F.col("events") > 0).drop("day")
-    return live.join(fragments, "author", "left_semi")
+    dated = fragments.where(F.unix_micros("first_ts") > 0).groupBy("author")
+    wanted = dated.agg((F.min(F.unix_micros("first_ts")) - gap_seconds * MICROS).alias("since_us"))
+    recent = concerning(wanted, "author", "filed_at", by_day=True)
+    authors = broadcast_if_small(fragments.select("author"))
+    limit = _reach_of_undated(gap_seconds)
+
+    def narrow(stored: DataFrame) -> DataFrame:
+        at_epoch = stored.where((F.col("day") <= utc_day(limit)) & (F.col("filed_at") <= limit))
+        later = recent(stored.where(F.col("filed_at") > limit))
+        return later.unionByName(at_epoch.join(authors, "author", "left_semi"))
+
+    return table.read(narrow).where(F.col("events") > 0).drop("day", "filed_at")
+
+
+def _reach_of_undated(gap_seconds: int) -> Column:
+    """A fragment that starts at or before the epoch touches no session that starts after this."""
+    return F.timestamp_seconds(F.lit(2 * gap_seconds))
+
+
+def _filed_at(gap_seconds: int) -> Column:
+    limit = _reach_of_undated(gap_seconds)
+    return F.least("last_ts", F.when(F.col("first_ts") <= limit, limit))
 
 
 def _changed_sessions(fragments: DataFrame, stored: DataFrame, gap_seconds: int) -> DataFrame:
-    """The sessions that gained events, and zeroed rows for the stored ends they outgrew."""
+    """The sessions that gained events, and zeroed rows for the stored keys they outgrew."""
     in_order = Window.partitionBy("author").orderBy("first_ts")
     reach = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("first_ts") <= add_seconds(reach, gap_seconds)
@@ -106,18 +120,19 @@ def _changed_sessions(fragments: DataFrame, stored: DataFrame, gap_seconds: int)
         .withColumn("session", F.max("opened_at").over(in_order))
     )
     # Stored sessions join only through a fragment, so there are at most two for each of those.
-    stored_ends = F.collect_list(F.when(~F.col("is_new"), F.col("last_ts")))
+    stored_keys = F.collect_list(F.when(~F.col("is_new"), _filed_at(gap_seconds)))
     sessions = pieces.groupBy("author", "session").agg(
-        F.max("last_ts").alias("end"),
+        F.max("last_ts").alias("last_ts"),
         F.sum("events").alias("events"),
         F.sum("posts").alias("posts"),
         F.max("is_new").alias("has_new"),
-        stored_ends.alias("stored_ends"),
+        stored_keys.alias("stored_keys"),
     )
-    is_current = (F.col("last_ts") == F.col("end")).cast("int")
+    keys = F.array_union("stored_keys", F.array(_filed_at(gap_seconds)))
+    is_current = (F.col("filed_at") == _filed_at(gap_seconds)).cast("int")
     return (
         sessions.where("has_new")
         .withColumnRenamed("session", "first_ts")
-        .withColumn("last_ts", F.explode(F.array_union("stored_ends", F.array("end"))))
+        .withColumn("filed_at", F.explode(keys))
         .withColumns({name: F.col(name) * is_current for name in ("events", "posts")})
     )

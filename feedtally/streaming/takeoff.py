@@ -1,22 +1,21 @@
 """Raising an alert when a hashtag spreads beyond its first few authors.
 
-The state of a hashtag is its first few adopters, however popular it becomes, and a batch touches
-only the state of the hashtags in it.
+All that is remembered of a hashtag is its first few adopters, however popular it becomes. A batch
+ranks its own adoptions together with the remembered ones of just the hashtags that it holds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedtally.operators.events import posts_for
+from feedtally.operators.joins import broadcast_if_small
+from feedtally.operators.ranking import top_per_group
 from feedtally.operators.terms import distinct_hashtags
 from feedtally.sources.logs import Log
+from feedtally.sources.scratch import Scratch
 from feedtally.sources.tables import TableSpec
 from feedtally.sources.warehouse import Warehouse
 from feedtally.streaming.runner import StreamRun
@@ -27,6 +26,9 @@ ALERTS = TableSpec(
     {"hashtag": "string", "first_seen": "timestamp", "takeoff_at": "timestamp"},
     day_of="takeoff_at",
 )
+FIRST_ADOPTERS = TableSpec(
+    "hashtag_first_adopters", {"hashtag": "string", "author": "string", "adopted_at": "timestamp"}
+)
 
 
 def start_takeoff_alerts(
@@ -36,60 +38,42 @@ def start_takeoff_alerts(
 
     An author adopts a hashtag when the log first takes a post of theirs that holds it.
     """
+    alerts, adopters = warehouse.table(ALERTS), warehouse.table(FIRST_ADOPTERS)
+
+    def adopt(uses: DataFrame, batch: str) -> None:
+        earliest = uses.groupBy(HASHTAG, "author").agg(F.min("logged_at").alias("adopted_at"))
+        with Scratch(warehouse.spark) as scratch:
+            new = scratch.table(_first(earliest, adopters_needed))
+            hashtags = broadcast_if_small(new.select(HASHTAG))
+            known = adopters.read().join(hashtags, HASHTAG, "left_semi")
+            first = scratch.table(_with_known(new, known, adopters_needed))
+            # Alerts go first: remembering the adopters is what keeps them from being raised again.
+            alerts.write(_takeoffs(first, adopters_needed), batch)
+            adopters.write(first.where("is_new"), batch)
+
     posts = posts_for(HASHTAG, run.subscribe(warehouse.spark, log), keep=["logged_at"])
-    uses = distinct_hashtags(posts).select(
-        HASHTAG,
-        # As bytes, because pandas compares strings only up to their first NUL character.
-        F.col("author").cast("binary").alias("author"),
-        F.unix_micros("logged_at").alias("adopted_us"),
-    )
-    alerts = _takeoffs(_earliest_per_chunk(uses, adopters_needed), adopters_needed).select(
-        HASHTAG,
-        F.timestamp_micros("first_us").alias("first_seen"),
-        F.timestamp_micros("takeoff_us").alias("takeoff_at"),
-    )
-    return run.into_table(warehouse.table(ALERTS), alerts)
+    uses = distinct_hashtags(posts).select(HASHTAG, "author", "logged_at")
+    return run.for_each_batch(ALERTS.name, uses, adopt)
 
 
-def _earliest_per_chunk(uses: DataFrame, needed: int) -> DataFrame:
-    """Keep each Arrow batch's first adopters of a hashtag; no others can be first overall.
+def _first(adoptions: DataFrame, needed: int) -> DataFrame:
+    return top_per_group(adoptions, [HASHTAG], ["adopted_at", "author"], needed).drop("place")
+
+
+def _with_known(new: DataFrame, known: DataFrame, needed: int) -> DataFrame:
+    """The first adopters of each hashtag that had too few so far, and whether each `is_new`."""
+    authors = known.groupBy(HASHTAG).agg(F.count_distinct("author").alias("authors"))
+    both = new.withColumn("is_new", F.lit(True)).union(known.withColumn("is_new", F.lit(False)))
+    pending = both.join(authors.where(F.col("authors") >= needed), HASHTAG, "left_anti")
+    earliest = F.min(F.struct("adopted_at", "is_new")).alias("earliest")
+    adoptions = pending.groupBy(HASHTAG, "author").agg(earliest)
+    return _first(adoptions.select(HASHTAG, "author", "earliest.*"), needed)
 
-    A hashtag in a third of all posts then sends only a few rows per batch through the shuffle.
-    """
 
-    def earliest(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in chunks:
-            adoptions = chunk.sort_values("adopted_us").drop_duplicates([HASHTAG, "author"])
-            yield adoptions.groupby(HASHTAG, sort=False).head(needed)
-
-    return uses.mapInPandas(earliest, uses.schema)
-
-
-def _takeoffs(uses: DataFrame, needed: int) -> DataFrame:
-    """`hashtag`, `first_us` and `takeoff_us`, once for each hashtag that gains enough adopters."""
-
-    def adopt(
-        key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        authors, times = state.get if state.exists else ((), ())
-        if len(authors) >= needed:
-            return
-        first = list(zip(times, map(bytes, authors), strict=True))
-        for chunk in chunks:
-            arrivals = zip(chunk["adopted_us"], chunk["author"], strict=True)
-            adopted: dict[bytes, int] = {}
-            for time, author in sorted([*first, *arrivals]):
-                adopted.setdefault(author, time)
-            first = [(time, author) for author, time in adopted.items()][:needed]
-        times, authors = map(list, zip(*first, strict=True))
-        state.update((authors, times))
-        if len(first) == needed:
-            yield pd.DataFrame({HASHTAG: key, "first_us": times[0], "takeoff_us": times[-1]})
-
-    return uses.groupBy(HASHTAG).applyInPandasWithState(
-        adopt,
-        "hashtag STRING, first_us BIGINT, takeoff_us BIGINT",
-        "authors ARRAY<BINARY>, adopted_us ARRAY<BIGINT>",
-        "append",
-        GroupStateTimeout.NoTimeout,
+def _takeoffs(first: DataFrame, needed: int) -> DataFrame:
+    spans = first.groupBy(HASHTAG).agg(
+        F.min("adopted_at").alias("first_seen"),
+        F.max("adopted_at").alias("takeoff_at"),
+        F.count("*").alias("adopters"),
     )
+    return spans.where(F.col("adopters") == needed)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import timedelta
 
 import pytest
@@ -10,8 +11,20 @@ from feedtally.plans import audits, dashboard, estimates, insights
 from feedtally.sources import loading
 from feedtally.sources.inputs import SCHEMAS, Archive, LiveInputs
 from feedtally.sources.replay import daily_deliveries, day_by_day
-from feedtally.sources.warehouse import BLOCKLIST, DIMENSIONS, POSTS, Warehouse
-from tests.support import DAY, T0, at, bag, commit, make, plan_of, rows, stored_posts
+from feedtally.sources.warehouse import BLOCKLIST, DIMENSIONS, EVENT_FACTS, POSTS, Warehouse
+from tests.support import (
+    DAY,
+    T0,
+    at,
+    bag,
+    commit,
+    make,
+    message,
+    payloads,
+    plan_of,
+    rows,
+    stored_posts,
+)
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +35,7 @@ def live(spark, archive_dir):
     warehouse.store(BLOCKLIST, archive.blocklist().distinct())
     for name, labels in archive.dimensions().items():
         warehouse.store(DIMENSIONS[name], labels)
-    return LiveInputs(warehouse)
+    return LiveInputs(warehouse, clock=lambda: archive.calendar().period.end)
 
 
 @pytest.mark.parametrize(
@@ -35,6 +48,12 @@ def test_stored_facts_give_the_same_report_without_parsing(spark, archive_dir, l
     assert bag(report) == bag(plan(spark, archive_dir))
 
 
+def test_live_panels_cover_the_last_three_hours(spark, warehouse):
+    events = (message(timestamp=time.time() - 60 * minutes) for minutes in (1, 170, 190))
+    loading.load_messages(warehouse, payloads(spark, *events), [EVENT_FACTS])
+    assert rows(dashboard.total_likes(spark, LiveInputs(warehouse))) == [(2,)]
+
+
 def test_a_job_says_which_log_it_lacks(spark, live):
     with pytest.raises(ValueError, match="message log"):
         audits.feed_gaps(spark, live)

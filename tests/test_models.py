@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from feedtally.models.language import predict_languages
-from feedtally.models.recommendations import recommend_hashtags
+from feedtally.models.recommendations import PRIOR_PAIRS, recommend_hashtags
 from feedtally.models.related_words import blocklist_candidates, word_vectors
 from feedtally.models.segments import SHARES, segment_authors
-from feedtally.models.topics import daily_topics
+from feedtally.models.topics import assign_topics, daily_topics
 from feedtally.models.unwanted import score_posts
 from feedtally.operators.terms import distinct_hashtags
 from feedtally.plans import learning
@@ -125,7 +126,7 @@ def test_recommendations_beat_popularity(spark, samples, sample, least_gain):
     for author, tag, time in rows(
         distinct_hashtags(archive.posts()), "author", "hashtag", "event_ts"
     ):
-        if time >= learning.TRAINING_END:
+        if time >= archive.calendar().days_back(2):
             later.add((author, tag))
         elif tag not in blocked:
             used[author].add(tag)
@@ -154,9 +155,50 @@ def test_a_list_is_short_only_if_no_unused_hashtag_is_left(spark, low_limits):
     ]
 
 
+def test_recommendations_equal_scoring_every_rule(spark):
+    chance, tags = random.Random(3), [f"t{number:02}" for number in range(40)]
+    tagged = [(f"a{n % 25}", chance.sample(tags, chance.choice([1, 2, 3, 30]))) for n in range(60)]
+    pairs = Counter(pair for _, own in tagged for pair in permutations(own, 2))
+    totals = Counter(first for first, _ in pairs.elements())
+    uses = defaultdict(Counter)
+    for author, own in tagged:
+        uses[author].update(own)
+
+    def score(author, tag):
+        by_rules = [
+            count * (pairs[used, tag] / (totals[used] + PRIOR_PAIRS))
+            for used, count in uses[author].items()
+        ]
+        return max(by_rules) or -1 / sum(tag in own for own in uses.values())
+
+    expected = []
+    for author, own in uses.items():
+        best = sorted(set(tags) - set(own), key=lambda tag: (-score(author, tag), tag))[:3]
+        expected += [(author, place, tag) for place, tag in enumerate(best, 1)]
+    posts = stored_posts(spark, [(0, who, "en", "#" + " #".join(own)) for who, own in tagged])
+    assert sorted(rows(recommend_hashtags(posts, blocklist(spark), 3))) == sorted(expected)
+
+
+def test_topics_are_fitted_in_300_languages_of_60_posts_each(spark):
+    posts = [
+        (0, author, f"l{lang}", text)
+        for lang in range(300)
+        for _, author, _, text in themed_posts(60, seed=lang)
+    ]
+    themes_of = defaultdict(Counter)
+    assigned = assign_topics(stored_posts(spark, posts))
+    for event_id, lang, topic in rows(assigned, "event_id", "lang", "topic"):
+        themes_of[lang, topic][event_id % len(THEMES)] += 1
+    purity = Counter()
+    for (lang, _), themes in themes_of.items():
+        purity[lang] += max(themes.values()) / 60
+    assert len(purity) == 300 and min(purity.values()) > 0.65
+    assert np.mean(list(purity.values())) > 0.97
+
+
 def test_topics_recover_planted_themes(spark):
     posts = [(DAY * (time % 2), *rest) for time, *rest in themed_posts(600)]
-    posts += [(0, "a", None, "too few posts to split"), (0, "a", "en", None), (0, "a", "en", "1")]
+    posts += [(0, "a", None, "the only untagged post"), (0, "a", "en", None), (0, "a", "en", "1")]
     found = daily_topics(stored_posts(spark, posts), leading_words=3)
     values = rows(found, "lang", "day", "posts", "share", "leading_words")
 
@@ -170,6 +212,13 @@ def test_topics_recover_planted_themes(spark):
     assert all(150 <= theme_posts[theme] <= 250 for theme in THEMES)
 
 
+def test_neighbours_are_counted_in_their_true_places(spark):
+    texts = ["alpha beta beta the gamma", "once only"]
+    vectors = word_vectors(stored_posts(spark, [(0, "a", "en", text) for text in texts]), span=2)
+    pairs = {(word, context) for word, context, _ in rows(vectors) if word < context}
+    assert pairs == {("alpha", "beta"), ("beta", "gamma"), ("once", "only")}
+
+
 def test_similarities_are_the_exact_cosines_of_the_word_vectors(spark):
     posts = stored_posts(spark, themed_posts(120))
     vectors = defaultdict(Counter)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import signal
 import time
 from dataclasses import replace
@@ -11,11 +12,14 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from feedtally.sources import loading
+from feedtally import TimeRange
+from feedtally.sources import loading, logs
 from feedtally.sources.database import Database
 from feedtally.sources.logs import FileLog, KafkaLog, open_log
+from feedtally.sources.publishing import published_dashboard
 from feedtally.sources.tables import Table
 from feedtally.sources.warehouse import (
+    BLOCKLIST,
     DIM_TIME,
     EVENT_FACTS,
     OUTPUT_TABLES,
@@ -28,7 +32,7 @@ from feedtally.streaming.monitoring import ProgressLog
 from feedtally.streaming.processing import Processing
 from feedtally.streaming.runner import await_all, run_until_stopped
 from tests.odd_archive import MESSAGES
-from tests.support import DAY, T0, at, bag, commit, make, message, post, rows
+from tests.support import DAY, T0, at, bag, blocklist, commit, make, message, post, rows
 
 WORDS, HASHTAGS = TERM_FACTS["word"], TERM_FACTS["hashtag"]
 
@@ -45,7 +49,7 @@ def stored(warehouse, spec, *columns):
 
 def contents(warehouse):
     tables = warehouse.read(OUTPUT_TABLES)
-    return {name: bag(table.drop("event_id", "ingest_ts")) for name, table in tables.items()}
+    return {name: bag(table.drop("ingest_ts")) for name, table in tables.items()}
 
 
 def test_the_stream_stores_what_the_batch_job_does(spark, warehouse, log, run):
@@ -183,6 +187,49 @@ def test_only_the_first_start_skips_the_backlog(warehouse, log, run, backlog):
     assert texts == [("arrived while stopped",), ("saved progress wins",)]
 
 
+@pytest.mark.parametrize("by_name", [0, 10])
+def test_a_file_that_lands_late_with_an_old_time_is_processed(
+    warehouse, log, run, by_name, monkeypatch
+):
+    monkeypatch.setattr(logs, "SKIPPED_BY_NAME", by_name)
+    log.add(post(0, "backlog"))
+    process(warehouse, log, replace(run, start="latest"), POSTS)
+    log.add(post(0, "moved in"))
+    os.utime(log.folder / "1.parquet", (DAY, DAY))
+    process(warehouse, log, replace(run, start="latest"), POSTS)
+    assert stored(warehouse, POSTS, "text") == [("moved in",)]
+
+
+def test_equal_lines_become_posts_with_the_ids_that_loading_gives(spark, warehouse, log, run):
+    (log.folder / "lines.jsonl").write_text("\n".join([post(0, "resent")] * 3))
+    lines = FileLog(str(log.folder))
+    await_all(*Processing(warehouse, [POSTS]).start(lines, run))
+    streamed = stored(warehouse, POSTS, "event_id")
+    loading.load_messages(warehouse, lines.read(spark), [POSTS])
+    assert len(set(streamed)) == 3 and stored(warehouse, POSTS, "event_id") == streamed
+
+
+def test_blocklist_edits_reach_the_database_of_a_running_job(spark, warehouse, log, run, tmp_path):
+    database = Database.embedded(spark)
+    job = Processing(warehouse, database=database, events_dir=str(tmp_path / "events"))
+    queries = job.start(log.source, replace(run, trigger_seconds=0.2))
+
+    def shown_after(blocked, *messages):
+        warehouse.store(BLOCKLIST, blocklist(spark, (blocked, "termo")))
+        log.add(*messages)
+        for query in queries:
+            query.processAllAvailable()
+        panels = published_dashboard(spark, database, TimeRange.recent(end=at(60)))
+        return rows(panels.where("panel = 'top_hashtags'"), "item")
+
+    try:
+        assert shown_after("spam", post(0, "#spam #ham")) == [("ham",)]
+        assert shown_after("ham") == [("spam",)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def test_retention_and_the_database_follow_the_stream(spark, warehouse, log, run):
     database = Database.embedded(spark)
     for today, days in [(0, (-5, -1, 0)), (1, (1,))]:

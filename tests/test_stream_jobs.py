@@ -5,15 +5,18 @@ from __future__ import annotations
 import json
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedtally.functions.times import FIRST_SECOND
-from feedtally.session import default_settings
+from feedtally.operators.joins import HotKeys
+from feedtally.sources.logs import FileLog
 from feedtally.sources.tables import Table
-from feedtally.streaming.early_likes import EARLY_LIKES, start_early_likes
-from feedtally.streaming.leaderboard import LEADERBOARD, start_leaderboard
+from feedtally.streaming.early_likes import EARLY_LIKES, WAITING, start_early_likes
+from feedtally.streaming.leaderboard import LEADERBOARD, read_leaderboard, start_leaderboard
 from feedtally.streaming.moderation import MODERATION_QUEUE, start_moderation_queue
 from feedtally.streaming.repeats import DISTINCT_EVENTS, start_distinct_events
 from feedtally.streaming.runner import await_all
@@ -78,6 +81,18 @@ def test_the_leaderboard_is_current_after_every_batch(spark, warehouse, deliver)
     assert board() == [(1, "cc", 4), (2, "aa", 3)]
 
 
+def test_blocklist_edits_change_the_open_windows_only(spark, warehouse, deliver):
+    def board_after(blocked, *messages):
+        entries = blocklist(spark, *((term, "termo") for term in blocked))
+        deliver(start_leaderboard, *messages, blocklist=lambda: entries, places=2)
+        board = sorted(rows(read_leaderboard(warehouse), "window_start", "place", "hashtag"))
+        return [[tag for start, _, tag in board if start == at(seconds)] for seconds in (-3600, 0)]
+
+    first = (post(-3600, "#aa"), post(0, "#aa #aa #aa #bb #bb #cc"))
+    assert board_after(["bb"], *first) == [["aa"], ["aa", "cc"]]
+    assert board_after(["aa", "cc"], post(120, "#cc")) == [["aa"], ["bb"]]
+
+
 def plain_sessions(events, gap=1800):
     sessions = []
     for author, seconds, tipo in sorted(events):
@@ -123,6 +138,19 @@ def test_a_session_moves_on_with_its_end_and_finished_days_are_left_alone(wareho
     assert [part.day for part in written if part.version == 2] == [at(5000).date()]
 
 
+def test_an_undated_event_opens_no_finished_day(spark, warehouse, deliver):
+    deliver(start_sessions, message(UNDATED), message(-3 * DAY), message(0))
+    for file in spark.table(warehouse.table(SESSIONS).name).inputFiles():
+        if f"day={at(-3 * DAY).date()}" in file:
+            # Spoilt on purpose, so that merely opening it would fail the job.
+            Path(urlparse(file).path).write_bytes(b"not Parquet")
+    deliver(start_sessions, message(UNDATED), message(5))
+    sessions = warehouse.table(SESSIONS).read().where(
+        f"day != '{at(-3 * DAY).date()}' AND events > 0"
+    )
+    assert sorted(rows(sessions, "first_ts", "events")) == [(at(UNDATED), 2), (at(0), 2)]
+
+
 def test_likes_match_across_batches_whichever_side_is_first(warehouse, deliver):
     def like(seconds, liker, rkey):
         return commit(seconds, "like", liker, subject={"uri": uri("ann", rkey)})
@@ -138,8 +166,37 @@ def test_likes_match_across_batches_whichever_side_is_first(warehouse, deliver):
         ("same", uri("ann", "1"), at(0), at(0)),
     ]
 
-    query = deliver(start_early_likes, commit(3 * DAY, rkey="3"), like(3 * DAY, "x", "unseen"))
-    assert sum(state.numRowsRemoved for state in query.lastProgress.stateOperators) > 0
+    deliver(start_early_likes, commit(3 * DAY, rkey="3"), logged=3 * DAY)
+    assert stored(warehouse, WAITING, "post_uri") == [(uri("ann", "3"),)]
+
+
+def test_only_a_viral_posts_likes_are_spread_over_lanes(
+    warehouse, deliver, low_limits, monkeypatch
+):
+    lanes, measure = [], HotKeys.of
+
+    def recording(*arguments):
+        hot = measure(*arguments)
+        lanes.extend(rows(hot.lanes, "_lanes"))
+        return hot
+
+    monkeypatch.setattr(HotKeys, "of", recording)
+    targets = ["viral"] * 200 + ["quiet"]
+    likes = [
+        commit(9, "like", f"fan{n}", subject={"uri": uri("ann", to)})
+        for n, to in enumerate(targets)
+    ]
+    deliver(start_early_likes, commit(0, rkey="viral"), commit(0, rkey="quiet"), *likes, *likes)
+    assert lanes == [(8,)]
+    assert len(stored(warehouse, EARLY_LIKES)) == len(targets)
+
+
+def test_equal_lines_get_a_queue_row_each(spark, warehouse, log, run):
+    (log.folder / "lines.jsonl").write_text("\n".join([post(0, "spam spam")] * 3))
+    entries = blocklist(spark, ("spam", "termo"))
+    await_all(start_moderation_queue(warehouse, FileLog(str(log.folder)), run, lambda: entries))
+    queued = stored(warehouse, MODERATION_QUEUE, "msg_id")
+    assert len(queued) == len(set(queued)) == 3
 
 
 def test_the_moderation_queue_follows_the_blocklist(spark, warehouse, deliver, crash_after_writing):
@@ -177,7 +234,7 @@ def test_an_alert_is_raised_once_by_the_delivery_that_causes_it(
     }
 
 
-def test_alerts_match_sorting_all_adoptions(spark, warehouse, log, deliver):
+def test_alerts_match_sorting_all_adoptions(warehouse, log, deliver):
     chance = random.Random(2)
     authors = ["bot"] * 6 + ["", "a\0b", "a\0c", "é", "f", "g", "h"]
     adoptions = {f"t{number}": {} for number in range(12)}
@@ -189,8 +246,7 @@ def test_alerts_match_sorting_all_adoptions(spark, warehouse, log, deliver):
         for tag, author in uses:
             adoptions[tag].setdefault(author, at(logged))
         if logged % 4 == 3:
-            with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-                deliver(start_takeoff_alerts)
+            deliver(start_takeoff_alerts)
     in_order = {tag: sorted(times.values()) for tag, times in adoptions.items()}
     expected = [(tag, times[0], times[4]) for tag, times in in_order.items() if len(times) >= 5]
     assert 0 < len(expected) < len(adoptions)
@@ -205,8 +261,13 @@ def test_a_window_that_starts_before_the_year_1_leaves_the_table_readable(
     assert stored(warehouse, LEADERBOARD, "hashtag") == [("ancient",)] * 5
 
 
-def test_an_absurd_time_neither_stops_the_matching_nor_makes_others_late(warehouse, deliver):
-    absurd = json.dumps({**json.loads(commit(rkey="absurd")), "time_us": 2**63 - 1})
-    deliver(start_early_likes, absurd, commit(0, rkey="1"))
+def test_absurd_times_are_matched_and_make_nothing_else_late(warehouse, deliver):
+    def at_the_end_of_time(frame):
+        return json.dumps({**json.loads(frame), "time_us": 2**63 - 1})
+
+    absurd = [
+        commit(rkey="absurd"), commit(0, "like", "eve", subject={"uri": uri("ann", "absurd")})
+    ]
+    deliver(start_early_likes, *map(at_the_end_of_time, absurd), commit(0, rkey="1"))
     deliver(start_early_likes, commit(5, "like", "bob", subject={"uri": uri("ann", "1")}))
-    assert stored(warehouse, EARLY_LIKES, "liker") == [("bob",)]
+    assert stored(warehouse, EARLY_LIKES, "liker") == [("bob",), ("eve",)]

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from threading import Event, current_thread, main_thread
 from urllib.parse import urlparse
 
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedtally.sources import tables
 from feedtally.sources.tables import Table, TableSpec
-from tests.support import DAY, T0, at, bag, make, rows
+from tests.support import DAY, T0, at, bag, make, plan_of, rows
 
 COLUMNS = {"time": "timestamp", "name": "string", "cnt": "bigint"}
 KEYED = TableSpec("keyed", {"fact_id": "string", **COLUMNS}, ("time", "name"), "time")
@@ -116,44 +118,79 @@ def test_compaction_changes_no_row_and_remembers_the_last_batch(spark, warehouse
     before = bag(table.read())
     for _ in range(2):
         table.compact()
-    assert [partition.batch for partition in table.partitions()] == ["batch-2", tables.WHOLE]
+    remembered, whole = table.partitions()
+    assert (remembered.batch, whole.first) == ("batch-2", 0) and len(files(table)) == 1
     assert not table.write(counts(spark, a=99), "batch-2")
     assert bag(table.read()) == before
 
 
-def test_a_keyed_table_compacts_itself_without_breaking_running_reads(
-    spark, warehouse, monkeypatch
-):
-    monkeypatch.setattr(tables, "VERSIONS_PER_DAY", 2)
-    table = warehouse.table(KEYED)
-    for number in range(1, 9):
+@every_kind
+def test_an_always_busy_day_is_folded_span_by_span(spark, warehouse, spec, monkeypatch):
+    monkeypatch.setattr(tables, "VERSIONS_PER_FOLD", 3)
+    table, folds = warehouse.table(spec), set()
+    for number in range(14):
         earlier = table.read()
         table.write(counts(spark, a=number), f"batch-{number}")
-        assert rows(earlier, "cnt") == [(number - 1,)][: number - 1]
-    assert content(table) == [("a", 8)]
-    assert len(table.partitions()) <= 6
+        table.await_folding()
+        assert max(rows(earlier, "cnt"), default=(-1,)) == (number - 1,)
+        # Loose versions, folds, and what the last fold hid.
+        assert len(table.partitions()) <= 3 * tables.VERSIONS_PER_FOLD
+        folds |= {part for part in table.partitions() if part.first < part.version}
+    spans = sorted((fold.first, fold.version) for fold in folds)
+    assert spans == [(0, 2), (0, 8), (3, 5), (9, 11)]
+    assert content(table) == [("a", number) for number in range(13 if spec.key else 0, 14)]
+
+
+def test_batches_go_on_while_a_span_is_folded(spark, warehouse, monkeypatch):
+    insert, may_fold = Table._insert, Event()
 
+    def slow_in_the_background(*arguments, **options):
+        assert current_thread() is main_thread() or may_fold.wait(120)
+        insert(*arguments, **options)
 
-def test_appended_days_are_compacted_once_they_are_quiet(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "VERSIONS_PER_DAY", 2)
+    monkeypatch.setattr(tables, "VERSIONS_PER_FOLD", 2)
+    monkeypatch.setattr(Table, "_insert", slow_in_the_background)
     table = warehouse.table(APPENDED)
-    for day in (0, 0, 0, 1, 1, 1):
-        table.write(counts(spark, day, a=day))
-    assert [part.day for part in table.partitions() if part.batch == tables.WHOLE] == [T0.date()]
-    assert content(table) == [("a", 0)] * 3 + [("a", 1)] * 3
+    for number in range(6):
+        table.write(counts(spark, a=number))
+    unfolded = table.read()
+    assert len(table.partitions()) == 6
+    may_fold.set()
+    table.await_folding()
+    assert len(table.partitions()) > 6
+    assert content(table) == sorted(rows(unfolded, "name", "cnt")) == [("a", n) for n in range(6)]
 
 
 @pytest.mark.parametrize("spec", [KEYED, APPENDED], ids=lambda spec: spec.name)
 def test_a_finished_day_does_not_keep_its_last_few_versions(spark, warehouse, spec, monkeypatch):
-    monkeypatch.setattr(tables, "VERSIONS_PER_DAY", 3)
-    monkeypatch.setattr(tables, "VERSIONS_PER_QUIET_DAY", 2)
+    monkeypatch.setattr(tables, "VERSIONS_PER_FOLD", 2)
     table = warehouse.table(spec)
-    for number, day in enumerate((0, 0, 1, 2, 3, 4)):
+    for number, day in enumerate((0, 1, 0, 2, 3, 4)):
         table.write(counts(spark, day, **{f"n{number}": 1}))
-    assert [part.day for part in table.partitions() if part.batch == tables.WHOLE] == [T0.date()]
+    table.await_folding()
+    assert [part.day for part in table.partitions() if part.first < part.version] == [T0.date()]
     assert content(table) == [(f"n{number}", 1) for number in range(6)]
 
 
+def test_keys_written_once_are_merged_only_between_streams(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "VERSIONS_PER_FOLD", 2)
+    table = warehouse.table(replace(KEYED, written_once=True))
+    for number in range(4):
+        table.write(counts(spark, **{f"n{number}": 1}), f"first-stream-{number}")
+    table.await_folding()
+    assert "Exchange" not in plan_of(table.read())
+    table.write(counts(spark, n0=2), "second-stream-0")
+    assert content(table) == [("n0", 2), ("n1", 1), ("n2", 1), ("n3", 1)]
+
+
+def test_a_replaced_day_without_rows_leaves_storage(spark, warehouse):
+    table = warehouse.table(APPENDED)
+    table.write(counts(spark, a=1).union(counts(spark, day=1, b=1)))
+    old = files(table)
+    table.replace(counts(spark, day=1, c=1), [T0.date()])
+    assert content(table) == [("c", 1)] and not any(file.exists() for file in old)
+
+
 def test_a_table_ordered_by_its_own_columns_ignores_older_arrivals(spark, warehouse):
     table = warehouse.table(TableSpec("ordered", COLUMNS, ("name",), newest_by=("time",)))
     table.write(counts(spark, day=1, a=1, b=1))

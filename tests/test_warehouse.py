@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from feedtally import TimeRange
+from feedtally import CountingRules, TimeRange
 from feedtally.functions.times import LAST_SECOND
 from feedtally.operators.dimensions import time_dimension
 from feedtally.operators.panels import dashboard
@@ -16,6 +17,7 @@ from feedtally.plans import upkeep
 from feedtally.session import default_settings
 from feedtally.sources import loading
 from feedtally.sources.database import SETTINGS_PREFIX, Database, merge_statement
+from feedtally.sources.erasure import closed_accounts, erase_accounts
 from feedtally.sources.publishing import PUBLISHED_TABLES, publish
 from feedtally.sources.warehouse import (
     ALL_TABLES,
@@ -67,14 +69,17 @@ def test_setup_adds_only_what_is_missing(spark, warehouse):
     assert rows(warehouse.table(WORDS).read(), "word") == [("kept",)]
 
 
-def test_blocklist_values_are_loaded_exactly_as_written(warehouse, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_blocklist_values_are_loaded_exactly_as_written(warehouse, tmp_path, line_end):
     file = tmp_path / "blocked.csv"
     lines = ["termo,escopo", "spam,termo", "spam,termo", " Ação ,other", '"a,""b""\nc",termo']
-    file.write_text("\n".join([*lines, "#tag\\,termo", ",termo", "x,", '"",termo']), "utf-8")
+    lines += ['"x\r\ny\r","termo",extra', "", "#tag\\,termo", ",termo", "x,", "y", '"",termo']
+    file.write_bytes(line_end.join(lines).encode())
     assert bag(warehouse.load_blocklist(str(file))) == {
         ("spam", "termo"): 1,
         (" Ação ", "other"): 1,
         ('a,"b"\nc', "termo"): 1,
+        ("x\r\ny\r", "termo"): 1,
         ("#tag\\", "termo"): 1,
     }
     assert rows(warehouse.load_blocklist(str(tmp_path / "missing.csv"))) == []
@@ -105,6 +110,34 @@ def test_a_second_backfill_replaces_the_first(spark, warehouse):
     assert rows(warehouse.table(TERM_FACTS["hashtag"]).read(), "hashtag", "cnt") == [("fresh", 1)]
 
 
+def test_the_latest_notice_decides_whether_an_account_is_closed(spark):
+    notices = [("closed", 1, True), ("closed", 2, False), ("back", 1, False), ("back", 2, True)]
+    notices += [("tied", 0, True), ("tied", None, False), ("text", 1, "false"), (None, 1, False)]
+    frames = (
+        json.dumps({"kind": "account", "did": did, "time_us": time, "account": {"active": active}})
+        for did, time, active in notices
+    )
+    assert sorted(rows(closed_accounts(payloads(spark, *frames)))) == [("closed",), ("tied",)]
+
+
+def test_erasing_an_account_recounts_its_windows(spark, warehouse):
+    posts = [
+        (0, "gone", "en", "loud loud #mine"), (1, "ann", "en", "quiet"), (60, "ann", "en", "#ok")
+    ]
+    stored = warehouse.store(POSTS, stored_posts(spark, [*posts, (DAY, "gone", "en", "alone")]))
+    rules = CountingRules(words_per_window=1)
+    loading.backfill_term_facts(warehouse, stored, rules=rules)
+    remaining = bag(stored.where("author = 'ann'"))
+    editions = []
+    for _ in range(2):
+        erase_accounts(warehouse, make(spark, "author STRING", [("gone",), ("GONE",)]), rules)
+        editions.append([warehouse.table(spec).editions() for spec in (POSTS, WORDS)])
+    assert editions[0] == editions[1]
+    assert bag(spark.table(warehouse.table(POSTS).name).drop("version", "batch")) == remaining
+    assert rows(spark.table(warehouse.table(WORDS).name), "word") == [("quiet",)]
+    assert rows(warehouse.table(TERM_FACTS["hashtag"]).read(), "hashtag") == [("ok",)]
+
+
 def test_only_scratch_warehouses_are_dropped(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(Warehouse, "_scratch_names", [])
     scratch, kept = Warehouse.scratch(spark), Warehouse(spark, "feedtally_kept", str(tmp_path))
@@ -163,14 +196,33 @@ def test_rows_staged_twice_by_a_retried_task_are_staged_anew(spark, database, mo
     assert rows(database.read(spark, WORDS), "word", "cnt") == [("once", 1)]
 
 
-def test_publishing_sends_only_what_changed(spark, warehouse, database):
+@pytest.fixture
+def sent(monkeypatch) -> list[int]:
+    """The number of rows in each batch that is sent to a database."""
+    sizes, apply = [], Database._apply
+
+    def counting(database, spec, batch, size, finish):
+        sizes.append(size)
+        apply(database, spec, batch, size, finish)
+
+    monkeypatch.setattr(Database, "_apply", counting)
+    return sizes
+
+
+def test_publishing_sends_only_the_hours_that_changed(
+    spark, warehouse, database, sent, monkeypatch
+):
     table = warehouse.table(WORDS)
-    for seconds in (-T0.timestamp(), -DAY, 0):
+    for seconds in (-T0.timestamp(), -DAY, -7200, 0):
         table.write(word_counts(spark, {"same": 1, "changed": 1}, seconds))
-    publish(warehouse, database, [WORDS])
-    table.write(word_counts(spark, {"changed": 2, "new": 1}))
-    assert bag(database.outdated(WORDS, table.read()), "word") == {("changed",): 1, ("new",): 1}
-    publish(warehouse, database, [WORDS])
+    with monkeypatch.context() as patch:
+        patch.delattr(Database, "read")
+        publish(warehouse, database, [WORDS])
+        publish(warehouse, database, [WORDS])
+        table.write(word_counts(spark, {"changed": 2, "new": 1}))
+        table.compact()
+        publish(warehouse, database, [WORDS])
+    assert sent == [8, 3]
     published = database.read(spark, WORDS).drop("fact_id")
     assert bag(published) == bag(table.read())
 
@@ -178,6 +230,30 @@ def test_publishing_sends_only_what_changed(spark, warehouse, database):
     assert bag(published) == bag(table.read().where(F.year("day") > 1970))
 
 
+def test_rebuilt_and_expired_rows_leave_the_database(spark, warehouse, database):
+    table = warehouse.table(WORDS)
+    for day in (-3, -2, -1, 0):
+        table.write(word_counts(spark, {"kept": 1, "dropped": 1}, day * DAY))
+    publish(warehouse, database, [WORDS])
+    database.upsert(WORDS, word_counts(spark, {"stray": 1}, -2 * DAY))
+    table.replace(word_counts(spark, {"kept": 2}), [T0.date() - timedelta(days=1)])
+    for first_kept in (-3, -2, 1):
+        table.expire(T0.date() + timedelta(days=first_kept))
+        publish(warehouse, database, [WORDS])
+        assert bag(database.read(spark, WORDS).drop("fact_id")) == bag(table.read())
+    assert database.ledger(spark, WORDS) == {}
+
+
+def test_loading_and_publishing_again_doubles_no_post(spark, warehouse, database):
+    messages = payloads(spark, post(0, "resent"), post(0, "resent"), post(0, None))
+    published = []
+    for _ in range(2):
+        loading.load_messages(warehouse, messages.union(messages.limit(1)), [POSTS])
+        publish(warehouse, database, [POSTS])
+        published.append(bag(database.read(spark, POSTS).drop("ingest_ts")))
+    assert published[0] == published[1] and list(published[0].values()) == [1] * 4
+
+
 def test_publishing_can_leave_earlier_days_alone(spark, warehouse, database):
     table = warehouse.table(WORDS)
     for count in (1, 2):
