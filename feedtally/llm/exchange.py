@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from feedtally.llm.arrays import run_heads
+from feedtally.llm.rows import KEY
 from feedtally.llm.workers import supply_library
 
 # Shards are sized to hold about this much, and tasks work on this much at a time.
@@ -57,7 +58,7 @@ class Sieve(ABC):
         """Result rows from all findings about some documents."""
 
     def run(self, rows: DataFrame, expected_records: int) -> DataFrame:
-        """The result rows. The expected number of records only sets the number of shards."""
+        """The result for keyed documents. `expected_records` only sets the number of shards."""
         spark = rows.sparkSession
         supply_library(spark)
         needed = expected_records * self.record.itemsize // SHARD_BYTES
@@ -87,7 +88,8 @@ class Sieve(ABC):
         def summarise(blocks: pa.Table) -> pa.Table:
             return self.summarise(_joined(list(_unpack(blocks.to_batches(), self.finding))))
 
-        sent = rows.mapInArrow(send, _BLOCKS)
+        # What `combine` sends where depends on the order, which a rerun task must find the same.
+        sent = rows.sortWithinPartitions(*KEY).mapInArrow(send, _BLOCKS)
         found = sent.groupBy("settled", "shard").applyInArrow(compare, _BLOCKS)
         return found.groupBy("shard").applyInArrow(summarise, self.schema)
 

@@ -157,11 +157,11 @@ def hash_at(data: bytes, starts: np.ndarray, length: int) -> np.ndarray:
 
 
 def distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each row that equal rows share, and for each number one row that has it."""
+    """A number for each row that equal rows share, and for each number its last row."""
     encoded = _as_strings(rows).dictionary_encode()
     numbers = encoded.indices.to_numpy()
-    examples = np.empty(len(encoded.dictionary), np.int64)
-    examples[numbers] = np.arange(len(numbers))
+    examples = np.zeros(len(encoded.dictionary), np.int64)
+    np.maximum.at(examples, numbers, np.arange(len(numbers)))
     return numbers, examples
 
 

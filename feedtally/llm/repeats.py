@@ -69,7 +69,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     spark, parser, texts = docs.sparkSession, PrefixFreeParser(min_bytes), keyed_texts(docs)
     with Scratch(spark) as scratch:
         n_triggers = 2 * _total_bytes(texts, "text") // (parser.lead + 2)
-        shared = scratch.table(_SharedTriggers(parser).run(texts.drop("variant"), n_triggers))
+        shared = scratch.table(_SharedTriggers(parser).run(texts, n_triggers))
         hot = spark.sparkContext.broadcast(_hot_triggers(shared))
         candidates = texts.join(shared.select("doc", "triggers"), "doc")
         n_shared = _total_bytes(shared, "triggers") // np.dtype(np.uint32).itemsize
@@ -109,7 +109,10 @@ def _parse(parser: PrefixFreeParser, batch: pa.RecordBatch) -> Iterator[_Parsed]
 
 
 class _SharedTriggers(Sieve):
-    """Per document, the low 32 bits of the hashes of its triggers that occur elsewhere too."""
+    """Per document, the low 32 bits of the hashes of its triggers that occur elsewhere too.
+
+    A record is one document's use of a trigger, and stands for as many `documents` as it has met.
+    """
 
     record = np.dtype([("hash", "u8"), ("doc", "i8"), ("documents", "f4")])
     finding = np.dtype([("hash", "u4"), ("doc", "i8"), ("documents", "f4")])
@@ -128,10 +131,9 @@ class _SharedTriggers(Sieve):
     def combine(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         trigger, examples = distinct_rows(records["hash"])
         witnesses = records.take(examples)
-        others = np.flatnonzero(records["doc"] != witnesses["doc"][trigger])
-        elsewhere = np.bincount(trigger[others], records["documents"][others], len(examples))
-        witnesses["documents"] += elsewhere
-        return witnesses, records.take(others).astype(self.finding)
+        is_own = records["doc"] == witnesses["doc"][trigger]
+        witnesses["documents"] = 1 + np.bincount(trigger, records["documents"] - is_own)
+        return witnesses, records.compress(~is_own).astype(self.finding)
 
     def route(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return records, records["hash"]
@@ -225,7 +227,10 @@ class _RepeatedSuffixes(Sieve):
     def _occurrences(
         self, batch: pa.RecordBatch, parsed: _Parsed, phrases: Phrases
     ) -> Iterator[np.ndarray]:
-        """A record for one of the equal pieces of each stretch, and findings for the others."""
+        """A record for the last of the equal pieces of each stretch, and findings for the others.
+
+        The first would not do, since its trigger can also close the stretch before.
+        """
         pieces = self.parser.pieces(parsed.data, phrases)
         rows = parsed.rows[phrases.text]
         at = phrases.trigger + parsed.shifts[phrases.text]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from functools import reduce
 from hashlib import sha256
 from itertools import compress
 from random import Random
@@ -14,11 +15,14 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 
 from feedtally.llm import queries, repeats
 from feedtally.llm.prefix_free import PrefixFreeParser
 from feedtally.llm.repeats import STRETCH_BYTES, remove_repeats
+from feedtally.session import default_settings
 from tests.llm.corpus import documents, has_extras, prose, records, with_extras
+from tests.support import bag
 
 
 def removed_bytes(values: list[tuple], length: int) -> dict[tuple, bytes]:
@@ -106,6 +110,14 @@ def test_highly_repetitive_text_with_and_without_hot_triggers(spark, monkeypatch
     assert_exact(spark, list(enumerate(texts)), length=41)
 
 
+def test_a_repeat_is_found_whichever_tasks_hold_the_copies_of_its_document(spark):
+    first, second = (1, prose(1, 40)), (2, prose(1, 40) + "!")
+    tasks = [[second], [first, second], [second]]
+    docs = reduce(DataFrame.union, (documents(spark, own).coalesce(1) for own in tasks))
+    with default_settings(spark, {"spark.sql.unionOutputPartitioning": "false"}):
+        assert bag(remove_repeats(docs), "doc_id", "kept_text") == {first: 1, (2, "!"): 3}
+
+
 def test_no_documents_and_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
     assert_exact(spark, [(1, prose(1, 50)), (2, "short")])
