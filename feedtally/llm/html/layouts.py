@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from feedtally.llm.html.dom import parse
 from feedtally.llm.html.roles import HINTS
+from feedtally.llm.rows import hash_sample
 from feedtally.llm.workers import annotate
 
 # A layout needs no more text than this from the page that it borrows from.
@@ -41,7 +42,7 @@ def self_labelled(pages: DataFrame, sample_pages: int = 200, layouts: int = 1600
 
     The sample is chosen by a hash of the `html`, so the result does not depend on row order.
     """
-    sample = pages.select("html").dropna().orderBy(F.xxhash64("html")).limit(sample_pages)
+    sample = hash_sample(pages.select("html"), "html", sample_pages)
     borrowed = annotate(sample, _unlinked_lines, "lines ARRAY<STRING>", F.col("html"))
     texts = sorted(row.lines for row in borrowed.select("lines").collect() if row.lines)
     texts = texts or [[_STAND_IN]]

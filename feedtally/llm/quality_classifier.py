@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.llm.boosting import AdditiveModel, LookupTable, probability
+from feedtally.llm.rows import hash_sample
 from feedtally.llm.text_stats import measure_all
 from feedtally.llm.workers import annotate
 
@@ -56,14 +57,13 @@ class QualityClassifier:
         ignored, several labels of one id are averaged, and an id counts once however many rows
         have it. Without any example, every score is 0.5.
         """
-        sample = (
+        usable = (
             labels.where(F.col("label").isin(0, 1))
             .groupBy("doc_id")
             .agg(F.avg("label").alias("label"))
             .join(docs.select("doc_id"), "doc_id", "left_semi")
-            .orderBy(F.xxhash64("doc_id"), "doc_id")
-            .limit(max_examples)
         )
+        sample = hash_sample(usable, "doc_id", max_examples)
         labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
         measured = annotate(labelled, _feature_lists, "features ARRAY<DOUBLE>", F.col("text"))
         once_each = measured.groupBy("doc_id", "label").agg(F.min("features").alias("features"))

@@ -51,9 +51,11 @@ def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a table of so few files that most cores would have nothing to read."""
+    """Deal out a table of so few splits that most cores would have nothing to read."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 0 < 2 * len(scan.inputFiles()) < cores else scan
+    splits = scan.select(F.spark_partition_id()).distinct()
+    is_narrow = 2 * len(scan.inputFiles()) < cores and 2 * splits.count() < cores
+    return scan.repartition(cores) if is_narrow else scan
 
 
 def definition(name: str) -> str:

@@ -1,4 +1,4 @@
-"""Telling documents apart, and adding results to rows whatever their other columns are called."""
+"""Telling documents apart, choosing among them, and adding results whatever their columns."""
 
 from __future__ import annotations
 
@@ -63,6 +63,16 @@ def one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return chosen.withColumn(link, number).where(F.col(link) == 1).drop(link, *key)
 
 
+def hash_sample(rows: DataFrame, column: str, size: int) -> DataFrame:
+    """At most `size` rows, those whose `column` hashes lowest.
+
+    Rows that stand no real chance are dropped first, so that tasks do not each send `size` rows.
+    """
+    hashed = F.xxhash64(column)
+    share = (4 * size + 100) / max(rows.count(), 1)
+    return rows.where(hashed / 2.0**64 + 0.5 <= share).orderBy(hashed).limit(size)
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of a costly struct as a column. The struct is computed once per row."""
     name = _unused_name(rows)

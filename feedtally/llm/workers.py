@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -25,19 +26,21 @@ PORTION_BYTES = 2**20
 
 _PACKAGE = Path(__file__).parents[1]
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
+_SUPPLYING = Lock()
 
 
 def supply_library(spark: SparkSession) -> None:
     """Make the library importable on executors, unless it came to them as an archive already."""
     context = spark.sparkContext
-    if context in _SUPPLIED or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in _PACKAGE.rglob("*.py"):
-            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    context.addPyFile(share_file(spark, "feedtally-workers.zip", content.getvalue()))
-    _SUPPLIED.add(context)
+    with _SUPPLYING:
+        if context in _SUPPLIED or not _PACKAGE.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for file in _PACKAGE.rglob("*.py"):
+                archive.writestr(file.relative_to(_PACKAGE.parent).as_posix(), file.read_bytes())
+        context.addPyFile(share_file(spark, "feedtally-workers.zip", content.getvalue()))
+        _SUPPLIED.add(context)
 
 
 def annotate(
