@@ -89,7 +89,8 @@ class HotKeys:
     def _split(self, busy: DataFrame, key: Sequence[str]) -> DataFrame:
         if self.lanes is None or "_lane" in busy.columns:
             return busy
-        return self._with_lane(busy, key, F.pmod(F.hash(*busy.columns), "_lanes"))
+        hashable = [name for name, kind in busy.dtypes if "map<" not in kind]
+        return self._with_lane(busy, key, F.pmod(F.hash(*hashable), "_lanes"))
 
     def _with_lane(self, rows: DataFrame, key: Sequence[str], lane: Column) -> DataFrame:
         return (
