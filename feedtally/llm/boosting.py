@@ -109,7 +109,7 @@ class BoostedTrees:
         cls,
         features: np.ndarray,
         labels: np.ndarray,
-        trees: int = 60,
+        trees: int = 70,
         depth: int = 6,
         rate: float = 0.3,
     ) -> BoostedTrees:

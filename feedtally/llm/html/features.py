@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from operator import attrgetter
 
 import numpy as np
 
 from feedtally.llm.html.dom import parse
-from feedtally.llm.html.roles import HINT, KIND
+from feedtally.llm.html.roles import HINT, KIND, hints_in
 
 _SURROUNDING_KINDS = ("nav", "header", "footer", "aside", "form", "control")
 
+# A text this short, such as "3 comments", can be the caption of a box in one of these roles.
+_CAPTION_CHARS = 24
+_CAPTIONED = HINT["comments"] | HINT["advert"] | HINT["links"] | HINT["form"]
+
 
 class Forest:
     """The trees of some pages as arrays, with one entry per node in page order."""
@@ -26,6 +30,7 @@ class Forest:
         self.index = np.arange(len(self._nodes))
         self.parent = self.column("parent") + self.root
         self.end = self.column("end") + self.root
+        self.kind = self.column("kind")
         self.texts = [node.text for node in self._nodes]
         self.chars = np.fromiter(map(len, self.texts), np.int64, len(self.texts))
 
@@ -69,79 +74,103 @@ class Forest:
 
 def node_features(forest: Forest) -> np.ndarray:
     """One row per feature and one column per node. No page affects another's features."""
-    kind, hints, depth = forest.column("kind"), forest.column("hints"), forest.column("depth")
-    parent, root = forest.parent, forest.root
-    is_kind = {name: kind == number for name, number in KIND.items()}
-    has_hint = {name: hints & bit > 0 for name, bit in HINT.items()}
-
-    own_prose = forest.chars - forest.column("link_chars")
-    chars, prose = forest.below(forest.chars), forest.below(own_prose)
-    blocks = forest.below(forest.chars > 0)
-    link_density = _ratio(chars - prose, chars)
-    share = _ratio(prose, prose[root])
-    titles = forest.below(is_kind["title"])
-    subtree = [
-        np.log1p(chars),
-        np.log1p(blocks),
-        np.log1p(_ratio(chars, forest.below(1 + forest.column("inline_tags")))),
-        link_density,
-        share,
-        titles > 0,
-        forest.below(forest.column("controls")) > 0,
-        _ratio(forest.below(is_kind["paragraph"]), blocks),
-    ]
-
-    siblings = forest.over_children(chars > 0)[parent]
-    family = parent * len(KIND) + kind
+    marks, subtree = _Marks(forest), _Subtrees(forest)
+    densities = subtree.features()
+    own = [*marks.kind.values(), *marks.hint.values(), *densities]
+    of_parent = [values[forest.parent] for values in densities]
+    context = [*_among_siblings(forest, subtree), *_in_page(forest, marks, subtree)]
+    return np.array([*own, *of_parent, *context], np.float32)
+
+
+class _Marks:
+    """What each node's tag and attributes say that it is."""
+
+    def __init__(self, forest: Forest) -> None:
+        hints = forest.column("hints")
+        self.kind = {name: forest.kind == number for name, number in KIND.items()}
+        self.hint = {name: hints & bit > 0 for name, bit in HINT.items()}
+        by_tag = np.any([self.kind[name] for name in _SURROUNDING_KINDS], axis=0)
+        self.surrounding = (by_tag | (hints & ~HINT["content"] > 0)) & ~self.kind["page"]
+        self.landmark = self.kind["article"] | self.kind["main"]
+        self.content = (self.landmark | self.hint["content"]) & ~self.surrounding
+
+
+class _Subtrees:
+    """How much text lies at and below each node. Prose is text outside links."""
+
+    def __init__(self, forest: Forest) -> None:
+        self.forest = forest
+        self.own_prose = forest.chars - forest.column("link_chars")
+        self.chars, self.prose = forest.below(forest.chars), forest.below(self.own_prose)
+        self.link_density = _ratio(self.chars - self.prose, self.chars)
+        self.share = _ratio(self.prose, self.prose[forest.root])
+        self.has_title = forest.below(forest.kind == KIND["title"]) > 0
+
+    def features(self) -> list[np.ndarray]:
+        below, blocks = self.forest.below, self.forest.below(self.forest.chars > 0)
+        return [
+            np.log1p(self.chars),
+            np.log1p(blocks),
+            np.log1p(_ratio(self.chars, below(1 + self.forest.column("inline_tags")))),
+            self.link_density,
+            self.share,
+            self.has_title,
+            below(self.forest.column("controls")) > 0,
+            _ratio(below(self.forest.kind == KIND["paragraph"]), blocks),
+        ]
+
+
+def _among_siblings(forest: Forest, subtree: _Subtrees) -> Iterator[np.ndarray]:
+    siblings = forest.over_children(subtree.chars > 0)[forest.parent]
+    family = forest.parent * len(KIND) + forest.kind
     alike = np.bincount(family)[family]
-    among_siblings = [np.log1p(siblings), np.log1p(alike), _ratio(alike, siblings)]
-    among_siblings.append(_ratio(prose, prose[parent]))
+    yield from (np.log1p(siblings), np.log1p(alike), _ratio(alike, siblings))
+    yield _ratio(subtree.prose, subtree.prose[forest.parent])
+    size, is_paragraph = np.log1p(subtree.chars), forest.kind == KIND["paragraph"]
     for neighbour in forest.neighbours():
-        seen = (np.log1p(chars), link_density, is_kind["paragraph"], titles > 0)
-        among_siblings += [np.where(neighbour >= 0, values[neighbour], -1) for values in seen]
-
-    is_surrounding = np.any([is_kind[name] for name in _SURROUNDING_KINDS], axis=0)
-    is_surrounding |= hints & ~HINT["content"] > 0
-    is_surrounding &= ~is_kind["page"]
-    is_landmark = is_kind["article"] | is_kind["main"]
-    is_content = (is_landmark | has_hint["content"]) & ~is_surrounding
-    frame, content = forest.nearest(is_surrounding), forest.nearest(is_content)
-    in_frame = frame != root
+        for seen in (size, subtree.link_density, is_paragraph, subtree.has_title):
+            yield np.where(neighbour >= 0, seen[neighbour], -1)
+
+
+def _in_page(forest: Forest, marks: _Marks, subtree: _Subtrees) -> Iterator[np.ndarray]:
+    """What each node lies in, and where it stands relative to the title and the densest text."""
+    parent, root, depth = forest.parent, forest.root, forest.column("depth")
+    has_title, share = subtree.has_title, subtree.share
+
+    def inside(marked: np.ndarray) -> np.ndarray:
+        return forest.nearest(marked) != root
+
     # A marked element that holds the title and much text wraps the article rather than borders it.
-    is_wrapper = (titles > 0) & ((share > 0.4) | (forest.below(is_content) > 0))
-    is_aside = forest.nearest(is_surrounding & ~is_wrapper) != root
-    ancestry = [
-        depth,
-        is_surrounding,
-        is_aside,
-        content > frame,
-        np.where(in_frame, share[frame], -1),
-        np.where(in_frame, titles[frame] > 0, -1),
-        np.where(content != root, depth - depth[content], -1),
-        np.where(content != root, titles[content] > 0, -1),
-        forest.nearest(is_kind["article"]) != root,
-        forest.nearest(has_hint["comments"]) != root,
-        forest.nearest(is_kind["header"] | has_hint["header"]) != root,
-        forest.below(is_landmark & ~is_aside) > 0,
-        forest.below(is_landmark & ~is_aside)[root] > 0,
-        forest.below(is_content & ~is_aside)[root] > 0,
-        *(is_kind[name][parent] for name in ("page", "article", "box", "paragraph", "item")),
-    ]
-
-    free_prose = own_prose * ~is_aside
-    free_share = _ratio(forest.below(free_prose), forest.below(free_prose)[root])
-    before = np.cumsum(free_prose) - free_prose
-    placement = [free_share, free_share[parent]]
-    placement.append(_ratio(before - before[root], forest.below(free_prose)[root]))
-    is_running = is_kind["paragraph"] | (forest.chars > 0)
-    held = forest.over_children(forest.below(free_prose) * is_running) * ~is_running
-    headings = (2 * is_kind["title"] + is_kind["heading"]) * ~is_aside * (prose > 0)
-    for strength in (held, headings * (3 + (content > frame) + ~in_frame)):
-        placement += _relative_to(forest, depth, strength)
-
-    features = [*is_kind.values(), *has_hint.values(), *subtree]
-    features += [values[parent] for values in subtree] + among_siblings + ancestry + placement
-    return np.array(features, np.float32)
+    is_wrapper = has_title & ((share > 0.4) | (forest.below(marks.content) > 0))
+    is_aside = inside(marks.surrounding & ~is_wrapper)
+    frame, content = forest.nearest(marks.surrounding), forest.nearest(marks.content)
+    yield from (depth, marks.surrounding, is_aside, content > frame)
+    yield from (np.where(frame != root, seen[frame], -1) for seen in (share, has_title))
+    yield np.where(content != root, depth - depth[content], -1)
+    yield np.where(content != root, has_title[content], -1)
+    yield from map(inside, (marks.hint["comments"], marks.kind["header"] | marks.hint["header"]))
+    yield inside(_is_captioned(forest) & ~has_title)
+    yield from (marks.kind[one][parent] for one in ("page", "article", "box", "cell", "item"))
+    for marked in (marks.kind["article"], marks.landmark, marks.content):
+        holds_one = forest.below(marked & ~is_aside) > 0
+        yield np.where(holds_one[root], 2 * inside(marked & ~is_aside) + holds_one, -1)
+
+    free_prose = subtree.own_prose * ~is_aside
+    free, before = forest.below(free_prose), np.cumsum(free_prose) - free_prose
+    yield from (_ratio(part, free[root]) for part in (free, free[parent], before - before[root]))
+    is_running = marks.kind["paragraph"] | (forest.chars > 0)
+    yield from _relative_to(forest, depth, forest.over_children(free * is_running) * ~is_running)
+    headings = (2 * marks.kind["title"] + marks.kind["heading"]) * (free > 0)
+    yield from _relative_to(forest, depth, headings * (3 + (content > frame) + (frame == root)))
+
+
+def _is_captioned(forest: Forest) -> np.ndarray:
+    """Whether each node's first child is a few words that name something other than an article."""
+    is_short = (forest.chars > 0) & (forest.chars <= _CAPTION_CHARS)
+    captioned = np.zeros(len(is_short), bool)
+    for child in np.flatnonzero(is_short & (forest.parent == forest.index - 1)).tolist():
+        captioned[child - 1] = hints_in(forest.texts[child]) & _CAPTIONED
+    return captioned
 
 
 def _relative_to(forest: Forest, depth: np.ndarray, strength: np.ndarray) -> list[np.ndarray]:

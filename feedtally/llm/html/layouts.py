@@ -37,7 +37,7 @@ _LANDMARKS = {
 }
 
 
-def self_labelled(pages: DataFrame, sample_pages: int = 200, layouts: int = 1600) -> DataFrame:
+def self_labelled(pages: DataFrame, sample_pages: int = 200, layouts: int = 2000) -> DataFrame:
     """`layouts` pages with `html` and main `text`, written with the words of `sample_pages` pages.
 
     The sample is chosen by a hash of the `html`, so the result does not depend on row order.
@@ -72,7 +72,7 @@ class _Layout:
         self.tagged, self.named = random.choice(
             [(1, 1), (1, 0.7), (1, 0), (0.5, 0.7), (0, 1), (0, 1), (0, 0.7), (0, 0), (0, 0)]
         )
-        self.paragraph_tag = random.choices(["p", "div", "br"], [12, 2, 1])[0]
+        self.paragraph_tag = random.choices(["p", "div", "br"], [12, 3, 1])[0]
         self.is_rich = self.chance(0.6)
 
     def example(self) -> dict[str, str]:
@@ -82,19 +82,20 @@ class _Layout:
             after = self.some(0.3, self.links, self.advert, self.comments, self.form)
             middle = self.box("content", before + middle + after, "main")
         columns = [self.some(0.2, self.sidebar), middle, self.some(0.4, self.sidebar)]
-        if self.chance(0.06):
-            columns = ["<table><tr>", *(f"<td>{one}</td>" for one in columns), "</tr></table>"]
         busy = self.random.choice([0, 0.3, 0.5, 0.5, 0.7, 0.7, 0.9])
         top = self.some(busy, self.notice, self.masthead, self.menu, self.advert)
         bottom = self.some(busy / 2, self.comments, self.links, self.form, self.advert)
         bottom += self.some(2 * busy, self.footer) + self.some(busy / 4, self.notice)
-        html = self.wrapped(top + self.wrapped("".join(columns)) + bottom)
+        if self.chance(0.08):
+            html = f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>"
+        else:
+            html = self.wrapped(top + self.wrapped("".join(columns)) + bottom)
         if self.chance(0.93):
             html = f"<html><body>{html}</body></html>"
         return {"html": html, "text": "\n".join(self.main_text)}
 
     def article(self) -> str:
-        heading = self.random.choices(["h1", "h2", ""], [16, 2, 3])[0]
+        heading = self.random.choices(["h1", "h2", "div", ""], [14, 4, 1, 3])[0]
         title = heading and self.main(heading, self.words(1, 12))
         if title and self.chance(0.15):
             title = self.box("header", title)
@@ -104,9 +105,7 @@ class _Layout:
             for insert in self.random.sample(inserts, self.random.randint(1, 2)):
                 parts.insert(self.random.randint(0, len(parts)), insert())
         if self.chance(0.2):
-            size, tag = self.random.randint(1, 4), self.random.choice(["section", "div"])
-            groups = ("".join(parts[at : at + size]) for at in range(0, len(parts), size))
-            parts = [f"<{tag}>{self.some(0.5, self.subheading)}{one}</{tag}>" for one in groups]
+            parts = self.sections(parts)
         body = "".join(parts)
         if self.chance(0.3):
             body = self.box("content", body)
@@ -117,6 +116,13 @@ class _Layout:
             return title + self.box("content", body, "article")
         return self.box("content", title + body, "article")
 
+    def sections(self, parts: list[str]) -> list[str]:
+        size, headed = self.random.choice([1, 1, 2, 4, 9]), self.random.choice([0, 0.5, 1])
+        tag, name = self.random.choice(["section", "div"]), self.name("content") * self.chance(0.4)
+        inner = self.random.choice(["{}", "{}", "<div>{}</div>"])
+        groups = (inner.format("".join(parts[at : at + size])) for at in range(0, len(parts), size))
+        return [f"<{tag}{name}>{self.some(headed, self.subheading)}{g}</{tag}>" for g in groups]
+
     def block(self) -> str:
         if self.is_rich and self.chance(0.3):
             return self.random.choice([self.subheading, self.listing, self.quote, self.table])()
@@ -167,7 +173,7 @@ class _Layout:
         return self.box("menu", self.link_list(longest=2))
 
     def links(self) -> str:
-        return self.box("links", self.some(0.6, self.label) + self.link_list(longest=9))
+        return self.box("links", self.caption("links", 0.6) + self.link_list(longest=9))
 
     def notice(self) -> str:
         buttons = self.some(0.4, lambda: self.other("button", 1, 2), lambda: self.other("a", 1, 3))
@@ -175,7 +181,8 @@ class _Layout:
 
     def advert(self) -> str:
         content = self.other(self.random.choice(["span", "span", "a", "p"]), 1, 25)
-        return self.box("advert", content + self.some(0.2, lambda: self.other("a", 1, 3)))
+        link = self.some(0.2, lambda: self.other("a", 1, 3))
+        return self.box("advert", self.caption("advert", 0.1) + content + link)
 
     def form(self) -> str:
         fields = self.several(1, 2, lambda: self.other("label", 1, 6) + "<input>")
@@ -193,10 +200,11 @@ class _Layout:
         return self.box("sidebar", self.several(1, 3, lambda: self.random.choice(choices)()))
 
     def footer(self) -> str:
-        return self.box("footer", self.some(0.3, self.menu, self.remark) + self.remark())
+        last = self.remark() + self.some(0.3, lambda: self.other("a", 1, 3))
+        return self.box("footer", self.some(0.3, self.menu, self.remark) + last)
 
     def comments(self) -> str:
-        tag = self.random.choice(["div", "div", "li", "article" if self.tagged else "div"])
+        tag = self.random.choice(["div", "div", "span", "li", "article" if self.tagged else "div"])
         signed = self.random.choice(["b", "a", "div", "h4", ""])
         name, body_name = self.name("comments"), self.name("content")
         is_boxed, can_reply = self.chance(0.3), self.chance(0.4)
@@ -211,7 +219,8 @@ class _Layout:
         thread = f"<ol>{thread}</ol>" if tag == "li" else thread
         if self.named == 1 and self.chance(0.15):
             return thread
-        return self.box("comments", self.some(0.7, self.label) + thread + self.some(0.3, self.form))
+        thread += self.some(0.3, self.form)
+        return self.box("comments", self.caption("comments", 0.7) + thread)
 
     def link_list(self, longest: int) -> str:
         if self.chance(0.6):
@@ -219,6 +228,11 @@ class _Layout:
         separator = self.random.choice([" ", " | ", " &gt; ", "<br>"])
         return self.several(2, 7, lambda: self.other("a", 1, longest) + separator)
 
+    def caption(self, role: str, likelihood: float) -> str:
+        """Perhaps a heading, which perhaps says what its box is."""
+        telling = f"<h3>{self.random.randrange(100)} {self.random.choice(HINTS[role].split())}</h3>"
+        return self.random.choice([telling, self.label()]) * self.chance(likelihood)
+
     def label(self) -> str:
         return self.other(self.random.choice(["h2", "h3", "h4"]), 1, 3)
 
@@ -232,9 +246,12 @@ class _Layout:
     def box(self, role: str, content: str, landmark: str | None = None) -> str:
         landmark = landmark or _LANDMARKS.get(role)
         if landmark and self.chance(self.tagged):
-            name = self.name(role) if role == "comments" or self.chance(0.4) else ""
+            name = self.name(role) if self.chance(0.8 if role == "comments" else 0.4) else ""
             return f"<{landmark}{name}>{content}</{landmark}>"
-        return f"<div{self.name(role)}>{content}</div>"
+        name = self.name(role)
+        is_inline = content.startswith("<span") and "<p" not in content and role != "content"
+        tag = self.random.choice(["div", "p" if is_inline else "section", "div"]) if name else "div"
+        return f"<{tag}{name}>{content}</{tag}>"
 
     def name(self, role: str) -> str:
         """A class attribute. Real names are often compounds such as "post-comments"."""

@@ -54,6 +54,9 @@ HINT = {name: 1 << number for number, name in enumerate(HINTS)}
 _HINT_OF_TOKEN = {token: HINT[name] for name, tokens in HINTS.items() for token in tokens.split()}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Words long enough to be recognised inside run-together names, and "ad" before a kind of box.
+_LONG_WORDS = "|".join(token for token in _HINT_OF_TOKEN if len(token) > 5)
+_EMBEDDED = re.compile(f"{_LONG_WORDS}|menu|nav$|^ad(?=box|unit|block|wrap|cont)")
 _INVISIBLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 _NAMING = {"class", "id", "role", "itemprop", "aria-label"}
 
@@ -65,8 +68,16 @@ def hints_of(attributes: str) -> int:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in _NAMING:
-            for token in _TOKEN.findall(value):
-                hints |= _HINT_OF_TOKEN.get(token.lower(), 0)
+            hints |= hints_in(value)
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
             hints |= HINT["hidden"]
     return hints
+
+
+def hints_in(name: str) -> int:
+    """The `HINT` bits of the words in a name or a caption."""
+    hints = 0
+    for token in map(str.lower, _TOKEN.findall(name)):
+        for word in [token] if token in _HINT_OF_TOKEN else _EMBEDDED.findall(token):
+            hints |= _HINT_OF_TOKEN[word]
+    return hints

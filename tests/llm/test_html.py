@@ -43,6 +43,10 @@ LAYOUTS = {
         <div class="share"><a href="#">Share</a> <a href="#">Print</a></div>
         <div class="comments"><p>{CHAT}</p></div><footer>{NOISE}</footer></article>""",
     "table": f"<table><tr><td>{MENU}<td>{STORY}</table><div class=copyright>{NOISE}</div>",
+    "run-together names": f"""<div id=topnav>{MENU}</div><div id=maincontent>{STORY}
+        <div class=adbox>{NOISE}</div><div class=usercomments><p>{CHAT}<p>{CHAT}</div></div>""",
+    "captions": f"""<div>{MENU}</div><div>{STORY}</div>
+        <div><h3>2 Comments</h3><p>{CHAT}</p><p>{CHAT}</p></div>""",
     "bare": STORY,
 }
 
