@@ -26,7 +26,7 @@ from feedtally.sources.database import Database
 from feedtally.sources.erasure import closed_accounts, erase_accounts
 from feedtally.sources.inputs import LiveInputs
 from feedtally.sources.logs import open_log
-from feedtally.sources.tables import TableSpec
+from feedtally.sources.tables import TableSpec, finish_folding
 from feedtally.sources.warehouse import (
     BLOCKLIST,
     EXPIRING_TABLES,
@@ -77,6 +77,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         args.command(session, args)
     finally:
         if session is not spark:
+            finish_folding()
             Warehouse.drop_scratch(session)
             session.stop()
 

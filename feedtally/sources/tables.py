@@ -197,9 +197,10 @@ class Table:
 
     def expire(self, before: date) -> None:
         """Drop every day earlier than `before`. No other data is read or rewritten."""
-        self.await_folding()
-        self._drop([partition for partition in self.partitions() if partition.day < before])
-        logger.info("%s: dropped the days before %s", self.name, before)
+        if any(partition.day < before for partition in self.partitions()):
+            self.await_folding()
+            self._drop([partition for partition in self.partitions() if partition.day < before])
+            logger.info("%s: dropped the days before %s", self.name, before)
 
     def compact(self) -> None:
         """Fold each day into one version of large files. What `read` returns does not change."""
@@ -277,6 +278,11 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
 
 
+def finish_folding() -> None:
+    """Wait for all folding in the background, as an application should before it stops Spark."""
+    wait(list(_FOLDING.values()))
+
+
 def _clause(partition: Partition) -> str:
     of_day = f"day = '{partition.day}', " if partition.day else ""
     return f"PARTITION ({of_day}version = {partition.version}, batch = '{partition.batch}')"
