@@ -69,7 +69,7 @@ def _posts_and_likes(frames: DataFrame) -> DataFrame:
         F.when(is_like, F.col("record.subject.uri")).otherwise(post_uri()).alias("post_uri"),
         F.when(is_like, F.col("did")).alias("liker"),
         F.timestamp_micros("time_us").alias("acted_at"),
-        "logged_at",
+        F.coalesce("logged_at", F.current_timestamp()).alias("logged_at"),
     ).where(F.col("post_uri").isNotNull())
 
 
