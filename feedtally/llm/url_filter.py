@@ -91,9 +91,9 @@ def _with_canonical_forms(mentioned: DataFrame) -> DataFrame:
 
     So a rule also catches spellings that hide its host or path, such as `host.:80/x/../path`.
     """
-    node = computed_once(F.coalesce(canonical_url(F.col("url")), "url"))
-    nodes = mentioned.dropna().withColumn("node", node)
-    return nodes.select(F.explode(F.array("url", "node")).alias("url"), "node").distinct()
+    node = F.coalesce(canonical_url(F.col("url")), "url")
+    addresses = mentioned.dropna().select(F.explode(F.array("url", node)).alias("url"))
+    return addresses.distinct().withColumn("node", node)
 
 
 def _usable(rules: DataFrame) -> DataFrame:

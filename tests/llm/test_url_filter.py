@@ -35,6 +35,8 @@ def test_the_longest_fitting_rule_wins(spark):
         ("ftp://a.net/fr/", "a.net", "/fr/", "net/fr/", "block"),
         ("http://a.net.:80/x/../es/", "a.net.:80", "/x/../es/", None, "block"),
         (f"http://{long_host}/es/", long_host, "/es/", "net/es/", "block"),
+        ("https://b.org:80/", "b.org:80", "/", None, "allow"),
+        ("http://b.org:80/", "b.org:80", "/", None, "allow"),
         ("a.net/es/", "", "", None, "allow"),
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
