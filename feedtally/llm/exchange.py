@@ -1,17 +1,21 @@
 """Shuffling many tiny records as compressed NumPy blocks.
 
 With one record for every few bytes of text, a Spark row per record would cost several times the
-text in time and disk. Here a row holds all the records that a task has ready for one shard.
+text in time and disk. Here a row holds all the records that a task has ready for one shard. With
+very many shards such blocks would be tiny, so they then travel in two hops: first to a group of
+shards, where those of many tasks are gathered and cut anew.
 """
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedtally.llm.arrays import run_heads
 from feedtally.llm.rows import KEY
@@ -20,6 +24,12 @@ from feedtally.llm.workers import supply_library
 # Shards are sized to hold about this much, and tasks work on this much at a time.
 SHARD_BYTES = 8 * 2**20
 
+# Up to this many shards, blocks go to them directly.
+MAX_DIRECT_SHARDS = 16_384
+
+# A task of the first hop passes on about this many shards' worth.
+_SHARDS_PER_RELAY = 32
+
 _BLOCKS = "settled BOOLEAN, shard LONG, size LONG, content BINARY"
 
 
@@ -63,34 +73,47 @@ class Sieve(ABC):
         supply_library(spark)
         needed = expected_records * self.record.itemsize // SHARD_BYTES
         shards = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        group = 1 if shards <= MAX_DIRECT_SHARDS else math.isqrt(shards)
 
-        def report(findings: np.ndarray) -> Iterator[pa.RecordBatch]:
-            return _pack(findings, _scrambled(findings["doc"]) % shards, settled=True)
+        def address(items: np.ndarray, group: int) -> Iterator[pa.RecordBatch]:
+            settled = items.dtype == self.finding
+            items, hashes = (items, _scrambled(items["doc"])) if settled else self.route(items)
+            return _pack(items, hashes % shards // group, settled)
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for made in _gathered(self.produce(batches)):
-                if made.dtype == self.record:
-                    records, made = self.combine(made)
-                    records, hashes = self.route(records)
-                    yield from _pack(records, hashes % shards, settled=False)
-                yield from report(made)
+                for items in self.combine(made) if made.dtype == self.record else [made]:
+                    yield from address(items, group)
+
+        def relay(key: tuple, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            kind = self.finding if key[0].as_py() else self.record
+            for items in _gathered(_unpack(blocks, kind)):
+                yield from address(items, 1)
 
         def compare(key: tuple, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if key[0].as_py():
-                yield from blocks
+                for findings in _gathered(_unpack(blocks, self.finding)):
+                    yield from address(findings, group)
                 return
             held = np.empty(0, self.record)
             for records in _gathered(_unpack(blocks, self.record)):
                 held, findings = self.combine(_joined([held, records]))
-                yield from report(findings)
-            yield from report(self.finish(held))
+                yield from address(findings, group)
+            yield from address(self.finish(held), group)
 
         def summarise(blocks: pa.Table) -> pa.Table:
             return self.summarise(_joined(list(_unpack(blocks.to_batches(), self.finding))))
 
+        def delivered(blocks: DataFrame) -> DataFrame:
+            if group == 1:
+                return blocks
+            lane = F.spark_partition_id() % (1 + group // _SHARDS_PER_RELAY)
+            in_lanes = blocks.withColumn("lane", lane).groupBy("settled", "shard", "lane")
+            return in_lanes.applyInArrow(relay, _BLOCKS)
+
         # What `combine` sends where depends on the order, which a rerun task must find the same.
-        sent = rows.sortWithinPartitions(*KEY).mapInArrow(send, _BLOCKS)
-        found = sent.groupBy("settled", "shard").applyInArrow(compare, _BLOCKS)
+        sent = delivered(rows.sortWithinPartitions(*KEY).mapInArrow(send, _BLOCKS))
+        found = delivered(sent.groupBy("settled", "shard").applyInArrow(compare, _BLOCKS))
         return found.groupBy("shard").applyInArrow(summarise, self.schema)
 
 

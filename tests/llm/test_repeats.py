@@ -17,7 +17,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 
-from feedtally.llm import queries, repeats
+from feedtally.llm import exchange, queries, repeats
 from feedtally.llm.prefix_free import PrefixFreeParser
 from feedtally.llm.repeats import STRETCH_BYTES, remove_repeats
 from feedtally.session import default_settings
@@ -101,10 +101,13 @@ def test_odd_documents_lose_exactly_their_repeats(spark):
     assert found[1]["kept_text"] == found[1]["text"] and found[8]["kept_text"] == ""
 
 
-@pytest.mark.parametrize("hot_documents", [2, 10_000])
-def test_highly_repetitive_text_with_and_without_hot_triggers(spark, monkeypatch, hot_documents):
-    monkeypatch.setattr(repeats, "HOT_DOCUMENTS", hot_documents)
-    random = Random(hot_documents)
+@pytest.mark.parametrize("as_if_huge", [False, True])
+def test_highly_repetitive_text_with_and_without_hot_triggers(spark, monkeypatch, as_if_huge):
+    if as_if_huge:
+        monkeypatch.setattr(repeats, "HOT_DOCUMENTS", 2)
+        monkeypatch.setattr(exchange, "SHARD_BYTES", 5000)
+        monkeypatch.setattr(exchange, "MAX_DIRECT_SHARDS", 3)
+    random = Random(as_if_huge)
     blocks = [prose(seed, 3) for seed in range(12)]
     texts = ("".join(random.choices(blocks, k=random.randrange(25))) for _ in range(200))
     assert_exact(spark, list(enumerate(texts)), length=41)
