@@ -89,13 +89,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each stage's result is written as Parquet to the shared folder and read back for the next one.
     Only the last is kept.
     """
-    (_, first), *middle, (_, last) = STAGES
+    docs, written = spread(read_table(spark, sf_dir, "documents")), []
     with Scratch(spark) as scratch:
-        docs = scratch.table(first(spark, spread(read_table(spark, sf_dir, "documents")), sf_dir))
-        for _, stage in middle:
-            docs, previous = scratch.table(stage(spark, docs, sf_dir)), docs
-            scratch.release(previous)
-        return materialize(last(spark, docs, sf_dir))
+        for _, stage in STAGES[:-1]:
+            docs = scratch.table(stage(spark, docs, sf_dir))
+            scratch.release(*written)
+            written = [docs]
+        return materialize(STAGES[-1][1](spark, docs, sf_dir))
 
 
 def main() -> None:
