@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def to_buckets(features: Column, buckets: Column | int, offset: Column | int = 0) -> Column:
-    """An array of strings as an array of bucket numbers, from `offset` on."""
-    return F.transform(features, lambda feature: F.pmod(F.hash(feature), buckets) + offset)
+def to_buckets(features: Column, buckets: int) -> Column:
+    """An array of strings as an array of bucket numbers."""
+    return F.transform(features, lambda feature: F.pmod(F.hash(feature), buckets))
 
 
 def bucket_totals(rows: DataFrame, weights: Sequence[Column], buckets: int) -> np.ndarray:

@@ -343,10 +343,20 @@ def _prepared(connection: Any, sql: str, *values: object) -> Any:
 def _delete(spark: SparkSession, connection: Any, spec: TableSpec, span: Span) -> None:
     bounds = {sign: end for sign, end in zip((">=", "<"), span, strict=True) if end}
     conditions = " AND ".join(f'"{spec.day_of}" {sign} ?' for sign in bounds) or "1 = 1"
-    times = (spark._jvm.java.sql.Timestamp(int(end.timestamp()) * 1000) for end in bounds.values())
+    times = (_jdbc_time(spark, end) for end in bounds.values())
     _prepared(connection, f'DELETE FROM "{spec.name}" WHERE {conditions}', *times).execute()
 
 
+def _jdbc_time(spark: SparkSession, moment: datetime) -> Any:
+    """A time as Spark hands it to JDBC: one from before modern calendars goes by its wall clock."""
+    java = spark._jvm.java
+    instant = java.time.Instant.ofEpochSecond(int(moment.timestamp()))
+    if moment.year >= 1900:
+        return java.sql.Timestamp(instant.toEpochMilli())
+    wall_clock = java.time.LocalDateTime.ofInstant(instant, java.time.ZoneId.systemDefault())
+    return java.sql.Timestamp.valueOf(wall_clock)
+
+
 def _record(connection: Any, spec: TableSpec, notes: Mapping[date | None, str | None]) -> None:
     forget = f'DELETE FROM "{_LEDGER}" WHERE table_name = ? AND stored_day = ?'
     remember = f'INSERT INTO "{_LEDGER}" VALUES (?, ?, ?)'

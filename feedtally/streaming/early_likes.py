@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedtally.functions.times import DAY, MICROS, MINUTE, add_seconds, utc_day
 from feedtally.operators.feed import SUBJECT, post_uri, typed_creates
-from feedtally.operators.joins import HotKeys
+from feedtally.operators.joins import HotKeys, lookup_join
 from feedtally.session import cached
 from feedtally.sources.logs import Log
 from feedtally.sources.tables import Table, TableSpec
@@ -80,7 +80,7 @@ def _append_matches(
     earliest_us = F.min(F.unix_micros("acted_at")) - within_us
     with cached(new.groupBy("post_uri").agg(earliest_us.alias("since_us"))) as wanted:
         known = waiting.read(concerning(wanted, "post_uri", "acted_at"))
-        of_new_posts = _likes(known).join(_posts(new), "post_uri", "left_semi")
+        of_new_posts = lookup_join(_likes(known), _posts(new), ["post_uri"], "left_semi")
         with cached(_likes(new).union(of_new_posts).distinct()) as likes:
             pairs = HotKeys.of(likes, ["post_uri"]).join(likes, _posts(known), ["post_uri"])
             delay_us = F.unix_micros("liked_at") - F.unix_micros("posted_at")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,7 +80,8 @@ def start_leaderboard(
         ranked = top_per_group(allowed, ["window_start"], [F.desc("cnt"), HASHTAG], places)
         taken = board.read(still_open).select("window_start", "window_end", "place")
         board.write(ranked.join(taken, taken.columns, "full"), batch)
-        counts.expire(first_day)
+        # A batch of late posts alone can still reach a few minutes into the day before.
+        counts.expire(date.fromordinal(max(first_day.toordinal() - 1, 1)))
 
     uses = occurrences(posts_for(HASHTAG, run.subscribe(warehouse.spark, log)), HASHTAG)
     running = count_per_window(uses, [HASHTAG], rules, slide_seconds)

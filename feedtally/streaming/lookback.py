@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.functions.times import HOUR, MICROS, utc_day
-from feedtally.operators.joins import broadcast_if_small
+from feedtally.operators.joins import lookup_join
 
 
 def concerning(
@@ -16,8 +16,8 @@ def concerning(
 ) -> Callable[[DataFrame], DataFrame]:
     """A filter for the stored rows that have a wanted `key` and a `time` from its `since_us` on.
 
-    Most keys of a batch look back about equally far, and for those only recent files are read.
-    The few late keys are matched against older files separately, by broadcast if they fit.
+    `wanted` has one row per key. Most keys of a batch look back about equally far, and for those
+    only recent files are read. The few late keys are matched against older files separately.
     `by_day` says that the table is stored by the day of `time`, so earlier days stay closed.
     """
     median = F.percentile_approx("since_us", 0.5)
@@ -25,10 +25,7 @@ def concerning(
     if earliest_us is None:
         return lambda stored: stored.limit(0)
     recent_us = max(earliest_us, usual_us - HOUR * MICROS)
-    keys = wanted.select(F.col(key).alias("wanted"), "since_us")
-    late = keys.where(F.col("since_us") < recent_us)
-    late = broadcast_if_small(late) if earliest_us < recent_us else late.limit(0)
-    matches = (F.col(key) == F.col("wanted")) & (F.unix_micros(time) >= F.col("since_us"))
+    late = wanted.where(F.col("since_us") < recent_us)
 
     def since(stored: DataFrame, micros: int) -> DataFrame:
         start = F.timestamp_micros(F.lit(micros))
@@ -36,8 +33,10 @@ def concerning(
         return later.where(F.col("day") >= utc_day(start)) if by_day else later
 
     def narrow(stored: DataFrame) -> DataFrame:
-        older = since(stored, earliest_us).where(F.col(time) < F.timestamp_micros(F.lit(recent_us)))
-        recent = since(stored, recent_us).join(keys, matches, "left_semi")
-        return recent.union(older.join(late, matches, "left_semi"))
+        found = lookup_join(since(stored, recent_us), wanted, [key])
+        if earliest_us < recent_us:
+            older = stored.where(F.col(time) < F.timestamp_micros(F.lit(recent_us)))
+            found = found.union(lookup_join(since(older, earliest_us), late, [key]))
+        return found.where(F.unix_micros(time) >= F.col("since_us")).select(stored.columns)
 
     return narrow

@@ -177,7 +177,7 @@ def test_only_a_viral_posts_likes_are_spread_over_lanes(
 
     def recording(*arguments):
         hot = measure(*arguments)
-        lanes.extend(rows(hot.lanes, "_lanes"))
+        lanes.extend([rows(hot.lanes, "_lanes")] if hot.lanes else [])
         return hot
 
     monkeypatch.setattr(HotKeys, "of", recording)
@@ -187,7 +187,8 @@ def test_only_a_viral_posts_likes_are_spread_over_lanes(
         for n, to in enumerate(targets)
     ]
     deliver(start_early_likes, commit(0, rkey="viral"), commit(0, rkey="quiet"), *likes, *likes)
-    assert lanes == [(8,)]
+    # In each of the three joins that see the likes, one key is split into eight lanes.
+    assert lanes == [[(8,)]] * 3
     assert len(stored(warehouse, EARLY_LIKES)) == len(targets)
 
 

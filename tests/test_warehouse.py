@@ -175,6 +175,14 @@ def test_a_window_that_ends_after_the_year_9999_can_be_published(spark, warehous
     assert rows(database.read(spark, EVENT_FACTS), "day", "cnt") == [(date.max, 1)]
 
 
+def test_a_day_before_modern_calendars_survives_being_published_again(spark, warehouse, database):
+    for count in (1, 2):
+        warehouse.store(WORDS, word_counts(spark, {"ancient": count}, -400_000 * DAY))
+        publish(warehouse, database, [WORDS])
+    publish(warehouse, database, [WORDS])
+    assert rows(database.read(spark, WORDS), "word", "cnt") == [("ancient", 2)]
+
+
 def test_a_refused_upsert_changes_nothing(spark, database):
     database.upsert(WORDS, word_counts(spark, {"old": 1}))
     twice = word_counts(spark, {"new": 1}).union(word_counts(spark, {"old": 2, "new": 2}))
