@@ -21,6 +21,11 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's default encoding of timestamps has no statistics, so no read could skip by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams and iterative jobs plan the same small queries again and again. These three keep the
+    # generated code between them, and spare every column expression a look at Python's stack.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
