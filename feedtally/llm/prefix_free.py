@@ -78,10 +78,7 @@ class PrefixFreeParser:
 
     def parse(self, data: bytes, lengths: np.ndarray) -> Phrases:
         """The phrases of texts of these lengths. Suffixes shorter than `depth` belong to none."""
-        hashes = (_at_every_byte(data, "<u4") + np.uint32(1)) * _MIX_32
-        last = self.window - _GRAM
-        least = _sliding_minimum(hashes, last + 1)
-        trigger = np.flatnonzero((hashes[:-last] == least) | (hashes[last:] == least))
+        trigger = self._triggers(data)
         ends = np.cumsum(lengths)
         text = np.searchsorted(ends, trigger, "right")
         near = np.maximum(trigger + self.depth - ends[text], 0)
@@ -111,19 +108,25 @@ class PrefixFreeParser:
         """
         owner, back = _suffixes(pieces)
         dictionary_rank = self._dictionary_ranks(pieces, owner, back)
-        # As phrases are prefix-free, suffixes of the parse sort like the text that they spell.
-        parse_suffixes = pieces["bytes"][:, self.lead :]
-        parse_rank = _dense_ranks(parse_suffixes)
-        order = np.argsort(dictionary_rank * (len(pieces) + 1) + parse_rank[owner])
+        onward = pieces["bytes"][:, self.lead :]
+        parse_rank = self._parse_ranks(onward)
+        order = np.argsort(dictionary_rank * (parse_rank.max(initial=0) + 1) + parse_rank[owner])
         owner, back = owner[order], back[order]
 
         is_new = run_heads(dictionary_rank[order])
         tied = np.flatnonzero(~is_new)
-        differs = parse_suffixes[owner[tied]] != parse_suffixes[owner[tied - 1]]
+        differs = onward[owner[tied]] != onward[owner[tied - 1]]
         matters = np.arange(self.depth) < (self.depth - back[tied])[:, None]
         is_new[tied] = (differs & matters).any(axis=1)
         return owner, back, is_new
 
+    def _triggers(self, data: bytes) -> np.ndarray:
+        """Where the windows start whose least rolling hash is their first or their last."""
+        hashes = (_at_every_byte(data, "<u4") + np.uint32(1)) * _MIX_32
+        last = self.window - _GRAM
+        least = _sliding_minimum(hashes, last + 1)
+        return np.flatnonzero((hashes[:-last] == least) | (hashes[last:] == least))
+
     def _dictionary_ranks(
         self, pieces: np.ndarray, owner: np.ndarray, back: np.ndarray
     ) -> np.ndarray:
@@ -137,6 +140,20 @@ class PrefixFreeParser:
         suffixes = sliding_window_view(dictionary, longest, axis=1)[entry, self.lead - before]
         return _dense_ranks(suffixes)[(np.cumsum(counts) - counts)[phrase[owner]] + back]
 
+    def _parse_ranks(self, onward: np.ndarray) -> np.ndarray:
+        """The place in the suffix array of the parse of each text that runs on from a trigger.
+
+        The parse writes these texts as the ranks of their phrases. The last ends at `depth`.
+        """
+        text, start = np.divmod(self._triggers(onward.tobytes()), self.depth)
+        fits = start + self.window <= self.depth
+        text, start = text[fits], start[fits]
+        following = np.roll(start, -1)
+        length = np.where(following > 0, following + self.window, self.depth) - start
+        windows = sliding_window_view(np.pad(onward, ((0, 0), (0, self.depth))), self.depth, axis=1)
+        parse = _dense_ranks(windows[text, start] * np.tri(self.depth, dtype=bool)[length - 1])
+        return _suffix_ranks(parse, text)[start == 0]
+
     def _trimmed(self, around: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
         width = self.lead + self.depth
         before = np.tri(width + 1, width, -1, bool)
@@ -170,6 +187,16 @@ def _suffixes(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return expand_ranges(near, pieces["far"] - near + 1)
 
 
+def _suffix_ranks(symbols: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """The rank of every suffix of texts of positive symbols, by prefix doubling."""
+    ranks, step = symbols, 1
+    while (goes_on := text[step:] == text[:-step]).any():
+        further = np.pad(ranks[step:] * goes_on, (0, step))
+        ranks = 1 + np.unique(ranks * (len(ranks) + 1) + further, return_inverse=True)[1]
+        step *= 2
+    return ranks
+
+
 def _dense_ranks(rows: np.ndarray) -> np.ndarray:
     return pc.rank(_as_strings(rows), tiebreaker="dense").to_numpy().astype(np.int64)
 
