@@ -109,11 +109,14 @@ class BoostedTrees:
         cls,
         features: np.ndarray,
         labels: np.ndarray,
-        trees: int = 70,
+        trees: int = 100,
         depth: int = 6,
-        rate: float = 0.3,
+        rate: float = 0.2,
     ) -> BoostedTrees:
-        """Grow each tree on a reweighted sample that favours the examples still predicted badly."""
+        """Grow each tree on half of the features and on a reweighted sample of the examples.
+
+        The sample favours those that are still predicted badly.
+        """
         random = np.random.default_rng(0)
         edges = [np.append(_bin_edges(values, 16), np.inf) for values in features]
         bins = np.array(list(map(np.searchsorted, edges, features)), np.uint8)
@@ -122,12 +125,13 @@ class BoostedTrees:
         log_odds = np.full(len(labels), model.intercept)
         for tree in range(trees):
             residual, curvature = _slopes(labels, log_odds)
-            chance = np.minimum(np.abs(residual) + 0.05, 1)
+            chance = np.minimum(5 * np.abs(residual) + 0.05, 1)
             drawn = np.flatnonzero(random.random(len(labels)) < chance)
             weighted = (residual[drawn] / chance[drawn], curvature[drawn] / chance[drawn])
-            feature, cut, values = _deep_tree(bins[:, drawn], *weighted, depth)
-            model.features[tree], model.leaves[tree] = feature, rate * values
-            splits = zip(feature, cut, strict=True)
+            offered = random.permutation(len(bins))[: (len(bins) + 1) // 2]
+            chosen, cut, values = _deep_tree(bins[offered].take(drawn, axis=1), *weighted, depth)
+            model.features[tree], model.leaves[tree] = offered[chosen], rate * values
+            splits = zip(offered[chosen], cut, strict=True)
             model.thresholds[tree] = [edges[one].take(at, mode="clip") for one, at in splits]
             log_odds += model._tree_output(tree, features)
         return model

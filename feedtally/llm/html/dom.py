@@ -131,9 +131,12 @@ class _Tree:
             self._flush()
 
     def close(self) -> Node:
-        node = self.nodes[self.open[-1]]
-        self._flush(into=node if node is self.nodes[-1] and node.depth else None)
-        self.open.pop()
+        """End the innermost element. One that holds just a run of text becomes a leaf itself."""
+        self._flush()
+        node, last = self.nodes[self.open.pop()], self.nodes[-1]
+        if node.depth and last.kind == KIND["text"] and self.nodes[-2] is node:
+            node.text, node.link_chars = last.text, last.link_chars
+            self.nodes.pop()
         node.end = len(self.nodes)
         self._open_tags[node.tag] -= 1
         if self._link_depth > len(self.open):
@@ -164,12 +167,12 @@ class _Tree:
         self.nodes.append(node)
         return node
 
-    def _flush(self, into: Node | None = None) -> None:
-        """End the current run of text. It becomes a new leaf unless it is all its element holds."""
+    def _flush(self) -> None:
+        """End the current run of text, which becomes a leaf."""
         if not self._pending:
             return
         if text := " ".join("".join(self._pending).split()):
-            leaf = into or self._add("", KIND["text"], 0)
+            leaf = self._add("", KIND["text"], 0)
             leaf.text, leaf.link_chars = text, min(self._link_chars, len(text))
         self._pending.clear()
         self._link_chars = 0

@@ -70,9 +70,9 @@ class _Layout:
         self.main_text: list[str] = []
         # How likely a part is to have its HTML5 element, and to have a telling name.
         self.tagged, self.named = random.choice(
-            [(1, 1), (1, 0.7), (1, 0), (0.5, 0.7), (0, 1), (0, 1), (0, 0.7), (0, 0), (0, 0)]
+            [(1, 1), (1, 0.7), (1, 0), (0.5, 0.7), (0, 1), (0, 1), (0, 0.7), *[(0, 0)] * 3]
         )
-        self.paragraph_tag = random.choices(["p", "div", "br"], [12, 3, 1])[0]
+        self.paragraph_tag = random.choices(["p", "div", "br"], [12, 2 if self.tagged else 5, 1])[0]
         self.is_rich = self.chance(0.6)
 
     def example(self) -> dict[str, str]:
@@ -95,7 +95,8 @@ class _Layout:
         return {"html": html, "text": "\n".join(self.main_text)}
 
     def article(self) -> str:
-        heading = self.random.choices(["h1", "h2", "div", ""], [14, 4, 1, 3])[0]
+        plain_title = 1 if self.paragraph_tag == "p" else 8
+        heading = self.random.choices(["h1", "h2", "div", ""], [14, 4, plain_title, 3])[0]
         title = heading and self.main(heading, self.words(1, 12))
         if title and self.chance(0.15):
             title = self.box("header", title)
@@ -126,7 +127,8 @@ class _Layout:
     def block(self) -> str:
         if self.is_rich and self.chance(0.3):
             return self.random.choice([self.subheading, self.listing, self.quote, self.table])()
-        text = self.random.choice(self.lines) if self.chance(0.7) else self.words(1, 90)
+        longest = self.random.choice([2, 30, 120])
+        text = self.random.choice(self.lines) if self.chance(0.7) else self.words(1, longest)
         if self.paragraph_tag == "br":
             return self.main("span", text) + "<br><br>"
         if self.chance(0.1):
