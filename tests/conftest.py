@@ -6,6 +6,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from feedtally import build_session
 from feedtally.operators import joins
@@ -71,3 +72,20 @@ def low_limits(monkeypatch) -> None:
     """Makes a test's few rows take the paths meant for hot keys and tables too large to send."""
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "ROWS_PER_LANE", 8)
+
+
+@pytest.fixture
+def dying(tmp_path):
+    """Makes the first attempt at each task fail once it has passed on half of its rows."""
+    deaths = tmp_path / "deaths"
+
+    def fail_half_way(batches):
+        for batch in batches:
+            if TaskContext.get().attemptNumber() == 0:
+                yield batch.slice(0, batch.num_rows // 2)
+                deaths.touch()
+                raise OSError("executor lost")
+            yield batch
+
+    yield lambda table: table.mapInArrow(fail_half_way, table.schema)
+    assert deaths.exists()

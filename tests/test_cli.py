@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import subprocess
 import sys
@@ -12,6 +13,9 @@ import pytest
 
 from feedtally import cli
 from feedtally.plans.catalog import PLANS
+from feedtally.session import default_settings
+from feedtally.sources.database import URL_SETTING, Database
+from feedtally.sources.warehouse import POSTS
 from tests.support import DAY, commit, post, rows
 
 PERIOD = ("--end", "2025-03-18T00:00")
@@ -87,6 +91,20 @@ def test_history_is_loaded_in_batch(feedtally, result, tmp_path):
     assert result("sql", "SELECT hashtag, cnt FROM hashtag_facts") == {("one", 2)}
 
 
+def test_erasure_and_expiry_reach_the_database(spark, feedtally, result, tmp_path):
+    log, feed, database = tmp_path / "log.jsonl", tmp_path / "feed.jsonl", Database.embedded(spark)
+    log.write_text("\n".join([post(0, "#kept"), post(0, "#gone", "bob"), post(-9 * DAY, "old")]))
+    feed.write_text(json.dumps({"kind": "account", "did": "bob", "account": {"active": False}}))
+    with default_settings(spark, {URL_SETTING: database.url}):
+        feedtally("load", "--log", log)
+        feedtally("erase", "--feed", feed)
+        feedtally("publish")
+        feedtally("expire", "--today", "2025-03-17", "--publish")
+        panels = result("dashboard", *PERIOD, "--from-database")
+    assert [item for panel, _, item, _ in panels if panel == "top_hashtags"] == ["kept"]
+    assert rows(database.read(spark, POSTS), "text") == [("#kept",)]
+
+
 def test_a_warehouse_outlives_the_process_that_filled_it(feed, tmp_path):
     def serve():
         places = ["--feed", feed, "--log", tmp_path / "log", "--progress", tmp_path / "progress"]

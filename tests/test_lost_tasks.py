@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark import TaskContext
 
 from feedtally.sources.logs import FileLog
 from feedtally.sources.replay import day_by_day
@@ -17,23 +16,6 @@ from tests.support import DAY, bag, commit, post, rows
 TEXTS = [f"#tag number {number}" for number in range(200)]
 
 
-@pytest.fixture
-def dying(tmp_path):
-    """Makes the first attempt at each task fail once it has passed on half of its rows."""
-    deaths = tmp_path / "deaths"
-
-    def fail_half_way(batches):
-        for batch in batches:
-            if TaskContext.get().attemptNumber() == 0:
-                yield batch.slice(0, batch.num_rows // 2)
-                deaths.touch()
-                raise OSError("executor lost")
-            yield batch
-
-    yield lambda table: table.mapInArrow(fail_half_way, table.schema)
-    assert deaths.exists()
-
-
 @pytest.fixture
 def dying_log(log, dying):
     class DyingLog(FileLog):
