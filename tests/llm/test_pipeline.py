@@ -82,3 +82,18 @@ def test_no_documents_pass_through_all_stages(spark, folder):
     for _, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, folder))
     assert docs.isEmpty()
+
+
+@pytest.mark.parametrize("number", [2, 4])
+def test_tasks_that_die_half_way_change_no_result(spark, folder, dying, number):
+    docs, (_, stage) = documents(spark, CLEAN + PLANTED), corpus_pipeline.STAGES[number]
+    calm, troubled = (records(stage(spark, given, folder)) for given in (docs, dying(docs)))
+    assert sorted(troubled, key=str) == sorted(calm, key=str)
+
+
+def test_the_quality_stage_treats_null_text_as_empty(spark, folder):
+    docs = documents(spark, [*CLEAN, *JUNK, (300, None, None, None), (301, "")])
+    kept = {
+        row["doc_id"] for row in records(corpus_pipeline.keep_good_quality(spark, docs, folder))
+    }
+    assert (300 in kept) == (301 in kept)
