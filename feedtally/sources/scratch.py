@@ -68,7 +68,8 @@ class Scratch:
     def table(self, rows: DataFrame, at_most: int | None = None) -> DataFrame:
         """Like `materialize`. A known bound on the rows keeps a small table in few files."""
         if at_most is not None:
-            rows = rows.coalesce(1 + at_most // _ROWS_PER_FILE)
+            # With `coalesce`, one task would hold the memory of all the partitions that it runs.
+            rows = rows.repartition(1 + at_most // _ROWS_PER_FILE)
         path = f"{self._folder}/{uuid.uuid4().hex}"
         stored = _stored(rows, path)
         self._paths[stored] = path
