@@ -3,7 +3,7 @@
 When a server answers 304, a crawler stores only the answer's headers. The content is that of the
 latest earlier full response for the same canonical URL, provided that the validators agree
 (RFC 9111, section 4.3.4). The as-of join runs on URLs and times alone, in ranges, so one URL may
-hold any share of the captures. Payloads move once, at the end.
+hold any share of the captures. Payloads join in only at the end.
 """
 
 from __future__ import annotations
