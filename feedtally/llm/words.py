@@ -8,7 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _UP_TO_WHITE_SPACE = r"[^\x20\x09-\x0D]+"
-_UP_TO_PUNCTUATION = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
+# Java tests characters that are listed singly against a bit set, three times as fast as ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_UP_TO_PUNCTUATION = f"[^{_SEPARATORS}]+"
 
 
 def spaced_words(text: Column) -> Column:
