@@ -7,6 +7,8 @@ to members that a rule explicitly allows. Built-in functions only.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,14 @@ from feedtally.sources.scratch import Scratch, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+# The HTTP statuses that send a client on to the address in `Location`.
+REDIRECTS = (301, 302, 303, 307, 308)
+
 # Comments and scripts are matched only so that tags inside them are passed over.
-_LINKING_TAGS = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*)>)"
+_LINKING_TAGS = (
+    r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:base|link|meta)\s[^<>]*)>)"
+)
+_CANONICAL_ENTRY = r'(?i)<([^<>]*)>[^<]*?;\s*rel\s*=\s*(?:"(?:[^"]*\s)?)?canonical(?![^\s";,])'
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
@@ -30,7 +38,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
     `rules` has `host`, `path` and `action` ("allow" or "block"). A rule fits its host and all
     subdomains if the URL's path starts with its own. The longest rule wins; in a tie, allow wins.
     Rules without a host or a known action are ignored, and a null path fits every path.
-    `links` has `url` and `target`, as from `declared_links` or a crawler's redirect log. Its
+    `links` has `url` and `target`, as from `declared_links`, `served_links` or a crawler's log. Its
     addresses need not be pages. Cycles, repeats, nulls and addresses off the web are harmless.
 
     Adds `host`, `path`, the winning `rule` or null, the `verdict`, and for a URL that is blocked
@@ -67,17 +75,55 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
 
 
 def declared_links(pages: DataFrame) -> DataFrame:
-    """`url` and `target` of each canonical link and refresh redirect in the pages' `html`."""
-    tag = F.col("tag")
-    found = F.explode(F.regexp_extract_all("html", F.lit(_LINKING_TAGS), 1))
-    tags = pages.select("url", found.alias("tag")).where(tag.rlike("(?i)canonical|refresh"))
+    """`url` and `target` of each canonical link and refresh redirect in the pages' `html`.
+
+    Relative links start from the page's `<base>`, if it has one. Null html declares nothing.
+    """
+    tag, url = F.col("tag"), F.col("url")
+    found = computed_once(F.regexp_extract_all("html", F.lit(_LINKING_TAGS), 1))
+    bases = F.filter("tags", lambda one: one.rlike(r"(?is)^base\b.*\shref\s*="))
+    tags = (
+        pages.select("url", found.alias("tags"))
+        .select("url", "tags", F.get(bases, 0).alias("base"))
+        .select("url", "base", F.explode("tags").alias("tag"))
+        .where(tag.rlike("(?i)canonical|refresh"))
+    )
     is_canonical = _attribute(tag, "rel").rlike(r"(?i)(^|\s)canonical(\s|$)")
     is_refresh = F.lower(_attribute(tag, "http-equiv")) == "refresh"
-    after_delay = r"""(?i)^[\d.\s]*[;,]\s*(?:url\s*=\s*)?['"]?([^'"]*)"""
-    refreshed = F.regexp_extract(_attribute(tag, "content"), after_delay, 1)
+    refreshed = _after_delay(_attribute(tag, "content"))
     link = F.when(is_canonical, _attribute(tag, "href")).when(is_refresh, refreshed)
-    links = tags.select("url", computed_once(link).alias("link")).where(F.col("link") != "")
-    return links.select("url", resolve(F.col("url"), F.col("link")).alias("target"))
+    based = tags.withColumn("base", computed_once(_attribute(F.col("base"), "href")))
+    return _resolved(based, F.array(link), F.coalesce(resolve(url, F.col("base")), url))
+
+
+def served_links(responses: DataFrame, redirects: Collection[int] = REDIRECTS) -> DataFrame:
+    """`url` and `target` of each redirect and canonical link that a server sent as a header.
+
+    `responses` has `url`, `status` and `headers`, as from `warc.parse_records`. `Location` counts
+    under the statuses in `redirects`; pass (301, 308) to trust only permanent moves. `Refresh` and
+    a canonical `Link` count on a successful response, since error pages often all name the home
+    page. Rows with a null give no link, repeated rows repeat theirs, and other columns are ignored.
+    """
+    name, value, status = F.lower("name"), F.col("value"), F.col("status")
+    is_success = status.between(200, 299)
+    links = (
+        F.when(status.isin(list(redirects)) & (name == "location"), F.array(value))
+        .when(is_success & (name == "refresh"), F.array(_after_delay(value)))
+        .when(is_success & (name == "link"), F.regexp_extract_all(value, F.lit(_CANONICAL_ENTRY)))
+    )
+    headers = responses.select("url", "status", F.inline("headers")).dropna()
+    return _resolved(headers, links, F.col("url"))
+
+
+def _resolved(rows: DataFrame, links: Column, base: Column) -> DataFrame:
+    """`url` and `target` for each of a row's `links` that is not empty."""
+    listed = rows.select("url", base.alias("base"), F.explode(links).alias("link"))
+    target = resolve(F.col("base"), F.trim("link")).alias("target")
+    return listed.where(F.trim("link") != "").select("url", target)
+
+
+def _after_delay(refresh: Column) -> Column:
+    return F.regexp_extract(refresh, r"""(?i)^[\d.\s]*[;,]\s*(?:url\s*=\s*)?['"]?([^'"]*)""", 1)
 
 
 def _attribute(tag: Column, name: str) -> Column:

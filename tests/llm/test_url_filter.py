@@ -7,8 +7,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from feedtally.llm import queries
-from feedtally.llm.url_filter import declared_links, judge_urls
+from feedtally.llm.url_filter import declared_links, judge_urls, served_links
 from feedtally.llm.urls import canonical_url
+from feedtally.llm.warc import parse_records, warc_record
 from tests.llm.corpus import has_extras, records, with_extras
 from tests.support import bag, make, rows
 
@@ -89,6 +90,8 @@ def test_links_are_read_from_the_markup(spark):
         "<link rel=canonical href=b.html>": "https://s.org/dir/b.html",
         "x" * 500_000 + "<link rel='canonical' href='//t.org/c'/>": "https://t.org/c",
         """<meta http-equiv="Refresh" content="0; URL='http://u.org/'">""": "http://u.org/",
+        "<link rel=canonical href=d><base target=_top><BASE href=/v2/>": "https://s.org/v2/d",
+        '<base href="//w.org/x/"><base href=/no/><link rel=canonical href=e>': "https://w.org/x/e",
         '<meta http-equiv="refresh" content="30">': None,
         '<link rel="stylesheet" href="canonical.css">': None,
         '<!-- <link rel="canonical" href="/no"> -->': None,
@@ -99,6 +102,31 @@ def test_links_are_read_from_the_markup(spark):
     assert bag(declared_links(pages), "target") == {(url,): 1 for url in expected.values() if url}
 
 
+def test_links_are_read_from_the_headers_of_archived_responses(spark):
+    # These responses are made up for the test.
+    expected = {
+        "301 Moved\r\nLocation: https://t.org/a": "https://t.org/a",
+        "302 Found\r\nlocation: ../b?x=1": "https://s.org/dir/../b?x=1",
+        '200 OK\r\nLink: </n>; rel=next, </c>; title="c"; REL="home canonical"': "https://s.org/c",
+        "200 OK\r\nLink: <d>;rel=canonical, </canonical>; rel=preload": "https://s.org/dir/d",
+        "200 OK\r\nRefresh: 0; url=/e": "https://s.org/e",
+        '200 OK\r\nLink: </no>; rel="canonical-feed"': None,
+        "404 Not Found\r\nLink: </>; rel=canonical": None,
+        "201 Created\r\nLocation: /no": None,
+        "301 Moved\r\nLocation:": None,
+        "301 Moved": None,
+        None: None,
+    }
+    values = [("https://s.org/dir/p", head) for head in expected] + [(None, [*expected][0])]
+    block = F.concat(F.lit("HTTP/1.1 "), "head", F.lit("\r\n\r\n"))
+    record = warc_record({"WARC-Target-URI": F.col("url")}, block).alias("record")
+    archive = make(spark, "url STRING, head STRING", values * 2).select(record)
+    responses = with_extras(parse_records(archive), "name", "value", "link", "base")
+    assert bag(served_links(responses), "target") == {(url,): 2 for url in expected.values() if url}
+    assert len(bag(served_links(responses, redirects=(301, 308)), "target")) == 4
+    assert served_links(responses.limit(0)).isEmpty()
+
+
 def test_canonical_urls(spark):
     expected = {
         "HTTPS://me@Host.ORG.:443?b=2&utm_medium=x&a=1#top": "http://host.org/?a=1&b=2",
