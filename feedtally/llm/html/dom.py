@@ -85,6 +85,15 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     yield html[position:], False, "", ""
 
 
+@dataclass(slots=True)
+class _Hidden:
+    """An inline element whose text is left out, inside `depth` open blocks."""
+
+    tag: str
+    depth: int
+    unclosed: int = 0
+
+
 class _Tree:
     def __init__(self) -> None:
         self.nodes = [Node("", KIND["page"], 0, 0, 0, 1)]
@@ -92,9 +101,9 @@ class _Tree:
         self._open_tags: Counter[str] = Counter()
         self._pending: list[str] = []
         self._link_chars = 0
-        # How many elements were open when the current link began, and the same for hidden text.
+        # How many elements were open when the current link began.
         self._link_depth = 0
-        self._hidden_by: tuple[str, int] | None = None
+        self._hidden_by: _Hidden | None = None
 
     def add_text(self, text: str) -> None:
         if self._hidden_by or not self._pending and text.isspace():
@@ -106,10 +115,13 @@ class _Tree:
             self._link_chars += len(text.strip())
 
     def start(self, tag: str, attributes: str) -> None:
-        if tag in _CONTROLS:
-            self.nodes[self.open[-1]].controls += 1
+        holder = self.nodes[self.open[-1]]
+        holder.controls += tag in _CONTROLS
         hints = hints_of(attributes) if attributes else 0
-        if tag in KIND_OF_TAG:
+        if tag == "button" and holder.kind in _RUNNING_TEXT:
+            # Its caption goes, but the sentence around it stays one block.
+            self._start_inline(tag, HINT["hidden"])
+        elif tag in KIND_OF_TAG:
             ended = _ENDED_BY.get(tag, ())
             while (current := self.nodes[self.open[-1]].tag) == "p" or current in ended:
                 self.close()
@@ -122,8 +134,9 @@ class _Tree:
     def end(self, tag: str) -> None:
         if tag == "a":
             self._link_depth = 0
-        if self._hidden_by and self._hidden_by[0] == tag:
-            self._hidden_by = None
+        if (hidden := self._hidden_by) and hidden.tag == tag:
+            hidden.unclosed -= 1
+            self._hidden_by = hidden if hidden.unclosed else None
         elif self._open_tags.get(tag):
             while self.close().tag != tag:
                 pass
@@ -141,7 +154,7 @@ class _Tree:
         self._open_tags[node.tag] -= 1
         if self._link_depth > len(self.open):
             self._link_depth = 0
-        if self._hidden_by and self._hidden_by[1] > len(self.open):
+        if self._hidden_by and self._hidden_by.depth > len(self.open):
             self._hidden_by = None
         return node
 
@@ -149,8 +162,9 @@ class _Tree:
         """An inline element that stands alone and has a telling name is judged like a block."""
         holder = self.nodes[self.open[-1]]
         holder.inline_tags += 1
-        if hints & HINT["hidden"]:
-            self._hidden_by = self._hidden_by or (tag, len(self.open))
+        if self._hidden_by or hints & HINT["hidden"]:
+            self._hidden_by = self._hidden_by or _Hidden(tag, len(self.open))
+            self._hidden_by.unclosed += tag == self._hidden_by.tag
         elif hints & ~HINT["content"] and not self._pending and holder.kind not in _RUNNING_TEXT:
             self._begin(tag, KIND["box"], hints)
         if tag == "a":

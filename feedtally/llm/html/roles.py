@@ -44,7 +44,8 @@ HINTS = {
     "links": "related recommended popular trending more share sharing social tags teaser",
     "comments": "comment comments commentlist cmt discussion disqus reply replies respond "
     "responses feedback reactions",
-    "hidden": "hidden",
+    # No word marks this, since elements named "overflow-hidden" or "hidden-print" are shown.
+    "hidden": "",
 }
 
 KIND = {name: number for number, name in enumerate(KINDS)}
@@ -58,6 +59,7 @@ _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LONG_WORDS = "|".join(token for token in _HINT_OF_TOKEN if len(token) > 5)
 _EMBEDDED = re.compile(f"{_LONG_WORDS}|menu|nav$|^ad(?=box|unit|block|wrap|cont)")
 _INVISIBLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
+_HIDING_CLASSES = {"hidden", "is-hidden", "visually-hidden", "sr-only", "screen-reader-text"}
 _NAMING = {"class", "id", "role", "itemprop", "aria-label"}
 
 
@@ -69,7 +71,7 @@ def hints_of(attributes: str) -> int:
         name = name.lower()
         if name in _NAMING:
             hints |= hints_in(value)
-        elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
+        if _hides(name, value):
             hints |= HINT["hidden"]
     return hints
 
@@ -81,3 +83,9 @@ def hints_in(name: str) -> int:
         for word in [token] if token in _HINT_OF_TOKEN else _EMBEDDED.findall(token):
             hints |= _HINT_OF_TOKEN[word]
     return hints
+
+
+def _hides(attribute: str, value: str) -> bool:
+    if attribute == "class":
+        return not _HIDING_CLASSES.isdisjoint(value.strip("\"'").split())
+    return attribute == "hidden" or attribute == "style" and bool(_INVISIBLE.search(value))

@@ -47,6 +47,9 @@ LAYOUTS = {
         <div class=adbox>{NOISE}</div><div class=usercomments><p>{CHAT}<p>{CHAT}</div></div>""",
     "captions": f"""<div>{MENU}</div><div>{STORY}</div>
         <div><h3>2 Comments</h3><p>{CHAT}</p><p>{CHAT}</p></div>""",
+    "utility classes": f"""<nav>{MENU}</nav><article class="overflow-hidden"><h1>{TITLE}</h1>
+        <p class="hidden-print">{ONE}</p><p>{TWO}</p><div hidden>{NOISE}</div><p>{THREE}</p>
+        </article><footer>{NOISE}</footer>""",
     "bare": STORY,
 }
 
@@ -106,6 +109,20 @@ def test_markup_goes_and_references_are_decoded():
     assert blocks(html) == ["1 < 2 bold é©", "next", "3 < 4 &lt; &am", "tail"]
 
 
+@pytest.mark.parametrize(
+    ("html", "expected"),
+    [
+        ("<p>a <span hidden>no <span>no</span> <b>no</b> no</span>b", ["a b"]),
+        ("<p>a <span class='icon sr-only'>no</span>b", ["a b"]),
+        ('<p>a <span class="overflow-hidden">b</span> <a id=hidden-costs>c</a>', ["a b c"]),
+        ("<p>a <button><b>Copy</b></button> b</p>c", ["a b", "c"]),
+        ("<p>a <span hidden>never closed<p>b <button>never closed<p>c", ["a", "b", "c"]),
+    ],
+)
+def test_only_unseen_text_and_button_captions_leave_a_sentence(html, expected):
+    assert blocks(html) == expected
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <a> </a> < > \" = & x".split())))
 def test_any_markup_gives_features_that_other_pages_do_not_affect(parts):
