@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedtally.functions.rows import both_ways
 from feedtally.operators.joins import repeated_join, skew_join
-from feedtally.sources.scratch import materialize
+from feedtally.sources.scratch import Scratch, materialize
 
 VOTES_PER_JOB = 5
 
@@ -19,21 +19,28 @@ def communities(links: DataFrame, votes: int = 10) -> DataFrame:
     neighbours, ties going to the least label. It backs its own label with the weight of its
     heaviest link, which keeps two nodes from swapping labels for ever.
     """
-    directed = materialize(links.toDF("voter", "node", "weight")).select(
-        both_ways("voter", "node"), "weight"
+    with Scratch(links.sparkSession) as scratch:
+        stored = scratch.table(links.toDF("voter", "node", "weight"))
+        directed = stored.select(both_ways("voter", "node"), "weight")
+        own = directed.groupBy("node").agg(F.max("weight")).select("node", "*")
+        labels = directed.select("node", F.col("node").alias("community")).distinct()
+        with repeated_join(scratch.table(directed.union(own)), ["voter"]) as ballots:
+            for vote in range(1, votes + 1):
+                labels = _winners(ballots(labels.toDF("voter", "community")))
+                if vote % VOTES_PER_JOB == 0 or vote == votes:
+                    labels = scratch.table(labels)
+                    scratch.release(stored)
+                    stored = labels
+        sizes = labels.groupBy("community").agg(F.count("*").alias("members"))
+        sized = skew_join(labels, sizes, ["community"])
+        return materialize(sized.select("node", "community", "members"))
+
+
+def _winners(ballots: DataFrame) -> DataFrame:
+    """For each `node`, the `community` that its ballots give most weight."""
+    return (
+        ballots.groupBy("node", "community")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("node")
+        .agg(F.min(F.struct(-F.col("weight"), "community"))["community"].alias("community"))
     )
-    own = directed.groupBy("node").agg(F.max("weight")).select("node", "*")
-    labels = directed.select("node", F.col("node").alias("community")).distinct()
-    with repeated_join(materialize(directed.union(own)), ["voter"]) as ballots:
-        for vote in range(1, votes + 1):
-            labels = (
-                ballots(labels.toDF("voter", "community"))
-                .groupBy("node", "community")
-                .agg(F.sum("weight").alias("weight"))
-                .groupBy("node")
-                .agg(F.min(F.struct(-F.col("weight"), "community"))["community"].alias("community"))
-            )
-            if vote % VOTES_PER_JOB == 0 or vote == votes:
-                labels = materialize(labels)
-    sizes = labels.groupBy("community").agg(F.count("*").alias("members"))
-    return skew_join(labels, sizes, ["community"]).select("node", "community", "members")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.operators.joins import HotKeys
-from feedtally.sources.scratch import materialize
+from feedtally.sources.scratch import Scratch, materialize
 
 
 @dataclass(frozen=True)
@@ -29,21 +29,26 @@ class NumberedGraph:
     @classmethod
     def of(cls, edges: DataFrame) -> NumberedGraph:
         """Number the different (`follower`, `followed`) pairs in `edges`."""
-        edges = materialize(edges)
-        accounts = materialize(
-            edges.unpivot([], ["follower", "followed"], "end", "account")
-            .groupBy("account")
-            .agg(
-                F.count_if(F.col("end") == "followed").alias("in_degree"),
-                F.count_if(F.col("end") == "follower").alias("out_degree"),
-            )
-            # Sorted on a unique column, a task that is run again hands out the same ids.
-            .orderBy("account")
-            .withColumn("id", F.monotonically_increasing_id())
+        with Scratch(edges.sparkSession) as scratch:
+            named = scratch.table(edges)
+            accounts = materialize(_accounts(named))
+            hot = HotKeys.of(accounts, ["account"], size=F.greatest("in_degree", "out_degree"))
+            sources = accounts.selectExpr("account AS follower", "id AS source", "out_degree")
+            targets = accounts.selectExpr("account AS followed", "id AS target")
+            numbered = hot.join(hot.join(named, sources, ["follower"]), targets, ["followed"])
+            ends = numbered.selectExpr("source AS follower", "target AS followed", "out_degree")
+            return cls(accounts, materialize(ends))
+
+
+def _accounts(edges: DataFrame) -> DataFrame:
+    return (
+        edges.unpivot([], ["follower", "followed"], "end", "account")
+        .groupBy("account")
+        .agg(
+            F.count_if(F.col("end") == "followed").alias("in_degree"),
+            F.count_if(F.col("end") == "follower").alias("out_degree"),
         )
-        hot = HotKeys.of(accounts, ["account"], size=F.greatest("in_degree", "out_degree"))
-        sources = accounts.selectExpr("account AS follower", "id AS source", "out_degree")
-        targets = accounts.selectExpr("account AS followed", "id AS target")
-        numbered = hot.join(hot.join(edges, sources, ["follower"]), targets, ["followed"])
-        ends = numbered.selectExpr("source AS follower", "target AS followed", "out_degree")
-        return cls(accounts, materialize(ends))
+        # Sorted on a unique column, a task that is run again hands out the same ids.
+        .orderBy("account")
+        .withColumn("id", F.monotonically_increasing_id())
+    )

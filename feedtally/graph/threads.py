@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedtally.operators.feed import REPLY, post_uri, typed_creates
 from feedtally.operators.joins import skew_join
 from feedtally.operators.payloads import with_string
-from feedtally.sources.scratch import materialize
+from feedtally.sources.scratch import Scratch, materialize
 from feedtally.vocabulary import COLLECTIONS, POST
 
 
@@ -29,7 +29,19 @@ def threads(parents: DataFrame) -> DataFrame:
     replaces a post's ancestor with that ancestor's ancestor, so a depth of n takes log2(n) passes.
     A post that has reached its root is not written again.
     """
-    current = materialize(
+    with Scratch(parents.sparkSession) as scratch:
+        rooted, circling = _climb(scratch, parents)
+        rooted = rooted.select(
+            "post_uri", F.col("ancestor").alias("root_uri"), F.col("depth").cast("int")
+        )
+        sizes = rooted.groupBy("root_uri").agg(F.count("*").alias("thread_posts"))
+        sized = skew_join(rooted, sizes, ["root_uri"]).select(*rooted.columns, "thread_posts")
+        return materialize(sized.unionByName(circling.select("post_uri"), allowMissingColumns=True))
+
+
+def _climb(scratch: Scratch, parents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The posts whose `ancestor` is their root, and those that never arrive at one."""
+    current = scratch.table(
         parents.select(
             "post_uri",
             F.coalesce("parent", "post_uri").alias("ancestor"),
@@ -40,19 +52,13 @@ def threads(parents: DataFrame) -> DataFrame:
     rooted, climbing = current.where("at_root"), current.where("NOT at_root")
     remaining = climbing.count()
     while remaining:
-        current = materialize(_jump(climbing, remaining, rooted.union(climbing)))
+        current = scratch.table(_jump(climbing, remaining, rooted.union(climbing)))
         rooted, climbing = rooted.union(current.where("at_root")), current.where("NOT at_root")
         # The shallowest climbing post always arrives, unless all that are left lead into circles.
         before, remaining = remaining, climbing.count()
         if remaining == before:
             break
-
-    rooted = rooted.select(
-        "post_uri", F.col("ancestor").alias("root_uri"), F.col("depth").cast("int")
-    )
-    sizes = rooted.groupBy("root_uri").agg(F.count("*").alias("thread_posts"))
-    sized = skew_join(rooted, sizes, ["root_uri"]).select(*rooted.columns, "thread_posts")
-    return sized.unionByName(climbing.select("post_uri"), allowMissingColumns=True)
+    return rooted, climbing
 
 
 def _jump(climbing: DataFrame, rows: int, everyone: DataFrame) -> DataFrame:

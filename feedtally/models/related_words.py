@@ -16,7 +16,7 @@ from feedtally.operators.blocklist import blocked_words
 from feedtally.operators.cooccurrence import neighbour_counts
 from feedtally.operators.joins import HotKeys, broadcast_if_small, skew_join
 from feedtally.operators.ranking import top_per_group
-from feedtally.sources.scratch import materialize
+from feedtally.sources.scratch import Scratch, materialize
 from feedtally.vocabulary import WORD
 
 
@@ -26,9 +26,14 @@ def word_vectors(posts: DataFrame, span: int = 4) -> DataFrame:
     Every occurrence counts in its own place, and so does every pair, however rare.
     """
     texts = posts.select(computed_once(placed_words(F.col("text"))).alias("words"))
-    near = neighbour_counts(texts, "words", span)
-    pairs = materialize(near.toDF(WORD, "context", "cnt"))
-    totals = materialize(
+    with Scratch(posts.sparkSession) as scratch:
+        pairs = scratch.table(neighbour_counts(texts, "words", span).toDF(WORD, "context", "cnt"))
+        return materialize(_weighted(scratch, pairs))
+
+
+def _weighted(scratch: Scratch, pairs: DataFrame) -> DataFrame:
+    """The pairs that meet more often than by chance, with their `weight`."""
+    totals = scratch.table(
         pairs.groupBy(WORD).agg(F.sum("cnt").alias("total"), F.count("*").alias("rows"))
     )
     everything = totals.agg(F.sum("total")).first()[0]
@@ -50,7 +55,7 @@ def blocklist_candidates(
     The cosines are exact. Words meet only the blocked terms, and only through a shared context,
     so the work grows with the vocabulary and not with its square.
     """
-    vectors = materialize(word_vectors(posts, span))
+    vectors = word_vectors(posts, span)
     lengths = vectors.groupBy(WORD).agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
     of_blocked = broadcast_if_small(blocked_words(blocklist))
     blocked = materialize(vectors.join(of_blocked, WORD, "left_semi"))

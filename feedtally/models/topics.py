@@ -56,10 +56,12 @@ def assign_topics(posts: DataFrame, topics: int = 8, passes: int = 8) -> DataFra
         scores = F.array(*(F.when(guess, 0.0).otherwise(-50.0) for guess in guesses))
         scored = scratch.table(texts.select("post", "lang", keys, scores.alias("scores")))
         uses = scored.select("post", "lang", F.explode("keys").alias("key"))
-        hot = HotKeys.of(uses, ["key"])
+        hot, superseded = HotKeys.of(uses, ["key"]), []
         for _ in range(passes):
-            lifts = _log_lifts(scratch.table(_expected_uses(scored, names)), names)
-            weighed = hot.join(uses, lifts, ["key"]).groupBy("post", "lang")
+            model = scratch.table(_expected_uses(scored, names))
+            scratch.release(*superseded)
+            superseded = [model]
+            weighed = hot.join(uses, _log_lifts(model, names), ["key"]).groupBy("post", "lang")
             total = F.array(*map(F.sum, names)).alias("scores")
             scored = weighed.agg(F.collect_list("key").alias("keys"), total)
         chosen = scored.select("post", best_index("scores").alias("topic"))

@@ -8,6 +8,9 @@ from urllib.parse import urlparse
 
 import pytest
 
+from feedtally.graph.communities import communities
+from feedtally.graph.threads import threads
+from feedtally.models.related_words import word_vectors
 from feedtally.operators.running import with_max_before, with_sum_before
 from feedtally.session import default_settings
 from feedtally.sources.scratch import Scratch, materialize
@@ -30,6 +33,22 @@ def test_a_job_deletes_its_own_tables_but_not_its_result(spark):
     assert not file_of(late).exists() and result.count() == 4
 
 
+@pytest.mark.parametrize(
+    ("job", "schema", "values", "n_rows"),
+    [
+        (threads, "post_uri STRING, parent STRING", [("a", None), ("b", "a"), ("c", "b")], 3),
+        (communities, "a STRING, b STRING, weight BIGINT", [("a", "b", 1), ("b", "c", 2)], 3),
+        (word_vectors, "text STRING", [("red apple",), ("blue sky",)], 4),
+    ],
+)
+def test_a_job_of_many_steps_leaves_only_its_result(spark, job, schema, values, n_rows):
+    folder = file_of(materialize(spark.range(1))).parents[1]
+    before = set(folder.iterdir())
+    result = job(make(spark, schema, values))
+    assert set(folder.iterdir()) - before == {file_of(result).parent}
+    assert result.count() == n_rows
+
+
 def test_running_aggregates_carry_over_when_a_group_spans_ranges(spark):
     values = [number * 37 % 101 for number in range(300)]
     hot = [("hot", place, value) for place, value in enumerate(values)]
