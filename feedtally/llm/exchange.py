@@ -67,6 +67,10 @@ class Sieve(ABC):
     def summarise(self, findings: np.ndarray) -> pa.Table:
         """Result rows from all findings about some documents."""
 
+    def owners(self, findings: np.ndarray) -> np.ndarray:
+        """A number per finding, equal for those that must be summarised together."""
+        return findings["doc"]
+
     def run(self, rows: DataFrame, expected_records: int) -> DataFrame:
         """The result for keyed documents. `expected_records` only sets the number of shards."""
         spark = rows.sparkSession
@@ -76,8 +80,10 @@ class Sieve(ABC):
         group = 1 if shards <= MAX_DIRECT_SHARDS else math.isqrt(shards)
 
         def address(items: np.ndarray, group: int) -> Iterator[pa.RecordBatch]:
-            settled = items.dtype == self.finding
-            items, hashes = (items, _scrambled(items["doc"])) if settled else self.route(items)
+            if settled := items.dtype == self.finding:
+                hashes = _scrambled(self.owners(items))
+            else:
+                items, hashes = self.route(items)
             return _pack(items, hashes % shards // group, settled)
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from feedtally.llm.arrays import expand_ranges, portions, run_heads
 from feedtally.llm.exchange import Sieve
 from feedtally.llm.prefix_free import Phrases, PrefixFreeParser, distinct_rows, hash_at
-from feedtally.llm.rows import attach, keyed_texts, whole_text
+from feedtally.llm.rows import attach, document_id, keyed_texts, whole_text
 from feedtally.llm.workers import annotate
 from feedtally.sources.scratch import Scratch, materialize
 
@@ -67,11 +67,14 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 def repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     """The key and the `removed_spans` of each document that has any."""
     spark, parser, texts = docs.sparkSession, PrefixFreeParser(min_bytes), keyed_texts(docs)
+    # The first pass needs no order, so rows without an id go by their text and are not one key.
+    holder = F.coalesce(document_id(), "variant")
     with Scratch(spark) as scratch:
         n_triggers = 2 * _total_bytes(texts, "text") // (parser.lead + 2)
-        shared = scratch.table(_SharedTriggers(parser).run(texts, n_triggers))
+        found = _SharedTriggers(parser).run(texts.withColumn("doc", holder), n_triggers)
+        shared = scratch.table(found.withColumnRenamed("doc", "holder"))
         hot = spark.sparkContext.broadcast(_hot_triggers(shared))
-        candidates = texts.join(shared.select("doc", "triggers"), "doc")
+        candidates = texts.withColumn("holder", holder).join(shared.drop("hot"), "holder")
         n_shared = _total_bytes(shared, "triggers") // np.dtype(np.uint32).itemsize
         spans = materialize(_RepeatedSuffixes(parser, hot).run(candidates, n_shared))
         hot.destroy()
@@ -224,6 +227,9 @@ class _RepeatedSuffixes(Sieve):
         key = {name: owners[name].copy() for name in ("doc", "variant")}
         return pa.table({**key, "removed_spans": spans})
 
+    def owners(self, findings: np.ndarray) -> np.ndarray:
+        return findings["doc"] ^ findings["variant"]
+
     def _occurrences(
         self, batch: pa.RecordBatch, parsed: _Parsed, phrases: Phrases
     ) -> Iterator[np.ndarray]:

@@ -121,6 +121,19 @@ def test_a_repeat_is_found_whichever_tasks_hold_the_copies_of_its_document(spark
         assert bag(remove_repeats(docs), "doc_id", "kept_text") == {first: 1, (2, "!"): 3}
 
 
+def test_many_rows_without_an_id_are_not_gathered_as_one_document(spark, monkeypatch):
+    holders, hot_triggers = [], repeats._hot_triggers
+
+    def counting(shared: DataFrame) -> np.ndarray:
+        holders.append(shared.count())
+        return hot_triggers(shared)
+
+    monkeypatch.setattr(repeats, "_hot_triggers", counting)
+    cut, spared = prose(1, 20), prose(2, 20)
+    assert_exact(spark, [(1, cut), *((None, f"{cut} {n} {spared}") for n in range(60))])
+    assert holders == [61]
+
+
 def test_no_documents_and_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
     assert_exact(spark, [(1, prose(1, 50)), (2, "short")])
