@@ -2,46 +2,22 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Sequence
-from pathlib import Path
-from threading import Lock
-from weakref import WeakSet
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedtally.llm.arrays import portions
 from feedtally.llm.rows import with_fields
-from feedtally.sources.scratch import share_file
+from feedtally.sources.shipping import supply_library
 
 # Texts are handed to Python code in portions of about this size.
 PORTION_BYTES = 2**20
 
-_PACKAGE = Path(__file__).parents[1]
-_SUPPLIED: WeakSet[SparkContext] = WeakSet()
-_SUPPLYING = Lock()
-
-
-def supply_library(spark: SparkSession) -> None:
-    """Make the library importable on executors, unless it came to them as an archive already."""
-    context = spark.sparkContext
-    with _SUPPLYING:
-        if context in _SUPPLIED or not _PACKAGE.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for file in _PACKAGE.rglob("*.py"):
-                archive.writestr(file.relative_to(_PACKAGE.parent).as_posix(), file.read_bytes())
-        context.addPyFile(share_file(spark, "feedtally-workers.zip", content.getvalue()))
-        _SUPPLIED.add(context)
-
 
 def annotate(
     rows: DataFrame,

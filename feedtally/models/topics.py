@@ -3,18 +3,33 @@
 A short post is taken to be about one topic, with the rest of its words drawn from the language's
 everyday vocabulary. All languages are fitted together. The model is a table with one row per
 language and word, so it grows with the data and no part of it passes through one process.
+
+Posts are packed once into blocks of one language, and stay there. In a pass, blocks exchange only
+their counts per word.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtally.functions.rows import computed_once
 from feedtally.functions.text import content_words, language_or_undetermined
 from feedtally.functions.times import utc_day
-from feedtally.models.hashed import best_index
-from feedtally.operators.joins import HotKeys, lookup_join
+from feedtally.operators.blocks import (
+    as_lists,
+    flat,
+    lengths,
+    paired_blocks,
+    per_block,
+    resident_blocks,
+)
+from feedtally.operators.joins import lookup_join
 from feedtally.operators.ranking import top_per_group
 from feedtally.sources.scratch import Scratch, materialize
 
@@ -24,6 +39,17 @@ TOPICAL_SHARE = 0.4
 # Every topic is taken to have used every word of its language this often already.
 PRIOR_USES = 0.1
 
+# A language's posts are cut into blocks of about this many words at most.
+WORDS_PER_BLOCK = 4_000_000
+
+PASSES_PER_JOB = 4
+
+_PACKED = (
+    "block LONG, language LONG, vocabulary LONG, keys ARRAY<LONG>, uses ARRAY<INT>, "
+    "sizes ARRAY<INT>, ids ARRAY<LONG>, guesses ARRAY<INT>"
+)
+_COUNTS = "block LONG, language LONG, key LONG, posts LONG, expected ARRAY<DOUBLE>"
+
 
 def daily_topics(
     posts: DataFrame, topics: int = 8, passes: int = 8, leading_words: int = 10
@@ -45,57 +71,136 @@ def daily_topics(
 
 def assign_topics(posts: DataFrame, topics: int = 8, passes: int = 8) -> DataFrame:
     """`event_id`, `event_ts`, `lang`, `words` and the likeliest `topic` of each post with words."""
-    names = [f"topic_{number}" for number in range(topics)]
     words = computed_once(content_words(F.col("text"))).alias("words")
     tokenised = posts.select("event_id", "event_ts", language_or_undetermined(), words)
     with Scratch(posts.sparkSession) as scratch:
         numbered = tokenised.withColumn("post", F.monotonically_increasing_id())
-        texts = scratch.table(numbered).where(F.size("words") > 0)
-        keys = F.transform("words", lambda word: F.xxhash64("lang", word)).alias("keys")
-        guesses = (F.pmod(F.hash("words"), topics) == number for number in range(topics))
-        scores = F.array(*(F.when(guess, 0.0).otherwise(-50.0) for guess in guesses))
-        scored = scratch.table(texts.select("post", "lang", keys, scores.alias("scores")))
-        uses = scored.select("post", "lang", F.explode("keys").alias("key"))
-        hot, superseded = HotKeys.of(uses, ["key"]), []
-        for _ in range(passes):
-            model = scratch.table(_expected_uses(scored, names))
-            scratch.release(*superseded)
-            superseded = [model]
-            weighed = hot.join(uses, _log_lifts(model, names), ["key"]).groupBy("post", "lang")
-            total = F.array(*map(F.sum, names)).alias("scores")
-            scored = weighed.agg(F.collect_list("key").alias("keys"), total)
-        chosen = scored.select("post", best_index("scores").alias("topic"))
-        return materialize(texts.join(chosen, "post").drop("post"))
-
-
-def _expected_uses(scored: DataFrame, names: list[str]) -> DataFrame:
-    """For each language and word `key`: its `posts`, and how many of them each topic explains."""
-    odds = [F.exp(F.col("scores")[number] - F.array_max("scores")) for number in range(len(names))]
-    weighted = scored.select("lang", "keys", *map(Column.alias, odds, names))
-    shares = [f"{name} / ({' + '.join(names)}) AS {name}" for name in names]
-    return (
-        weighted.selectExpr("lang", "keys", *shares)
-        .withColumn("key", F.explode("keys"))
-        .groupBy("lang", "key")
-        .agg(F.count("*").alias("posts"), *(F.sum(name).alias(name) for name in names))
+        texts, tasks = _with_blocks(scratch, scratch.table(numbered).where(F.size("words") > 0))
+        guess = F.pmod(F.hash("words"), topics).alias("guess")
+        language, keys = F.xxhash64("lang").alias("language"), _keys().alias("keys")
+        keyed = texts.select("block", language, "vocabulary", "post", keys, guess)
+        with resident_blocks(per_block(keyed, tasks, _pack, _PACKED), tasks) as with_block:
+            # Until there is a model, the first guesses stand.
+            model = posts.sparkSession.createDataFrame([], _COUNTS)
+            for number in range(1, passes + 1):
+                counts = with_block(model, partial(_expected_uses, topics=topics), _COUNTS)
+                model = _over_all_blocks(counts, topics)
+                if number % PASSES_PER_JOB == 0 and number < passes:
+                    model = scratch.table(model)
+            choose = partial(_likeliest, topics=topics)
+            chosen = with_block(model, choose, "block LONG, ids ARRAY<LONG>, topics ARRAY<INT>")
+            laid_out = texts.select("block", "post", *tokenised.columns).repartition(tasks, "block")
+            schema = ", ".join(f"{name} {kind}" for name, kind in tokenised.dtypes) + ", topic INT"
+            return materialize(paired_blocks(laid_out, chosen, tasks, _with_topic, schema))
+
+
+def _keys() -> Column:
+    return F.transform("words", lambda word: F.xxhash64("lang", word))
+
+
+def _with_blocks(scratch: Scratch, texts: DataFrame) -> tuple[DataFrame, int]:
+    """The posts with their `block` and their language's `vocabulary` size, and the tasks needed."""
+    languages = scratch.table(
+        texts.select("lang", F.explode(_keys()).alias("key"))
+        .groupBy("lang")
+        .agg(F.count("*").alias("size"), F.count_distinct("key").alias("vocabulary"))
+    )
+    size = languages.agg(F.zeroifnull(F.sum("size"))).first()[0]
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, 2 * size // WORDS_PER_BLOCK)
+    part = F.pmod(F.hash("post"), F.ceil(F.col("size") / WORDS_PER_BLOCK))
+    sized = lookup_join(texts, languages, ["lang"])
+    return sized.withColumn("block", F.xxhash64("lang", part)), tasks
+
+
+def _pack(posts: pa.Table) -> pa.Table:
+    """A block as one row: its different word `keys`, and its posts' `uses` as places in those."""
+    posts = posts.sort_by("post")
+    encoded = pa.array(flat(posts["keys"])).dictionary_encode()
+    return pa.table(
+        {
+            **{name: posts[name][:1] for name in ("block", "language", "vocabulary")},
+            "keys": as_lists(encoded.dictionary),
+            "uses": as_lists(encoded.indices),
+            "sizes": as_lists(lengths(posts["keys"])),
+            "ids": as_lists(posts["post"].to_numpy()),
+            "guesses": as_lists(posts["guess"].to_numpy()),
+        }
+    )
+
+
+def _expected_uses(block: pa.Table, model: pa.Table, topics: int) -> pa.Table:
+    """For each word `key` of a block: its `posts`, and how many of them each topic explains.
+
+    A last row without a key sums up all words, including those that the model has left out.
+    """
+    keys, uses, sizes = (flat(block[name]) for name in ("keys", "uses", "sizes"))
+    scores = _scores(block, model, topics)
+    odds = np.exp(scores - scores.max(axis=0))
+    shares = odds / odds.sum(axis=0)
+    expected = np.stack([np.bincount(uses, np.repeat(share, sizes)) for share in shares], axis=1)
+    sent = _places(block, model.drop_null()) if len(model) else np.arange(len(keys))
+    counts = np.append(expected[sent], expected.sum(axis=0))
+    return pa.table(
+        {
+            **{name: pa.repeat(block[name][0], len(sent) + 1) for name in ("block", "language")},
+            "key": pa.concat_arrays([pa.array(keys[sent]), pa.nulls(1, pa.int64())]),
+            "posts": np.append(np.bincount(uses)[sent], len(sizes)),
+            "expected": as_lists(counts, np.arange(0, len(counts), topics)),
+        }
     )
 
 
-def _log_lifts(counts: DataFrame, names: list[str]) -> DataFrame:
+def _over_all_blocks(counts: DataFrame, topics: int) -> DataFrame:
+    """Give each block its words' counts in the whole language. A word of one post has no say."""
+    word = Window.partitionBy("language", "key")
+    sums = (F.sum(F.col("expected")[topic]).over(word) for topic in range(topics))
+    posts = F.sum("posts").over(word).alias("posts")
+    totals = counts.select("block", "key", posts, F.array(*sums).alias("expected"))
+    return totals.where(F.isnull("key") | (F.col("posts") > 1))
+
+
+def _scores(block: pa.Table, model: pa.Table, topics: int) -> np.ndarray:
+    """For each topic and post of a block, the summed log lifts of the post's words."""
+    if not len(model):
+        return np.where(np.arange(topics)[:, None] == flat(block["guesses"]), 0.0, -50.0)
+    uses, sizes = flat(block["uses"]), flat(block["sizes"])
+    everything = flat(model.filter(pc.is_null(model["key"]))["expected"])
+    totals = everything + PRIOR_USES * block["vocabulary"][0].as_py()
+    words = model.drop_null()
+    lifts = np.zeros((topics, len(block["keys"][0])))
+    lifts[:, _places(block, words)] = _log_lifts(words, totals).T
+    starts = np.cumsum(sizes) - sizes
+    return np.stack([np.add.reduceat(lift[uses], starts) for lift in lifts])
+
+
+def _log_lifts(words: pa.Table, totals: np.ndarray) -> np.ndarray:
     """How much likelier each word is in a topic's posts than in its language at large.
 
     A post must not confirm its own topic, so a word counts only for the share of its posts that
     are other posts.
     """
-    smoothed = counts.withColumns({name: F.col(name) + PRIOR_USES for name in names})
-    totals = smoothed.groupBy("lang").agg(*(F.sum(name).alias(f"all_{name}") for name in names))
-    at_large = f"({' + '.join(names)}) / ({' + '.join(f'all_{name}' for name in names)})"
-    lifts = [
-        f"(1 - 1 / posts) * log1p({TOPICAL_SHARE}D * ({name} / all_{name} / ({at_large}) - 1))"
-        f" AS {name}"
-        for name in names
-    ]
-    return lookup_join(smoothed, totals, ["lang"]).selectExpr("key", *lifts)
+    smoothed = flat(words["expected"]).reshape(-1, len(totals)) + PRIOR_USES
+    at_large = smoothed.sum(axis=1, keepdims=True) / totals.sum()
+    others = 1 - 1 / words["posts"].to_numpy()[:, None]
+    return others * np.log1p(TOPICAL_SHARE * (smoothed / totals / at_large - 1))
+
+
+def _places(block: pa.Table, words: pa.Table) -> np.ndarray:
+    return pc.index_in(words["key"], block["keys"][0].values).to_numpy()
+
+
+def _likeliest(block: pa.Table, model: pa.Table, topics: int) -> pa.Table:
+    best = _scores(block, model, topics).argmax(axis=0).astype(np.int32)
+    return block.select(["block", "ids"]).append_column("topics", as_lists(best))
+
+
+def _with_topic(posts: pa.Table, chosen: pa.Table) -> pa.Table:
+    places = np.searchsorted(flat(chosen["ids"]), posts["post"].to_numpy())
+    columns = {name: posts[name] for name in ("event_id", "event_ts", "lang", "words")}
+    if posts["event_ts"].type.tz:
+        # Spark hands over times in the session's zone, but takes them back only in UTC.
+        columns["event_ts"] = posts["event_ts"].cast(pa.timestamp("us", "UTC"))
+    return pa.table({**columns, "topic": flat(chosen["topics"])[places]})
 
 
 def _describe(assigned: DataFrame, limit: int) -> DataFrame:

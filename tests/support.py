@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -93,6 +95,24 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended: the rows that its jobs have `shuffled` and `written`."""
+    context, moved = spark.sparkContext, Counter()
+    tracker, group = context.statusTracker(), uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        if (known := tracker.getStageInfo(number)) and known.numCompletedTasks:
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            moved.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
 def run_sql(archive_dir: str | Path, query: str) -> pa.Table:
     """Run a query in DuckDB, over an archive's tables."""
     with duckdb.connect() as database:
