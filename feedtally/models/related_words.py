@@ -7,44 +7,49 @@ point the same way.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.functions.rows import computed_once
 from feedtally.functions.text import placed_words
 from feedtally.operators.blocklist import blocked_words
-from feedtally.operators.cooccurrence import neighbour_counts
-from feedtally.operators.joins import HotKeys, broadcast_if_small, skew_join
+from feedtally.operators.blocks import as_lists, flat, lengths
+from feedtally.operators.joins import broadcast_if_small, skew_join
+from feedtally.operators.neighbours import gathered, neighbour_counts
 from feedtally.operators.ranking import top_per_group
 from feedtally.sources.scratch import Scratch, materialize
 from feedtally.vocabulary import WORD
 
+# The blocked terms' vectors are sent to the tasks in lots of about this many weights.
+WEIGHTS_PER_LOT = 2_000_000
+
+# Tasks compare them with about this many weights of other words at a time.
+WEIGHTS_AT_ONCE = 2_000_000
+
+_DIGITS = 9
+_VECTORS = "id LONG, is_split BOOLEAN, contexts ARRAY<LONG>, weights ARRAY<DOUBLE>, squares DOUBLE"
+_PRODUCTS = "blocked_id LONG, id LONG, product DOUBLE, shared_contexts LONG"
+
+# A blocked term's id, its contexts in ascending order, and their weights scaled to unit length.
+_Probe = tuple[int, np.ndarray, np.ndarray]
+
 
 def word_vectors(posts: DataFrame, span: int = 4) -> DataFrame:
     """Sparse vectors as (`word`, `context`, `weight`), from the words within `span` places.
 
     Every occurrence counts in its own place, and so does every pair, however rare.
     """
-    texts = posts.select(computed_once(placed_words(F.col("text"))).alias("words"))
     with Scratch(posts.sparkSession) as scratch:
-        pairs = scratch.table(neighbour_counts(texts, "words", span).toDF(WORD, "context", "cnt"))
-        return materialize(_weighted(scratch, pairs))
-
-
-def _weighted(scratch: Scratch, pairs: DataFrame) -> DataFrame:
-    """The pairs that meet more often than by chance, with their `weight`."""
-    totals = scratch.table(
-        pairs.groupBy(WORD).agg(F.sum("cnt").alias("total"), F.count("*").alias("rows"))
-    )
-    everything = totals.agg(F.sum("total")).first()[0]
-    hot = HotKeys.of(totals, [WORD], size="rows")
-    for side in (WORD, "context"):
-        pairs = hot.join(pairs, totals.drop("rows").toDF(side, f"{side}_total"), [side])
-
-    by_chance = F.col("word_total") / everything * F.col("context_total")
-    # The second factor keeps chance meetings of rare words from outweighing steady company.
-    weight = F.log(F.col("cnt") / by_chance) * F.log1p("cnt")
-    return pairs.select(WORD, "context", weight.alias("weight")).where(F.col("weight") > 0)
+        names, vectors = _numbered_vectors(scratch, posts, span)
+        entries = vectors.select("id", F.inline(F.arrays_zip("contexts", "weights")))
+        named = scratch.table(skew_join(entries, names, ["id"]))
+        named = skew_join(named, names.toDF("contexts", "context"), ["contexts"])
+        return materialize(named.select(WORD, "context", F.col("weights").alias("weight")))
 
 
 def blocklist_candidates(
@@ -55,25 +60,114 @@ def blocklist_candidates(
     The cosines are exact. Words meet only the blocked terms, and only through a shared context,
     so the work grows with the vocabulary and not with its square.
     """
-    vectors = word_vectors(posts, span)
-    lengths = vectors.groupBy(WORD).agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
-    of_blocked = broadcast_if_small(blocked_words(blocklist))
-    blocked = materialize(vectors.join(of_blocked, WORD, "left_semi"))
-    probes = skew_join(blocked, lengths, [WORD]).select(
-        F.col(WORD).alias("blocked_term"),
-        "context",
-        (F.col("weight") / F.col("length")).alias("unit_weight"),
-    )
-    # A word has one row per blocked term by now, so looking up its length cannot be skewed.
-    similar = (
-        skew_join(vectors, probes, ["context"])
-        .groupBy("blocked_term", WORD)
-        .agg(
-            F.sum(F.col("weight") * F.col("unit_weight")).alias("product"),
-            F.count("*").alias("shared_contexts"),
+    with Scratch(posts.sparkSession) as scratch:
+        names, vectors = _numbered_vectors(scratch, posts, span)
+        listed = names.join(broadcast_if_small(blocked_words(blocklist)), WORD, "left_semi")
+        listed = broadcast_if_small(scratch.table(listed))
+        blocked = scratch.table(vectors.join(listed, "id", "left_semi"))
+        unlisted = vectors.join(listed, "id", "left_anti")
+        products = [_products(scratch, unlisted, lot, limit) for lot in _lots(blocked)]
+        similar = (
+            reduce(DataFrame.union, products)
+            .groupBy("blocked_id", "id")
+            .agg(*(F.sum(name).alias(name) for name in ("product", "shared_contexts")))
+            .join(vectors.groupBy("id").agg(F.sqrt(F.sum("squares")).alias("length")), "id")
+            .join(names, "id")
+            .withColumn("similarity", F.round(F.col("product") / F.col("length"), _DIGITS))
         )
-        .join(lengths.join(of_blocked, WORD, "left_anti"), WORD)
-        .withColumn("similarity", F.round(F.col("product") / F.col("length"), 9))
-    )
-    nearest = top_per_group(similar, ["blocked_term"], [F.desc("similarity"), WORD], limit)
-    return nearest.select("blocked_term", "place", WORD, "similarity", "shared_contexts")
+        nearest = top_per_group(similar, ["blocked_id"], [F.desc("similarity"), WORD], limit)
+        terms = listed.select("id", WORD).toDF("blocked_id", "blocked_term")
+        named = nearest.join(terms, "blocked_id")
+        return materialize(
+            named.select("blocked_term", "place", WORD, "similarity", "shared_contexts")
+        )
+
+
+def _numbered_vectors(scratch: Scratch, posts: DataFrame, span: int) -> tuple[DataFrame, DataFrame]:
+    """Each `id` with its `word`, and with the `contexts` that it meets more often than by chance.
+
+    The vector of a word that `is_split` is spread over several rows.
+    """
+    texts = posts.select(computed_once(placed_words(F.col("text"))).alias("words"))
+    vocabulary, counts = neighbour_counts(scratch, texts, "words", span)
+    # Ids follow the totals, of which n neighbours leave room for under sqrt(2n) different ones.
+    steps = vocabulary.groupBy("total").agg(F.min("id").alias("id"), F.count("*")).toArrow()
+    totals, first_ids, words = (column.to_numpy() for column in steps.sort_by("id").columns)
+    everything = int(totals @ words)
+
+    def total_of(ids: np.ndarray) -> np.ndarray:
+        return totals[np.searchsorted(first_ids, ids, "right") - 1]
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in gathered(batches, "neighbours", WEIGHTS_AT_ONCE):
+            owners = np.repeat(np.arange(len(rows)), lengths(rows["neighbours"]))
+            contexts, met = flat(rows["neighbours"]), flat(rows["counts"])
+            by_chance = total_of(rows["id"].to_numpy())[owners] / everything * total_of(contexts)
+            # The second factor keeps chance meetings of rare words from outweighing steady company.
+            weights = np.log(met / by_chance) * np.log1p(met)
+            owners, contexts, weights = (one[weights > 0] for one in (owners, contexts, weights))
+            starts = np.searchsorted(owners, np.arange(len(rows)))
+            columns = {
+                "id": rows["id"],
+                "is_split": rows["is_split"],
+                "contexts": as_lists(contexts, starts),
+                "weights": as_lists(weights, starts),
+                "squares": np.bincount(owners, weights**2, len(rows)).astype(float),
+            }
+            yield from pa.table(columns).combine_chunks().to_batches()
+
+    vectors = counts.mapInArrow(weigh, _VECTORS).where(F.size("contexts") > 0)
+    return vocabulary.select("id", F.col("term").alias(WORD)), scratch.table(vectors)
+
+
+def _lots(blocked: DataFrame) -> list[DataFrame]:
+    size = blocked.agg(F.zeroifnull(F.sum(F.size("contexts")))).first()[0]
+    lots = 1 + size // WEIGHTS_PER_LOT
+    return [blocked.where(F.col("id") % lots == lot) for lot in range(lots)]
+
+
+def _products(scratch: Scratch, vectors: DataFrame, lot: DataFrame, limit: int) -> DataFrame:
+    """Inner products with a lot of blocked terms, taken where the vectors lie."""
+    shared = vectors.sparkSession.sparkContext.broadcast(list(_probes(lot.toArrow())))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in gathered(batches, "contexts", WEIGHTS_AT_ONCE):
+            yield from _contenders(rows, shared.value, limit)
+
+    try:
+        return scratch.table(vectors.mapInArrow(compare, _PRODUCTS))
+    finally:
+        shared.unpersist()
+
+
+def _probes(vectors: pa.Table) -> Iterator[_Probe]:
+    vectors = vectors.sort_by("id")
+    runs = np.unique(vectors["id"].to_numpy(), return_index=True, return_counts=True)
+    for term, start, size in zip(*runs, strict=True):
+        rows = vectors.slice(start, size)
+        contexts, weights = flat(rows["contexts"]), flat(rows["weights"])
+        order = np.argsort(contexts)
+        yield term, contexts[order], weights[order] / np.linalg.norm(weights)
+
+
+def _contenders(rows: pa.Table, probes: list[_Probe], limit: int) -> Iterator[pa.RecordBatch]:
+    """For each blocked term, the `limit` nearest words, all that may tie, and all split ones."""
+    ids, is_split, squares = (rows[name].to_numpy() for name in ("id", "is_split", "squares"))
+    contexts = flat(rows["contexts"])
+    order = np.argsort(contexts)
+    known, starts = np.unique(contexts[order], return_index=True)
+    words_of = as_lists(np.repeat(np.arange(len(rows)), lengths(rows["contexts"]))[order], starts)
+    weights_of = as_lists(flat(rows["weights"])[order], starts)
+    for term, wanted, unit_weights in probes:
+        places = np.searchsorted(known, wanted).clip(max=len(known) - 1)
+        is_known = known[places] == wanted
+        words, weights = (lists.take(places[is_known]) for lists in (words_of, weights_of))
+        owners = words.flatten().to_numpy()
+        parts = weights.flatten().to_numpy() * np.repeat(unit_weights[is_known], lengths(words))
+        products = np.bincount(owners, parts, len(rows)).astype(float)
+        shared = np.bincount(owners, minlength=len(rows))
+        cosines = products / np.sqrt(squares)
+        least = np.sort(cosines[~is_split])[::-1][:limit].min(initial=1.0) - 2 * 10.0**-_DIGITS
+        kept = np.flatnonzero((shared > 0) & (is_split | (cosines >= least)))
+        columns = [np.full(len(kept), term), ids[kept], products[kept], shared[kept]]
+        yield pa.record_batch(columns, ["blocked_id", "id", "product", "shared_contexts"])

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.functions.rows import both_ways
 from feedtally.operators.joins import skew_join
 
 # A post that would give more combinations than this is trimmed and shared between tasks.
@@ -45,22 +44,6 @@ def shared_posts(
     )
 
 
-def neighbour_counts(posts: DataFrame, terms: str, span: int) -> DataFrame:
-    """`a`, `b` and `cnt`: how often two different terms stand within `span` places, both ways.
-
-    A null takes up a place without being a term. The work is linear in the length of each list.
-    """
-    following = F.slice(terms, F.col("position") + 2, span)
-    counts = (
-        posts.select(terms, F.posexplode(terms).alias("position", "first"))
-        .select("first", F.explode(following).alias("second"))
-        .where(F.col("first") != F.col("second"))
-        .groupBy(F.least("first", "second").alias("a"), F.greatest("first", "second").alias("b"))
-        .agg(F.count("*").alias("cnt"))
-    )
-    return counts.select(both_ways("a", "b"), "cnt")
-
-
 def _combinations() -> Column:
     return F.size("lefts").cast("bigint") * F.size("rights")
 
