@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.config import DEFAULT_RULES, CountingRules, TimeRange
-from feedtally.functions.times import add_seconds, slot
+from feedtally.functions.times import add_seconds, floor_time, slot
+from feedtally.operators import joins
 from feedtally.operators.ranking import top_per_group
 from feedtally.operators.terms import occurrences
-from feedtally.sources.scratch import materialize
+from feedtally.sources.scratch import Scratch, materialize
 from feedtally.vocabulary import WORD
 
 EVENT_DIMENSIONS = ("event_type", "lang", "content_type")
 
+# One task counts and ranks the words of about this many posts.
+POSTS_PER_TASK = 50_000
+
 
 def with_stream_clock(events: DataFrame, lateness_seconds: int) -> DataFrame:
     """Add the watermarked column `clock_ts`, which decides when state is let go.
@@ -75,12 +79,39 @@ def keep_top_words(word_counts: DataFrame, rules: CountingRules = DEFAULT_RULES)
     return best.drop("place")
 
 
+def top_word_facts(posts: DataFrame, rules: CountingRules = DEFAULT_RULES) -> DataFrame:
+    """The counts of the most used words per window and language, for a stored table of posts.
+
+    Posts are shuffled rather than their words, to as many tasks as their number asks for. A task
+    counts and ranks whole windows. Only windows too busy for that are counted across tasks.
+    """
+    group, size = ["window_start", "lang"], rules.window_seconds
+    start = floor_time("event_ts", size).alias("window_start")
+    texts = posts.where(F.isnotnull("event_ts")).select(start, "lang", "text")
+    count, cores = texts.count(), posts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, 1 + count // POSTS_PER_TASK)
+    hot = joins.HotKeys.of(texts, group) if count > joins.ROWS_PER_LANE else joins.HotKeys()
+
+    def ranked(dealt: DataFrame) -> DataFrame:
+        words = occurrences(dealt, WORD, rules.stopwords)
+        return keep_top_words(words.groupBy(*group, WORD).agg(F.count("*").alias("cnt")), rules)
+
+    quiet, busy = hot.separate(texts, group)
+    best = ranked(quiet.repartition(tasks, *group))
+    if busy is not None:
+        best = best.union(ranked(busy.repartition(tasks)))
+    end = add_seconds("window_start", size).alias("window_end")
+    return best.select("window_start", end, "lang", WORD, "cnt")
+
+
 def closed_word_facts(posts: DataFrame, rules: CountingRules = DEFAULT_RULES) -> DataFrame:
     """In batch, the word facts that a stream has stored once it has seen exactly these posts.
 
     The newest windows are missing, since they could still receive words.
     """
-    ranked = materialize(keep_top_words(term_facts(posts, WORD, rules), rules))
+    with Scratch(posts.sparkSession) as scratch:
+        texts = scratch.table(posts.select("event_ts", "lang", "text"))
+        ranked = materialize(top_word_facts(texts, rules))
     newest = ranked.agg(F.max("window_start")).scalar()
     if rules.lateness_seconds % rules.window_seconds:
         # Windows then close in the middle of another, so the newest word's exact time matters.

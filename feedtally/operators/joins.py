@@ -17,6 +17,9 @@ from feedtally.session import cached
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
 
+# What a row of one text column takes besides its text.
+_BYTES_PER_ROW = 24
+
 # A key with more rows than this is split into lanes of about this size.
 ROWS_PER_LANE = 50_000
 
@@ -31,6 +34,12 @@ def is_small(lookup: DataFrame) -> bool:
     return len(sizes) <= BROADCAST_ROWS and sum(size for (size,) in sizes) <= BROADCAST_BYTES
 
 
+def are_few_keys(keys: DataFrame) -> bool:
+    """Whether a table of one text column is within the bytes that may be broadcast."""
+    size = F.sum(F.zeroifnull(F.octet_length(*keys.columns)) + _BYTES_PER_ROW)
+    return keys.agg(F.zeroifnull(size)).first()[0] <= BROADCAST_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a lookup table for broadcast if it is measured as small; a larger one is shuffled."""
     return F.broadcast(lookup) if is_small(lookup) else lookup
@@ -86,6 +95,13 @@ class HotKeys:
         columns = list(key) if self.lanes is None else [*key, "_lane"]
         return self._split(busy, key).repartition(*columns).sortWithinPartitions(*columns)
 
+    def separate(self, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary keys and, if there are any, those of hot keys."""
+        if self.lanes is None:
+            return rows, None
+        is_hot = F.xxhash64(*key) == F.col("_key_hash")
+        return rows.join(self.lanes, is_hot, "anti"), rows.join(self.lanes, is_hot, "semi")
+
     def _split(self, busy: DataFrame, key: Sequence[str]) -> DataFrame:
         if self.lanes is None or "_lane" in busy.columns:
             return busy

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedtally.config import DEFAULT_RULES, CountingRules
 from feedtally.functions.times import floor_time, on_days
-from feedtally.operators.joins import lookup_join
+from feedtally.operators.joins import are_few_keys, lookup_join, skew_join
 from feedtally.operators.payloads import parse_payloads, with_string
 from feedtally.session import side_by_side
 from feedtally.sources.loading import days_of, recounted
@@ -41,12 +41,19 @@ def erase_accounts(
     stored = posts.read().withColumn("window_start", floor_time("event_ts", rules.window_seconds))
     with Scratch(warehouse.spark) as scratch:
         authors = scratch.table(accounts.select("author"))
-        erased = lookup_join(stored, authors, ["author"], "left_semi").groupBy("window_start")
-        windows = scratch.table(erased.agg(F.min("event_ts").alias("event_ts")))
+        are_few = are_few_keys(authors)
+
+        def by_author(rows: DataFrame, how: str) -> DataFrame:
+            if are_few:
+                return rows.join(F.broadcast(authors), "author", how)
+            return scratch.table(skew_join(rows, authors, ["author"], how))
+
+        erased = by_author(stored.select("author", "event_ts", "window_start"), "left_semi")
+        first = F.min("event_ts").alias("event_ts")
+        windows = scratch.table(erased.groupBy("window_start").agg(first))
         if not (days := days_of(windows)):
             return
-        affected = stored.where(on_days(days))
-        kept = scratch.table(lookup_join(affected, authors, ["author"], "left_anti"))
+        kept = by_author(stored.where(on_days(days)), "left_anti")
         neighbours = lookup_join(kept, windows, ["window_start"], "left_semi")
 
         def recount(kind: str) -> None:
@@ -56,4 +63,4 @@ def erase_accounts(
             table.replace(untouched.unionByName(recounted(neighbours, kind, rules)), days)
 
         side_by_side(warehouse.spark, recount, TERM_FACTS)
-        posts.replace(kept, days)
+        posts.replace(kept, days, laid_out=are_few)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from feedtally.config import DEFAULT_RULES, CountingRules
 from feedtally.functions.text import language_or_undetermined
 from feedtally.operators.events import clean_events, select_posts
-from feedtally.operators.facts import closed_word_facts, event_facts, keep_top_words, term_facts
+from feedtally.operators.facts import closed_word_facts, event_facts, term_facts, top_word_facts
 from feedtally.session import side_by_side
 from feedtally.sources.logs import with_own_ids
 from feedtally.sources.scratch import materialize
@@ -67,8 +67,8 @@ def backfill_term_facts(
 
 def recounted(posts: DataFrame, kind: str, rules: CountingRules = DEFAULT_RULES) -> DataFrame:
     """The term facts of stored posts, with every window taken as closed."""
-    counts = term_facts(posts.select("event_ts", language_or_undetermined(), "text"), kind, rules)
-    return keep_top_words(counts, rules) if kind == WORD else counts
+    texts = posts.select("event_ts", language_or_undetermined(), "text")
+    return top_word_facts(texts, rules) if kind == WORD else term_facts(texts, kind, rules)
 
 
 def days_of(posts: DataFrame) -> list[date]:

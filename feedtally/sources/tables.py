@@ -186,11 +186,17 @@ class Table:
             _FOLDING[self.name] = _BACKGROUND.submit(self._fold_closed_spans)
         return True
 
-    def replace(self, rows: DataFrame, days: Collection[date] = ()) -> None:
-        """Make `rows` the only content of their days and `days`, or of a table without days."""
+    def replace(
+        self, rows: DataFrame, days: Collection[date] = (), *, laid_out: bool = False
+    ) -> None:
+        """Make `rows` the only content of their days and `days`, or of a table without days.
+
+        Rows that are `laid_out` by day, as a plain scan of this table is, are not shuffled again.
+        """
         self.await_folding()
         before = self.partitions()
-        self._insert(rows, _next_version(before), f"{uuid.uuid4().hex}-from0", in_bulk=True)
+        batch = f"{uuid.uuid4().hex}-from0"
+        self._insert(rows, _next_version(before), batch, in_bulk=True, laid_out=laid_out)
         self._drop_hidden()
         emptied = [part for part in before if part.day is None or part.day in days]
         self._drop(set(emptied).intersection(_visible(self.partitions())) if emptied else ())
@@ -253,11 +259,19 @@ class Table:
     def _on(self, days: Collection[date | None]) -> Column:
         return on_days(days) if self.spec.day_of else F.lit(True)
 
-    def _insert(self, rows: DataFrame, version: int, batch: str, in_bulk: bool = False) -> None:
+    def _insert(
+        self,
+        rows: DataFrame,
+        version: int,
+        batch: str,
+        in_bulk: bool = False,
+        laid_out: bool = False,
+    ) -> None:
         day = {"day": self.spec.day()} if self.spec.day_of else {}
         dated = self.spec.stamp(rows).withColumns(day)
         place = {"version": F.lit(version), "batch": F.lit(batch)}
-        placed = (dated.hint("rebalance", *day) if in_bulk else dated).withColumns(place)
+        gathered = dated.hint("rebalance", *day) if in_bulk and not laid_out else dated
+        placed = gathered.withColumns(place)
         if in_bulk and day:
             # In order of time, Parquet's statistics let a read skip the rest of a day.
             placed = placed.sortWithinPartitions(*day, *place, self.spec.day_of)
