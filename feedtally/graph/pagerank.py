@@ -4,23 +4,25 @@ Let M pass `damping` times each account's value, in equal shares, to the account
 PageRank is the solution of y = 1 + M y, scaled to sum to one (Gleich, "PageRank Beyond the Web").
 Accounts that follow nobody need no handling in this form.
 
-A step through M is one join and one aggregation of (number, value) pairs, and a Spark job makes a
-leap of several steps. Plain iteration needs some 130 steps for nine digits. Moving to the best
-linear mix of every few leaps (restarted GMRES) needs about half as many.
+Accounts are dealt into blocks, which keep their edges. A step through M is one shuffle of what the
+blocks send each other, and a Spark job makes a leap of several steps. Plain iteration needs some
+130 steps for nine digits. Moving to the best linear mix of every few leaps (restarted GMRES) needs
+about half as many.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedtally.graph.flow import Flow, flow_along
 from feedtally.graph.numbering import NumberedGraph
-from feedtally.operators.joins import repeated_join
 from feedtally.sources.scratch import Scratch, materialize
 
 STEPS_PER_LEAP = 4
@@ -38,24 +40,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     ones = graph.accounts.select("id", F.lit(1.0).alias("value"))
     if ones.isEmpty():
         return graph.accounts.select("account", F.lit(1.0).alias("score"))
-    share = (damping * F.col("value") / F.col("out_degree")).alias("value")
-    receiver = F.col("followed").alias("id")
-    with (
-        Scratch(edges.sparkSession) as scratch,
-        repeated_join(graph.edges.withColumnRenamed("follower", "id"), ["id"]) as along_edges,
-    ):
-
-        def shares(values: DataFrame) -> DataFrame:
-            return along_edges(values).select(receiver, share)
-
+    with Scratch(edges.sparkSession) as scratch, flow_along(graph, damping) as flow:
         # In leaps of k steps the equation reads y = (1 + M + ... + M^(k-1)) 1 + M^k y.
-        constant = ones
+        constant = start = scratch.table(flow.pack(ones))
         for _ in range(STEPS_PER_LEAP - 1):
-            constant = _add_up(shares(constant).union(ones))
-        stored = scratch.table(constant.toDF("id", "residual"))
+            constant = flow.step(constant).union(start)
+        stored = scratch.table(flow.unpack(constant, ["value"]).toDF("id", "residual"))
         state, error = stored.withColumn("value", F.lit(0.0)), math.inf
         while error > tolerance:
-            stored, used = _with_powers(scratch, state, shares), stored
+            stored, used = _with_powers(scratch, state, flow), stored
             scratch.release(used)
             state, error = _best_mix(stored)
         total = state.agg(F.sum("value")).first()[0]
@@ -63,23 +56,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         return materialize(state.join(graph.accounts, "id").select("account", score))
 
 
-def _add_up(values: DataFrame) -> DataFrame:
-    return values.groupBy("id").agg(F.expr("sum(value) AS value"))
-
-
-def _with_powers(
-    scratch: Scratch, state: DataFrame, shares: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _with_powers(scratch: Scratch, state: DataFrame, flow: Flow) -> DataFrame:
     """The state with a column for each of the residual's powers, as a stored table."""
-    power, rows, powers = state.selectExpr("id", "residual AS value"), state, []
-    for name in _POWERS[1:]:
+    parcels = [scratch.table(flow.pack(state))]
+    for before, name in pairwise(_POWERS):
+        power = parcels[-1].where(F.col("name") == before)
         for _ in range(STEPS_PER_LEAP):
-            power = _add_up(shares(power))
-        powers.append(power := scratch.table(power))
-        rows = rows.unionByName(power.toDF("id", name), allowMissingColumns=True)
-    columns = [F.zeroifnull(F.sum(name)).alias(name) for name in ("value", *_POWERS)]
-    stored = scratch.table(rows.groupBy("id").agg(*columns))
-    scratch.release(*powers)
+            power = flow.step(power)
+        parcels.append(scratch.table(power.withColumn("name", F.lit(name))))
+    stored = scratch.table(flow.unpack(reduce(DataFrame.union, parcels), ["value", *_POWERS]))
+    scratch.release(*parcels)
     return stored
 
 
