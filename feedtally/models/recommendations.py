@@ -4,12 +4,13 @@ A rule's confidence is the share that #b has of all hashtags that share a post w
 score for #b is the best that any rule gives it: the confidence times the author's posts with #a.
 Popularity acts as the weakest rule of all, and so fills the lists of authors with few neighbours.
 
-Every rule counts, but each hashtag's rules are read best first and only until they have offered an
-author a full list. No later one could get ahead of those, so the result is exact.
+Every rule counts, but each hashtag's rules are read best first and only while the next one could
+still enter the author's list. No later one could get ahead of that, so the result is exact.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from feedtally.analytics.trends import hashtag_sets
 from feedtally.operators.blocklist import without_blocked
 from feedtally.operators.cooccurrence import shared_posts
-from feedtally.operators.joins import skew_join
+from feedtally.operators.joins import HotKeys, broadcast_if_small, skew_join
 from feedtally.operators.ranking import top_per_group
 from feedtally.operators.running import with_sum_before
 from feedtally.sources.scratch import Scratch, materialize
@@ -44,9 +45,7 @@ def recommend_hashtags(posts: DataFrame, blocklist: DataFrame, limit: int = 10)
         counts = tagged.withColumn(HASHTAG, F.explode("hashtags")).groupBy(_PAIR).count()
         uses = scratch.table(without_blocked(counts, blocklist, HASHTAG))
         rules = _in_order(scratch, _rules(scratch, tagged, blocklist).union(_popularity(uses)))
-        offers = _offers(scratch, uses, rules, limit)
-        scores = offers.groupBy(_PAIR).agg(F.max("score").alias("score"))
-        best = top_per_group(scores, ["author"], [F.desc("score"), HASHTAG], limit)
+        best = _best_offers(scratch, uses, rules, limit)
         return materialize(best.select("author", "place", HASHTAG))
 
 
@@ -73,22 +72,45 @@ def _in_order(scratch: Scratch, rules: DataFrame) -> DataFrame:
     return scratch.table(numbered.drop("weakness", "one"))
 
 
-def _offers(scratch: Scratch, uses: DataFrame, rules: DataFrame, limit: int) -> DataFrame:
-    """Scores of unused hashtags, among which are each author's best.
+def _best_offers(scratch: Scratch, uses: DataFrame, rules: DataFrame, limit: int) -> DataFrame:
+    """Each author's best unused hashtags, with their `score` and `place`.
 
-    An author reads on in a hashtag's rules only after having used nearly all that were offered, so
-    the work stays in proportion to the author's own history.
+    Offers are shuffled once, to their author, and only the lists made from them are stored.
     """
     everyone = uses.select("author").distinct().select("author", F.lit(_ANYTHING), F.lit(1))
-    readers = uses.toDF(*_READER).union(everyone)
-    known = uses.select(*_PAIR, F.lit(True).alias("is_used"))
-    finished, depth = [], 2 * limit
-    while not finished or not readers.isEmpty():
-        offered = skew_join(readers, rules.where(F.col("ahead") < depth), ["used"])
-        checked = scratch.table(offered.join(known, _PAIR, "left"))
-        finished.append(checked.where(F.isnull("is_used")))
-        read_on = (F.count("*") == depth) & (F.count_if(F.isnull("is_used")) < limit)
-        unfinished = checked.groupBy(_READER).agg(read_on.alias("read_on")).where("read_on")
-        readers, depth = scratch.table(unfinished.drop("read_on")), 8 * depth
+    readers = scratch.table(uses.toDF(*_READER).union(everyone))
+    hot_authors, hot_hashtags = (HotKeys.of(readers, [key]) for key in ("author", "used"))
     score = (F.col("count") * F.col("strength")).alias("score")
-    return reduce(DataFrame.union, finished).select(*_PAIR, score)
+    # No offer outbids this score, which thus marks the hashtags that an author has used.
+    known = uses.select(*_PAIR, F.lit(math.inf).alias("score"))
+    finished, held, read, depth = [], known, 0, 2 * limit
+    while not finished or not readers.isEmpty():
+        unread = rules.where(F.col("ahead").between(read, depth - 1))
+        offers = hot_hashtags.join(readers, unread, ["used"]).select(*_PAIR, score)
+        dealt = hot_authors.deal(offers.union(held), ["author"], by=HASHTAG)
+        lists = scratch.table(_lists(dealt, limit))
+
+        following = hot_hashtags.join(readers, rules.where(F.col("ahead") == depth), ["used"])
+        promising = _promising(following.select("*", score), lists, hot_authors, limit)
+        readers, read, depth = scratch.table(promising), depth, 8 * depth
+        waiting = broadcast_if_small(scratch.table(readers.select("author").distinct()))
+        finished.append(lists.join(waiting, "author", "left_anti"))
+        held = known.union(lists.drop("place")).join(waiting, "author", "left_semi")
+    return reduce(DataFrame.union, finished)
+
+
+def _lists(dealt: DataFrame, limit: int) -> DataFrame:
+    """The best unused hashtags of each lane, and of those the best of each author."""
+    order = [F.desc("score"), HASHTAG]
+    scores = dealt.groupBy(*_PAIR, "_lane").agg(F.max("score").alias("score"))
+    unused = scores.where(F.col("score") < math.inf)
+    in_lanes = top_per_group(unused, ["author", "_lane"], order, limit)
+    return top_per_group(in_lanes.select(*_PAIR, "score"), ["author"], order, limit)
+
+
+def _promising(following: DataFrame, lists: DataFrame, hot: HotKeys, limit: int) -> DataFrame:
+    """The readers whose list is short, or whose following offer would beat its last entry."""
+    rank = F.struct((-F.col("score")).alias("weakness"), HASHTAG)
+    last = lists.where(F.col("place") == limit).select("author", rank.alias("last"))
+    compared = hot.join(following, last, ["author"], "left")
+    return compared.where(F.coalesce(rank < F.col("last"), F.lit(limit > 0))).select(_READER)

@@ -90,6 +90,12 @@ class HotKeys:
         repeated = self._with_lane(other, key, every_lane)
         return self._split(busy, key).join(repeated, [*key, "_lane"], how).drop("_lane")
 
+    def deal(self, rows: DataFrame, key: Sequence[str], by: str) -> DataFrame:
+        """Shuffle by key and `_lane`. Rows of a hot key share a lane if they agree in `by`."""
+        if self.lanes is None:
+            return rows.repartition(*key).withColumn("_lane", F.lit(0))
+        return self._with_lane(rows, key, F.pmod(F.hash(by), "_lanes")).repartition(*key, "_lane")
+
     def partition(self, busy: DataFrame, key: Sequence[str]) -> DataFrame:
         """Lay out the busy side so that, once cached, repeated joins never shuffle it again."""
         columns = list(key) if self.lanes is None else [*key, "_lane"]
