@@ -15,7 +15,7 @@ from feedtally.operators.dimensions import time_dimension
 from feedtally.operators.panels import dashboard
 from feedtally.plans import upkeep
 from feedtally.session import default_settings
-from feedtally.sources import loading
+from feedtally.sources import loading, scratch
 from feedtally.sources.database import SETTINGS_PREFIX, Database, merge_statement
 from feedtally.sources.erasure import closed_accounts, erase_accounts
 from feedtally.sources.publishing import PUBLISHED_TABLES, publish
@@ -158,6 +158,23 @@ def database(spark):
     return database
 
 
+@pytest.mark.parametrize(
+    ("address", "is_local"),
+    [("{}", True), ("file:{}", True), ("file://{}", True), ("viewfs://store/shared", False)],
+)
+def test_an_embedded_database_opens_wherever_the_shared_folder_is(
+    spark, tmp_path, monkeypatch, address, is_local
+):
+    shared = address.format(tmp_path / "shared folder")
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: shared)
+    with default_settings(spark, {"fs.viewfs.mounttable.store.link./shared": tmp_path.as_uri()}):
+        database = Database.embedded(spark)
+    database.create(spark, WORDS)
+    database.upsert(WORDS, word_counts(spark, {"word": 1}))
+    assert rows(database.read(spark, WORDS), "word", "cnt") == [("word", 1)]
+    assert any(tmp_path.glob("shared folder/*/database-*")) == is_local
+
+
 def test_database_keys_compare_exactly_and_counts_are_overwritten(spark, database):
     first = {"word": 1, "Word": 2, "word ": 3, "𠀀語": 4, "long" * 20_000: 5}
     database.upsert(WORDS, word_counts(spark, first))
