@@ -317,6 +317,16 @@ def test_a_first_load_refuses_a_database_that_has_posts(spark, database, archive
             upkeep.publish_to_database(spark, archive_dir)
 
 
+def test_a_first_load_runs_with_the_shared_folder_given_as_a_uri(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: tmp_path.as_uri())
+    messages = payloads(spark, post(0, "apple")).withColumn("logged_at", F.lit(at(5)))
+    messages.write.parquet(str(tmp_path / "topic_messages.parquet"))
+    published = upkeep.publish_to_database(spark, str(tmp_path))
+    assert sorted(rows(published, "table_name", "n_rows", "chars")) == [
+        ("event_facts", 1, 4), ("posts", 1, 5)
+    ]
+
+
 def test_the_connection_comes_from_the_session(spark):
     # The address and password are made up; nothing connects to them.
     settings = {
