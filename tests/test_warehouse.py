@@ -327,6 +327,19 @@ def test_a_first_load_runs_with_the_shared_folder_given_as_a_uri(spark, tmp_path
     ]
 
 
+def test_syncing_runs_with_the_shared_folder_given_as_a_uri(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: tmp_path.as_uri())
+    posts = stored_posts(spark, [(0, "ann", "en", "apple")] * 2)
+    posts.write.parquet(str(tmp_path / "stored_posts.parquet"))
+    stages = upkeep.sync_database(spark, str(tmp_path), today=T0.date() + timedelta(days=2))
+    assert sorted(rows(stages, "stage", "table_name", "total")) == [
+        ("loaded", "posts", 2),
+        ("loaded", "word_facts", 2),
+        ("rebuilt", "posts", 1),
+        ("rebuilt", "word_facts", 1),
+    ]
+
+
 def test_the_connection_comes_from_the_session(spark):
     # The address and password are made up; nothing connects to them.
     settings = {
