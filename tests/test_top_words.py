@@ -7,7 +7,7 @@ import pytest
 from feedtally import CountingRules
 from feedtally.analytics.quality import word_truncation_loss
 from feedtally.operators import facts
-from tests.support import bag, rows, stored_posts, traffic
+from tests.support import bag, plan_of, rows, stored_posts, traffic
 
 WORDS = [f"word{letter}" for letter in "abcdefghijklmnopqrst"]
 RULES = CountingRules(words_per_window=15)
@@ -37,3 +37,14 @@ def test_busy_and_quiet_windows_give_the_plain_ranking(spark, low_limits):
     posts = stored_posts(spark, busy + quiet)
     plain = facts.keep_top_words(facts.term_facts(posts, "word", RULES), RULES)
     assert bag(facts.top_word_facts(posts, RULES)) == bag(plain)
+
+
+def test_word_totals_split_the_posts_into_words_once(posts):
+    assert plan_of(facts.word_totals(posts, RULES)).count("Generate ") == 1
+
+
+def test_the_loss_adds_up_over_busy_and_quiet_windows(spark, low_limits):
+    busy = [(0, "a", None, " ".join(WORDS))] * 80
+    quiet = [(30, "a", None, " ".join(WORDS)), (60, "a", None, " ".join(WORDS[15:]))]
+    found = word_truncation_loss(stored_posts(spark, busy + quiet), RULES)
+    assert sorted(rows(found)) == [(word, 82, 1, 81 / 82) for word in WORDS[15:]]
