@@ -79,13 +79,18 @@ def keep_top_words(word_counts: DataFrame, rules: CountingRules = DEFAULT_RULES)
     return best.drop("place")
 
 
-def top_word_facts(posts: DataFrame, rules: CountingRules = DEFAULT_RULES) -> DataFrame:
+def top_word_facts(
+    posts: DataFrame, rules: CountingRules = DEFAULT_RULES, windows: DataFrame | None = None
+) -> DataFrame:
     """The counts of the most used words per window and language, for a stored table of posts.
 
     Posts are shuffled rather than their words, to as many tasks as their number asks for. A task
     counts and ranks whole windows. Only windows too busy for that are counted across tasks.
+
+    A caller that has counted the `posts` of each window gives that table as `windows`, which
+    saves reading them to find that out. It decides how the work is divided, never the result.
     """
-    quiet, busy = _word_counts(posts, rules)
+    quiet, busy = _word_counts(posts, rules, windows)
     best = keep_top_words(quiet, rules)
     if busy is not None:
         best = best.union(keep_top_words(busy, rules))
@@ -107,14 +112,19 @@ def word_totals(posts: DataFrame, rules: CountingRules = DEFAULT_RULES) -> DataF
     return counts.groupBy(WORD).agg(*totals)
 
 
-def _word_counts(posts: DataFrame, rules: CountingRules) -> tuple[DataFrame, DataFrame | None]:
+def _word_counts(
+    posts: DataFrame, rules: CountingRules, windows: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The uncut counts of the windows that fit one task, and those of any busier ones."""
     group = ["window_start", "lang"]
     start = floor_time("event_ts", rules.window_seconds).alias("window_start")
     texts = posts.where(F.isnotnull("event_ts")).select(start, "lang", "text")
-    count, cores = texts.count(), posts.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, 1 + count // POSTS_PER_TASK)
-    hot = joins.HotKeys.of(texts, group) if count > joins.ROWS_PER_LANE else joins.HotKeys()
+    if windows is None:
+        count = busiest = texts.count()
+    else:
+        count, busiest = windows.agg(F.sum("posts"), F.max("posts")).fillna(0).first()
+    tasks = max(posts.sparkSession.sparkContext.defaultParallelism, 1 + count // POSTS_PER_TASK)
+    hot = joins.HotKeys.of(texts, group) if busiest > joins.ROWS_PER_LANE else joins.HotKeys()
 
     def counted(dealt: DataFrame) -> DataFrame:
         words = occurrences(dealt, WORD, rules.stopwords)

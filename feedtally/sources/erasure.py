@@ -40,27 +40,36 @@ def erase_accounts(
     posts = warehouse.table(POSTS)
     stored = posts.read().withColumn("window_start", floor_time("event_ts", rules.window_seconds))
     with Scratch(warehouse.spark) as scratch:
-        authors = scratch.table(accounts.select("author"))
+        authors = scratch.table(accounts.select("author").distinct())
         are_few = are_few_keys(authors)
+        closed = authors.withColumn("closed", F.lit(True))
 
         def by_author(rows: DataFrame, how: str) -> DataFrame:
             if are_few:
-                return rows.join(F.broadcast(authors), "author", how)
-            return scratch.table(skew_join(rows, authors, ["author"], how))
+                return rows.join(F.broadcast(closed), "author", how)
+            return skew_join(rows, closed, ["author"], how)
 
-        erased = by_author(stored.select("author", "event_ts", "window_start"), "left_semi")
-        first = F.min("event_ts").alias("event_ts")
-        windows = scratch.table(erased.groupBy("window_start").agg(first))
+        marked = by_author(stored.select("author", "event_ts", "window_start"), "left")
+        windows = scratch.table(_affected_windows(marked))
         if not (days := days_of(windows)):
             return
         kept = by_author(stored.where(on_days(days)), "left_anti")
+        if not are_few:
+            kept = scratch.table(kept)
         neighbours = lookup_join(kept, windows, ["window_start"], "left_semi")
 
         def recount(kind: str) -> None:
             table = warehouse.table(TERM_FACTS[kind])
             facts = table.read().where(on_days(days)).drop("fact_id", "day")
             untouched = lookup_join(facts, windows, ["window_start"], "left_anti")
-            table.replace(untouched.unionByName(recounted(neighbours, kind, rules)), days)
+            table.replace(untouched.unionByName(recounted(neighbours, kind, rules, windows)), days)
 
         side_by_side(warehouse.spark, recount, TERM_FACTS)
         posts.replace(kept, days, laid_out=are_few)
+
+
+def _affected_windows(marked: DataFrame) -> DataFrame:
+    """Each window with a `closed` post: the first one's `event_ts`, and how many `posts` remain."""
+    first = F.min(F.when(F.col("closed"), F.col("event_ts"))).alias("event_ts")
+    remaining = F.count_if(F.isnull("closed")).alias("posts")
+    return marked.groupBy("window_start").agg(first, remaining).where(F.isnotnull("event_ts"))

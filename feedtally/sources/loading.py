@@ -6,9 +6,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedtally.config import DEFAULT_RULES, CountingRules
 from feedtally.functions.text import language_or_undetermined
+from feedtally.functions.times import slot
 from feedtally.operators.events import clean_events, select_posts
 from feedtally.operators.facts import closed_word_facts, event_facts, term_facts, top_word_facts
 from feedtally.session import side_by_side
@@ -57,18 +59,29 @@ def backfill_term_facts(
 
     Every window counts as closed, and late posts that the stream left out are counted.
     """
-    days = days_of(posts)
+    tables = {kind: warehouse.table(TERM_FACTS[kind]) for kind in kinds}
+    # The days only say which old facts to drop, so a first backfill need not look for them.
+    days = days_of(posts) if any(table.partitions() for table in tables.values()) else []
+    windows = posts.groupBy(slot("event_ts", rules.window_seconds)).agg(F.count("*").alias("posts"))
 
     def rebuild(kind: str) -> None:
-        warehouse.table(TERM_FACTS[kind]).replace(recounted(posts, kind, rules), days)
+        tables[kind].replace(recounted(posts, kind, rules, windows), days)
 
     side_by_side(warehouse.spark, rebuild, kinds)
 
 
-def recounted(posts: DataFrame, kind: str, rules: CountingRules = DEFAULT_RULES) -> DataFrame:
-    """The term facts of stored posts, with every window taken as closed."""
+def recounted(
+    posts: DataFrame,
+    kind: str,
+    rules: CountingRules = DEFAULT_RULES,
+    windows: DataFrame | None = None,
+) -> DataFrame:
+    """The term facts of stored posts, with every window taken as closed.
+
+    `windows`, if known, has the number of `posts` in each window, for `top_word_facts`.
+    """
     texts = posts.select("event_ts", language_or_undetermined(), "text")
-    return top_word_facts(texts, rules) if kind == WORD else term_facts(texts, kind, rules)
+    return top_word_facts(texts, rules, windows) if kind == WORD else term_facts(texts, kind, rules)
 
 
 def days_of(posts: DataFrame) -> list[date]:

@@ -98,19 +98,28 @@ def plan_of(result: DataFrame) -> str:
 @contextmanager
 def traffic(spark: SparkSession) -> Iterator[Counter]:
     """Once the block has ended: the rows that its jobs have `shuffled` and `written`."""
-    context, moved = spark.sparkContext, Counter()
+    moved = Counter()
+    with stages_run(spark) as stages:
+        yield moved
+    for stage in stages:
+        moved.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """Once the block has ended: Spark's metrics of each stage that its jobs have run."""
+    context, stages = spark.sparkContext, []
     tracker, group = context.statusTracker(), uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield moved
+        yield stages
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     for number in {number for job in jobs for number in job.stageIds}:
         if (known := tracker.getStageInfo(number)) and known.numCompletedTasks:
-            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
-            moved.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+            stages.append(context._jsc.sc().statusStore().lastStageAttempt(number))
 
 
 def run_sql(archive_dir: str | Path, query: str) -> pa.Table:

@@ -6,8 +6,10 @@ import pytest
 
 from feedtally.operators import joins
 from feedtally.sources.erasure import erase_accounts
+from feedtally.sources.loading import backfill_term_facts, recounted
+from feedtally.sources.scratch import materialize
 from feedtally.sources.warehouse import POSTS, TERM_FACTS
-from tests.support import bag, make, rows, stored_posts, traffic
+from tests.support import DAY, bag, make, rows, stages_run, stored_posts, traffic
 
 
 @pytest.fixture
@@ -28,3 +30,39 @@ def test_too_many_accounts_to_broadcast_are_erased_alike(spark, warehouse, remai
     erase_accounts(warehouse, make(spark, "author STRING", [("gone",), ("gone",), (None,)]))
     assert bag(warehouse.table(POSTS).read()) == remaining
     assert rows(warehouse.table(TERM_FACTS["word"]).read(), "word") == [("quiet",)]
+
+
+def test_posts_are_read_to_find_the_windows_and_then_once_per_table(spark, warehouse, remaining):
+    with stages_run(spark) as stages:
+        erase_accounts(warehouse, make(spark, "author STRING", [("gone",)]))
+    assert sum(stage.inputRecords() for stage in stages) // len(remaining) == 5
+
+
+def test_a_first_backfill_reads_the_posts_to_size_it_and_then_once_per_table(spark, warehouse):
+    posts = materialize(stored_posts(spark, [(0, "ann", "en", "quiet")] * 100))
+    with stages_run(spark) as stages:
+        backfill_term_facts(warehouse, posts)
+    assert sum(stage.inputRecords() for stage in stages) == 4 * 100
+
+
+def test_a_later_backfill_empties_a_day_that_has_no_terms_left(spark, warehouse):
+    for text in ("stale #stale https://stale.example", None):
+        backfill_term_facts(warehouse, stored_posts(spark, [(0, "ann", "en", text)]))
+    assert all(facts.isEmpty() for facts in warehouse.read(TERM_FACTS.values()).values())
+
+
+@pytest.mark.parametrize("limit", [0, joins.BROADCAST_BYTES])
+def test_nulls_repeats_and_busy_windows_end_as_a_recount(spark, warehouse, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 8)
+    busy = [(0, author, "en", f"{author} #{author}") for author in ("gone", "ann")] * 10
+    odd = [(1, None, None, "nameless https://a.example"), (2, "ann", "en", None), (3, "", "", "")]
+    posts = stored_posts(spark, [*busy, *odd, (60, "ann", "en", "far"), (DAY, "gone", None, "own")])
+    stored = warehouse.store(POSTS, posts.union(posts))
+    backfill_term_facts(warehouse, stored)
+    kept = materialize(stored.where("author IS DISTINCT FROM 'gone'"))
+    erase_accounts(warehouse, make(spark, "author STRING", [("gone",), ("gone",), (None,)]))
+    assert bag(warehouse.table(POSTS).read()) == bag(kept)
+    for kind, spec in TERM_FACTS.items():
+        expected = recounted(kept, kind)
+        assert bag(warehouse.table(spec).read(), *expected.columns) == bag(expected)
