repair_replayed_posts: shuffle the posts once instead of twice

Symptom: The repair shuffled whole posts to find their copies, and then again to gather them by day for writing.
Evidence: For 800,000 posts (0.07 GB) the two shuffles wrote and read 124 and 119 MB.
Fix: Group by day first, which leaves each task's rows in the order the table stores them, and write from those tasks. Copies are still added up before the shuffle, so a much replayed post costs one row per task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 278 -> 278 s, shuffle 2.46 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.75 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 911 -> 1062 s, shuffle 14.90 -> 7.71 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 4.67 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 266 -> 290 s, shuffle 2.44 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.75 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -26,9 +26,9 @@ def message_quarantine(spark: SparkSession, source: Source) -> DataFrame:
 def repair_replayed_posts(spark: SparkSession, source: Source) -> DataFrame:
     """Rewrite the posts table without replayed copies; list the kept rows and their copies."""
     inputs = open_inputs(spark, source)
-    rows = quality.without_replays(inputs.table("stored_posts"))
-    spec = TableSpec.like("repaired_posts", rows, day_of="event_ts")
-    repaired = inputs.target().store(spec, rows)
+    rows = quality.without_replays(inputs.table("stored_posts"), by_day=True)
+    spec = TableSpec.like("repaired_posts", rows.drop("day"), day_of="event_ts")
+    repaired = inputs.target().store(spec, rows, laid_out=True)
     return repaired.select("event_id", "ingest_ts", "day", "copies")
 
 

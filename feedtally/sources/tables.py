@@ -77,10 +77,11 @@ class TableSpec:
         """The day that a row is stored under. No time can make one that cannot be listed."""
         return utc_day(within_calendar(self.day_of))
 
-    def stamp(self, rows: DataFrame) -> DataFrame:
+    def stamp(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Bring rows into this shape, generating the ids and ingest times that they lack.
 
         A fact's id follows from its key and a post's from its log entry, so reloading keeps both.
+        Columns to `keep` follow the table's own.
         """
         generated = {
             "fact_id": lambda: fingerprint(rows, self.key),
@@ -89,9 +90,8 @@ class TableSpec:
         }
         for name in (generated.keys() & self.columns.keys()).difference(rows.columns):
             rows = rows.withColumn(name, generated[name]())
-        return rows.selectExpr(
-            [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
-        )
+        own = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
+        return rows.selectExpr(*own, *keep)
 
 
 class Partition(NamedTuple):
@@ -191,7 +191,8 @@ class Table:
     ) -> None:
         """Make `rows` the only content of their days and `days`, or of a table without days.
 
-        Rows that are `laid_out` by day, as a plain scan of this table is, are not shuffled again.
+        Rows that are `laid_out` by day, as a plain scan of this table is, are not shuffled again:
+        each task writes a file per day that it holds. If they have a `day`, it must be `spec.day`.
         """
         self.await_folding()
         before = self.partitions()
@@ -268,7 +269,11 @@ class Table:
         laid_out: bool = False,
     ) -> None:
         day = {"day": self.spec.day()} if self.spec.day_of else {}
-        dated = self.spec.stamp(rows).withColumns(day)
+        if laid_out and day and "day" in rows.columns:
+            # Deriving the day anew would hide from Spark that the rows are already sorted by it.
+            dated = self.spec.stamp(rows, keep=["day"])
+        else:
+            dated = self.spec.stamp(rows).withColumns(day)
         place = {"version": F.lit(version), "batch": F.lit(batch)}
         gathered = dated.hint("rebalance", *day) if in_bulk and not laid_out else dated
         placed = gathered.withColumns(place)

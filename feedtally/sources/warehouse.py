@@ -112,10 +112,10 @@ class Warehouse:
         """The current rows of several tables, by name."""
         return {spec.name: self.table(spec).read() for spec in specs}
 
-    def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    def store(self, spec: TableSpec, rows: DataFrame, *, laid_out: bool = False) -> DataFrame:
         """Let `rows` replace the days they fall on, and return the table as it then is."""
         table = self.table(spec)
-        table.replace(rows)
+        table.replace(rows, laid_out=laid_out)
         return table.read()
 
     def initialize(self) -> None:
